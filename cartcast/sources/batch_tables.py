@@ -1,0 +1,138 @@
+"""Parquet tables that are written batch by batch and take each batch exactly once."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cartcast.session import small_table
+from cartcast.sources.commits import Commit, CommitLog
+
+SNAPSHOT = "snapshot"
+COMPACT_AFTER_BATCHES = 64
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+class BatchTable:
+    """An append-only table. A batch id that was stored before is ignored."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._log = CommitLog(spark, path)
+
+    @property
+    def checkpoint(self) -> str:
+        """Where the stream that feeds this table keeps its progress.
+
+        Batch ids start again with every new checkpoint, so the two must live and go together.
+        """
+        return f"{self._log.root}/checkpoint"
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the batch was stored."""
+        return self._log.has(f"batch-{batch_id}")
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch unless it is already stored."""
+        if not self.has(batch_id):
+            self._write(f"batch-{batch_id}", rows)
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later batches don't change the returned DataFrame."""
+        return self._scan(self._log.commits())
+
+    def _write(self, tag: str, rows: DataFrame) -> None:
+        with self._log.commit(tag) as folder:
+            rows.select(*self.schema.names).write.parquet(folder)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
+
+
+class KeyedTable(BatchTable):
+    """A table with one row per key, into which batches are upserted.
+
+    A batch, which must itself have one row per key, is stored as it comes, so its cost doesn't
+    depend on the size of the table. ``merge`` reduces the rows of a key to one when the table is
+    read, and every ``compact_after`` batches the merged rows become a new snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        merge: Merge,
+        compact_after: int = COMPACT_AFTER_BATCHES,
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self._merge = merge
+        self._compact_after = compact_after
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Upsert a batch unless it is already stored."""
+        super().add(batch_id, rows)
+        if len(self._current()) > self._compact_after:
+            self.replace(self.read())
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Give a new table its first rows; a table that was written before is left as it is."""
+        if not self._log.commits():
+            self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table. Batches that were stored before stay known as such."""
+        self._write(SNAPSHOT, rows)
+
+    def read(self) -> DataFrame:
+        """One row per key. Snapshot rows that no later batch touches bypass the merge."""
+        current = self._current()
+        if len(current) <= 1:
+            return self._scan(current)
+        if current[0].tag != SNAPSHOT:
+            return self._merge(self._scan(current)).select(*self.schema.names)
+        snapshot, changes = self._scan(current[:1]), self._scan(current[1:])
+        untouched = snapshot.join(changes, self.keys, "left_anti")
+        touched = snapshot.join(changes, self.keys, "left_semi")
+        merged = self._merge(touched.unionByName(changes))
+        return untouched.unionByName(merged).select(*self.schema.names)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the newest snapshot replaces, which a retention job may remove."""
+        commits = self._log.commits()
+        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
+
+    def _current(self) -> list[Commit]:
+        commits = self._log.commits()
+        return commits[_last_snapshot(commits) :]
+
+
+def _last_snapshot(commits: Sequence[Commit]) -> int:
+    return max((place for place, commit in enumerate(commits) if commit.tag == SNAPSHOT), default=0)
+
+
+def keep_highest(keys: Sequence[str], *version: str) -> Merge:
+    """A merge in which the row with the highest ``version`` replaces the others of its key."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct(*rows.columns), F.struct(*version)).alias("winner")
+        return rows.groupBy(*keys).agg(winner).select("winner.*")
+
+    return merge
+
+
+def add_up(keys: Sequence[str]) -> Merge:
+    """A merge that sums every column but the keys."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        amounts = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+
+    return merge

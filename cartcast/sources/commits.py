@@ -1,0 +1,55 @@
+"""All-or-nothing writes on a plain file system.
+
+Data goes into a new folder, and an empty marker file then makes it visible. Nothing is changed in
+place, so a failed write leaves no trace for readers and a running reader is never disturbed.
+One writer at a time is assumed.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+from cartcast.sources import filesystem
+
+
+class Commit(NamedTuple):
+    """A finished write: what its writer called it, and where its data lies."""
+
+    tag: str
+    folder: str
+
+
+class CommitLog:
+    """The finished writes under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
+        return [Commit(name.split(".")[1], f"{self.root}/{name}") for name in self._markers()]
+
+    def latest(self) -> Commit:
+        """The newest finished write; fails if there is none."""
+        commits = self.commits()
+        if not commits:
+            raise FileNotFoundError(f"Nothing has been stored under {self.root}")
+        return commits[-1]
+
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has finished."""
+        return any(commit.tag == tag for commit in self.commits())
+
+    @contextmanager
+    def commit(self, tag: str) -> Iterator[str]:
+        """Give a new folder to write to, and make it visible unless the block raises."""
+        name = f"{len(self._markers()):010d}.{tag}.{uuid4().hex[:12]}"
+        yield f"{self.root}/{name}"
+        filesystem.create_marker(self.spark, f"{self.root}/_commits/{name}")
+
+    def _markers(self) -> list[str]:
+        return filesystem.list_names(self.spark, f"{self.root}/_commits")

@@ -1,0 +1,148 @@
+"""Versioned feature tables, laid out for lookups by key."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartcast.operators.audits import duplicate_keys
+from cartcast.operators.cleaning import drop_null_keys, fill_defaults
+from cartcast.operators.joins import attach
+from cartcast.operators.statistics import per_table
+from cartcast.schema import FEATURE_DEFAULTS, FEATURE_TABLE_KEYS
+from cartcast.session import run_together
+from cartcast.sources import filesystem
+from cartcast.sources.commits import CommitLog
+
+BUCKET = "bucket"
+MAX_KEYS_IN_FILTER = 256
+READ_WHOLE_BELOW_BYTES = 8 * 2**20
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """As many buckets as shuffle partitions, which a deployment already sizes to its data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@dataclass(frozen=True)
+class Collection:
+    """One lookup table: a folder per hash bucket of the first key, and files sorted by key."""
+
+    stored: DataFrame
+    keys: Sequence[str]
+    buckets: int
+    size_bytes: int
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> Self:
+        """A collection that was written with the given keys and number of buckets."""
+        return cls(spark.read.parquet(path), keys, buckets, filesystem.total_bytes(spark, path))
+
+    @classmethod
+    def write(cls, rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> Self:
+        """Store the rows that have a complete key, and open the result."""
+        spark = rows.sparkSession
+        bucketed = drop_null_keys(rows, keys).withColumn(BUCKET, _bucket(keys[0], buckets))
+        laid_out = bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *keys)
+        laid_out.write.parquet(path, partitionBy=BUCKET)
+        if not any(name.startswith(BUCKET) for name in filesystem.list_names(spark, path)):
+            rows.limit(0).write.parquet(f"{path}/{BUCKET}=0")  # keeps the schema of an empty table
+        return cls.open(spark, path, keys, buckets)
+
+    @property
+    def entries(self) -> DataFrame:
+        """All keys with their features."""
+        return self.stored.drop(BUCKET)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The entries whose key occurs in ``wanted``.
+
+        A few keys become a filter, so that only their buckets are opened and only the matching
+        pages read. Any larger number is matched by a join alone.
+        """
+        first_key = self.keys[0]
+        places = wanted.select(first_key, _bucket(first_key, self.buckets)).distinct()
+        few = places.take(MAX_KEYS_IN_FILTER + 1)
+        stored = self.stored
+        if len(few) <= MAX_KEYS_IN_FILTER:
+            stored = stored.where(
+                F.col(BUCKET).isin({bucket for _, bucket in few})
+                & F.col(first_key).isin({key for key, _ in few})
+            )
+        return stored.drop(BUCKET).join(wanted.select(*self.keys), list(self.keys), "left_semi")
+
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """The cheapest set of entries to join ``wanted`` to: its own, or all if they are few."""
+        return self.entries if self.size_bytes < READ_WHOLE_BELOW_BYTES else self.lookup(wanted)
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets))
+
+
+@dataclass(frozen=True)
+class FeatureVersion:
+    """The user, product and pair collections of one publication."""
+
+    collections: Mapping[str, Collection]
+
+    @classmethod
+    def write(cls, tables: Mapping[str, DataFrame], folder: str, buckets: int) -> Self:
+        """Store the three feature tables under a new folder."""
+        writes = (
+            partial(Collection.write, tables[name], f"{folder}/{name}", keys, buckets)
+            for name, keys in FEATURE_TABLE_KEYS.items()
+        )
+        written = run_together(tables["user_features"].sparkSession, *writes)
+        return cls(dict(zip(FEATURE_TABLE_KEYS, written, strict=True)))
+
+    def count_unique_entries(self) -> dict[str, int]:
+        """The size of each collection; fails if one holds a key twice."""
+        keys = {name: each.entries.select(*each.keys) for name, each in self.collections.items()}
+        audits = per_table(keys, lambda rows: duplicate_keys(rows, rows.columns)).collect()
+        for audit in audits:
+            if audit.repeated_keys:
+                raise ValueError(f"{audit.table_name} has {audit.repeated_keys} repeated keys")
+        return {audit.table_name: audit.row_count for audit in audits}
+
+    def enrich(self, items: DataFrame) -> DataFrame:
+        """Add the 17 model features to items, with the training defaults for what is unknown."""
+        enriched = items
+        for collection in self.collections.values():
+            enriched = attach(enriched, collection.covering(items), collection.keys)
+        return fill_defaults(enriched, FEATURE_DEFAULTS)
+
+
+class FeatureStore:
+    """Publications of the three feature tables.
+
+    A publication becomes visible only as a whole, and a stream keeps the version that it started
+    with, so it never mixes old and new features.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._log = CommitLog(spark, path)
+
+    def publish(self, tables: Mapping[str, DataFrame], buckets: int | None = None) -> dict[str, int]:
+        """Replace all three collections and return their sizes.
+
+        Fails, leaving the previous version current, if a key occurs twice.
+        """
+        buckets = buckets or default_buckets(self.spark)
+        with self._log.commit(f"buckets-{buckets}") as folder:
+            return FeatureVersion.write(tables, folder, buckets).count_unique_entries()
+
+    def current(self) -> FeatureVersion:
+        """The newest publication."""
+        tag, folder = self._log.latest()
+        buckets = int(tag.removeprefix("buckets-"))
+        return FeatureVersion(
+            {
+                name: Collection.open(self.spark, f"{folder}/{name}", keys, buckets)
+                for name, keys in FEATURE_TABLE_KEYS.items()
+            }
+        )

@@ -1,0 +1,53 @@
+"""Where the scoring stream keeps prediction lists and serving reads them."""
+
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from cartcast.operators.predictions import LIST_KEY, as_served, expiry, in_newest_slot, merge_lists
+from cartcast.schema import BIGINT, DOUBLE, INT, TIMESTAMP, layout
+from cartcast.sources.batch_tables import KeyedTable
+
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+LIST_ENTRY = layout(
+    arrived_at=TIMESTAMP,
+    message_id=BIGINT,
+    basket_position=INT,
+    product_id=BIGINT,
+    reorder_probability=DOUBLE,
+)
+STORED_LIST = layout(user_id=BIGINT, written_at=TIMESTAMP, entries=ArrayType(LIST_ENTRY))
+
+
+class PredictionStore(KeyedTable):
+    """Each user's newest list or, with ``keep_replaced``, every list until it is purged.
+
+    Replaced lists are needed only to answer for moments in the past. Open a store with the same
+    setting that it was written with.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep_replaced: bool = False):
+        keys, merge = (LIST_KEY, merge_lists) if keep_replaced else (["user_id"], _merge_newest)
+        super().__init__(spark, path, STORED_LIST, keys, merge)
+        self.keep_replaced = keep_replaced
+
+    def lists(self) -> DataFrame:
+        """The stored lists, lapsed or not, with ``expires_at`` and ``predictions``."""
+        return as_served(self.read())
+
+    def last_write(self) -> datetime:
+        """The greatest ``written_at``, or the epoch if the store is empty."""
+        (micros,) = self.read().agg(F.unix_micros(F.max("written_at"))).first()
+        return EPOCH + timedelta(microseconds=micros or 0)
+
+    def purge(self, moment: datetime) -> None:
+        """Keep only the lists that are their user's newest and expire after ``moment``."""
+        unexpired = self.read().where(expiry(F.col("written_at")) > F.lit(moment))
+        self.replace(in_newest_slot(unexpired))
+
+
+def _merge_newest(parts: DataFrame) -> DataFrame:
+    return merge_lists(in_newest_slot(parts))
