@@ -2,11 +2,13 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from cartcast.schema import layout
+from cartcast.schema import STRING, layout
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+NAME_OR_STRING_VALUE = rf'("{STRING_BODY}"\s*+:)|("){STRING_BODY}"'
 
 
 def is_json_object(text: Column) -> Column:
@@ -23,21 +25,21 @@ def is_json_object(text: Column) -> Column:
 
 
 def untyped_fields(text: Column, schema: StructType) -> Column:
-    """The schema's fields as variants, or null unless the text is one JSON object."""
-    variants = layout(**dict.fromkeys(schema.names, VariantType()))
-    return F.when(is_json_object(text), F.from_json(text, variants, STANDARD_JSON))
+    """The JSON text of each of the schema's fields, or null unless the text is one JSON object.
+
+    Read as text, no value can disturb its neighbours, but ``"7"`` would look like ``7``. The
+    fields are all numeric, so string values are emptied beforehand.
+    """
+    without_strings = F.regexp_replace(text, NAME_OR_STRING_VALUE, "$1$2$2")
+    as_text = layout(**dict.fromkeys(schema.names, STRING))
+    return F.when(is_json_object(text), F.from_json(without_strings, as_text, STANDARD_JSON))
 
 
 def typed_value(value: Column, data_type: DataType) -> Column:
-    """A variant as an integer, a double or an array of integers; null if it is anything else.
+    """A field's JSON text as a number or an array of numbers; null if it is anything else.
 
     Nothing is coerced: neither ``"7"`` nor ``7.0`` is an integer.
     """
-    found = F.schema_of_variant(value)
     if isinstance(data_type, ArrayType):
-        fits = found.isin("ARRAY<BIGINT>", "ARRAY<VOID>")
-    elif isinstance(data_type, IntegralType):
-        fits = found == "BIGINT"
-    else:
-        fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(fits, F.try_variant_get(value, "$", data_type.simpleString()))
+        return F.from_json(value, data_type)
+    return value.try_cast(data_type)

@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from cartcast.sources import filesystem
 
+MARKERS_PER_PAGE = 100
+
 
 class Commit(NamedTuple):
     """A finished write: what its writer called it, and where its data lies."""
@@ -28,10 +30,17 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._on_full_pages: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return [Commit(name.split(".")[1], f"{self.root}/{name}") for name in self._markers()]
+        """All finished writes, oldest first.
+
+        Markers are filed in folders of a fixed size, and a full one is listed only once, so a
+        stream that has run for months pays no more per batch than a new one.
+        """
+        while len(page := self._list_page(len(self._on_full_pages))) >= MARKERS_PER_PAGE:
+            self._on_full_pages += page
+        return self._on_full_pages + page
 
     def latest(self) -> Commit:
         """The newest finished write; fails if there is none."""
@@ -47,9 +56,14 @@ class CommitLog:
     @contextmanager
     def commit(self, tag: str) -> Iterator[str]:
         """Give a new folder to write to, and make it visible unless the block raises."""
-        name = f"{len(self._markers()):010d}.{tag}.{uuid4().hex[:12]}"
+        number = len(self.commits())
+        name = f"{number:010d}.{tag}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
-        filesystem.create_marker(self.spark, f"{self.root}/_commits/{name}")
+        filesystem.create_marker(self.spark, f"{self._page_of(number)}/{name}")
+
+    def _page_of(self, number: int) -> str:
+        return f"{self.root}/_commits/{number // MARKERS_PER_PAGE}"
 
-    def _markers(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.root}/_commits")
+    def _list_page(self, number: int) -> list[Commit]:
+        names = filesystem.list_names(self.spark, self._page_of(number))
+        return [Commit(name.split(".")[1], f"{self.root}/{name}") for name in names]

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -35,10 +37,13 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents, unless they exist."""
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new, uniquely named folder that is removed again when the application exits."""
+    folder = f"{parent}/{prefix}{uuid4().hex}"
     files, location = _locate(spark, folder)
     files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -1,10 +1,11 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.sources.filesystem import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,9 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, grouped with the others of this Spark application."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/cartcast-{application}/{purpose}-{uuid4().hex}"
+    """A new path in the shared folder. What is written there lasts until the application exits."""
+    return f"{make_temporary_folder(spark, shared_folder(spark), 'cartcast-')}/{purpose}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -145,3 +145,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
     )
+
+
+def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
+    """The topic at ``kafka://SERVERS/TOPIC``, ``archive:FOLDER`` or a folder of JSON lines.
+
+    ``batch_limit`` counts messages on Kafka and files otherwise.
+    """
+    if address.startswith("kafka://"):
+        servers, name = address.removeprefix("kafka://").split("/")
+        return KafkaTopic(spark, servers, name, batch_limit or MESSAGES_PER_BATCH)
+    kind = MessageLog if address.startswith("archive:") else JsonLinesFolder
+    return kind(spark, address.removeprefix("archive:"), batch_limit or FILES_PER_BATCH)

@@ -1,9 +1,12 @@
 """Running DuckDB SQL over a data folder, and comparing results regardless of row order."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas
 import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +25,22 @@ def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_frame(sql: str, data_dir: str, index: list[str]) -> pandas.DataFrame:
+    """The result of a query, sorted by its key."""
+    return _indexed(run_sql(sql, data_dir), index)
+
+
+def spark_frame(result: DataFrame, index: list[str]) -> pandas.DataFrame:
+    """A Spark result, sorted by its key."""
+    return _indexed(result.toArrow(), index)
+
+
+def _indexed(table: pyarrow.Table, index: list[str]) -> pandas.DataFrame:
+    frame = table.to_pandas().set_index(index).sort_index()
+    assert frame.index.is_unique
+    return frame
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Same column names, types and rows; doubles may differ by summation order only."""
     assert_same_table(result.toArrow(), run_sql(sql, data_dir))
@@ -43,6 +62,18 @@ def assert_same_rows(actual, expected) -> None:
         assert found == wanted or _is_close(found, wanted), f"{found} != {wanted}"
 
 
+def assert_binomial(successes: int, trials: int, chance: float) -> None:
+    """The count is within five standard deviations of what a fair draw gives."""
+    assert abs(successes - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after an action on the DataFrame, as adaptive execution ran it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def _layout(table: pyarrow.Table) -> str:
     return from_arrow_schema(table.schema).simpleString()
 
