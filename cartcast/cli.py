@@ -14,7 +14,7 @@ from cartcast.jobs.deployment import Deployment
 from cartcast.jobs.pair_refresh import PairFeatureTable
 from cartcast.models.learners import Boosting
 from cartcast.operators.predictions import encode_payloads
-from cartcast.schema import BIGINT, ORDER_LINES, layout
+from cartcast.schema import BIGINT, ORDER_LINES, STRING, layout
 from cartcast.session import session_builder, small_table
 from cartcast.sources.shop import Shop
 from cartcast.sources.topics import FolderTopic, open_topic
@@ -35,7 +35,7 @@ def ingest_export(spark: SparkSession, options: Options) -> DataFrame:
 def build_features(spark: SparkSession, options: Options) -> None:
     """Build the three feature tables and the labelled dataset from the shop tables."""
     warehouse = _deployment(spark, options).warehouse
-    feature_tables.build_features(Shop(warehouse.read), warehouse)
+    feature_tables.build_features(Shop(warehouse.read), warehouse, options.labelled_only)
 
 
 def build_sample(spark: SparkSession, options: Options) -> None:
@@ -105,9 +105,11 @@ def export_cache(spark: SparkSession, options: Options) -> DataFrame:
     return encode_payloads(_deployment(spark, options).predictions.lists())
 
 
-def purge(spark: SparkSession, options: Options) -> None:
-    """Drop replaced and lapsed lists from the prediction store."""
-    _deployment(spark, options).predictions.purge(options.at)
+def purge(spark: SparkSession, options: Options) -> DataFrame:
+    """Drop replaced and lapsed lists from the store; list the folders it no longer reads."""
+    store = _deployment(spark, options).predictions
+    store.purge(options.at)
+    return small_table(spark, zip(store.superseded_folders()), layout(superseded_folder=STRING))
 
 
 def run_all(spark: SparkSession, options: Options) -> None:
@@ -154,7 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     consuming = argparse.ArgumentParser(add_help=False, parents=[on_topic])
     consuming.add_argument("--batch-limit", type=int, help="most files or Kafka messages per batch")
     timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument("--at", type=_moment, default=datetime.now(UTC), help="ISO time; default now")
+    timed.add_argument("--at", type=_moment, default=datetime.now(UTC), help="ISO time, else now")
 
     parser = argparse.ArgumentParser(prog="cartcast", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -166,7 +168,8 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     add(ingest_export, deployed, reporting).add_argument("source")
-    add(build_features, deployed)
+    options = add(build_features, deployed)
+    options.add_argument("--labelled-only", action="store_true", help="skip users without labels")
     options = add(build_sample, deployed)
     options.add_argument("destination")
     options.add_argument("--fraction", type=float, default=feature_tables.LINE_SAMPLE_FRACTION)
@@ -184,7 +187,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--from-newest", action="store_true", help="skip a folder's backlog")
     add(answer, deployed, timed, reporting).add_argument("user_ids", type=int, nargs="+")
     add(export_cache, deployed, reporting)
-    add(purge, deployed, timed)
+    add(purge, deployed, timed, reporting)
     add(run_all, deployed, consuming, boosted).add_argument("--run-id", type=int, default=1)
     add(inventory, deployed, reporting)
     add(reconcile, deployed, reporting)

@@ -2,11 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+PLAIN_FIELDS = {
+    "int": "[0-9]{0,9}+",
+    "bigint": "[0-9]{0,18}+",
+    "double": r"[0-9]{0,18}+(\.[0-9]++)?",
+    "string": '[^,"]*+',
+}
 
 
 def is_blank(line: Column) -> Column:
@@ -14,15 +20,20 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^\x00-\x20]")
 
 
+def is_plain_record(line: Column, schema: StructType) -> Column:
+    """A quick test that most lines pass: the right fields, unquoted, numbers safely short."""
+    fields = (PLAIN_FIELDS[field.dataType.simpleString()] for field in schema)
+    return line.rlike(r"\A" + ",".join(fields) + r"\z")
+
+
 def split_fields(line: Column) -> Column:
-    """The fields of one line, unquoted. An empty field is an empty string."""
+    """The fields of one line, still in their quotes. An empty field is an empty string."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(line, ",")
-    )
+    return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     return F.when(is_quoted, inner).otherwise(field)

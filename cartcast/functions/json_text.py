@@ -1,4 +1,8 @@
-"""Strict JSON reading, in which a bad field costs only that field."""
+"""Strict reading of JSON objects with numeric fields, in which a bad field costs only itself.
+
+``from_json`` alone is too lenient: it overlooks text after the first value, and a value of the
+wrong type can spoil the fields around it. So fields are read as text first and typed one by one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,40 +10,51 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from cartcast.schema import STRING, layout
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+SYNTAX_ERROR = "syntax_error"
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": SYNTAX_ERROR,
+}
 STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 NAME_OR_STRING_VALUE = rf'("{STRING_BODY}"\s*+:)|("){STRING_BODY}"'
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object.
-
-    ``from_json`` stops after the first value and overlooks what follows. So the text is read as
-    the first element of an array whose second element is the text's own hash: the parser finds
-    that element in its place only if the text held one value and nothing else.
-    """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    after_text = F.get(F.from_json(sealed, "array<string>", STANDARD_JSON), 1)
-    return text.isNotNull() & text.rlike(r"\A\s*\{") & after_text.eqNullSafe(seal)
-
-
 def untyped_fields(text: Column, schema: StructType) -> Column:
-    """The JSON text of each of the schema's fields, or null unless the text is one JSON object.
+    """A struct with the JSON text of each of the schema's fields; see ``is_well_formed``.
 
-    Read as text, no value can disturb its neighbours, but ``"7"`` would look like ``7``. The
-    fields are all numeric, so string values are emptied beforehand.
+    String values are emptied beforehand, or ``"7"`` would look like ``7``. The usual message has
+    none and ends at its only closing brace, so it goes straight to the parser.
     """
+    is_usual = text.rlike(r"\A\{[^}]*+\}\z") & ~text.rlike(r':\s*+"')
     without_strings = F.regexp_replace(text, NAME_OR_STRING_VALUE, "$1$2$2")
-    as_text = layout(**dict.fromkeys(schema.names, STRING))
-    return F.when(is_json_object(text), F.from_json(without_strings, as_text, STANDARD_JSON))
+    one_object = F.when(is_usual, text).when(_is_one_object(text), without_strings)
+    as_text = layout(**dict.fromkeys([*schema.names, SYNTAX_ERROR], STRING))
+    return F.from_json(one_object, as_text, STANDARD_JSON)
+
 
+def is_well_formed(fields: Column) -> Column:
+    """Whether ``untyped_fields`` found exactly one complete JSON object."""
+    return fields.isNotNull() & fields[SYNTAX_ERROR].isNull()
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """A field's JSON text as a number or an array of numbers; null if it is anything else.
+
+def typed_value(fields: Column, name: str, data_type: DataType) -> Column:
+    """One of the ``untyped_fields`` as a number or array of numbers; null if it is anything else.
 
     Nothing is coerced: neither ``"7"`` nor ``7.0`` is an integer.
     """
+    text = F.when(is_well_formed(fields), fields[name])
     if isinstance(data_type, ArrayType):
-        return F.from_json(value, data_type)
-    return value.try_cast(data_type)
+        return F.from_json(text, data_type)
+    return text.try_cast(data_type)
+
+
+def _is_one_object(text: Column) -> Column:
+    """Reads the text as the first element of an array whose second is the text's own hash.
+
+    The parser finds that hash in second place only if the text held one value and nothing else.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    after_text = F.get(F.from_json(sealed, "array<string>", STANDARD_JSON), 1)
+    return text.rlike(r"\A\s*\{") & (after_text == seal)

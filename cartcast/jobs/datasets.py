@@ -36,9 +36,9 @@ def product_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return purchase_totals(lines_with_order(drop_null_keys(lines, ["product_id"]), orders))
 
 
-def feature_tables(shop: Shop, lines: DataFrame) -> dict[str, DataFrame]:
-    """The user, product and pair tables by name, from a single aggregation of the given lines."""
-    totals = materialize(purchase_totals(order_history(shop.orders, lines)), "totals")
+def feature_tables(shop: Shop) -> dict[str, DataFrame]:
+    """The user, product and pair tables by name, from a single aggregation of the history."""
+    totals = materialize(history_totals(shop), "totals")
     return {
         "user_features": features.user_features(shop.orders, totals, shop.products),
         "product_features": features.product_features(totals),

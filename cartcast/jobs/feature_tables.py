@@ -10,7 +10,7 @@ from cartcast.operators import features
 from cartcast.operators.audits import duplicate_keys, reconcile_counts
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.history import order_history
-from cartcast.operators.labels import candidate_pairs, with_label
+from cartcast.operators.labels import candidate_pairs, with_label, with_target_flag
 from cartcast.operators.sampling import sample_fraction
 from cartcast.operators.statistics import (
     column_types,
@@ -31,24 +31,18 @@ LINE_SAMPLE_FRACTION = 0.1
 HISTORY_ONLY_DATASET = "history_only_dataset"
 
 
-def build_features(shop: Shop, warehouse: Warehouse) -> dict[str, int]:
-    """Replace the three feature tables and the labelled dataset; return their row counts."""
-    return _build_from(shop.history_lines, shop, warehouse)
-
-
-def build_sampled_features(
-    shop: Shop, warehouse: Warehouse, fraction: float = LINE_SAMPLE_FRACTION
+def build_features(
+    shop: Shop, warehouse: Warehouse, labelled_users_only: bool = False
 ) -> dict[str, int]:
-    """The same build from one repeatable sample of the history lines, for quick trials."""
-    counts = _build_from(sample_fraction(shop.history_lines, fraction), shop, warehouse)
-    audit = duplicate_keys(warehouse.read("user_features"), ["user_id"]).first()
-    log.info("Repeated user keys: %d", audit.repeated_keys)
-    return counts
+    """Replace the three feature tables and the labelled dataset; return their row counts.
 
-
-def _build_from(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> dict[str, int]:
-    warehouse.replace_all(datasets.feature_tables(shop, lines))
+    Users whose last basket is withheld have label 0 throughout. ``labelled_users_only`` leaves
+    them out of the dataset; their purchases still count in the features.
+    """
+    warehouse.replace_all(datasets.feature_tables(shop))
     users, products, pairs = warehouse.read_all(FEATURE_TABLE_KEYS).values()
+    if labelled_users_only:
+        pairs = with_target_flag(pairs, shop.target_lines, shop.orders).where("has_target")
     labelled = with_label(pairs, shop.target_lines, shop.orders)
     warehouse.replace(FINAL_DATASET, features.assemble_dataset(labelled, users, products))
 
@@ -57,6 +51,17 @@ def _build_from(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> dict[str,
     return counts
 
 
+def build_sampled_features(
+    shop: Shop, warehouse: Warehouse, fraction: float = LINE_SAMPLE_FRACTION
+) -> dict[str, int]:
+    """The same build from one repeatable sample of the history lines, for quick trials."""
+    sample = sample_fraction(shop.history_lines, fraction)
+    counts = build_features(shop.with_history_lines(sample), warehouse)
+    audit = duplicate_keys(warehouse.read("user_features"), ["user_id"]).first()
+    log.info("Repeated user keys: %d", audit.repeated_keys)
+    return counts
+
+
 def build_history_only(shop: Shop, warehouse: Warehouse) -> DataFrame:
     """Replace the history-only dataset, log its labels and remaining nulls, and return it."""
     warehouse.replace(HISTORY_ONLY_DATASET, datasets.history_only_dataset(shop))

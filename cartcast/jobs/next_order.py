@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.arithmetic import sum_or_zero
-from cartcast.jobs.trials import score_with_logistic
+from cartcast.jobs.trials import fit_and_score
+from cartcast.models.learners import Logistic
 from cartcast.operators.sampling import random_split
 from cartcast.schema import MODEL_FEATURES
 
 LIST_LENGTH = 10
+RANKING_MODEL = Logistic(tolerance=1e-6)
 
 # Long-tailed features, which a linear model can use only on a logarithmic scale.
 COUNT_FEATURES = [
@@ -28,7 +30,7 @@ COUNT_FEATURES = [
 def recommend_products(pairs: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Each user's most likely products, from stored model input with ``has_target``.
 
-    A fifth of the labelled users are held out as ``side`` 'test', to judge the lists by. Spark
+    A fifth of the labelled users are held out as ``side`` 'test', to check the lists on. Spark
     applies the rank limit before the shuffle, so no task sorts all products of a user.
     """
     side = F.when(F.col("has_target"), F.col("side")).otherwise("unlabelled")
@@ -63,4 +65,4 @@ def forecast_reorders(pairs: DataFrame) -> DataFrame:
 
 def _true_chances(split: DataFrame) -> DataFrame:
     logarithms = {name: F.asinh(name) for name in COUNT_FEATURES}
-    return score_with_logistic(split.withColumns(logarithms), MODEL_FEATURES)
+    return fit_and_score(RANKING_MODEL, split.withColumns(logarithms), MODEL_FEATURES)

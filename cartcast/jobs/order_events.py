@@ -24,7 +24,8 @@ def replay_earliest(
     orders: DataFrame, lines: DataFrame, topic: Topic, count: int = REPLAYED_EVENTS
 ) -> int:
     """Send the earliest events in order, to exercise the stream; return their number of users."""
-    earliest = materialize(order_events(orders, lines).orderBy(*REPLAY_ORDER).limit(count), "events")
+    in_order = order_events(orders, lines).orderBy(*REPLAY_ORDER)
+    earliest = materialize(in_order.limit(count), "events")
     topic.send(encode_events(earliest.sortWithinPartitions(*REPLAY_ORDER)))
     events, users = earliest.agg(F.count("*"), F.count_distinct("user_id")).first()
     log.info("Replayed %d orders of %d users", events, users)

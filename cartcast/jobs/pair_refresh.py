@@ -11,7 +11,13 @@ from cartcast.sources.batch_tables import KeyedTable, keep_highest
 from cartcast.sources.scratch import materialize
 
 HISTORY_DELIVERY = 0
-SUMS = ["line_count", "reordered_sum", "reordered_count", "cart_position_sum", "cart_position_count"]
+SUMS = [
+    "line_count",
+    "reordered_sum",
+    "reordered_count",
+    "cart_position_sum",
+    "cart_position_count",
+]
 STORED_PAIR = layout(
     user_id=BIGINT,
     product_id=BIGINT,

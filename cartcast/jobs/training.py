@@ -21,7 +21,7 @@ from cartcast.operators.joins import side_by_side
 from cartcast.operators.sampling import balance_classes, holdout_side, random_split, train_side
 from cartcast.operators.statistics import label_counts, per_table
 from cartcast.schema import BOOLEAN, DOUBLE, FINAL_DATASET, INT, MODEL_FEATURES, PAIR, layout
-from cartcast.session import run_together, small_table
+from cartcast.session import map_together, small_table
 from cartcast.sources.scratch import materialize
 from cartcast.sources.warehouse import Warehouse
 
@@ -117,8 +117,7 @@ def compare_boosted(
 ) -> DataFrame:
     """Fit the contenders side by side on one split, save ``keep`` and return a row on each."""
     split = _trial_split(model_input(warehouse.read(FINAL_DATASET)))
-    fits = (partial(_fit_and_score, learner, split) for learner in contenders.values())
-    runs = dict(zip(contenders, run_together(warehouse.spark, *fits), strict=True))
+    runs = map_together(warehouse.spark, partial(_fit_and_score, split=split), contenders)
     runs[keep].model.save(warehouse.spark, model_path)
 
     holdouts = {name: run.holdout for name, run in runs.items()}

@@ -4,14 +4,14 @@ Every function takes a stored table of labelled pairs whose 14 features are comp
 """
 
 import logging
-import math
 from collections.abc import Sequence
 from functools import partial
 
+import numpy
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.models.learners import Forest, Logistic
+from cartcast.models.learners import Forest, Learner, Logistic
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators import metrics
 from cartcast.operators.joins import stack
@@ -22,10 +22,10 @@ from cartcast.operators.sampling import (
     sample_count,
     train_side,
 )
-from cartcast.operators.scaling import standardize
-from cartcast.operators.statistics import label_counts, per_table, row_counts
+from cartcast.operators.scaling import moments
+from cartcast.operators.statistics import per_table, row_counts
 from cartcast.schema import DOUBLE, HISTORY_FEATURES, PAIR, STRING, layout
-from cartcast.session import run_together, small_table
+from cartcast.session import map_together, run_together, small_table
 from cartcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 DEBUG_SAMPLE_ROWS = 1_000
 SCORED_COLUMNS = [*PAIR, "label", "side", "reorder_probability", "prediction"]
 
+# Weights of correlated features settle long after the probabilities have.
+FULLY_CONVERGED = Logistic(tolerance=1e-11)
+
 # All features, those left once every possible leak is taken out, and the simplest one alone.
 FEATURE_SETS = {
     "all": HISTORY_FEATURES,
@@ -41,26 +44,20 @@ FEATURE_SETS = {
 }
 
 
-def score_with_logistic(split: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Standardize by the training side, fit a logistic regression on it and score all rows."""
-    scaled = standardize(split, features, fitted_on=train_side(split))
-    return ReorderModel.fit(Logistic(), train_side(scaled), features).score(scaled)
-
-
-def score_with_forest(split: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit a random forest on the training side and score all rows."""
-    return ReorderModel.fit(Forest(), train_side(split), features).score(split)
+def fit_and_score(learner: Learner, split: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Fit on the training side of a split, and score all of its rows."""
+    return ReorderModel.fit(learner, train_side(split), features).score(split)
 
 
 def logistic_trial(pairs: DataFrame) -> DataFrame:
     """Score all pairs by a logistic regression from a stratified split; log the test results."""
     split = exact_split(pairs, PAIR, stratify_by="label")
-    return _keep_and_report(score_with_logistic(split, HISTORY_FEATURES))
+    return _keep_and_report(fit_and_score(Logistic(), split, HISTORY_FEATURES))
 
 
 def forest_trial(pairs: DataFrame) -> DataFrame:
     """Score all pairs by a random forest from a random split; log the test results."""
-    return _keep_and_report(score_with_forest(random_split(pairs, PAIR), HISTORY_FEATURES))
+    return _keep_and_report(fit_and_score(Forest(), random_split(pairs, PAIR), HISTORY_FEATURES))
 
 
 def _keep_and_report(scored: DataFrame) -> DataFrame:
@@ -75,16 +72,16 @@ def _keep_and_report(scored: DataFrame) -> DataFrame:
 def compare_trials(pairs: DataFrame) -> DataFrame:
     """One row of holdout results each for a logistic regression and a forest, on one split."""
     split = random_split(pairs, PAIR)
-    scorers = {"logistic": score_with_logistic, "forest": score_with_forest}
+    learners = {"logistic": Logistic(), "forest": Forest()}
 
-    def scored_holdout(name: str) -> DataFrame:
-        holdout = holdout_side(scorers[name](split, HISTORY_FEATURES))
+    def scored_holdout(learner: Learner) -> DataFrame:
+        holdout = holdout_side(fit_and_score(learner, split, HISTORY_FEATURES))
         return materialize(holdout.select(*SCORED_COLUMNS, "up_times_bought"), "holdout")
 
-    holdouts = run_together(pairs.sparkSession, *(partial(scored_holdout, name) for name in scorers))
+    holdouts = map_together(pairs.sparkSession, scored_holdout, learners)
     sizes = row_counts({"dataset_rows": split, "train_rows": train_side(split)})
     against_purchases = partial(metrics.against_baseline, baseline="up_times_bought")
-    return per_table(dict(zip(scorers, holdouts, strict=True)), against_purchases, "model").select(
+    return per_table(holdouts, against_purchases, "model").select(
         "model",
         *(F.lit(sizes[name]).cast("bigint").alias(name) for name in ("dataset_rows", "train_rows")),
         *metrics.OUTCOMES,
@@ -99,15 +96,16 @@ def odds_ratios(pairs: DataFrame) -> DataFrame:
 
     The 'intercept' row holds the odds of an average pair. All are null if a class is absent.
     """
-    terms = [*HISTORY_FEATURES, "intercept"]
-    ratios = [None] * len(terms)
-    if all(label_counts(pairs).values()):
-        scaled = standardize(pairs, HISTORY_FEATURES, fitted_on=pairs)
-        fitted = ReorderModel.fit(Logistic(), scaled, HISTORY_FEATURES).classifier
-        ratios = [math.exp(weight) for weight in [*fitted.coefficients.toArray(), fitted.intercept]]
-    return small_table(
-        pairs.sparkSession, zip(terms, ratios, strict=True), layout(term=STRING, odds_ratio=DOUBLE)
-    )
+    scales = moments(pairs, [*HISTORY_FEATURES, "label"])
+    positive_share, _ = scales.pop("label")
+    ratios = dict.fromkeys([*HISTORY_FEATURES, "intercept"])
+    if 0 < positive_share < 1:
+        fitted = ReorderModel.fit(FULLY_CONVERGED, pairs, HISTORY_FEATURES).classifier
+        weights = fitted.coefficients.toArray()
+        means, deviations = numpy.array(list(scales.values())).T
+        log_odds = [*(weights * deviations), fitted.intercept + weights @ means]
+        ratios = dict(zip(ratios, numpy.exp(log_odds), strict=True))
+    return small_table(pairs.sparkSession, ratios.items(), layout(term=STRING, odds_ratio=DOUBLE))
 
 
 def ablation(pairs: DataFrame) -> DataFrame:
@@ -118,7 +116,7 @@ def ablation(pairs: DataFrame) -> DataFrame:
     split = exact_split(pairs, PAIR, stratify_by="label")
 
     def refit(name: str, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        return _experiment(name, len(features), score_with_logistic(rows, features))
+        return _experiment(name, len(features), fit_and_score(Logistic(), rows, features))
 
     def refit_on_sample() -> DataFrame:
         sample = materialize(sample_count(pairs, PAIR, DEBUG_SAMPLE_ROWS), "sample")

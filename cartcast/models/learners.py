@@ -1,20 +1,44 @@
-"""The kinds of classifier in use, each a few settings that make an MLlib estimator."""
+"""The kinds of classifier in use: their settings, and how each is fitted with MLlib."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 
 from cartcast.functions.draws import SEED
+from cartcast.schema import PAIR
+from cartcast.sources.scratch import checkpointed
+
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 2_000_000
+
+
+def fitting_tasks(rows: DataFrame, row_count: int) -> int:
+    """As many tasks as the rows can keep busy.
+
+    Fitting makes many short passes, so tasks that are too small cost more to start than to run.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, row_count // MIN_ROWS_PER_TASK)
+    return max(2, busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
+
+
+def spread_repeatably(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Checkpoint rows in even parts and a fixed order, which makes MLlib's sampling repeatable."""
+    spread = rows.repartition(fitting_tasks(rows, row_count), *keys)
+    return checkpointed(spread.sortWithinPartitions(*keys))
 
 
 class Learner(Protocol):
     """Settings from which a model can be fitted."""
 
-    def estimator(self, training_rows: int) -> Estimator:
-        """The estimator for a training set of the given size."""
+    def fit(self, examples: DataFrame, row_count: int) -> Model:
+        """Fit on ``row_count`` pairs that have a ``label`` and a ``features`` vector."""
 
 
 @dataclass(frozen=True)
@@ -27,14 +51,14 @@ class Boosting:
     min_leaf_rows: int = 20
     seed: int = SEED
 
-    def estimator(self, training_rows: int) -> Estimator:
+    def fit(self, examples: DataFrame, row_count: int) -> Model:
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        )
+        ).fit(spread_repeatably(examples, PAIR, row_count))
 
 
 @dataclass(frozen=True)
@@ -43,7 +67,7 @@ class Forest:
 
     On a 0/1 label, regression trees choose the same splits as Gini trees. They are used because
     MLlib's classifier merges leaves that vote for the same class, and with rare positives that
-    is nearly all of them, which leaves nothing to rank by.
+    is nearly all of them, which leaves little to rank by.
     """
 
     trees: int = 100
@@ -51,33 +75,33 @@ class Forest:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def estimator(self, training_rows: int) -> Estimator:
+    def fit(self, examples: DataFrame, row_count: int) -> Model:
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             seed=self.seed,
-        )
+        ).fit(spread_repeatably(examples, PAIR, row_count))
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Logistic regression on features that are already standardized.
+    """Logistic regression on features standardized by the training rows.
 
-    It minimizes the summed loss plus ``penalty`` times half the squared weights. MLlib averages
-    the loss instead, hence the division by the number of rows.
+    It minimizes the summed loss plus ``penalty`` times half the squared standardized weights.
+    MLlib standardizes as part of the fit, but by the sample deviation, and it averages the loss.
+    Scaling the penalty makes up for both, and the model then takes the features as they are.
     """
 
     penalty: float = 1.0
-    tolerance: float = 1e-10
+    tolerance: float = 1e-8
     max_iterations: int = 500
 
-    def estimator(self, training_rows: int) -> Estimator:
+    def fit(self, examples: DataFrame, row_count: int) -> Model:
         return LogisticRegression(
             family="binomial",
-            regParam=self.penalty / training_rows,
-            standardization=False,
+            regParam=self.penalty * (row_count - 1) / row_count**2,
             tol=self.tolerance,
             maxIter=self.max_iterations,
-        )
+        ).fit(examples.coalesce(fitting_tasks(examples, row_count)))

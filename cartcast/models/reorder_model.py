@@ -1,7 +1,6 @@
 """A fitted classifier together with the order of its features."""
 
 import logging
-import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,31 +16,9 @@ from cartcast.functions.scores import predicted_label
 from cartcast.models.learners import Learner
 from cartcast.schema import PAIR
 from cartcast.sources.commits import CommitLog
-from cartcast.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
-
-
-def spread_for_fitting(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Spread rows evenly and in a repeatable order, over as many tasks as they can keep busy.
-
-    Fitting makes hundreds of short passes, so tasks that are too small cost more to schedule
-    than to run. The fixed order makes MLlib's own sampling, and so the model, repeatable.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, row_count // MIN_ROWS_PER_TASK)
-    tasks = max(2, busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows in the shared checkpoint folder, so that a lost executor costs only a re-read."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
 
 @dataclass(frozen=True)
 class ReorderModel:
@@ -57,10 +34,8 @@ class ReorderModel:
         if row_count == 0:
             raise ValueError("There are no rows to train on")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        vectors = assembler.transform(spread_for_fitting(train, PAIR, row_count))
-        classifier = learner.estimator(row_count).fit(
-            checkpointed(vectors.select("label", "features"))
-        )
+        examples = assembler.transform(train).select(*PAIR, "label", "features")
+        classifier = learner.fit(examples, row_count)
         log.info("Fitted %s on %d rows in %.1f s", learner, row_count, time.monotonic() - started)
         return cls(PipelineModel([assembler, classifier]))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import SEED
-from cartcast.models.reorder_model import checkpointed, spread_for_fitting
+from cartcast.models.learners import spread_repeatably
 from cartcast.operators.cleaning import fill_defaults
 from cartcast.operators.scaling import standardize
 from cartcast.sources.scratch import materialize
@@ -24,9 +24,7 @@ def segment_users(
     stored = materialize(fill_defaults(users, dict.fromkeys(features, 0.0)), "habits")
     scaled = standardize(stored, features, fitted_on=stored)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    points = checkpointed(
-        assembler.transform(spread_for_fitting(scaled, ["user_id"], stored.count()))
-    )
+    points = spread_repeatably(assembler.transform(scaled), ["user_id"], stored.count())
     clustering = KMeans(
         k=segments,
         seed=seed,

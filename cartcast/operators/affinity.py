@@ -119,14 +119,12 @@ def _tiled_pairs(items: DataFrame, tile_size: int) -> DataFrame:
     """Pairs from oversized baskets, each basket salted into tiles that go to different tasks."""
     tiles = F.ceil(F.col("size") / tile_size)
     own_tile = F.pmod(F.xxhash64("product_id"), tiles)
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    firsts = items.select("order_id", own_tile.alias("tile"), F.col("product_id").alias("product_a"))
-    seconds = items.select(
-        "order_id", every_tile.alias("tile"), F.col("product_id").alias("product_b")
-    )
+    all_tiles = F.explode(F.sequence(F.lit(0), tiles - 1))
+    firsts = items.select("order_id", own_tile, "product_id").toDF("order_id", "tile", "product_a")
+    others = items.select("order_id", all_tiles, "product_id").toDF("order_id", "tile", "product_b")
     return (
         firsts.hint("merge")
-        .join(seconds, ["order_id", "tile"])
+        .join(others, ["order_id", "tile"])
         .where(F.col("product_a") < F.col("product_b"))
         .select(*PRODUCT_PAIR)
     )

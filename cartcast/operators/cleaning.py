@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.ranking import exact_medians
@@ -16,6 +16,15 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(~reduce(or_, map(F.isnull, keys)))
 
 
+def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a costly column, such as parsed text, that later filters must not compute again.
+
+    The optimizer copies an expression into every filter that it pushes down, but it pushes
+    nothing through a generator.
+    """
+    return rows.select("*", F.explode(F.array(costly)).alias(name))
+
+
 def as_doubles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cast some columns to double, in place."""
     return rows.withColumns({name: F.col(name).cast("double") for name in columns})

@@ -1,12 +1,22 @@
 """Inspecting a CSV export line by line, before it is loaded."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from cartcast.functions.csv_text import DECIMAL, is_blank, split_fields, typed_field
+from cartcast.functions.csv_text import (
+    DECIMAL,
+    INTEGER,
+    is_blank,
+    is_plain_record,
+    split_fields,
+    typed_field,
+    unquote,
+)
+from cartcast.operators.cleaning import with_computed_once
 from cartcast.schema import BIGINT
 
 # Column types from narrowest to widest; each can hold all values of those before it.
@@ -20,17 +30,16 @@ def records(export_lines: DataFrame) -> DataFrame:
 
 def damaged_records(export_lines: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
     """The records that lose data when loaded with their table's schema, with the ``reason``."""
-    reason = F.coalesce(
-        *(
-            F.when(F.col("table_name") == table, _damage(F.col("fields"), schema))
-            for table, schema in schemas.items()
-        )
-    )
-    # Filters can't be pushed through a generator, so each line is split once.
-    fields = F.explode(F.array(split_fields(F.col("line_text")))).alias("fields")
+
+    def by_table(rule: Callable[[StructType], Column]) -> Column:
+        table = F.col("table_name")
+        return F.coalesce(*(F.when(table == name, rule(schemas[name])) for name in schemas))
+
+    line = F.col("line_text")
+    unusual = records(export_lines).where(~by_table(partial(is_plain_record, line)))
+    reason = by_table(partial(_damage, F.col("fields")))
     return (
-        records(export_lines)
-        .select("*", fields)
+        with_computed_once(unusual, "fields", F.transform(split_fields(line), unquote))
         .select(*export_lines.columns, reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -49,34 +58,40 @@ def _damage(fields: Column, schema: StructType) -> Column:
 
 def infer_column_types(export_lines: DataFrame) -> DataFrame:
     """For each header field of each table, the narrowest type that holds all of its values."""
-    fields = F.posexplode_outer(split_fields(F.col("line_text")))
+    fields = F.posexplode_outer(split_fields(F.col("line_text"))).alias("position", "field")
+    text = unquote(F.col("field"))
     headers = (
         export_lines.where(F.col("line_no") == 1)
         .groupBy("table_name")
         .agg(F.min_by("line_text", F.struct("file_name", "line_id")).alias("line_text"))
-        .select("table_name", fields.alias("position", "column_name"))
+        .select("table_name", fields)
     )
     widths = (
         records(export_lines)
-        .select("table_name", fields.alias("position", "text"))
-        .where(F.col("text") != "")
+        .select("table_name", fields)
+        .where(text != "")
         .groupBy("table_name", "position")
-        .agg(F.max(_width_needed(F.col("text"))).alias("width"))
+        .agg(F.max(_width_needed(text)).alias("width"))
     )
     inferred_type = F.coalesce(F.get(F.lit(WIDENING_TYPES), "width"), F.lit("string"))
     return headers.join(widths, ["table_name", "position"], "left").select(
         "table_name",
         (F.col("position") + 1).alias("column_position"),
-        "column_name",
+        text.alias("column_name"),
         inferred_type.alias("inferred_type"),
     )
 
 
 def _width_needed(text: Column) -> Column:
-    integer = typed_field(text, BIGINT)
+    width = WIDENING_TYPES.index
+    sign_bits = F.shiftright(text.try_cast(BIGINT), 31)
+    of_integer = (
+        F.when(sign_bits.isin(0, -1), width("int"))
+        .when(sign_bits.isNotNull(), width("bigint"))
+        .otherwise(width("double"))
+    )
     return (
-        F.when(integer.between(-(2**31), 2**31 - 1), WIDENING_TYPES.index("int"))
-        .when(integer.isNotNull(), WIDENING_TYPES.index("bigint"))
-        .when(text.rlike(DECIMAL), WIDENING_TYPES.index("double"))
-        .otherwise(WIDENING_TYPES.index("string"))
+        F.when(text.rlike(INTEGER), of_integer)
+        .when(text.rlike(DECIMAL), width("double"))
+        .otherwise(width("string"))
     )

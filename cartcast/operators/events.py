@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.arithmetic import sum_or_zero
-from cartcast.functions.json_text import typed_value, untyped_fields
-from cartcast.operators.cleaning import drop_null_keys
+from cartcast.functions.clock import MICROS_PER_SECOND
+from cartcast.functions.json_text import is_well_formed, typed_value, untyped_fields
+from cartcast.operators.cleaning import drop_null_keys, with_computed_once
 from cartcast.operators.history import lines_with_order
 from cartcast.operators.joins import attach
 from cartcast.operators.ranking import running_total
@@ -13,6 +14,7 @@ from cartcast.schema import ORDER_EVENT
 
 # Splits the 32-bit order numbers into at most 65,536 blocks of at most 65,536 numbers.
 ORDER_NUMBER_BLOCK_BITS = 16
+WAIT_SECONDS = [1, 7, 60, 600, 3_600, 14_400]
 
 
 def with_event_clock(rows: DataFrame, orders: DataFrame) -> DataFrame:
@@ -53,15 +55,12 @@ def decode_events(messages: DataFrame) -> DataFrame:
     A field that is missing or of the wrong type is null; all are unless the payload is one
     complete JSON object.
     """
-    # Filters and projections can't be pushed through a generator, so the payload is parsed once.
-    parsed = F.explode(F.array(untyped_fields(F.col("payload"), ORDER_EVENT))).alias("fields")
-    return messages.select("*", parsed).select(
+    parsed = with_computed_once(messages, "fields", untyped_fields(F.col("payload"), ORDER_EVENT))
+    fields = F.col("fields")
+    return parsed.select(
         *messages.columns,
-        F.isnotnull("fields").alias("well_formed"),
-        *(
-            typed_value(F.col("fields")[field.name], field.dataType).alias(field.name)
-            for field in ORDER_EVENT
-        ),
+        is_well_formed(fields).alias("well_formed"),
+        *(typed_value(fields, each.name, each.dataType).alias(each.name) for each in ORDER_EVENT),
     )
 
 
@@ -92,3 +91,19 @@ def rejected_messages(events: DataFrame) -> DataFrame:
     return events.select(
         "message_id", reason.alias("reason"), lost_items.alias("lost_items"), "payload"
     ).where(F.isnotnull("reason"))
+
+
+def lateness(messages: DataFrame) -> DataFrame:
+    """Per waiting time, how many messages took longer than that from sending to arrival."""
+    delay = F.unix_micros("arrived_at") - F.unix_micros("sent_at")
+    waits = (
+        F.struct(
+            F.lit(seconds).alias("wait_seconds"),
+            F.count_if(delay > seconds * MICROS_PER_SECOND).alias("later_messages"),
+        )
+        for seconds in WAIT_SECONDS
+    )
+    counted = messages.agg(F.array(*waits).alias("waits"), F.count("*").alias("message_count"))
+    return counted.select(F.inline("waits"), "message_count").withColumn(
+        "later_share", F.try_divide("later_messages", "message_count")
+    )

@@ -87,7 +87,10 @@ def department_reorder_rate(
         .join(products, "product_id")
         .join(drop_null_keys(departments, ["department"]), "department_id")
         .groupBy("department")
-        .agg(F.sum("line_count").alias("line_count"), pooled_mean("reordered").alias("reorder_rate"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            pooled_mean("reordered").alias("reorder_rate"),
+        )
     )
     return with_position(rates, "rate_rank", F.desc_nulls_last("reorder_rate"), "department")
 
@@ -121,6 +124,12 @@ def approx_product_buyers(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def basket_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order's user and number of products; an order without lines has size 0."""
+    sized = orders.join(basket_totals(lines), "order_id", "left")
+    return sized.select("order_id", "user_id", F.zeroifnull("basket_size").alias("basket_size"))
+
+
 def _line_totals(lines: DataFrame, *keys: str) -> DataFrame:
     return lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.history import lines_with_order
 from cartcast.operators.joins import attach
 from cartcast.schema import PAIR
@@ -13,9 +14,14 @@ def candidate_pairs(history: DataFrame) -> DataFrame:
     return history.select(*PAIR).distinct()
 
 
+def target_pairs(target_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct products of each user's last basket."""
+    return candidate_pairs(lines_with_order(drop_null_keys(target_lines, ["product_id"]), orders))
+
+
 def with_label(pairs: DataFrame, target_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``label`` to distinct pairs: 1 if a target line of the user has the product, else 0."""
-    bought = candidate_pairs(lines_with_order(target_lines, orders)).withColumn("label", F.lit(1))
+    bought = target_pairs(target_lines, orders).withColumn("label", F.lit(1))
     return pairs.join(bought, PAIR, "left").fillna({"label": 0})
 
 

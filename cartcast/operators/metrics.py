@@ -209,3 +209,31 @@ def score_calibration(scored: DataFrame, score: str) -> DataFrame:
         F.avg(score).alias("mean_score"),
         F.avg("label").alias("observed_rate"),
     )
+
+
+def basket_accuracy(scored: DataFrame, bought: DataFrame) -> DataFrame:
+    """Per user in ``bought``, how well the predicted products match the whole last basket.
+
+    Pair metrics see only products that were bought before. Here ``first_purchases``, which no
+    reorder model can name, count as misses too.
+    """
+    is_predicted, is_bought = F.col("prediction") == 1, F.col("label") == 1
+    guesses = scored.groupBy("user_id").agg(
+        F.count_if(is_bought).alias("reorders"),
+        F.count_if(is_predicted).alias("predicted_products"),
+        F.count_if(is_predicted & is_bought).alias("hits"),
+    )
+    baskets = bought.groupBy("user_id").agg(F.count("*").alias("basket_products"))
+    size = F.col("basket_products")
+    return (
+        baskets.join(guesses, "user_id", "left")
+        .fillna(0)
+        .select(
+            "user_id",
+            size,
+            (size - F.col("reorders")).alias("first_purchases"),
+            "predicted_products",
+            "hits",
+            (2 * F.col("hits") / (size + F.col("predicted_products"))).alias("f1"),
+        )
+    )

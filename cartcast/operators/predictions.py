@@ -69,21 +69,48 @@ def lookup_predictions(users: DataFrame, newest_lists: DataFrame, moment: Column
 def answer_requests(requests: DataFrame, lists: DataFrame) -> DataFrame:
     """Answer each request with the list that was its user's newest and live at ``requested_at``.
 
-    This as-of join is made of two many-to-one joins. The first gives a request the write times
-    that can be live during its clock hour, which are at most two hours' worth of slots. The
-    second fetches the chosen list. Neither puts a busy user's requests into one task.
+    This as-of join is made of two many-to-one joins, one to find the write and one to fetch its
+    list. Neither puts a busy user's requests into one task.
+    """
+    last_write = F.col("last_write")
+    live_write = F.when(_is_live(last_write, F.col("requested_at")), last_write)
+    matched = _with_last_write(requests, lists).withColumn("written_at", live_write)
+    return _as_answers(attach(matched, lists, LIST_KEY), requests.columns)
+
+
+def _with_last_write(requests: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add the user's last write up to the request, looking back into the previous clock hour.
+
+    A user has at most one write per slot, which bounds what is gathered per user and hour.
     """
     written_at, requested_at = F.col("written_at"), F.col("requested_at")
-    hours_alive = F.array(_hour(written_at), _hour(expiry(written_at)))
+    own_and_next_hour = F.array(_hour(written_at), _hour(expiry(written_at)))
+    in_hour = written_at >= F.col("hour")
     writes = (
-        lists.select(*LIST_KEY, F.explode(hours_alive).alias("hour"))
+        lists.select(*LIST_KEY, F.explode(own_and_next_hour).alias("hour"))
         .groupBy("user_id", "hour")
-        .agg(F.collect_list(written_at).alias("writes"))
+        .agg(
+            F.collect_set(F.when(in_hour, written_at)).alias("during"),
+            F.max(F.when(~in_hour, written_at)).alias("before"),
+        )
     )
-    newest_live = F.array_max(F.filter("writes", lambda write: _is_live(write, requested_at)))
+    so_far = F.filter("during", lambda write: write <= requested_at)
     by_hour = requests.withColumn("hour", _hour(requested_at))
-    matched = attach(by_hour, writes, ["user_id", "hour"]).withColumn("written_at", newest_live)
-    return _as_answers(attach(matched, lists, LIST_KEY), requests.columns)
+    return attach(by_hour, writes, ["user_id", "hour"]).select(
+        *requests.columns, F.coalesce(F.array_max(so_far), "before").alias("last_write")
+    )
+
+
+def hit_rates(requests: DataFrame, writes: DataFrame) -> DataFrame:
+    """Per hour, how many requests find a live list, given only each user's write times."""
+    requested_at = F.col("requested_at")
+    hits = F.count_if(_is_live(F.col("last_write"), requested_at))
+    return (
+        _with_last_write(requests, writes)
+        .groupBy(_hour(requested_at).alias("hour_start"))
+        .agg(F.count("*").alias("request_count"), hits.alias("hit_count"))
+        .withColumn("hit_rate", F.col("hit_count") / F.col("request_count"))
+    )
 
 
 def _hour(moment: Column) -> Column:

@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
+    """Each column's mean and population deviation; both are 0 if it has no values."""
+    found = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    return {
+        name: (mean or 0.0, deviation or 0.0)
+        for name, (mean, deviation) in zip(columns, found, strict=True)
+    }
+
+
 def standardize(rows: DataFrame, columns: Sequence[str], fitted_on: DataFrame) -> DataFrame:
     """Centre columns on the mean of ``fitted_on`` and divide by its population deviation.
 
     Pass the training side as ``fitted_on`` to keep test rows from influencing the scale. A
     constant column is only centred. MLlib's scaler differs: it takes the sample deviation.
     """
-    means, deviations = fitted_on.agg(
-        F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))
-    ).first()
     return rows.withColumns(
         {
-            name: (F.col(name) - (mean or 0.0)) / (deviation or 1.0)
-            for name, mean, deviation in zip(columns, means, deviations, strict=True)
+            name: (F.col(name) - mean) / (deviation or 1.0)
+            for name, (mean, deviation) in moments(fitted_on, columns).items()
         }
     )

@@ -8,6 +8,8 @@ from pyspark.sql.types import NumericType, StructField
 
 from cartcast.operators.joins import stack
 from cartcast.operators.ranking import with_position
+from cartcast.schema import INT, STRING, layout
+from cartcast.session import small_table
 
 QUANTILE_ACCURACY = 2_500
 
@@ -135,24 +137,21 @@ def label_correlations(dataset: DataFrame, features: Sequence[str]) -> DataFrame
 
     A correlation close to 1 is the usual sign of a feature that leaks the label.
     """
-
-    def measures(field: StructField) -> dict[str, Column]:
-        return {"abs_correlation": _abs_correlation(F.col(field.name), F.col("label"))}
-
-    correlations = (
-        per_column(dataset.select(*features, "label"), measures)
-        .withColumnRenamed("column_name", "feature")
-        .where(F.col("feature") != "label")
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    both_vary = (F.min("value") < F.max("value")) & (F.min("label") < F.max("label"))
+    measured = (
+        dataset.select("label", F.posexplode(values).alias("position", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("position")
+        .agg(F.when(both_vary, F.sqrt(F.regr_r2("label", "value"))).alias("abs_correlation"))
     )
+    names = small_table(
+        dataset.sparkSession, enumerate(features), layout(position=INT, feature=STRING)
+    )
+    correlations = names.join(measured, "position", "left").drop("position")
     strongest_first = F.desc_nulls_last("abs_correlation")
     return with_position(correlations, "correlation_rank", strongest_first, "feature")
 
 
-def _abs_correlation(feature: Column, label: Column) -> Column:
-    paired_label = F.when(feature.isNotNull(), label)
-    both_vary = (F.min(feature) < F.max(feature)) & (F.min(paired_label) < F.max(paired_label))
-    return F.when(both_vary, F.sqrt(F.regr_r2(label, feature)))
-
-
 def _is_number(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs import datasets
 from cartcast.operators import metrics
+from cartcast.operators.labels import target_pairs
 from cartcast.operators.ranking import first_rows
 from cartcast.schema import PAIR
 from cartcast.sources.shop import Shop
@@ -46,8 +47,15 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_calibration(baseline_scores(spark, data_dir), "score")
 
 
+def basket_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each user's predicted products with the whole basket that they then bought."""
+    shop = Shop.in_folder(spark, data_dir)
+    bought = target_pairs(shop.target_lines, shop.orders)
+    return metrics.basket_accuracy(datasets.baseline_scores(shop), bought)
+
+
 def prediction_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Show the first scored pairs, with the actual against the predicted label."""
-    return first_rows(baseline_scores(spark, data_dir), rows, "row_position", *PAIR).select(
-        "row_position", *PAIR, F.col("label").alias("actual"), F.col("prediction").alias("predicted")
-    )
+    first = first_rows(baseline_scores(spark, data_dir), rows, "row_position", *PAIR)
+    outcome = F.col("label").alias("actual"), F.col("prediction").alias("predicted")
+    return first.select("row_position", *PAIR, *outcome)

@@ -99,6 +99,20 @@ SELECT (10 * numerator // denominator)::INT AS score_band, count(*) AS pair_coun
 FROM scored GROUP BY 1
 """
 
+BASKET_ACCURACY_SQL = f"""
+{_SCORED},
+bought AS (
+    SELECT DISTINCT user_id, product_id, true AS in_basket
+    FROM order_products_train JOIN basket_orders USING (order_id) WHERE product_id IS NOT NULL
+)
+SELECT user_id, count(in_basket) AS basket_products, count(*) - count(score) AS first_purchases,
+       count(*) FILTER (prediction = 1) AS predicted_products,
+       count(in_basket) FILTER (prediction = 1) AS hits,
+       2 * hits / (basket_products + predicted_products) AS f1
+FROM bought FULL JOIN scored USING (user_id, product_id)
+GROUP BY user_id HAVING basket_products > 0
+"""
+
 PREDICTION_PREVIEW_SQL = f"""
 {_SCORED}
 SELECT row_number() OVER (ORDER BY user_id, product_id)::INT AS row_position, user_id, product_id,

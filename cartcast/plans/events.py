@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import order_events
-from cartcast.operators.events import decode_events, with_event_clock
+from cartcast.operators.events import decode_events, lateness, with_event_clock
 from cartcast.operators.ranking import first_rows
 from cartcast.schema import ORDER_EVENT
 from cartcast.sources.scratch import scratch_path
@@ -42,3 +42,8 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode raw order messages into typed events, tolerating short, odd and broken ones."""
     events = decode_events(read_input(spark, data_dir, "order_messages"))
     return events.select("message_id", "well_formed", *ORDER_EVENT.names)
+
+
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many messages a consumer would lose by waiting only so long for late ones."""
+    return lateness(read_input(spark, data_dir, "order_messages"))

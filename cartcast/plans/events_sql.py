@@ -49,3 +49,12 @@ FROM (
     FROM order_messages
 )
 """
+
+MESSAGE_LATENESS_SQL = """
+SELECT wait_seconds,
+       count(*) FILTER (arrived_at > sent_at + to_seconds(wait_seconds)) AS later_messages,
+       count(message_id) AS message_count, later_messages / nullif(message_count, 0) AS later_share
+FROM (VALUES (1), (7), (60), (600), (3600), (14400)) w (wait_seconds)
+LEFT JOIN order_messages ON true
+GROUP BY wait_seconds
+"""

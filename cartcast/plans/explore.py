@@ -42,6 +42,12 @@ def frequent_user_count(spark: SparkSession, data_dir: str, more_than: int = 20)
     return explore.frequent_user_count(Shop.in_folder(spark, data_dir).orders, more_than)
 
 
+def basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the products of every order, the figure behind a user's mean basket size."""
+    shop = Shop.in_folder(spark, data_dir)
+    return explore.basket_sizes(shop.orders, shop.history_lines)
+
+
 def class_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the class balance of order sets, target-line flags and labels."""
     shop = Shop.in_folder(spark, data_dir)

@@ -65,6 +65,11 @@ SELECT count(*) FILTER (n > 20) AS frequent_users, count(*) AS user_count
 FROM (SELECT count(*) AS n FROM basket_orders GROUP BY user_id)
 """
 
+BASKET_SIZES_SQL = """
+SELECT order_id, user_id, count(product_id) AS basket_size
+FROM basket_orders LEFT JOIN order_products_prior USING (order_id) GROUP BY 1, 2
+"""
+
 CLASS_VALUE_COUNTS_SQL = f"""
 SELECT column_name, value_text, count(*) AS row_count FROM (
     SELECT 'eval_set' AS column_name, eval_set AS value_text FROM basket_orders

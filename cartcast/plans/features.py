@@ -52,6 +52,14 @@ def build_final_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FINAL_DATASET)
 
 
+def build_labelled_users_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dataset without the users whose last basket is withheld and so never positive."""
+    warehouse = FolderWarehouse.scratch(spark)
+    shop = Shop.in_folder(spark, data_dir)
+    feature_tables.build_features(shop, warehouse, labelled_users_only=True)
+    return warehouse.read(FINAL_DATASET)
+
+
 def build_sampled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the same datasets cheaply, as folders, from a tenth of the history lines."""
     warehouse = FolderWarehouse.scratch(spark)

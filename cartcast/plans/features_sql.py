@@ -95,6 +95,11 @@ LEFT JOIN ({PRODUCT_FEATURES_SQL}) USING (product_id)
 LEFT JOIN ({PAIR_FEATURES_SQL}) USING (user_id, product_id)
 """
 
+LABELLED_USERS_DATASET_SQL = f"""
+FROM ({FINAL_DATASET_SQL})
+WHERE user_id IN (SELECT user_id FROM order_products_train JOIN basket_orders USING (order_id))
+"""
+
 FILLED_FEATURES = ", ".join(
     f"coalesce({name}::DOUBLE, {default}) AS {name}" for name, default in FEATURE_DEFAULTS.items()
 )

@@ -28,7 +28,7 @@ def _value(position: int, column: StructField) -> str:
 
 def _loaded(table: str) -> str:
     columns = enumerate(SHOP_TABLES[table], start=1)
-    values = ", ".join(f"{_value(position, column)} AS {column.name}" for position, column in columns)
+    values = ", ".join(f"{_value(place, column)} AS {column.name}" for place, column in columns)
     return f"SELECT {values} FROM records WHERE table_name = '{table}'"
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cartcast.jobs.deployment import Deployment
 from cartcast.jobs.training import SERVING_MODEL
 from cartcast.models.learners import Boosting
+from cartcast.operators import predictions
 from cartcast.operators.cleaning import drop_null_keys
-from cartcast.operators.predictions import answer_requests, decode_payloads, encode_payloads
+from cartcast.operators.events import basket_items, decode_events
 from cartcast.plans.streams import message_archive, rule_scorer
 from cartcast.sources.prediction_store import PredictionStore
 from cartcast.sources.scratch import materialize, scratch_path
@@ -47,13 +48,21 @@ def expire_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each user's newest list as key and JSON value for a cache, and decode the export."""
     store = _scored_store(spark, data_dir, keep_replaced=False)
-    return decode_payloads(materialize(encode_payloads(store.lists()), "cache-export"))
+    exported = materialize(predictions.encode_payloads(store.lists()), "cache-export")
+    return predictions.decode_payloads(exported)
 
 
 def serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each logged request with the list that was live at that moment, or a miss."""
     requests = read_input(spark, data_dir, "prediction_requests").distinct()
-    return answer_requests(requests, _all_lists(spark, data_dir).lists())
+    return predictions.answer_requests(requests, _all_lists(spark, data_dir).lists())
+
+
+def request_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per hour how many requests get a list, to see whether lists live long enough."""
+    requests = read_input(spark, data_dir, "prediction_requests").distinct()
+    items = basket_items(decode_events(message_archive(spark, data_dir).read()))
+    return predictions.hit_rates(requests, predictions.with_slot(items))
 
 
 def score_order_stream(

@@ -29,3 +29,9 @@ SELECT r.*, coalesce(requested_at < written_at + INTERVAL 3600 SECOND, false) AS
 FROM (SELECT DISTINCT * FROM prediction_requests) r
 ASOF LEFT JOIN ({PREDICTION_LISTS_SQL}) l ON l.user_id = r.user_id AND requested_at >= written_at
 """
+
+REQUEST_HIT_RATES_SQL = f"""
+SELECT to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start,
+       count(*) AS request_count, count(*) FILTER (found) AS hit_count, avg(found::INT) AS hit_rate
+FROM ({ANSWERED_REQUESTS_SQL}) GROUP BY 1
+"""

@@ -18,7 +18,7 @@ def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.in_folder(spark, data_dir)
     warehouse = FolderWarehouse.scratch(spark)
     store = FeatureStore(spark, scratch_path(spark, "features"))
-    warehouse.replace_all(datasets.feature_tables(shop, shop.history_lines))
+    warehouse.replace_all(datasets.feature_tables(shop))
     feature_tables.publish_features(warehouse, store)
 
     published = {name: each.entries for name, each in store.current().collections.items()}

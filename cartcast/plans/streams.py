@@ -94,7 +94,8 @@ def stream_cold_start_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     known = FeatureVersion.write(known_keys, scratch_path(spark, "keys"), default_buckets(spark))
 
     cold_starts = monitors.ColdStarts(spark, scratch_path(spark, "cold-starts"))
-    cold_starts.follow(message_archive(spark, data_dir).stream(), known, CATCH_UP).awaitTermination()
+    messages = message_archive(spark, data_dir).stream()
+    cold_starts.follow(messages, known, CATCH_UP).awaitTermination()
     return cold_starts.read()
 
 
@@ -102,7 +103,7 @@ def stream_enrich_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the 17 features of every streamed item, with defaults for what is unknown."""
     shop = Shop.in_folder(spark, data_dir)
     store = FeatureStore(spark, scratch_path(spark, "features"))
-    store.publish(datasets.feature_tables(shop, shop.history_lines))
+    store.publish(datasets.feature_tables(shop))
 
     enriched = BatchTable(spark, scratch_path(spark, "items"), scoring.ENRICHED_ITEM)
     messages = message_archive(spark, data_dir).stream()

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and two conveniences for working with one."""
+"""Starting a Spark session, and a few conveniences for working with one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 import pyarrow
@@ -36,7 +37,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [action.result() for action in running]
 
 
+def map_together(
+    spark: SparkSession, action: Callable[[Any], Any], inputs: Mapping[str, Any]
+) -> dict[str, Any]:
+    """Run one action on several named inputs at once, and return the results by name."""
+    results = run_together(spark, *(partial(action, value) for value in inputs.values()))
+    return dict(zip(inputs, results, strict=True))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few computed values as a DataFrame; going through Arrow starts no Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

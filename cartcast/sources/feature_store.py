@@ -127,7 +127,9 @@ class FeatureStore:
         self.spark = spark
         self._log = CommitLog(spark, path)
 
-    def publish(self, tables: Mapping[str, DataFrame], buckets: int | None = None) -> dict[str, int]:
+    def publish(
+        self, tables: Mapping[str, DataFrame], buckets: int | None = None
+    ) -> dict[str, int]:
         """Replace all three collections and return their sizes.
 
         Fails, leaving the previous version current, if a key occurs twice.

@@ -41,3 +41,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps the partitioning and the order within partitions."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

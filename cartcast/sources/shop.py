@@ -1,7 +1,7 @@
 """The shop's input tables under the names that the code uses for them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import Self
 
@@ -34,6 +34,12 @@ class Shop:
         """The shop whose tables are the ``<table>.parquet`` datasets of a folder."""
         return cls(partial(read_input, spark, data_dir))
 
+    def with_history_lines(self, lines: DataFrame) -> Self:
+        """The same shop with other history lines."""
+        changed = replace(self)
+        changed.history_lines = lines
+        return changed
+
     @property
     def spark(self) -> SparkSession:
         """The session that the tables belong to."""

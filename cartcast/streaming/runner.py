@@ -31,14 +31,12 @@ def start_stream(
     An error in the handler stops the stream before the batch is recorded as done, so the next
     start delivers that batch again, under the same id.
     """
-    trigger = {"availableNow": True} if every is CATCH_UP else {"processingTime": f"{every} seconds"}
-    return (
-        stream.writeStream.foreachBatch(handle_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle_batch).outputMode(output_mode)
+    if every is CATCH_UP:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{every} seconds")
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def skip_backlog(topic: FolderTopic, checkpoint: str) -> None:

@@ -130,7 +130,7 @@ ODD_ROWS = {
     ],
     "export_lines": [
         (-1, "products", "products-odd.csv", 1, "product_id,product_name,aisle_id,department_id"),
-        (-2, "products", "products-odd.csv", 2, '14,"Pan 9"", Round, Steel",3,2'),
+        (-2, "products", "products-odd.csv", 2, '14,"Pan 9"", Oval, Steel",3,2'),
         (-3, "products", "products-odd.csv", 3, '+015,"C:\\dir\\", 3 ,"2",surplus'),
         (-4, "products", "products-odd.csv", 4, "   "),
         (-5, "products", "products-odd.csv", 5, '#1,"",1.0,99999999999999999999'),

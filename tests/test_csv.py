@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cartcast.functions.csv_text import split_fields, typed_field
+from cartcast.functions.csv_text import split_fields, typed_field, unquote
 from cartcast.jobs.ingest import ingest_export
 from cartcast.schema import BIGINT, DOUBLE, INT, STRING, layout
 from cartcast.session import small_table
@@ -33,7 +33,8 @@ def awkward_records() -> dict[str, list[str]]:
 def test_splitting_undoes_quoting(spark):
     records = awkward_records()
     lines = small_table(spark, zip(records), layout(line=STRING))
-    assert_rows(lines.select("line", split_fields(F.col("line"))), list(records.items()))
+    fields = F.transform(split_fields(F.col("line")), unquote)
+    assert_rows(lines.select("line", fields), list(records.items()))
 
 
 def test_lines_survive_being_written_as_parts_and_read_as_csv(spark, tmp_path):

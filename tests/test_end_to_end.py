@@ -90,7 +90,8 @@ def test_commands_lead_from_csv_files_to_answers(spark, four_users_dir, tmp_path
     written = PredictionStore(spark, str(tmp_path / "root" / "predictions")).last_write()
 
     answers = result_of("answer", 1, 3, 4, "--at", written.isoformat())
-    assert_rows(answers.select("user_id", "predictions.product_id"), [(1, None), (3, [11]), (4, [11])])
+    products = answers.select("user_id", "predictions.product_id")
+    assert_rows(products, [(1, None), (3, [11]), (4, [11])])
     listed = {row.table_name for row in result_of("inventory").collect()}
     assert listed == {*SHOP_TABLES, *DERIVED_TABLES, BALANCED_DATASET}
     delivery = f"{four_users_dir}/order_products_train.parquet"

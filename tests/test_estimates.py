@@ -38,4 +38,5 @@ def test_active_user_estimates(spark, medium_dir):
     exact = sql_frame(EXACT_ACTIVE_USERS_SQL, medium_dir, ["hour_start"])
 
     assert estimates.message_count.to_dict() == exact.message_count.to_dict()
-    assert ((estimates.approx_users - exact.users).abs() <= (0.05 * exact.users).clip(lower=3)).all()
+    error = (estimates.approx_users - exact.users).abs()
+    assert (error <= (0.05 * exact.users).clip(lower=3)).all()

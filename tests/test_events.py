@@ -27,7 +27,8 @@ def decode_by_hand(payload: str | None) -> tuple:
         raise ValueError(word)
 
     def integer(value, bits):
-        return value if type(value) is int and -(2 ** (bits - 1)) <= value < 2 ** (bits - 1) else None
+        bound = 2 ** (bits - 1)
+        return value if type(value) is int and -bound <= value < bound else None
 
     try:
         body = json.loads(payload or "", parse_constant=refuse)
@@ -53,10 +54,11 @@ def decode_by_hand(payload: str | None) -> tuple:
 
 def test_decoding_agrees_with_a_strict_parser(spark):
     draw = random.Random(6)
-    names = [*ORDER_EVENT.names, "User_id", r"user\u005fid", "note"]
+    names = [*ORDER_EVENT.names, "User_id", r"user\u005fid", "note", "syntax_error"]
     payloads = {None, "", "null", "7", '"text"', "{", "{}"}
     for _ in range(4_000):
-        fields = [f'"{draw.choice(names)}": {draw.choice(VALUES)}' for _ in range(draw.randint(1, 5))]
+        chosen = draw.choices(names, k=draw.randint(1, 5))
+        fields = [f'"{name}": {draw.choice(VALUES)}' for name in chosen]
         payload = draw.choice(WRAPPINGS) % f"{{{', '.join(fields)}}}"
         payloads.add(payload[: draw.randint(1, 30 * len(payload))])
 
@@ -68,7 +70,11 @@ def test_events_carry_the_users_own_clock(spark, four_users_dir):
     shop = Shop.in_folder(spark, four_users_dir)
     assert_rows(
         order_events(shop.orders, shop.target_lines),
-        [(104, 1, [10, 13], 3, 9, 585.0), (301, 3, [11], 6, 12, 12.0), (403, 4, [11], 0, 11, 155.0)],
+        [
+            (104, 1, [10, 13], 3, 9, 585.0),
+            (301, 3, [11], 6, 12, 12.0),
+            (403, 4, [11], 0, 11, 155.0),
+        ],
     )
 
 

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -29,7 +28,8 @@ def test_headline_metrics(spark):
     weighted_f1 = MulticlassClassificationEvaluator(metricName="f1").evaluate(as_doubles)
 
     assert_rows(metrics.outcome_counts(rows), [(2, 1, 2, 5)])
-    assert_rows(metrics.evaluation_metrics(rows), [(10, 0.7, 5 / 7, 5 / 6, 4 / 7, weighted_f1, 0.4)])
+    expected = (10, 0.7, 5 / 7, 5 / 6, 4 / 7, weighted_f1, 0.4)
+    assert_rows(metrics.evaluation_metrics(rows), [expected])
 
 
 def test_an_absent_class_keeps_its_row_and_has_no_auc(spark):

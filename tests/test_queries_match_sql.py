@@ -39,6 +39,7 @@ QUERIES = [
     (explore.orders_by_hour, explore_sql.ORDERS_BY_HOUR_SQL),
     (explore.orders_by_gap, explore_sql.ORDERS_BY_GAP_SQL),
     (explore.frequent_user_count, explore_sql.FREQUENT_USER_COUNT_SQL),
+    (explore.basket_sizes, explore_sql.BASKET_SIZES_SQL),
     (explore.class_value_counts, explore_sql.CLASS_VALUE_COUNTS_SQL),
     (explore.department_reorder_rate, explore_sql.DEPARTMENT_REORDER_RATE_SQL),
     (explore.aisle_reorder_rate, explore_sql.AISLE_REORDER_RATE_SQL),
@@ -50,6 +51,7 @@ QUERIES = [
     (features.user_product_features, features_sql.PAIR_FEATURES_SQL),
     (features.label_candidates, features_sql.LABELLED_CANDIDATES_SQL),
     (features.build_final_dataset, features_sql.FINAL_DATASET_SQL),
+    (features.build_labelled_users_dataset, features_sql.LABELLED_USERS_DATASET_SQL),
     (features.model_input, features_sql.MODEL_INPUT_SQL),
     (features.refresh_pair_features, features_sql.REFRESHED_PAIR_FEATURES_SQL),
     (features.user_profile, features_sql.USER_PROFILE_SQL),
@@ -74,10 +76,12 @@ QUERIES = [
     (evaluation.roc_auc, evaluation_sql.ROC_AUC_SQL),
     (evaluation.threshold_sweep, evaluation_sql.THRESHOLD_SWEEP_SQL),
     (evaluation.score_calibration, evaluation_sql.SCORE_CALIBRATION_SQL),
+    (evaluation.basket_accuracy, evaluation_sql.BASKET_ACCURACY_SQL),
     (evaluation.prediction_preview, evaluation_sql.PREDICTION_PREVIEW_SQL),
     (events.order_event_clock, events_sql.EVENT_CLOCK_SQL),
     (events.replay_order_events, events_sql.REPLAYED_EVENTS_SQL),
     (events.decode_order_messages, events_sql.DECODED_MESSAGES_SQL),
+    (events.message_lateness, events_sql.MESSAGE_LATENESS_SQL),
     (streams.stream_basket_items, streams_sql.BASKET_ITEMS_SQL),
     (streams.stream_rejected_messages, streams_sql.REJECTED_MESSAGES_SQL),
     (streams.stream_distinct_orders, streams_sql.DISTINCT_ORDERS_SQL),
@@ -89,6 +93,7 @@ QUERIES = [
     (serving.stream_upsert_predictions, serving_sql.NEWEST_LISTS_SQL),
     (serving.expire_predictions, serving_sql.SURVIVING_LISTS_SQL),
     (serving.serve_prediction_requests, serving_sql.ANSWERED_REQUESTS_SQL),
+    (serving.request_hit_rates, serving_sql.REQUEST_HIT_RATES_SQL),
 ]
 
 # The reports that still have rows when the tables have none.

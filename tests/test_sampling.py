@@ -53,7 +53,7 @@ def test_splitting_is_independent_of_balancing(spark):
     ("positives", "negatives", "held_out"),
     [(0, 0, []), (2, 3, [(0, 1)]), (8, 500_002, [(1, 2), (0, 100_000)])],
 )
-def test_exact_split_holds_out_the_nearest_fifth_of_each_class(spark, positives, negatives, held_out):
+def test_exact_split_holds_out_a_fifth_of_each_class(spark, positives, negatives, held_out):
     split = operators.exact_split(labelled_pairs(spark, positives, negatives), PAIR, "label")
     assert_rows(operators.holdout_side(split).groupBy("label").count(), held_out)
 
@@ -75,7 +75,8 @@ def test_row_sample(spark, medium_dir, history_only):
     assert len(sample) == 1_000
     numpy.testing.assert_allclose(sample, history_only.loc[sample.index])
     assert_binomial(sample.label.sum(), 1_000, history_only.label.mean())
-    assert_binomial(sample.index.isin(history_only.index[: len(history_only) // 2]).sum(), 1_000, 0.5)
+    lower_half = history_only.index[: len(history_only) // 2]
+    assert_binomial(sample.index.isin(lower_half).sum(), 1_000, 0.5)
 
 
 def test_balanced_dataset(spark, medium_dir):

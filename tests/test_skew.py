@@ -36,7 +36,7 @@ def split_joins(result, expected_rows):
 
 
 def test_a_hot_user_is_split_against_a_freshly_aggregated_lookup(spark):
-    orders = spark.range(ROWS).select(F.xxhash64("id").alias("order_id"), hot_key().alias("user_id"))
+    orders = spark.range(ROWS).select(F.xxhash64("id"), hot_key()).toDF("order_id", "user_id")
     assert split_joins(attach(orders, order_counts(orders), ["user_id"]), ROWS) == 1
 
 
@@ -61,7 +61,9 @@ def test_a_hot_order_number_is_split_on_the_clock(spark):
 def test_a_hot_users_requests_are_split_in_both_steps_of_answering(spark):
     moment = F.timestamp_seconds(F.col("id") % 3)
     requests = spark.range(ROWS).select(
-        F.xxhash64("id").alias("request_id"), hot_key().alias("user_id"), moment.alias("requested_at")
+        F.xxhash64("id").alias("request_id"),
+        hot_key().alias("user_id"),
+        moment.alias("requested_at"),
     )
     lists = spark.range(ROWS).select(
         F.col("id").alias("user_id"), moment.alias("written_at"), F.array("id").alias("predictions")

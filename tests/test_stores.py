@@ -100,13 +100,14 @@ def test_compaction_changes_nothing_that_a_reader_sees(spark, counts, tmp_path):
 
 
 def feature_tables(spark, ids):
-    rows = small_table(spark, [(key, key) for key in ids], layout(user_id=BIGINT, product_id=BIGINT))
+    rows = small_table(spark, [(key, key) for key in ids], COUNTS).toDF(*PAIR)
     return {name: rows.select(*keys) for name, keys in FEATURE_TABLE_KEYS.items()}
 
 
 def test_a_publication_replaces_the_last_one_unless_a_key_repeats(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
-    assert store.publish(feature_tables(spark, [1, 2, None])) == dict.fromkeys(FEATURE_TABLE_KEYS, 2)
+    sizes = store.publish(feature_tables(spark, [1, 2, None]))
+    assert sizes == dict.fromkeys(FEATURE_TABLE_KEYS, 2)
     in_use = store.current()
     store.publish(feature_tables(spark, []))
     with pytest.raises(ValueError, match="repeated keys"):
