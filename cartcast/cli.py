@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartcast.jobs import feature_tables, ingest, order_events, training
 from cartcast.jobs.deployment import Deployment
@@ -101,8 +102,8 @@ def answer(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def export_cache(spark: SparkSession, options: Options) -> DataFrame:
-    """List the stored predictions as keys and JSON values for a cache."""
-    return encode_payloads(_deployment(spark, options).predictions.lists())
+    """List the live predictions as keys and JSON values for a cache."""
+    return encode_payloads(_deployment(spark, options).predictions.lists(), F.lit(options.at))
 
 
 def purge(spark: SparkSession, options: Options) -> DataFrame:
@@ -186,9 +187,10 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--catch-up", action="store_true", help="stop once the topic is read")
     options.add_argument("--from-newest", action="store_true", help="skip a folder's backlog")
     add(answer, deployed, timed, reporting).add_argument("user_ids", type=int, nargs="+")
-    add(export_cache, deployed, reporting)
+    add(export_cache, deployed, timed, reporting)
     add(purge, deployed, timed, reporting)
-    add(run_all, deployed, consuming, boosted).add_argument("--run-id", type=int, default=1)
+    options = add(run_all, deployed, consuming, boosted)
+    options.add_argument("--run-id", type=int, required=True, help="repeat an id to resume its run")
     add(inventory, deployed, reporting)
     add(reconcile, deployed, reporting)
     options = add(migrate, reporting)

@@ -1,6 +1,7 @@
 """The labelled datasets, computed from a shop's tables."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,8 +84,7 @@ def history_only_profiles(shop: Shop) -> Profiles:
         lambda: materialize(history_only_totals(shop), "totals"),
         lambda: materialize(profile, "users"),
     )
-    products = materialize(features.product_profile(totals), "products")
-    return Profiles(features.with_pair_stats(totals), users, products)
+    return Profiles(features.with_pair_stats(totals), users, features.product_profile(totals))
 
 
 def history_only_dataset(shop: Shop) -> DataFrame:
@@ -93,8 +93,13 @@ def history_only_dataset(shop: Shop) -> DataFrame:
     A missing repeat rate of a pair becomes 0, and a missing cart position the median one.
     """
     profiles = history_only_profiles(shop)
-    medians = exact_medians(profiles.pairs, ["up_avg_cart_pos"])
-    return profiles.of_known_pairs().fillna({"up_reorder_rate": 0.0, **medians})
+    products, medians = run_together(
+        shop.spark,
+        lambda: materialize(profiles.products, "products"),
+        lambda: exact_medians(profiles.pairs, ["up_avg_cart_pos"]),
+    )
+    dataset = replace(profiles, products=products).of_known_pairs()
+    return dataset.fillna({"up_reorder_rate": 0.0, **medians})
 
 
 def history_only_input(shop: Shop) -> DataFrame:

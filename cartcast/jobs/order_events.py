@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.events import encode_events, order_events
+from cartcast.operators.events import as_events, encode_events, event_orders
 from cartcast.sources.scratch import materialize
 from cartcast.sources.topics import Topic
 
@@ -17,16 +17,16 @@ REPLAY_ORDER = ["timestamp_hour", "order_id"]
 
 def publish_orders(orders: DataFrame, lines: DataFrame, topic: Topic) -> None:
     """Send every order that has lines as one JSON message."""
-    topic.send(encode_events(order_events(orders, lines)))
+    topic.send(encode_events(as_events(event_orders(orders, lines), lines)))
 
 
 def replay_earliest(
     orders: DataFrame, lines: DataFrame, topic: Topic, count: int = REPLAYED_EVENTS
 ) -> int:
     """Send the earliest events in order, to exercise the stream; return their number of users."""
-    in_order = order_events(orders, lines).orderBy(*REPLAY_ORDER)
-    earliest = materialize(in_order.limit(count), "events")
-    topic.send(encode_events(earliest.sortWithinPartitions(*REPLAY_ORDER)))
+    in_order = event_orders(orders, lines).orderBy(*REPLAY_ORDER)
+    earliest = materialize(in_order.limit(count), "earliest-orders")
+    topic.send(encode_events(as_events(earliest, lines).orderBy(*REPLAY_ORDER)))
     events, users = earliest.agg(F.count("*"), F.count_distinct("user_id")).first()
     log.info("Replayed %d orders of %d users", events, users)
     return users

@@ -51,7 +51,7 @@ def fit_and_score(learner: Learner, split: DataFrame, features: Sequence[str]) -
 
 def logistic_trial(pairs: DataFrame) -> DataFrame:
     """Score all pairs by a logistic regression from a stratified split; log the test results."""
-    split = exact_split(pairs, PAIR, stratify_by="label")
+    split = exact_split(pairs, PAIR, by_label=True)
     return _keep_and_report(fit_and_score(Logistic(), split, HISTORY_FEATURES))
 
 
@@ -113,14 +113,14 @@ def ablation(pairs: DataFrame) -> DataFrame:
 
     Accuracy that collapses when some features are taken away shows that they leak the label.
     """
-    split = exact_split(pairs, PAIR, stratify_by="label")
+    split = exact_split(pairs, PAIR, by_label=True)
 
     def refit(name: str, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         return _experiment(name, len(features), fit_and_score(Logistic(), rows, features))
 
     def refit_on_sample() -> DataFrame:
         sample = materialize(sample_count(pairs, PAIR, DEBUG_SAMPLE_ROWS), "sample")
-        return refit("sample", exact_split(sample, PAIR), HISTORY_FEATURES)
+        return refit("sample", exact_split(sample, PAIR, by_label=False), HISTORY_FEATURES)
 
     refits = [partial(refit, name, split, features) for name, features in FEATURE_SETS.items()]
     constant_guess = _experiment("always_one", 0, split.withColumn("prediction", F.lit(1)))

@@ -32,16 +32,22 @@ def with_event_clock(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return attach(rows, clock.drop("days"), step).withColumn("timestamp_hour", hours)
 
 
-def order_events(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One event per order that has a weekday, an hour and a product, its products in cart order."""
-    timed_orders = drop_null_keys(orders, ["order_dow", "order_hour_of_day"])
+def event_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The orders that have a weekday, an hour and a product, with their ``timestamp_hour``."""
+    timed = drop_null_keys(orders, ["order_dow", "order_hour_of_day"])
+    filled = drop_null_keys(lines, ["product_id"]).select("order_id").distinct()
+    return with_event_clock(timed.join(filled, "order_id", "left_semi"), orders)
+
+
+def as_events(clocked_orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Nest the products of some ``event_orders`` into them, in cart order."""
     in_cart_order = F.struct(F.isnull("add_to_cart_order"), "add_to_cart_order", "product_id")
-    baskets = (
-        lines_with_order(drop_null_keys(lines, ["product_id"]), timed_orders)
-        .groupBy("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
+    return (
+        lines_with_order(drop_null_keys(lines, ["product_id"]), clocked_orders)
+        .groupBy("order_id", "user_id", "order_dow", "order_hour_of_day", "timestamp_hour")
         .agg(F.sort_array(F.collect_list(in_cart_order))["product_id"].alias("products"))
+        .select(*ORDER_EVENT.names)
     )
-    return with_event_clock(baskets, orders).select(*ORDER_EVENT.names)
 
 
 def encode_events(events: DataFrame) -> DataFrame:

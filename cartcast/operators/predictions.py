@@ -62,7 +62,7 @@ def as_served(lists: DataFrame) -> DataFrame:
 
 def lookup_predictions(users: DataFrame, newest_lists: DataFrame, moment: Column) -> DataFrame:
     """Add ``found``, ``predictions`` and ``message`` for users who all ask at the same moment."""
-    live = newest_lists.where(_is_live(F.col("written_at"), moment))
+    live = newest_lists.where(F.col("expires_at") > moment)
     return _as_answers(attach(users, live, ["user_id"]), users.columns)
 
 
@@ -129,12 +129,22 @@ def _as_answers(matched: DataFrame, request_columns: list[str]) -> DataFrame:
     )
 
 
-def encode_payloads(newest_lists: DataFrame) -> DataFrame:
-    """Each user's list as the key, JSON value and time to live that a key-value cache takes."""
-    return newest_lists.select(
+def seconds_left(moment: Column) -> Column:
+    """The whole seconds from ``moment`` until a list's ``expires_at``."""
+    return F.unix_seconds("expires_at") - F.unix_seconds(moment)
+
+
+def encode_payloads(newest_lists: DataFrame, moment: Column | None = None) -> DataFrame:
+    """Each user's list as the key, JSON value and time to live that a key-value cache takes.
+
+    The time to live counts from each list's own write, or from ``moment`` for a cache that is
+    filled later; lists that have lapsed by then are left out.
+    """
+    time_to_live = seconds_left(F.col("written_at") if moment is None else moment)
+    return newest_lists.where(time_to_live > 0).select(
         F.concat(F.lit(CACHE_KEY_PREFIX), F.col("user_id").cast("string")).alias("cache_key"),
         F.to_json("predictions").alias("payload"),
-        F.lit(LIFETIME_SECONDS).alias("ttl_seconds"),
+        time_to_live.cast("int").alias("ttl_seconds"),
     )
 
 

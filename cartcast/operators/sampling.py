@@ -52,17 +52,16 @@ def random_split(
 def exact_split(
     rows: DataFrame,
     keys: Sequence[str],
-    stratify_by: str | None = None,
+    by_label: bool,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``side``, with exactly the given share of each class, to the nearest row, in 'test'.
+    """Add ``side``, with exactly the given share of the rows, or of each label's, in 'test'.
 
-    The test rows of a class are those with the lowest draws, so it is enough to find the last of
-    them. ``keys`` must be unique and ``stratify_by`` a column with few values, such as the
-    label. The rows are read three times, so pass a stored table.
+    The test rows are those with the lowest draws, so it is enough to find the last of them.
+    ``keys`` must be unique. The rows are read three times, so pass a stored table.
     """
-    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
+    stratum = F.col("label").eqNullSafe(1) & F.lit(by_label)
     ticket = F.struct(uniform_draw("split", keys, seed).alias("draw"), *keys)
     tickets = rows.select(stratum.alias("stratum"), ticket.alias("ticket"))
     ticket_type = tickets.schema["ticket"].dataType
@@ -70,7 +69,7 @@ def exact_split(
     is_test = F.lit(False)
     for value, last in _last_test_tickets(tickets, test_share):
         last_ticket = F.struct(*map(F.lit, last)).cast(ticket_type)
-        is_test |= stratum.eqNullSafe(value) & (ticket <= last_ticket)
+        is_test |= (stratum == value) & (ticket <= last_ticket)
     return _with_side(rows, is_test)
 
 
@@ -91,7 +90,7 @@ def _last_test_tickets(tickets: DataFrame, test_share: float) -> list[Row]:
         .where(F.col("places").between(1, F.col("count")))
     )
     return (
-        ranged.join(F.broadcast(last_ranges), ["stratum", "range"])  # one row per stratum
+        ranged.join(F.broadcast(last_ranges), ["stratum", "range"])  # two rows at most
         .withColumn("place", F.row_number().over(stratum.orderBy("ticket")))
         .where(F.col("place") == F.col("places"))
         .select("stratum", "ticket")

@@ -99,7 +99,7 @@ def describe_table(rows: DataFrame) -> DataFrame:
         if _is_number(field):
             number = F.col(field.name).cast("double")
         else:
-            text = F.col(field.name)
+            text = F.col(field.name).cast("string")
         return {
             "value_count": F.count(field.name),
             "mean_value": F.avg(number),

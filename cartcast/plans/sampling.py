@@ -41,7 +41,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled pairs so that exactly a fifth of each class is held out."""
     pairs = materialize(_labelled_pairs(spark, data_dir), "pairs")
-    return sampling.exact_split(pairs, PAIR, stratify_by="label")
+    return sampling.exact_split(pairs, PAIR, by_label=True)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

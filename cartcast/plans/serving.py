@@ -39,10 +39,8 @@ def expire_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _all_lists(spark, data_dir)
     moment = store.last_write()
     store.purge(moment)
-    seconds_left = F.unix_seconds("expires_at") - F.unix_seconds(F.lit(moment))
-    return store.lists().select(
-        "user_id", "expires_at", seconds_left.alias("seconds_left"), "predictions"
-    )
+    seconds_left = predictions.seconds_left(F.lit(moment)).alias("seconds_left")
+    return store.lists().select("user_id", "expires_at", seconds_left, "predictions")
 
 
 def prediction_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from cartcast.jobs import datasets
 from cartcast.operators import features
 from cartcast.schema import PAIR
 from cartcast.sources.batch_tables import BatchTable
-from cartcast.sources.feature_store import Collection, FeatureStore, FeatureVersion, default_buckets
+from cartcast.sources.feature_store import Collection, FeatureStore, FeatureVersion
 from cartcast.sources.scratch import materialize, scratch_path
 from cartcast.sources.shop import Shop, input_path
 from cartcast.sources.topics import MessageLog
@@ -28,8 +28,7 @@ def rule_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
     totals = datasets.product_totals(shop.history_lines, shop.orders)
     pairs = features.pair_features(shop.orders, totals)
     needed = pairs.select(*PAIR, "up_times_bought", "orders_since_last_buy")
-    path = scratch_path(spark, "pairs")
-    return scoring.baseline_scorer(Collection.write(needed, path, PAIR, default_buckets(spark)))
+    return scoring.baseline_scorer(Collection.write(needed, scratch_path(spark, "pairs"), PAIR))
 
 
 def stream_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +90,7 @@ def stream_cold_start_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_features": pairs.select("product_id").distinct(),
         "up_features": pairs,
     }
-    known = FeatureVersion.write(known_keys, scratch_path(spark, "keys"), default_buckets(spark))
+    known = FeatureVersion.write(known_keys, scratch_path(spark, "keys"))
 
     cold_starts = monitors.ColdStarts(spark, scratch_path(spark, "cold-starts"))
     messages = message_archive(spark, data_dir).stream()

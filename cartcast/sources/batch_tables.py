@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartcast.session import small_table
+from cartcast.sources import filesystem
 from cartcast.sources.commits import Commit, CommitLog
 
 SNAPSHOT = "snapshot"
+MERGED_BATCHES = "merged"
 COMPACT_AFTER_BATCHES = 64
+CHANGED_SHARE_FOR_SNAPSHOT = 0.25
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -59,7 +62,8 @@ class KeyedTable(BatchTable):
 
     A batch, which must itself have one row per key, is stored as it comes, so its cost doesn't
     depend on the size of the table. ``merge`` reduces the rows of a key to one when the table is
-    read, and every ``compact_after`` batches the merged rows become a new snapshot.
+    read. Every ``compact_after`` batches are merged into one, and into a new snapshot once they
+    amount to a quarter of the last.
     """
 
     def __init__(
@@ -79,8 +83,13 @@ class KeyedTable(BatchTable):
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Upsert a batch unless it is already stored."""
         super().add(batch_id, rows)
-        if len(self._current()) > self._compact_after:
+        snapshot, changes = self._current()
+        if len(changes) < self._compact_after:
+            return
+        if self._bytes(changes) >= CHANGED_SHARE_FOR_SNAPSHOT * self._bytes(snapshot):
             self.replace(self.read())
+        else:
+            self._write(MERGED_BATCHES, self._merge(self._scan(changes)))
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that was written before is left as it is."""
@@ -93,29 +102,37 @@ class KeyedTable(BatchTable):
 
     def read(self) -> DataFrame:
         """One row per key. Snapshot rows that no later batch touches bypass the merge."""
-        current = self._current()
-        if len(current) <= 1:
-            return self._scan(current)
-        if current[0].tag != SNAPSHOT:
-            return self._merge(self._scan(current)).select(*self.schema.names)
-        snapshot, changes = self._scan(current[:1]), self._scan(current[1:])
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        touched = snapshot.join(changes, self.keys, "left_semi")
-        merged = self._merge(touched.unionByName(changes))
-        return untouched.unionByName(merged).select(*self.schema.names)
+        snapshot, changes = self._current()
+        if len(snapshot + changes) <= 1:
+            return self._scan(snapshot + changes)
+        changed = self._scan(changes)
+        if not snapshot:
+            return self._merge(changed).select(*self.schema.names)
+        settled = self._scan(snapshot)
+        touched = settled.join(changed, self.keys, "left_semi").unionByName(changed)
+        untouched = settled.join(changed, self.keys, "left_anti")
+        return untouched.unionByName(self._merge(touched)).select(*self.schema.names)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the newest snapshot replaces, which a retention job may remove."""
+        """The folders that are no longer read, which a retention job may remove."""
         commits = self._log.commits()
-        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
-
-    def _current(self) -> list[Commit]:
-        commits = self._log.commits()
-        return commits[_last_snapshot(commits) :]
-
-
-def _last_snapshot(commits: Sequence[Commit]) -> int:
-    return max((place for place, commit in enumerate(commits) if commit.tag == SNAPSHOT), default=0)
+        snapshot, changes = self._current()
+        return [commit.folder for commit in commits if commit not in snapshot + changes]
+
+    def _current(self) -> tuple[list[Commit], list[Commit]]:
+        """The newest snapshot, if there is one, and the changes since."""
+        snapshot, changes = [], []
+        for commit in self._log.commits():
+            if commit.tag == SNAPSHOT:
+                snapshot, changes = [commit], []
+            elif commit.tag == MERGED_BATCHES:
+                changes = [commit]
+            else:
+                changes.append(commit)
+        return snapshot, changes
+
+    def _bytes(self, commits: Sequence[Commit]) -> int:
+        return sum(filesystem.total_bytes(self.spark, commit.folder) for commit in commits)
 
 
 def keep_highest(keys: Sequence[str], *version: str) -> Merge:

@@ -2,7 +2,7 @@
 
 Data goes into a new folder, and an empty marker file then makes it visible. Nothing is changed in
 place, so a failed write leaves no trace for readers and a running reader is never disturbed.
-One writer at a time is assumed.
+There must be one writer at a time; a write that another one overtook fails.
 """
 
 from collections.abc import Iterator
@@ -59,6 +59,8 @@ class CommitLog:
         number = len(self.commits())
         name = f"{number:010d}.{tag}.{uuid4().hex[:12]}"
         yield f"{self.root}/{name}"
+        if len(self.commits()) != number:
+            raise RuntimeError(f"Another writer changed {self.root} in the meantime")
         filesystem.create_marker(self.spark, f"{self._page_of(number)}/{name}")
 
     def _page_of(self, number: int) -> str:

@@ -16,15 +16,18 @@ def table_files(source: str, table: str) -> str:
     return f"{source.rstrip('/')}/{{{table}.csv,{table}-*.csv,{table}}}"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read records by position. A missing, empty or unreadable field is null; no record is lost.
 
     A doubled quote means one quote and a backslash is an ordinary character. With Spark's default
     escape, a name such as ``"Pan 9"", Steel"`` would spill into the columns after it.
+    Without a schema, names come from the header and types from an extra pass over the files.
     """
+    reader = spark.read.options(header=True, escape='"', mode="PERMISSIVE")
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
     as_text = layout(**dict.fromkeys(schema.names, STRING))
-    fields = spark.read.csv(path, as_text, header=True, escape='"', mode="PERMISSIVE")
-    return fields.select(
+    return reader.csv(path, as_text).select(
         *(typed_field(F.col(field.name), field.dataType).alias(field.name) for field in schema)
     )
 

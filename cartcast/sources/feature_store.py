@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,20 +12,17 @@ from cartcast.operators.cleaning import drop_null_keys, fill_defaults
 from cartcast.operators.joins import attach
 from cartcast.operators.statistics import per_table
 from cartcast.schema import FEATURE_DEFAULTS, FEATURE_TABLE_KEYS
-from cartcast.session import run_together
+from cartcast.session import map_together
 from cartcast.sources import filesystem
 from cartcast.sources.commits import CommitLog
 
 BUCKET = "bucket"
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 16_384
 MAX_KEYS_IN_FILTER = 256
 READ_WHOLE_BELOW_BYTES = 8 * 2**20
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """As many buckets as shuffle partitions, which a deployment already sizes to its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Collection:
     """One lookup table: a folder per hash bucket of the first key, and files sorted by key."""
@@ -37,20 +33,27 @@ class Collection:
     size_bytes: int
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, keys: Sequence[str], buckets: int) -> Self:
-        """A collection that was written with the given keys and number of buckets."""
-        return cls(spark.read.parquet(path), keys, buckets, filesystem.total_bytes(spark, path))
+    def open(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> Self:
+        """A collection that was written with the given keys."""
+        (layout,) = filesystem.list_names(spark, path)
+        buckets = int(layout.removesuffix("-buckets"))
+        stored = spark.read.parquet(f"{path}/{layout}")
+        return cls(stored, keys, buckets, filesystem.total_bytes(spark, path))
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> Self:
-        """Store the rows that have a complete key, and open the result."""
-        spark = rows.sparkSession
-        bucketed = drop_null_keys(rows, keys).withColumn(BUCKET, _bucket(keys[0], buckets))
-        laid_out = bucketed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *keys)
-        laid_out.write.parquet(path, partitionBy=BUCKET)
-        if not any(name.startswith(BUCKET) for name in filesystem.list_names(spark, path)):
-            rows.limit(0).write.parquet(f"{path}/{BUCKET}=0")  # keeps the schema of an empty table
-        return cls.open(spark, path, keys, buckets)
+    def write(cls, rows: DataFrame, path: str, keys: Sequence[str], buckets: int = 1) -> Self:
+        """Store rows under a new path and open the result.
+
+        A single bucket needs no shuffle. It suits small tables, and backfills that would touch
+        every bucket anyway.
+        """
+        folder = f"{path}/{buckets}-buckets"
+        if buckets == 1:
+            rows.sortWithinPartitions(*keys).write.parquet(f"{folder}/{BUCKET}=0")
+        else:
+            spread = rows.withColumn(BUCKET, _bucket(keys[0], buckets)).hint("rebalance", BUCKET)
+            spread.sortWithinPartitions(BUCKET, *keys).write.parquet(folder, partitionBy=BUCKET)
+        return cls.open(rows.sparkSession, path, keys)
 
     @property
     def entries(self) -> DataFrame:
@@ -90,23 +93,17 @@ class FeatureVersion:
     collections: Mapping[str, Collection]
 
     @classmethod
-    def write(cls, tables: Mapping[str, DataFrame], folder: str, buckets: int) -> Self:
+    def write(
+        cls, tables: Mapping[str, DataFrame], folder: str, buckets: Mapping[str, int] | None = None
+    ) -> Self:
         """Store the three feature tables under a new folder."""
-        writes = (
-            partial(Collection.write, tables[name], f"{folder}/{name}", keys, buckets)
-            for name, keys in FEATURE_TABLE_KEYS.items()
-        )
-        written = run_together(tables["user_features"].sparkSession, *writes)
-        return cls(dict(zip(FEATURE_TABLE_KEYS, written, strict=True)))
-
-    def count_unique_entries(self) -> dict[str, int]:
-        """The size of each collection; fails if one holds a key twice."""
-        keys = {name: each.entries.select(*each.keys) for name, each in self.collections.items()}
-        audits = per_table(keys, lambda rows: duplicate_keys(rows, rows.columns)).collect()
-        for audit in audits:
-            if audit.repeated_keys:
-                raise ValueError(f"{audit.table_name} has {audit.repeated_keys} repeated keys")
-        return {audit.table_name: audit.row_count for audit in audits}
+
+        def write_one(name: str) -> Collection:
+            keys, count = FEATURE_TABLE_KEYS[name], buckets[name] if buckets else 1
+            return Collection.write(tables[name], f"{folder}/{name}", keys, count)
+
+        spark = tables["user_features"].sparkSession
+        return cls(map_together(spark, write_one, {name: name for name in FEATURE_TABLE_KEYS}))
 
     def enrich(self, items: DataFrame) -> DataFrame:
         """Add the 17 model features to items, with the training defaults for what is unknown."""
@@ -128,23 +125,36 @@ class FeatureStore:
         self._log = CommitLog(spark, path)
 
     def publish(
-        self, tables: Mapping[str, DataFrame], buckets: int | None = None
+        self, tables: Mapping[str, DataFrame], rows_per_bucket: int = ROWS_PER_BUCKET
     ) -> dict[str, int]:
-        """Replace all three collections and return their sizes.
+        """Replace all three collections by the rows that have a whole key; return their sizes.
 
         Fails, leaving the previous version current, if a key occurs twice.
         """
-        buckets = buckets or default_buckets(self.spark)
-        with self._log.commit(f"buckets-{buckets}") as folder:
-            return FeatureVersion.write(tables, folder, buckets).count_unique_entries()
+        entries = {
+            name: drop_null_keys(tables[name], keys) for name, keys in FEATURE_TABLE_KEYS.items()
+        }
+        sizes = _count_unique_entries(entries)
+        buckets = {name: min(1 + sizes[name] // rows_per_bucket, MAX_BUCKETS) for name in sizes}
+        with self._log.commit("features") as folder:
+            FeatureVersion.write(entries, folder, buckets)
+        return sizes
 
     def current(self) -> FeatureVersion:
         """The newest publication."""
-        tag, folder = self._log.latest()
-        buckets = int(tag.removeprefix("buckets-"))
+        folder = self._log.latest().folder
         return FeatureVersion(
             {
-                name: Collection.open(self.spark, f"{folder}/{name}", keys, buckets)
+                name: Collection.open(self.spark, f"{folder}/{name}", keys)
                 for name, keys in FEATURE_TABLE_KEYS.items()
             }
         )
+
+
+def _count_unique_entries(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    keys = {name: rows.select(*FEATURE_TABLE_KEYS[name]) for name, rows in tables.items()}
+    audits = per_table(keys, lambda rows: duplicate_keys(rows, rows.columns)).collect()
+    for audit in audits:
+        if audit.repeated_keys:
+            raise ValueError(f"{audit.table_name} has {audit.repeated_keys} repeated keys")
+    return {audit.table_name: audit.row_count for audit in audits}

@@ -1,7 +1,7 @@
 """The shop's input tables under the names that the code uses for them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Self
 
@@ -36,9 +36,7 @@ class Shop:
 
     def with_history_lines(self, lines: DataFrame) -> Self:
         """The same shop with other history lines."""
-        changed = replace(self)
-        changed.history_lines = lines
-        return changed
+        return type(self)(lambda name: lines if name == "order_products_prior" else self.read(name))
 
     @property
     def spark(self) -> SparkSession:

@@ -65,6 +65,11 @@ def test_only_decimal_numbers_in_range_are_read(spark, configure, ansi):
     assert_rows(texts.select("text", *typed), readings)
 
 
+def test_types_are_inferred_without_a_schema(spark, tmp_path):
+    (tmp_path / "products.csv").write_text('id,name,price\n14,"Pan 9"", Oval, Steel",3.5\n')
+    assert_rows(read_csv(spark, str(tmp_path)), [(14, 'Pan 9", Oval, Steel', 3.5)])
+
+
 def test_an_incomplete_export_replaces_nothing(spark, tmp_path):
     (tmp_path / "aisles.csv").write_text("aisle_id,aisle\n1,milk\n")
     warehouse = FolderWarehouse.scratch(spark)

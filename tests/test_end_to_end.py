@@ -1,6 +1,7 @@
 """The whole chain, from tables or CSV files to answers."""
 
 import csv
+from datetime import timedelta
 
 import pytest
 
@@ -87,7 +88,8 @@ def test_commands_lead_from_csv_files_to_answers(spark, four_users_dir, tmp_path
     run("publish")
     run("send-orders", tmp_path / "topic", "--earliest", 2)
     run("score-stream", tmp_path / "topic", "--catch-up")
-    written = PredictionStore(spark, str(tmp_path / "root" / "predictions")).last_write()
+    store = PredictionStore(spark, str(tmp_path / "root" / "predictions"))
+    written = store.last_write()
 
     answers = result_of("answer", 1, 3, 4, "--at", written.isoformat())
     products = answers.select("user_id", "predictions.product_id")
@@ -96,8 +98,10 @@ def test_commands_lead_from_csv_files_to_answers(spark, four_users_dir, tmp_path
     assert listed == {*SHOP_TABLES, *DERIVED_TABLES, BALANCED_DATASET}
     delivery = f"{four_users_dir}/order_products_train.parquet"
     assert result_of("refresh-pairs", 1, delivery).where("merge_action = 'inserted'").count() == 2
-    run("purge", "--at", "2999-01-01")
-    assert result_of("export-cache").count() == 0
+    cached = result_of("export-cache", "--at", (written + timedelta(minutes=10)).isoformat())
+    assert_rows(cached.drop("payload"), [("prediction:3", 3_000), ("prediction:4", 3_000)])
+    assert result_of("purge", "--at", "2999-01-01").count() == 1
+    assert store.lists().count() == 0
 
 
 def test_ready_made_queries_run_by_name(spark, four_users_dir, capsys):

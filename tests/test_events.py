@@ -3,7 +3,7 @@
 import json
 import random
 
-from cartcast.operators.events import decode_events, order_events
+from cartcast.operators.events import as_events, decode_events, event_orders
 from cartcast.plans import events
 from cartcast.plans.events_sql import ORDER_EVENTS_SQL
 from cartcast.schema import ORDER_EVENT, STRING, layout
@@ -69,7 +69,7 @@ def test_decoding_agrees_with_a_strict_parser(spark):
 def test_events_carry_the_users_own_clock(spark, four_users_dir):
     shop = Shop.in_folder(spark, four_users_dir)
     assert_rows(
-        order_events(shop.orders, shop.target_lines),
+        as_events(event_orders(shop.orders, shop.target_lines), shop.target_lines),
         [
             (104, 1, [10, 13], 3, 9, 585.0),
             (301, 3, [11], 6, 12, 12.0),

@@ -34,7 +34,7 @@ def labelled_pairs(spark, positives, negatives):
         lambda rows: operators.sample_count(rows, PAIR, 50),
         lambda rows: operators.balance_classes(rows, 0.1),
         lambda rows: operators.random_split(rows, PAIR),
-        lambda rows: operators.exact_split(rows, PAIR, "label"),
+        lambda rows: operators.exact_split(rows, PAIR, by_label=True),
     ],
     ids=["fraction", "count", "balance", "random_split", "exact_split"],
 )
@@ -54,7 +54,7 @@ def test_splitting_is_independent_of_balancing(spark):
     [(0, 0, []), (2, 3, [(0, 1)]), (8, 500_002, [(1, 2), (0, 100_000)])],
 )
 def test_exact_split_holds_out_a_fifth_of_each_class(spark, positives, negatives, held_out):
-    split = operators.exact_split(labelled_pairs(spark, positives, negatives), PAIR, "label")
+    split = operators.exact_split(labelled_pairs(spark, positives, negatives), PAIR, by_label=True)
     assert_rows(operators.holdout_side(split).groupBy("label").count(), held_out)
 
 

@@ -72,6 +72,14 @@ def test_a_long_commit_log_keeps_its_order_for_every_reader(spark, tmp_path):
     assert [commit.tag for commit in reader.commits()] == tags
 
 
+def test_a_write_that_was_overtaken_fails(spark, tmp_path):
+    slow, quick = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        with slow.commit("slow"), quick.commit("quick"):
+            pass
+    assert [commit.tag for commit in slow.commits()] == ["quick"]
+
+
 def test_a_batch_is_stored_once_and_only_if_its_write_succeeds(spark, counts, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS)
     failing = F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise(F.col("id"))
@@ -99,6 +107,18 @@ def test_compaction_changes_nothing_that_a_reader_sees(spark, counts, tmp_path):
     assert superseded and not superseded & in_use
 
 
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], add_up(["key"]), compact_after=2)
+    table.start_from(spark.range(50_000).select("id", "id").toDF("key", "amount"))
+    snapshot_files = set(table.read().inputFiles())
+    for batch_id in range(3):
+        table.add(batch_id, counts((1, 10), (-1, 1)))
+
+    assert_rows(table.read().where("key < 3"), [(-1, 3), (0, 0), (1, 31), (2, 2)])
+    assert snapshot_files < set(table.read().inputFiles())
+    assert len(table.superseded_folders()) == 4
+
+
 def feature_tables(spark, ids):
     rows = small_table(spark, [(key, key) for key in ids], COUNTS).toDF(*PAIR)
     return {name: rows.select(*keys) for name, keys in FEATURE_TABLE_KEYS.items()}
@@ -106,7 +126,7 @@ def feature_tables(spark, ids):
 
 def test_a_publication_replaces_the_last_one_unless_a_key_repeats(spark, tmp_path):
     store = FeatureStore(spark, str(tmp_path))
-    sizes = store.publish(feature_tables(spark, [1, 2, None]))
+    sizes = store.publish(feature_tables(spark, [1, 2, None]), rows_per_bucket=1)
     assert sizes == dict.fromkeys(FEATURE_TABLE_KEYS, 2)
     in_use = store.current()
     store.publish(feature_tables(spark, []))
