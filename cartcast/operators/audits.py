@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from cartcast.functions.arithmetic import sum_or_zero
-from cartcast.operators.cleaning import drop_null_keys, model_input
+from cartcast.operators.cleaning import drop_null_keys, fill_defaults
 from cartcast.operators.features import user_habits
 from cartcast.operators.history import lines_with_order
-from cartcast.operators.joins import attach, stack
-from cartcast.operators.statistics import null_counts, per_column, per_table, value_counts
-from cartcast.schema import BIGINT, PAIR, STRING, layout
+from cartcast.operators.joins import attach
+from cartcast.operators.statistics import name_positions, per_column, value_counts
+from cartcast.schema import BIGINT, FEATURE_DEFAULTS, PAIR, STRING, layout
 from cartcast.session import small_table
 
 
@@ -88,30 +88,39 @@ def distinct_feature_rows(
 
     With few distinct vectors a model can memorize them, which flatters its holdout results.
     """
-    return per_table(
-        {name: dataset.select(*features) for name, features in feature_sets.items()},
-        lambda vectors: duplicate_keys(vectors, vectors.columns).select(
-            F.col("row_count").alias("total_rows"), F.col("distinct_keys").alias("distinct_rows")
-        ),
-        "feature_set",
+    names = list(feature_sets)
+
+    def if_in_set(feature: str) -> Column:
+        places = [place for place, name in enumerate(names) if feature in feature_sets[name]]
+        return F.when(F.col("position").isin(places), F.col(feature))
+
+    counts = (
+        dataset.withColumn("position", F.explode(F.lit(list(range(len(names))))))
+        .groupBy("position", *map(if_in_set, sorted(set().union(*feature_sets.values()))))
+        .count()
+        .groupBy("position")
+        .agg(F.sum("count").alias("total_rows"), F.count("*").alias("distinct_rows"))
     )
+    return name_positions(counts, names, "feature_set").fillna(0)
 
 
 def nulls_through_cleaning(dataset: DataFrame) -> DataFrame:
     """Nulls per column and in total: as built, among rows with a product, and once filled."""
+    is_candidate = F.isnotnull("product_id")
 
-    def before_filling(field: StructField) -> dict[str, Column]:
+    def stages(field: StructField) -> dict[str, Column]:
+        was_null = F.col("raw")[field.name].isNull()
         return {
-            "raw_nulls": F.count_if(F.isnull(field.name)),
-            "candidate_nulls": F.count_if(F.isnull(field.name) & F.isnotnull("product_id")),
+            "raw_nulls": F.count_if(was_null),
+            "candidate_nulls": F.count_if(is_candidate & was_null),
+            "cleaned_nulls": F.count_if(is_candidate & F.isnull(field.name)),
         }
 
-    cleaned = null_counts(model_input(dataset)).withColumnRenamed("null_count", "cleaned_nulls")
-    stages = ["raw_nulls", "candidate_nulls", "cleaned_nulls"]
+    filled = fill_defaults(dataset.withColumn("raw", F.struct("*")), FEATURE_DEFAULTS)
+    counts = per_column(filled, stages, dataset.schema)
     return (
-        stack([per_column(dataset, before_filling), cleaned])
-        .rollup("column_name")
-        .agg(*(F.sum(stage).alias(stage) for stage in stages))
+        counts.rollup("column_name")
+        .agg(*(F.sum(stage).alias(stage) for stage in counts.columns[1:]))
         .fillna({"column_name": "total"})
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.joins import attach, stack
 from cartcast.schema import PAIR
+from cartcast.sources.scratch import materialize
 
 
 def orders_in_set(orders: DataFrame, eval_set: str) -> DataFrame:
@@ -34,8 +35,13 @@ def with_shelf(rows: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def user_lines(lines: DataFrame, orders: DataFrame, user_id: int) -> DataFrame:
-    """The lines of one user's orders."""
-    return lines.join(orders.where(F.col("user_id") == user_id), "order_id", "left_semi")
+    """The lines of one user's orders.
+
+    The planner can't tell how few orders the filter leaves and would shuffle all lines to meet
+    them. Once stored, their size is known, and the lines are only scanned.
+    """
+    own_orders = orders.where(F.col("user_id") == user_id).select("order_id")
+    return lines.join(materialize(own_orders, "user-orders"), "order_id", "left_semi")
 
 
 def basket_totals(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ def running_total(
         blocked.groupBy(group, "block")
         .agg(F.sum(amount).alias("block_total"))
         .select(group, "block", F.sum("block_total").over(earlier).alias("carried"))
+        .where(F.isnotnull("carried"))
     )
     so_far = (
         Window.partitionBy(group, "block")

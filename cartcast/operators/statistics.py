@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from cartcast.operators.joins import stack
 from cartcast.operators.ranking import with_position
@@ -15,7 +15,9 @@ QUANTILE_ACCURACY = 2_500
 
 
 def per_column(
-    rows: DataFrame, measures: Callable[[StructField], Mapping[str, Column]]
+    rows: DataFrame,
+    measures: Callable[[StructField], Mapping[str, Column]],
+    columns: StructType | None = None,
 ) -> DataFrame:
     """One row per column, with its ``column_name`` and the aggregates that ``measures`` names."""
     summaries = (
@@ -23,7 +25,7 @@ def per_column(
             F.lit(field.name).alias("column_name"),
             *(measure.alias(name) for name, measure in measures(field).items()),
         )
-        for field in rows.schema
+        for field in columns or rows.schema
     )
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
@@ -39,6 +41,13 @@ def per_table(
     )
 
 
+def name_positions(report: DataFrame, names: Sequence[str], name_column: str) -> DataFrame:
+    """Replace a report's ``position`` by the name at that place; a name without a row gets one."""
+    schema = layout(position=INT, **{name_column: STRING})
+    named = small_table(report.sparkSession, enumerate(names), schema)
+    return named.join(report, "position", "left").drop("position")
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each table, counted in one job."""
     return dict(per_table(tables, lambda rows: rows.agg(F.count("*"))).collect())
@@ -145,10 +154,7 @@ def label_correlations(dataset: DataFrame, features: Sequence[str]) -> DataFrame
         .groupBy("position")
         .agg(F.when(both_vary, F.sqrt(F.regr_r2("label", "value"))).alias("abs_correlation"))
     )
-    names = small_table(
-        dataset.sparkSession, enumerate(features), layout(position=INT, feature=STRING)
-    )
-    correlations = names.join(measured, "position", "left").drop("position")
+    correlations = name_positions(measured, features, "feature")
     strongest_first = F.desc_nulls_last("abs_correlation")
     return with_position(correlations, "correlation_rank", strongest_first, "feature")
 

@@ -48,7 +48,10 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_tail(spark: SparkSession, data_dir: str, seconds_left: int = 600) -> DataFrame:
-    """Join the topic ten minutes before its end and follow it, 200 messages to a batch."""
+    """Join the topic ten minutes before its end and follow it, 200 messages to a batch.
+
+    A live tail waits 7 seconds between batches; over an archive there is nothing to wait for.
+    """
     tail = BatchTable(spark, scratch_path(spark, "tail"), intake.TAILED_EVENT)
     job = partial(intake.start_tail, table=tail, every=CATCH_UP)
     replay_as_latecomer(message_archive(spark, data_dir).read(), seconds_left, job, tail.checkpoint)

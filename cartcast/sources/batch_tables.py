@@ -115,9 +115,11 @@ class KeyedTable(BatchTable):
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer read, which a retention job may remove."""
-        commits = self._log.commits()
         snapshot, changes = self._current()
-        return [commit.folder for commit in commits if commit not in snapshot + changes]
+        unused = {commit.folder for commit in set(self._log.commits()) - {*snapshot, *changes}}
+        root = self._log.root
+        present = (f"{root}/{name}" for name in filesystem.list_names(self.spark, root))
+        return sorted(unused.intersection(present))
 
     def _current(self) -> tuple[list[Commit], list[Commit]]:
         """The newest snapshot, if there is one, and the changes since."""

@@ -5,7 +5,7 @@ place, so a failed write leaves no trace for readers and a running reader is nev
 There must be one writer at a time; a write that another one overtook fails.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
@@ -31,6 +31,7 @@ class CommitLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self._on_full_pages: list[Commit] = []
+        self._made_here: set[str] = set()
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first.
@@ -62,6 +63,13 @@ class CommitLog:
         if len(self.commits()) != number:
             raise RuntimeError(f"Another writer changed {self.root} in the meantime")
         filesystem.create_marker(self.spark, f"{self._page_of(number)}/{name}")
+        self._made_here.add(f"{self.root}/{name}")
+
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that this very log made; any others are left alone."""
+        for folder in self._made_here.intersection(folders):
+            filesystem.remove_folder(self.spark, folder)
+            self._made_here.remove(folder)
 
     def _page_of(self, number: int) -> str:
         return f"{self.root}/_commits/{number // MARKERS_PER_PAGE}"

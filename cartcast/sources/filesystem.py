@@ -46,6 +46,12 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application made, with all that it holds."""
+    files, location = _locate(spark, folder)
+    files.delete(location, True)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if it exists."""
     files, location = _locate(spark, path)

@@ -44,9 +44,14 @@ class PredictionStore(KeyedTable):
         return EPOCH + timedelta(microseconds=micros or 0)
 
     def purge(self, moment: datetime) -> None:
-        """Keep only the lists that are their user's newest and expire after ``moment``."""
+        """Keep only the lists that are their user's newest and expire after ``moment``.
+
+        The folders that held the others are removed if they were written through this object.
+        Those of earlier runs are only no longer read; see ``superseded_folders``.
+        """
         unexpired = self.read().where(expiry(F.col("written_at")) > F.lit(moment))
         self.replace(in_newest_slot(unexpired))
+        self._log.remove_own(self.superseded_folders())
 
 
 def _merge_newest(parts: DataFrame) -> DataFrame:

@@ -127,6 +127,19 @@ def test_lists_lapse_an_hour_after_their_slot(spark, topic, scorer, store):
         assert_rows(listed_products(store), [(1, [11])])
 
 
+def test_purging_removes_only_folders_of_its_own_run(spark, topic, scorer, store, tmp_path):
+    deliver(topic, 1, 3)
+    catch_up(partial(scoring.start_scoring, scorer=scorer, store=store), topic)
+    next_run = PredictionStore(spark, str(tmp_path / "predictions"))
+    deliver(topic, 9)
+    catch_up(partial(scoring.start_scoring, scorer=scorer, store=next_run), topic)
+    next_run.purge(at(3_607))
+
+    (left_behind,) = next_run.superseded_folders()
+    assert "batch-0" in left_behind
+    assert_rows(listed_products(store), [(1, [11])])
+
+
 def test_bad_messages_are_kept_and_counted(spark, topic, scorer, store, tmp_path, caplog):
     quarantine = intake.open_quarantine(spark, str(tmp_path / "quarantine"))
     job = partial(scoring.start_scoring, scorer=scorer, store=store, quarantine=quarantine)
