@@ -98,17 +98,18 @@ def score_stream(spark: SparkSession, options: Options) -> None:
 def answer(spark: SparkSession, options: Options) -> DataFrame:
     """Look up the live predictions of some users."""
     users = small_table(spark, zip(options.user_ids), layout(user_id=BIGINT))
-    return _deployment(spark, options).answer(users, options.at)
+    return _scored_deployment(spark, options).answer(users, options.at)
 
 
 def export_cache(spark: SparkSession, options: Options) -> DataFrame:
     """List the live predictions as keys and JSON values for a cache."""
-    return encode_payloads(_deployment(spark, options).predictions.lists(), F.lit(options.at))
+    store = _scored_deployment(spark, options).predictions
+    return encode_payloads(store.lists(), F.lit(options.at))
 
 
 def purge(spark: SparkSession, options: Options) -> DataFrame:
     """Drop replaced and lapsed lists from the store; list the folders it no longer reads."""
-    store = _deployment(spark, options).predictions
+    store = _scored_deployment(spark, options).predictions
     store.purge(options.at)
     return small_table(spark, zip(store.superseded_folders()), layout(superseded_folder=STRING))
 
@@ -223,6 +224,14 @@ def _deployment(spark: SparkSession, options: Options) -> Deployment:
     return Deployment(FolderWarehouse(spark, f"{options.root}/warehouse"), options.root)
 
 
+def _scored_deployment(spark: SparkSession, options: Options) -> Deployment:
+    """A mistyped root must not pass for a store in which nobody has a prediction."""
+    deployment = _deployment(spark, options)
+    if not deployment.predictions.exists():
+        raise SystemExit(f"No stream has been scored under {options.root}")
+    return deployment
+
+
 def _learner(options: Options) -> Boosting:
     return replace(training.SERVING_MODEL, trees=options.trees, depth=options.depth)
 

@@ -14,12 +14,12 @@ from cartcast.jobs.training import SERVING_MODEL, train_serving_model
 from cartcast.models.learners import Boosting
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators.predictions import lookup_predictions
-from cartcast.sources.batch_tables import BatchTable
-from cartcast.sources.commits import CommitLog
-from cartcast.sources.feature_store import FeatureStore
-from cartcast.sources.prediction_store import PredictionStore
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import Warehouse
+from cartcast.stores.batch_tables import BatchTable
+from cartcast.stores.commits import CommitLog
+from cartcast.stores.feature_store import FeatureStore
+from cartcast.stores.prediction_store import PredictionStore
 from cartcast.streaming.intake import open_quarantine
 from cartcast.streaming.runner import CATCH_UP, TRIGGER_SECONDS
 from cartcast.streaming.scoring import model_scorer, start_scoring

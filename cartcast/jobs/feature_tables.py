@@ -21,9 +21,9 @@ from cartcast.operators.statistics import (
     row_counts,
 )
 from cartcast.schema import DERIVED_TABLES, FEATURE_TABLE_KEYS, FINAL_DATASET
-from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import FolderWarehouse, Warehouse
+from cartcast.stores.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
 

@@ -7,8 +7,8 @@ from cartcast.jobs.datasets import product_totals
 from cartcast.operators.features import order_counts, with_pair_stats, with_recency
 from cartcast.operators.joins import stack
 from cartcast.schema import BIGINT, DOUBLE, INT, PAIR, PAIR_FEATURES, layout
-from cartcast.sources.batch_tables import KeyedTable, keep_highest
 from cartcast.sources.scratch import materialize
+from cartcast.stores.batch_tables import KeyedTable, keep_highest
 
 HISTORY_DELIVERY = 0
 SUMS = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.scores import predicted_label
 from cartcast.models.learners import Learner
 from cartcast.schema import PAIR
-from cartcast.sources.commits import CommitLog
+from cartcast.stores.commits import CommitLog
 
 log = logging.getLogger(__name__)
 

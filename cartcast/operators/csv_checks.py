@@ -84,7 +84,7 @@ def infer_column_types(export_lines: DataFrame) -> DataFrame:
 
 def _width_needed(text: Column) -> Column:
     width = WIDENING_TYPES.index
-    sign_bits = F.shiftright(text.try_cast(BIGINT), 31)
+    sign_bits = F.shiftright(text.try_cast(BIGINT), 31)  # all equal if the number fits 32 bits
     of_integer = (
         F.when(sign_bits.isin(0, -1), width("int"))
         .when(sign_bits.isNotNull(), width("bigint"))

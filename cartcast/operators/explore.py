@@ -7,7 +7,7 @@ from cartcast.functions.arithmetic import sum_or_zero
 from cartcast.functions.clock import weekday_name
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.features import order_counts, pooled_mean
-from cartcast.operators.history import basket_totals, lines_with_order, with_shelf
+from cartcast.operators.history import basket_totals, lines_with_order, with_department, with_shelf
 from cartcast.operators.joins import side_by_side
 from cartcast.operators.ranking import with_position
 from cartcast.operators.statistics import value_counts
@@ -83,9 +83,8 @@ def department_reorder_rate(
     The lines are summed per product first, so only catalog-sized tables are joined.
     """
     rates = (
-        _line_totals(lines, "product_id")
-        .join(products, "product_id")
-        .join(drop_null_keys(departments, ["department"]), "department_id")
+        with_department(_line_totals(lines, "product_id"), products, departments)
+        .where(F.isnotnull("department"))
         .groupBy("department")
         .agg(
             F.sum("line_count").alias("line_count"),

@@ -34,6 +34,12 @@ def with_shelf(rows: DataFrame, products: DataFrame) -> DataFrame:
     return attach(rows, shelves, ["product_id"]).select(*rows.columns, "aisle_id", "department_id")
 
 
+def with_department(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """The rows whose product has a known department, with that department's name."""
+    names = products.join(departments, "department_id").select("product_id", "department")
+    return attach(lines, names, ["product_id"], "inner").select(*lines.columns, "department")
+
+
 def user_lines(lines: DataFrame, orders: DataFrame, user_id: int) -> DataFrame:
     """The lines of one user's orders.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import affinity, explore
-from cartcast.operators.history import user_lines
+from cartcast.operators.history import user_lines, with_department
 from cartcast.operators.statistics import describe_table, per_table, value_counts
 from cartcast.plans.features import label_candidates
 from cartcast.sources.shop import Shop
@@ -63,6 +63,12 @@ def class_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lines_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the department of every history line, for analyses by department."""
+    shop = Shop.in_folder(spark, data_dir)
+    return with_department(shop.history_lines, shop.products, shop.departments)
+
+
 def department_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank departments by the share of their purchases that are repeats."""
     shop = Shop.in_folder(spark, data_dir)

@@ -78,6 +78,11 @@ SELECT column_name, value_text, count(*) AS row_count FROM (
 ) GROUP BY 1, 2
 """
 
+LINES_WITH_DEPARTMENT_SQL = """
+SELECT l.*, department
+FROM order_products_prior l JOIN products USING (product_id) JOIN departments USING (department_id)
+"""
+
 DEPARTMENT_REORDER_RATE_SQL = """
 SELECT department, count(*) AS line_count, avg(reordered) AS reorder_rate,
        row_number() OVER (ORDER BY avg(reordered) DESC NULLS LAST, department)::INT AS rate_rank

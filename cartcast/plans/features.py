@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs import datasets, feature_tables
 from cartcast.jobs.pair_refresh import PairFeatureTable
 from cartcast.operators import cleaning, features, history, labels, profiles
+from cartcast.operators.joins import attach
 from cartcast.schema import FINAL_DATASET, INPUT_TABLES
 from cartcast.sources.scratch import scratch_path
 from cartcast.sources.shop import Shop, input_path
@@ -17,6 +18,12 @@ def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_shelf(history.order_history(shop.orders, shop.history_lines), shop.products)
 
 
+def target_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where labels come from: every line of a last order with its user, null if unknown."""
+    shop = Shop.in_folder(spark, data_dir)
+    return attach(shop.target_lines, shop.orders, ["order_id"])
+
+
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each user's volume, rhythm, basket size, repeat rate and favourites."""
     shop = Shop.in_folder(spark, data_dir)

@@ -16,6 +16,8 @@ LEFT JOIN order_products_prior l ON l.order_id = o.order_id
 LEFT JOIN products p ON p.product_id = l.product_id
 """
 
+TARGET_LINES_SQL = "FROM order_products_train LEFT JOIN basket_orders USING (order_id)"
+
 
 def _favorite(table: str, column: str, name: str) -> str:
     return f"""

@@ -12,10 +12,10 @@ from cartcast.operators import predictions
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.events import basket_items, decode_events
 from cartcast.plans.streams import message_archive, rule_scorer
-from cartcast.sources.prediction_store import PredictionStore
 from cartcast.sources.scratch import materialize, scratch_path
 from cartcast.sources.shop import Shop, read_input
 from cartcast.sources.warehouse import FolderWarehouse
+from cartcast.stores.prediction_store import PredictionStore
 from cartcast.streaming.replay import replay_with_restart
 from cartcast.streaming.runner import CATCH_UP
 from cartcast.streaming.scoring import start_scoring

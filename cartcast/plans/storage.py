@@ -7,10 +7,10 @@ from cartcast.jobs import datasets, feature_tables
 from cartcast.operators.statistics import per_table
 from cartcast.schema import PAIR, SHOP_TABLES
 from cartcast.session import run_together
-from cartcast.sources.feature_store import FeatureStore
 from cartcast.sources.scratch import scratch_path
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
+from cartcast.stores.feature_store import FeatureStore
 
 
 def publish_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.jobs import datasets
 from cartcast.operators import features
 from cartcast.schema import PAIR
-from cartcast.sources.batch_tables import BatchTable
-from cartcast.sources.feature_store import Collection, FeatureStore, FeatureVersion
 from cartcast.sources.scratch import materialize, scratch_path
 from cartcast.sources.shop import Shop, input_path
 from cartcast.sources.topics import MessageLog
+from cartcast.stores.batch_tables import BatchTable
+from cartcast.stores.feature_store import Collection, FeatureStore, FeatureVersion
 from cartcast.streaming import intake, monitors, scoring
 from cartcast.streaming.replay import replay_as_latecomer, replay_with_restart
 from cartcast.streaming.runner import CATCH_UP
@@ -19,7 +19,7 @@ from cartcast.streaming.runner import CATCH_UP
 
 def message_archive(spark: SparkSession, data_dir: str) -> MessageLog:
     """The data folder's ``order_messages`` as a topic."""
-    return MessageLog(spark, input_path(data_dir, "order_messages"))
+    return MessageLog(spark, input_path(data_dir, "order_messages")).for_backfill()
 
 
 def rule_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:

@@ -1 +1 @@
-"""Where data is read from and written to: tables, files, stores and topics."""
+"""Where data is read from and written to: tables, files, topics and scratch space."""

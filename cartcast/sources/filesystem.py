@@ -37,6 +37,12 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or under a path."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getFileCount()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed again when the application exits."""
     folder = f"{parent}/{prefix}{uuid4().hex}"

@@ -4,17 +4,21 @@ Whatever carries them, messages are read as ``message_id``, ``sent_at``, ``arriv
 ``payload``, so the streaming jobs don't depend on the transport.
 """
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartcast.schema import MESSAGES
+from cartcast.sources import filesystem
 
 FILES_PER_BATCH = 1_000
 MESSAGES_PER_BATCH = 200
+BACKFILL_BATCHES = 4
 KAFKA_OFFSET_BITS = 48
 
 
@@ -49,6 +53,14 @@ class FolderTopic(Topic):
     messages_per_file: int = 0
     tolerate_loss: bool = False
 
+    def for_backfill(self) -> Self:
+        """The same topic, with a limit that works off what it now holds in a few batches.
+
+        A large batch has to go through all published features, so many of them would be slow.
+        """
+        share = math.ceil(filesystem.count_files(self.spark, self.path) / BACKFILL_BATCHES)
+        return replace(self, files_per_batch=max(share, self.spark.sparkContext.defaultParallelism))
+
     def _appender(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("append").option("maxRecordsPerFile", self.messages_per_file)
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cartcast.session import small_table
 from cartcast.sources import filesystem
-from cartcast.sources.commits import Commit, CommitLog
+from cartcast.stores.commits import Commit, CommitLog
 
 SNAPSHOT = "snapshot"
 MERGED_BATCHES = "merged"
@@ -34,6 +34,10 @@ class BatchTable:
         """
         return f"{self._log.root}/checkpoint"
 
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return bool(self._log.commits())
+
     def has(self, batch_id: int) -> bool:
         """Whether the batch was stored."""
         return self._log.has(f"batch-{batch_id}")
@@ -93,7 +97,7 @@ class KeyedTable(BatchTable):
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that was written before is left as it is."""
-        if not self._log.commits():
+        if not self.exists():
             self.replace(rows)
 
     def replace(self, rows: DataFrame) -> None:

@@ -14,12 +14,13 @@ from cartcast.operators.statistics import per_table
 from cartcast.schema import FEATURE_DEFAULTS, FEATURE_TABLE_KEYS
 from cartcast.session import map_together
 from cartcast.sources import filesystem
-from cartcast.sources.commits import CommitLog
+from cartcast.stores.commits import CommitLog
 
 BUCKET = "bucket"
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
-MAX_KEYS_IN_FILTER = 256
+MAX_KEYS_IN_FILTER = 4_096
+MAX_KEYS_TO_BROADCAST = 2_000_000
 READ_WHOLE_BELOW_BYTES = 8 * 2**20
 
 
@@ -61,26 +62,36 @@ class Collection:
         return self.stored.drop(BUCKET)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The entries whose key occurs in ``wanted``.
+        """The entries whose key occurs in ``wanted``, which is read more than once.
 
-        A few keys become a filter, so that only their buckets are opened and only the matching
-        pages read. Any larger number is matched by a join alone.
+        The keys are counted first. If they are few enough to broadcast, the collection is
+        filtered where it lies; only beyond that is it shuffled.
         """
-        first_key = self.keys[0]
-        places = wanted.select(first_key, _bucket(first_key, self.buckets)).distinct()
-        few = places.take(MAX_KEYS_IN_FILTER + 1)
-        stored = self.stored
-        if len(few) <= MAX_KEYS_IN_FILTER:
-            stored = stored.where(
-                F.col(BUCKET).isin({bucket for _, bucket in few})
-                & F.col(first_key).isin({key for key, _ in few})
-            )
-        return stored.drop(BUCKET).join(wanted.select(*self.keys), list(self.keys), "left_semi")
+        keys = drop_null_keys(wanted.select(*self.keys), self.keys)
+        if keys.count() > MAX_KEYS_TO_BROADCAST:
+            return self.entries.join(keys, list(self.keys), "left_semi")
+        return self._entries_near(keys).join(F.broadcast(keys), list(self.keys), "left_semi")
 
     def covering(self, wanted: DataFrame) -> DataFrame:
         """The cheapest set of entries to join ``wanted`` to: its own, or all if they are few."""
         return self.entries if self.size_bytes < READ_WHOLE_BELOW_BYTES else self.lookup(wanted)
 
+    def _entries_near(self, keys: DataFrame) -> DataFrame:
+        """For some thousand keys, a scan of only the buckets and row groups that can hold them."""
+        first_key = self.keys[0]
+        places = keys.select(first_key, _bucket(first_key, self.buckets)).distinct()
+        few = places.take(MAX_KEYS_IN_FILTER + 1)
+        if len(few) > MAX_KEYS_IN_FILTER:
+            return self.entries
+        ids, buckets = {id_ for id_, _ in few}, {bucket for _, bucket in few}
+        in_buckets = self.stored.where(_is_among(BUCKET, buckets)).drop(BUCKET)
+        return in_buckets.where(_is_among(first_key, ids))
+
+
+def _is_among(column: str, ids: set[int]) -> Column:
+    """Like ``isin``, but without one call into the JVM for every id."""
+    return F.expr(f"{column} IN ({', '.join(f'{id_:d}' for id_ in ids)})") if ids else F.lit(False)
+
 
 def _bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets))

@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from cartcast.operators.predictions import LIST_KEY, as_served, expiry, in_newest_slot, merge_lists
 from cartcast.schema import BIGINT, DOUBLE, INT, TIMESTAMP, layout
-from cartcast.sources.batch_tables import KeyedTable
+from cartcast.stores.batch_tables import KeyedTable
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 

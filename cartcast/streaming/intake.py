@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.events import basket_items, decode_events, rejected_messages
 from cartcast.schema import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, layout
-from cartcast.sources.batch_tables import BatchTable, KeyedTable
+from cartcast.stores.batch_tables import BatchTable, KeyedTable
 from cartcast.streaming.runner import TRIGGER_SECONDS, cached, start_stream
 
 ITEM = layout(

@@ -14,8 +14,8 @@ from cartcast.operators.history import lines_with_order
 from cartcast.operators.joins import attach
 from cartcast.operators.statistics import value_counts
 from cartcast.schema import BIGINT, TIMESTAMP, layout
-from cartcast.sources.batch_tables import KeyedTable, add_up, keep_highest
-from cartcast.sources.feature_store import FeatureVersion
+from cartcast.stores.batch_tables import KeyedTable, add_up, keep_highest
+from cartcast.stores.feature_store import FeatureVersion
 from cartcast.streaming.runner import TRIGGER_SECONDS, cached, start_stream
 
 HOUR_SECONDS = 3_600

@@ -22,13 +22,13 @@ def replay_with_restart(messages: DataFrame, job: Job) -> None:
     The later half arrives while it is down, so it has to pick them up from its checkpoint.
     """
     spark = messages.sparkSession
-    topic = MessageLog(spark, scratch_path(spark, "topic"), spark.sparkContext.defaultParallelism)
+    topic = MessageLog(spark, scratch_path(spark, "topic"))
     arrival = F.unix_micros("arrived_at")
     (midpoint,) = messages.agg(F.avg(arrival)).first()
     before_stop = arrival <= F.lit(midpoint)
     for delivery in (before_stop, ~before_stop):
         topic.send(messages.where(delivery))
-        job(topic.stream()).awaitTermination()
+        job(topic.for_backfill().stream()).awaitTermination()
 
 
 def replay_as_latecomer(messages: DataFrame, seconds_left: int, job: Job, checkpoint: str) -> None:

@@ -14,9 +14,9 @@ from cartcast.operators.events import basket_items, decode_events, rejected_mess
 from cartcast.operators.joins import attach
 from cartcast.operators.predictions import gather_lists, in_newest_slot, with_slot
 from cartcast.schema import BIGINT, DOUBLE, INT, MODEL_FEATURES, PAIR, layout
-from cartcast.sources.batch_tables import BatchTable
-from cartcast.sources.feature_store import Collection, FeatureVersion
-from cartcast.sources.prediction_store import PredictionStore
+from cartcast.stores.batch_tables import BatchTable
+from cartcast.stores.feature_store import Collection, FeatureVersion
+from cartcast.stores.prediction_store import PredictionStore
 from cartcast.streaming.runner import TRIGGER_SECONDS, cached, start_stream
 
 log = logging.getLogger(__name__)

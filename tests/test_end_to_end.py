@@ -16,10 +16,10 @@ from cartcast.plans.serving_sql import NEWEST_LISTS_SQL, SURVIVING_LISTS_SQL
 from cartcast.plans.streams import message_archive
 from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
 from cartcast.schema import DERIVED_TABLES, SHOP_TABLES
-from cartcast.sources.commits import CommitLog
-from cartcast.sources.prediction_store import PredictionStore
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import FolderWarehouse
+from cartcast.stores.commits import CommitLog
+from cartcast.stores.prediction_store import PredictionStore
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.shops import FOUR_USERS
 
@@ -104,6 +104,11 @@ def test_commands_lead_from_csv_files_to_answers(spark, four_users_dir, tmp_path
     assert store.lists().count() == 0
 
 
+def test_answering_from_an_unknown_root_is_an_error(spark, tmp_path):
+    with pytest.raises(SystemExit, match="No stream has been scored"):
+        cli.main(["answer", "--root", str(tmp_path), "1"])
+
+
 def test_ready_made_queries_run_by_name(spark, four_users_dir, capsys):
     cli.main(["query", "explore.orders_by_weekday", four_users_dir])
     assert "Saturday" in capsys.readouterr().out

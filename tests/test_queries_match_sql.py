@@ -41,11 +41,13 @@ QUERIES = [
     (explore.frequent_user_count, explore_sql.FREQUENT_USER_COUNT_SQL),
     (explore.basket_sizes, explore_sql.BASKET_SIZES_SQL),
     (explore.class_value_counts, explore_sql.CLASS_VALUE_COUNTS_SQL),
+    (explore.lines_with_department, explore_sql.LINES_WITH_DEPARTMENT_SQL),
     (explore.department_reorder_rate, explore_sql.DEPARTMENT_REORDER_RATE_SQL),
     (explore.aisle_reorder_rate, explore_sql.AISLE_REORDER_RATE_SQL),
     (explore.user_order_lines, explore_sql.USER_ORDER_LINES_SQL),
     (explore.products_bought_together, explore_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (features.order_history, features_sql.ORDER_HISTORY_SQL),
+    (features.target_lines, features_sql.TARGET_LINES_SQL),
     (features.user_features, features_sql.USER_FEATURES_SQL),
     (features.product_features, features_sql.PRODUCT_FEATURES_SQL),
     (features.user_product_features, features_sql.PAIR_FEATURES_SQL),

@@ -8,14 +8,22 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cartcast.jobs.feature_tables import migrate_features
+from cartcast.plans.streams import stream_enrich_features
+from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
 from cartcast.schema import BIGINT, DERIVED_TABLES, FEATURE_TABLE_KEYS, PAIR, layout
 from cartcast.session import small_table
-from cartcast.sources.batch_tables import BatchTable, KeyedTable, add_up
-from cartcast.sources.commits import MARKERS_PER_PAGE, CommitLog
-from cartcast.sources.feature_store import MAX_KEYS_IN_FILTER, Collection, FeatureStore
 from cartcast.sources.scratch import materialize, shared_folder
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
-from tests.comparison import assert_rows, physical_plan
+from cartcast.stores import feature_store
+from cartcast.stores.batch_tables import BatchTable, KeyedTable, add_up
+from cartcast.stores.commits import MARKERS_PER_PAGE, CommitLog
+from cartcast.stores.feature_store import (
+    MAX_KEYS_IN_FILTER,
+    MAX_KEYS_TO_BROADCAST,
+    Collection,
+    FeatureStore,
+)
+from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 
 COUNTS = layout(key=BIGINT, amount=BIGINT)
 
@@ -137,14 +145,33 @@ def test_a_publication_replaces_the_last_one_unless_a_key_repeats(spark, tmp_pat
     assert_rows(in_use.collections["up_features"].entries, [(1, 1), (2, 2)])
 
 
-@pytest.mark.parametrize("users", [0, 2, MAX_KEYS_IN_FILTER + 1])
-def test_lookup_finds_exactly_the_wanted_keys(spark, tmp_path, users):
+@pytest.mark.parametrize(
+    ("users", "prunes_buckets", "broadcasts_keys"),
+    [
+        (0, False, False),
+        (2, True, True),
+        (MAX_KEYS_IN_FILTER + 1, False, True),
+        (MAX_KEYS_TO_BROADCAST // 3 + 1, False, False),
+    ],
+)
+def test_lookup_finds_exactly_the_wanted_keys(
+    spark, configure, tmp_path, users, prunes_buckets, broadcasts_keys
+):
     def pairs(count, products):
         user = F.col("id").alias("user_id")
         return spark.range(count).select(user, F.explode(F.lit(products)).alias("product_id"))
 
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     collection = Collection.write(pairs(1_000, [1, 2]), str(tmp_path / "pairs"), PAIR, buckets=16)
     found = collection.lookup(pairs(users, [2, 2, 3]))
 
-    assert_rows(found, [(user, 2) for user in range(users)])
-    assert ("PartitionFilters: [bucket" in physical_plan(found)) == (users == 2)
+    assert_rows(found, [(user, 2) for user in range(min(users, 1_000))])
+    assert ("PartitionFilters: [bucket" in physical_plan(found)) == prunes_buckets
+    assert ("BroadcastExchange" in physical_plan(found)) == broadcasts_keys
+
+
+def test_enrichment_is_the_same_when_collections_are_too_large_to_read_whole(
+    spark, odd_dir, monkeypatch
+):
+    monkeypatch.setattr(feature_store, "READ_WHOLE_BELOW_BYTES", 0)
+    assert_matches_sql(stream_enrich_features(spark, odd_dir), ENRICHED_ITEMS_SQL, odd_dir)

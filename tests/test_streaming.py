@@ -13,9 +13,9 @@ from cartcast.plans import serving, streams
 from cartcast.plans.serving_sql import NEWEST_LISTS_SQL
 from cartcast.schema import BIGINT, INT, MESSAGES, STRING, TIMESTAMP, layout
 from cartcast.session import small_table
-from cartcast.sources.batch_tables import BatchTable
-from cartcast.sources.prediction_store import PredictionStore
 from cartcast.sources.topics import MessageLog, from_kafka_records, open_topic
+from cartcast.stores.batch_tables import BatchTable
+from cartcast.stores.prediction_store import PredictionStore
 from cartcast.streaming import intake, monitors, scoring
 from cartcast.streaming.runner import CATCH_UP, skip_backlog
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
@@ -143,6 +143,7 @@ def test_purging_removes_only_folders_of_its_own_run(spark, topic, scorer, store
 def test_bad_messages_are_kept_and_counted(spark, topic, scorer, store, tmp_path, caplog):
     quarantine = intake.open_quarantine(spark, str(tmp_path / "quarantine"))
     job = partial(scoring.start_scoring, scorer=scorer, store=store, quarantine=quarantine)
+    deliver(topic)
     deliver(topic, 1, 2, 3, 4)
     deliver(topic, 5, 6, 7, 8, 9, 10)
     with caplog.at_level(logging.INFO, "cartcast"):
