@@ -62,10 +62,9 @@ def forest_trial(pairs: DataFrame) -> DataFrame:
 
 def _keep_and_report(scored: DataFrame) -> DataFrame:
     stored = materialize(scored.select(*SCORED_COLUMNS), "scores")
-    report = metrics.classification_report(holdout_side(stored)).collect()
-    for line in report:
+    for line in metrics.classification_report(holdout_side(stored)).collect():
         log.info("Test side: %s", line.asDict())
-    log.info("Test accuracy: %.4f", report[-1].recall_value)  # the weighted mean of recall
+    log.info("Test side: %s", metrics.evaluation_metrics(holdout_side(stored)).first().asDict())
     return stored
 
 

@@ -22,9 +22,12 @@ def segment_users(
 ) -> DataFrame:
     """Each user's ``segment`` and ``distance`` from its members' mean, on standardized features."""
     stored = materialize(fill_defaults(users, dict.fromkeys(features, 0.0)), "habits")
+    user_count = stored.count()
+    if user_count == 0:
+        return stored.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
     scaled = standardize(stored, features, fitted_on=stored)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    points = spread_repeatably(assembler.transform(scaled), ["user_id"], stored.count())
+    points = spread_repeatably(assembler.transform(scaled), ["user_id"], user_count)
     clustering = KMeans(
         k=segments,
         seed=seed,

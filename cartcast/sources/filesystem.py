@@ -2,12 +2,16 @@
 
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,9 +30,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     files, location = _locate(spark, folder)
-    if not files.exists(location):
+    entries = files.listStatus(location) if files.exists(location) else []
+    if not entries:
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(location))
+    # Fetched as one "{path,path}" text: a call into the JVM per entry would cost far more.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

@@ -201,6 +201,13 @@ def test_the_forecast_adds_up_and_beats_a_flat_rate(spark, medium_dir, candidate
     assert (forecast.expected_labelled - actual).abs().sum() < (flat - actual).abs().sum()
 
 
+def test_fewer_users_than_segments_each_get_their_own(spark, four_users_dir, empty_dir):
+    result = spark_frame(models.user_habit_segments(spark, four_users_dir), ["user_id"])
+    assert sorted(result.segment) == [0, 1, 2, 3]
+    assert (result.distance == 0).all()
+    assert models.user_habit_segments(spark, empty_dir).isEmpty()
+
+
 def test_segments_are_tight_and_settled(spark, medium_dir):
     result = spark_frame(models.user_habit_segments(spark, medium_dir), ["user_id"])
     habits = sql_frame(USER_FEATURES_SQL, medium_dir, ["user_id"])[HABIT_FEATURES].fillna(0)

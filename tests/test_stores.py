@@ -12,6 +12,7 @@ from cartcast.plans.streams import stream_enrich_features
 from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
 from cartcast.schema import BIGINT, DERIVED_TABLES, FEATURE_TABLE_KEYS, PAIR, layout
 from cartcast.session import small_table
+from cartcast.sources import filesystem
 from cartcast.sources.scratch import materialize, shared_folder
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from cartcast.stores import feature_store
@@ -38,6 +39,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_listing_copes_with_punctuation_in_paths(spark, tmp_path):
+    folder = tmp_path / "a, b"
+    assert filesystem.list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert filesystem.list_names(spark, str(folder)) == []
+    for name in ["plain", "x,y}", "100%"]:
+        (folder / name).touch()
+    assert filesystem.list_names(spark, str(folder)) == ["100%", "plain", "x,y}"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
