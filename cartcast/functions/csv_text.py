@@ -7,6 +7,8 @@ from pyspark.sql.types import DataType, IntegralType, StringType, StructType
 INTEGER = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+# Per type, the fields that are certain to load without loss.
 PLAIN_FIELDS = {
     "int": "[0-9]{0,9}+",
     "bigint": "[0-9]{0,18}+",

@@ -54,8 +54,8 @@ class Deployment:
 
     @property
     def quarantine(self) -> BatchTable:
-        """The messages that scoring had to skip, in whole or in part."""
-        return open_quarantine(self.warehouse.spark, f"{self.root}/quarantine")
+        """The messages that scoring had to skip, kept with the store whose batch ids they share."""
+        return open_quarantine(self.warehouse.spark, f"{self.root}/predictions/quarantine")
 
     def start_scoring(
         self, messages: DataFrame, every: int | None = TRIGGER_SECONDS

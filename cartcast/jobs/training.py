@@ -28,9 +28,12 @@ from cartcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 BALANCED_DATASET = "balanced_dataset"
+
+# The shares of negative pairs that are kept for the serving model and for trial models.
 SERVING_NEGATIVE_SHARE = 0.065
 TRIAL_NEGATIVE_SHARE = 0.12
 
+# Deeper trees barely raise the serving model's holdout AUC, and each level costs 200 passes.
 SERVING_MODEL = Boosting(trees=200, depth=3)
 QUICK_MODEL = Boosting(trees=50, depth=5)
 CONTENDERS = {

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.cleaning import drop_null_keys
-from cartcast.operators.joins import attach, stack
+from cartcast.operators.joins import MAX_KEYS_TO_BROADCAST, attach, stack
 from cartcast.operators.statistics import value_counts
 from cartcast.sources.scratch import materialize
 
@@ -33,7 +33,11 @@ def products_bought_together(
     basket_count, oversized_count = sizes.agg(F.count("*"), F.count_if(is_oversized)).first()
 
     if oversized_count:
-        oversized = materialize(sizes.where(is_oversized), "oversized-baskets")
+        oversized = materialize(sizes.where(is_oversized).select("order_id"), "oversized-baskets")
+        if oversized_count <= MAX_KEYS_TO_BROADCAST:
+            oversized = F.broadcast(oversized)
+        else:
+            items = items.distinct()  # a huge basket then joins with one row per product
         baskets = _gather_baskets(items.join(oversized, "order_id", "left_anti"))
         large_items = items.join(oversized, "order_id", "left_semi").distinct()
         large_items = materialize(large_items, "oversized-items")

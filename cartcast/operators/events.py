@@ -14,6 +14,8 @@ from cartcast.schema import ORDER_EVENT
 
 # Splits the 32-bit order numbers into at most 65,536 blocks of at most 65,536 numbers.
 ORDER_NUMBER_BLOCK_BITS = 16
+
+# The waiting times that the lateness report compares.
 WAIT_SECONDS = [1, 7, 60, 600, 3_600, 14_400]
 
 

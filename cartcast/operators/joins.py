@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# A table of ids alone may be broadcast once it has been counted and has no more rows than this.
+MAX_KEYS_TO_BROADCAST = 2_000_000
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, which may pile up on one key, to a lookup table with one row per key.

@@ -11,6 +11,7 @@ from cartcast.functions.clock import period_start, plus_seconds
 from cartcast.operators.joins import attach
 from cartcast.schema import PREDICTION_LIST
 
+# What callers rely on: slot length, a list's life, the cache key's start and the text of a miss.
 SLOT_SECONDS = 7
 LIFETIME_SECONDS = 3_600
 CACHE_KEY_PREFIX = "prediction:"

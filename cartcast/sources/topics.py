@@ -16,8 +16,10 @@ from pyspark.sql.streaming import DataStreamReader
 from cartcast.schema import MESSAGES
 from cartcast.sources import filesystem
 
+# The default intake of one batch, from a folder and from a broker.
 FILES_PER_BATCH = 1_000
 MESSAGES_PER_BATCH = 200
+
 BACKFILL_BATCHES = 4
 KAFKA_OFFSET_BITS = 48
 

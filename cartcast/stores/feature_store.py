@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.audits import duplicate_keys
 from cartcast.operators.cleaning import drop_null_keys, fill_defaults
-from cartcast.operators.joins import attach
+from cartcast.operators.joins import MAX_KEYS_TO_BROADCAST, attach
 from cartcast.operators.statistics import per_table
 from cartcast.schema import FEATURE_DEFAULTS, FEATURE_TABLE_KEYS
 from cartcast.session import map_together
@@ -20,7 +20,6 @@ BUCKET = "bucket"
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 16_384
 MAX_KEYS_IN_FILTER = 4_096
-MAX_KEYS_TO_BROADCAST = 2_000_000
 READ_WHOLE_BELOW_BYTES = 8 * 2**20
 
 

@@ -21,7 +21,8 @@ def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+                files = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from cartcast.operators.affinity import products_bought_together
+from cartcast.operators import affinity
 from cartcast.operators.ranking import exact_medians, running_total
 from cartcast.schema import BIGINT, DOUBLE, layout
 from cartcast.session import small_table
@@ -51,7 +51,10 @@ def test_running_total_carries_across_blocks(spark):
 @pytest.mark.parametrize(
     ("min_baskets", "ordinary_lines"), [(4, 1_000), (4, 6), (1, 6), (25, 6), (3, 1)]
 )
-def test_product_pairs_are_exact_however_baskets_are_processed(spark, min_baskets, ordinary_lines):
+def test_product_pairs_are_exact_however_baskets_are_processed(
+    spark, monkeypatch, min_baskets, ordinary_lines
+):
+    monkeypatch.setattr(affinity, "MAX_KEYS_TO_BROADCAST", 50)  # the last case has more than that
     draw = random.Random(3)
     orders = [draw.choices([*range(12), None], k=draw.randint(1, 6)) for _ in range(120)]
     orders += [draw.choices(range(40), k=draw.randint(7, 60)) for _ in range(12)]
@@ -67,4 +70,4 @@ def test_product_pairs_are_exact_however_baskets_are_processed(spark, min_basket
         for (a, b), count in together.items()
         if count >= min_baskets
     ]
-    assert_rows(products_bought_together(lines, min_baskets, ordinary_lines), expected)
+    assert_rows(affinity.products_bought_together(lines, min_baskets, ordinary_lines), expected)

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from cartcast.jobs.feature_tables import migrate_features
+from cartcast.operators.joins import MAX_KEYS_TO_BROADCAST
 from cartcast.plans.streams import stream_enrich_features
 from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
 from cartcast.schema import BIGINT, DERIVED_TABLES, FEATURE_TABLE_KEYS, PAIR, layout
@@ -18,12 +19,7 @@ from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from cartcast.stores import feature_store
 from cartcast.stores.batch_tables import BatchTable, KeyedTable, add_up
 from cartcast.stores.commits import MARKERS_PER_PAGE, CommitLog
-from cartcast.stores.feature_store import (
-    MAX_KEYS_IN_FILTER,
-    MAX_KEYS_TO_BROADCAST,
-    Collection,
-    FeatureStore,
-)
+from cartcast.stores.feature_store import MAX_KEYS_IN_FILTER, Collection, FeatureStore
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 
 COUNTS = layout(key=BIGINT, amount=BIGINT)
