@@ -1,6 +1,7 @@
 """Vectorized work on one Arrow batch of texts: cutting, word boundaries, hashes and windows."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,20 @@ def chunks(
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``key`` so that no group is split between two of them."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        last_start = int(np.searchsorted(keys, keys[-1]))
+        if last_start or (unfinished and unfinished[0][key][0].as_py() != keys[0]):
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
 def flat_texts(texts: pa.Array) -> Texts:
     """The bytes of an array of strings or binaries without nulls."""
     texts = texts.cast(pa.large_binary())
@@ -169,6 +184,48 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bounds[:-1], bounds[1:]
 
 
+def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the runs of true elements."""
+    edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def list_bounds(rows: pa.Array) -> np.ndarray:
+    """The bounds of an array's lists in its flattened values; a null list is empty."""
+    return bounds_of(pc.list_value_length(rows).fill_null(0).to_numpy())
+
+
+def covered_spans(
+    window_runs: pa.Array, sizes: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of each maximal span that some of a row's windows cover.
+
+    ``window_runs`` lists, for each row, ranges from ``start`` to ``end`` of window starts. Windows
+    that don't fit into the row's size are ignored.
+    """
+    rows, flat = owners(list_bounds(window_runs)), window_runs.flatten()
+    starts = flat.field("start").to_numpy()
+    ends = np.minimum(flat.field("end").to_numpy(), sizes[rows] - window + 1)
+    origins = bounds_of(sizes + 1)[rows]
+    order = np.flatnonzero(starts < ends)
+    order = order[np.argsort((origins + starts)[order])]
+    rows, starts, origins = rows[order], starts[order], origins[order]
+    reach = np.maximum.accumulate(origins + ends[order] + window - 1)
+    firsts, lasts = runs(np.cumsum(origins + starts > np.append(-1, reach)[:-1]))
+    return rows[firsts], starts[firsts].astype(np.int64), reach[lasts - 1] - origins[firsts]
+
+
+def remainders(
+    texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[list[bytes]]:
+    """For each text, the pieces between its cuts, which are ordered spans of ``texts.data``."""
+    cuts = np.column_stack([starts, ends]).ravel().tolist()
+    own = (2 * np.searchsorted(rows, np.arange(len(texts.bounds)))).tolist()
+    for row, (start, end) in enumerate(pairwise(texts.bounds.tolist())):
+        edges = [start, *cuts[own[row] : own[row + 1]], end]
+        yield [texts.data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)]
+
+
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Spans of bytes as an array of binaries."""
     spans = zip(starts.tolist(), ends.tolist(), strict=True)

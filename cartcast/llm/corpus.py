@@ -35,6 +35,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return identified(docs).select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
 
+def text_digest() -> Column:
+    """128 bits that tell texts apart, so that copies are grouped without moving their texts."""
+    return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -13,6 +13,7 @@ INTEGER, OCTET_STRING, OBJECT_ID, SEQUENCE = 0x02, 0x04, 0x06, 0x30
 CONSTRUCTED = 0x20
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
+AUTHENTICATION_TAG_BYTES = 16
 
 # The signature sizes, in bytes, of the JSON Web Signature algorithms.
 SIGNATURE_BYTES = {
@@ -126,6 +127,8 @@ def _openssh_format(data: bytes) -> str | None:
     cipher, _derivation, _derivation_options = field(), field(), field()
     public_keys = [field() for _ in range(int.from_bytes(take(4)))]
     private = field()
-    # An unencrypted private part opens with the same check number twice.
-    readable = cipher != b"none" or private[:4] == private[4:8]
-    return "openssh" if public_keys and private and len(private) % 8 == 0 and readable else None
+    if cipher == b"none":  # the private part then opens with the same check number twice
+        is_whole = at == len(data) and private[:4] == private[4:8]
+    else:
+        is_whole = len(data) - at in (0, AUTHENTICATION_TAG_BYTES)
+    return "openssh" if is_whole and public_keys and private and len(private) % 8 == 0 else None

@@ -3,15 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.llm.corpus import read_documents, text_or_empty
+from cartcast.llm.corpus import read_documents, read_embeddings, text_or_empty, words
+from cartcast.llm.jaccard_join import JaccardJoin
+from cartcast.llm.line_dedup import drop_template_lines
 from cartcast.llm.mixing import Recipe, select_mixture
+from cartcast.llm.neighbours import VectorIndex
 from cartcast.llm.packing import pack_documents
 from cartcast.llm.quality import judge_quality
 from cartcast.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from cartcast.llm.sharding import write_shards
+from cartcast.llm.substring_dedup import remove_repeated_passages
+from cartcast.llm.suffix_dedup import remove_repeated_bytes
 from cartcast.sources.scratch import scratch_path
 
 SHARDS = 24
+QUERY_EVERY = 50
 
 # The sources are called src0 to src19. The mixture favours the curated ones over the crawls.
 DOMAIN_SOURCES = {"web": range(0, 12), "books": range(12, 17), "encyclopedias": range(17, 20)}
@@ -72,6 +78,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the 50-word windows that an earlier document has too, and digest what is left."""
+    cut = remove_repeated_passages(read_documents(spark, data_dir))
+    return cut.withColumn("kept", words(text_or_empty())).select(
+        "doc_id",
+        (F.size("kept") + _removed_length()).alias("n_words"),
+        _removed_length().alias("n_removed"),
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the documents and epochs of a mixture as large as the corpus, by target weights."""
     return select_mixture(read_documents(spark, data_dir), TRAINING_RECIPE)
@@ -79,9 +96,44 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens and list where every piece lies."""
-    return piece_manifest(pack_documents(read_documents(spark, data_dir)))
+    pieces = pack_documents(read_documents(spark, data_dir))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
-def piece_manifest(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.75 on 5-word shingles connects."""
+    return JaccardJoin(read_documents(spark, data_dir)).components()
+
+
+def repeated_byte_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice in the corpus, and digest what is left."""
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.length("kept_bytes") + _removed_length()).alias("n_bytes"),
+        _removed_length().alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the five nearest to each whose id is a multiple of 50."""
+    embeddings = read_embeddings(spark, data_dir)
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VectorIndex.build(embeddings).nearest(queries)
+
+
+def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines whose template recurs in five texts; return the texts and what they lost."""
+    return drop_template_lines(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "text",
+        F.size("dropped_lines").cast("long").alias("n_removed"),
+        F.col("dropped_lines.line").alias("removed_lines"),
+        F.col("dropped_lines.template").alias("templates"),
+    )
+
+
+def _removed_length() -> Column:
+    zero = F.lit(0).cast("long")
+    return F.aggregate("removed", zero, lambda total, span: total + span.end - span.start)
