@@ -1,10 +1,13 @@
 """The few file operations that DataFrames don't offer, on any file system Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+CLAIM_FILE = "claim"
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -46,12 +49,6 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or under a path."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getFileCount()
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed again when the application exits."""
     folder = f"{parent}/{prefix}{uuid4().hex}"
@@ -67,7 +64,22 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     files.delete(location, True)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Store a text under a path unless another got there first; return whether this one did.
+
+    The text is written into a folder of its own, which is then renamed. A renamed file may replace
+    another, but a folder never replaces one that has content: it fails or ends up inside.
+    """
     files, location = _locate(spark, path)
-    files.create(location, False).close()
+    draft = f"{path}.{uuid4().hex}.draft"
+    with closing(files.create(_locate(spark, f"{draft}/{CLAIM_FILE}")[1], False)) as stream:
+        stream.write(text.encode())
+    files.rename(_locate(spark, draft)[1], location)
+    return read_claim(spark, path) == text
+
+
+def read_claim(spark: SparkSession, path: str) -> str:
+    """The text that a path was claimed with."""
+    files, location = _locate(spark, f"{path}/{CLAIM_FILE}")
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

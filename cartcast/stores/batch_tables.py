@@ -8,10 +8,8 @@ from pyspark.sql.types import StructType
 
 from cartcast.session import small_table
 from cartcast.sources import filesystem
-from cartcast.stores.commits import Commit, CommitLog
+from cartcast.stores.commits import NOTHING, Commit, CommitLog
 
-SNAPSHOT = "snapshot"
-MERGED_BATCHES = "merged"
 COMPACT_AFTER_BATCHES = 64
 CHANGED_SHARE_FOR_SNAPSHOT = 0.25
 
@@ -19,7 +17,10 @@ Merge = Callable[[DataFrame], DataFrame]
 
 
 class BatchTable:
-    """An append-only table. A batch id that was stored before is ignored."""
+    """An append-only table. A batch id that was stored before is ignored.
+
+    Each commit notes the ranges of batch ids stored so far, so adding reads only the newest one.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -36,23 +37,24 @@ class BatchTable:
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
-        return bool(self._log.commits())
+        return self._log.head() is not NOTHING
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was stored."""
-        return self._log.has(f"batch-{batch_id}")
+        return _includes(self._log.head(), batch_id)
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch unless it is already stored."""
-        if not self.has(batch_id):
-            self._write(f"batch-{batch_id}", rows)
+        head = self._log.head()
+        if not _includes(head, batch_id):
+            self._write(f"batch-{batch_id}", rows, head, batches=_ranges_with(head, batch_id))
 
     def read(self) -> DataFrame:
         """The table as it is now; later batches don't change the returned DataFrame."""
         return self._scan(self._log.commits())
 
-    def _write(self, tag: str, rows: DataFrame) -> None:
-        with self._log.commit(tag) as folder:
+    def _write(self, tag: str, rows: DataFrame, after: Commit, **state: object) -> None:
+        with self._log.commit(tag, after, **state) as folder:
             rows.select(*self.schema.names).write.parquet(folder)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
@@ -61,6 +63,19 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*(commit.folder for commit in commits))
 
 
+def _includes(commit: Commit, batch_id: int) -> bool:
+    return any(first <= batch_id <= last for first, last in commit.state.get("batches", []))
+
+
+def _ranges_with(commit: Commit, batch_id: int) -> list[list[int]]:
+    ranges: list[list[int]] = []
+    for first, last in sorted([*commit.state.get("batches", []), [batch_id, batch_id]]):
+        if ranges and ranges[-1][1] + 1 == first:
+            first = ranges.pop()[0]
+        ranges.append([first, last])
+    return ranges
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key, into which batches are upserted.
 
@@ -87,60 +102,66 @@ class KeyedTable(BatchTable):
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Upsert a batch unless it is already stored."""
         super().add(batch_id, rows)
-        snapshot, changes = self._current()
-        if len(changes) < self._compact_after:
+        head = self._log.head()
+        if len(_change_numbers(head)) < self._compact_after:
             return
+        snapshot, changes = self._parts(head)
         if self._bytes(changes) >= CHANGED_SHARE_FOR_SNAPSHOT * self._bytes(snapshot):
-            self.replace(self.read())
+            self._write_snapshot(self._as_of(head), head)
         else:
-            self._write(MERGED_BATCHES, self._merge(self._scan(changes)))
+            merged = self._merge(self._scan(changes))
+            self._write("merged", merged, head, first_change=head.number + 1)
 
     def start_from(self, rows: DataFrame) -> None:
         """Give a new table its first rows; a table that was written before is left as it is."""
         if not self.exists():
-            self.replace(rows)
+            self._write_snapshot(rows, NOTHING)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table. Batches that were stored before stay known as such."""
-        self._write(SNAPSHOT, rows)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the table by a function of its rows; fails if a batch arrives meanwhile."""
+        head = self._log.head()
+        self._write_snapshot(change(self._as_of(head)), head)
 
     def read(self) -> DataFrame:
         """One row per key. Snapshot rows that no later batch touches bypass the merge."""
-        snapshot, changes = self._current()
+        return self._as_of(self._log.head())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer read, which a retention job may remove."""
+        head = self._log.head()
+        in_use = {commit.folder for commit in self._parts(head)[0]}
+        earlier = self._log.folders_before(_change_numbers(head).start)
+        return [folder for folder in earlier if folder not in in_use]
+
+    def _write_snapshot(self, rows: DataFrame, after: Commit) -> None:
+        number = after.number + 1
+        self._write("snapshot", rows, after, snapshot=number, first_change=number + 1)
+
+    def _as_of(self, head: Commit) -> DataFrame:
+        snapshot, changes = self._parts(head)
         if len(snapshot + changes) <= 1:
             return self._scan(snapshot + changes)
         changed = self._scan(changes)
         if not snapshot:
             return self._merge(changed).select(*self.schema.names)
-        settled = self._scan(snapshot)
-        touched = settled.join(changed, self.keys, "left_semi").unionByName(changed)
-        untouched = settled.join(changed, self.keys, "left_anti")
+        settled, changed_keys = self._scan(snapshot), changed.select(*self.keys)
+        touched = settled.join(changed_keys, self.keys, "left_semi").unionByName(changed)
+        untouched = settled.join(changed_keys, self.keys, "left_anti")
         return untouched.unionByName(self._merge(touched)).select(*self.schema.names)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that are no longer read, which a retention job may remove."""
-        snapshot, changes = self._current()
-        unused = {commit.folder for commit in set(self._log.commits()) - {*snapshot, *changes}}
-        root = self._log.root
-        present = (f"{root}/{name}" for name in filesystem.list_names(self.spark, root))
-        return sorted(unused.intersection(present))
-
-    def _current(self) -> tuple[list[Commit], list[Commit]]:
+    def _parts(self, head: Commit) -> tuple[list[Commit], list[Commit]]:
         """The newest snapshot, if there is one, and the changes since."""
-        snapshot, changes = [], []
-        for commit in self._log.commits():
-            if commit.tag == SNAPSHOT:
-                snapshot, changes = [commit], []
-            elif commit.tag == MERGED_BATCHES:
-                changes = [commit]
-            else:
-                changes.append(commit)
-        return snapshot, changes
+        snapshot = [self._log.get(head.state["snapshot"])] if "snapshot" in head.state else []
+        return snapshot, [self._log.get(number) for number in _change_numbers(head)]
 
     def _bytes(self, commits: Sequence[Commit]) -> int:
         return sum(filesystem.total_bytes(self.spark, commit.folder) for commit in commits)
 
 
+def _change_numbers(head: Commit) -> range:
+    return range(head.state.get("first_change", 0), head.number + 1)
+
+
 def keep_highest(keys: Sequence[str], *version: str) -> Merge:
     """A merge in which the row with the highest ``version`` replaces the others of its key."""
 

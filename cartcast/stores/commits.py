@@ -1,13 +1,14 @@
-"""All-or-nothing writes on a plain file system.
+"""All-or-nothing writes on a file system that renames folders atomically, such as HDFS.
 
-Data goes into a new folder, and an empty marker file then makes it visible. Nothing is changed in
-place, so a failed write leaves no trace for readers and a running reader is never disturbed.
-There must be one writer at a time; a write that another one overtook fails.
+Data goes into a new folder, and a marker with the next number then makes it visible. Nothing is
+changed in place, so a failed write leaves no trace for readers. Of two writers that want the same
+number exactly one gets it, and the other fails.
 """
 
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,10 +19,15 @@ MARKERS_PER_PAGE = 100
 
 
 class Commit(NamedTuple):
-    """A finished write: what its writer called it, and where its data lies."""
+    """A finished write: what its writer called it, where its data lies, and what it noted down."""
 
+    number: int
     tag: str
     folder: str
+    state: Mapping[str, Any]
+
+
+NOTHING = Commit(-1, "", "", {})
 
 
 class CommitLog:
@@ -30,50 +36,71 @@ class CommitLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._on_full_pages: list[Commit] = []
-        self._made_here: set[str] = set()
-
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first.
+        self._head = NOTHING
+        self._writer = uuid4().hex
 
-        Markers are filed in folders of a fixed size, and a full one is listed only once, so a
-        stream that has run for months pays no more per batch than a new one.
-        """
-        while len(page := self._list_page(len(self._on_full_pages))) >= MARKERS_PER_PAGE:
-            self._on_full_pages += page
-        return self._on_full_pages + page
+    def head(self) -> Commit:
+        """The newest finished write, or ``NOTHING``. The cost doesn't grow with the log."""
+        number = self._highest_listed() if self._head is NOTHING else self._head.number
+        while filesystem.exists(self.spark, self._marker(number + 1)):
+            number += 1
+        self._head = self.get(number)
+        return self._head
 
     def latest(self) -> Commit:
         """The newest finished write; fails if there is none."""
-        commits = self.commits()
-        if not commits:
+        if self.head() is NOTHING:
             raise FileNotFoundError(f"Nothing has been stored under {self.root}")
-        return commits[-1]
+        return self._head
+
+    def get(self, number: int) -> Commit:
+        """The finished write with this number."""
+        if number == (known := self._head).number:
+            return known
+        marker = json.loads(filesystem.read_claim(self.spark, self._marker(number)))
+        return Commit(number, marker["tag"], f"{self.root}/{marker['folder']}", marker["state"])
+
+    def commits(self) -> list[Commit]:
+        """All finished writes, oldest first. This reads the whole log."""
+        return [self.get(number) for number in range(self.head().number + 1)]
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
+        """Whether a write with this tag has finished. This reads the whole log."""
         return any(commit.tag == tag for commit in self.commits())
 
     @contextmanager
-    def commit(self, tag: str) -> Iterator[str]:
-        """Give a new folder to write to, and make it visible unless the block raises."""
-        number = len(self.commits())
-        name = f"{number:010d}.{tag}.{uuid4().hex[:12]}"
+    def commit(self, tag: str, after: Commit | None = None, **state: Any) -> Iterator[str]:
+        """Give a new folder to write to, and make it visible unless the block raises.
+
+        The write fails unless it directly follows ``after``, by default the present head. Pass the
+        commit that its data was derived from. Its state is that one's, updated by ``state``.
+        """
+        after = after or self.head()
+        name = f"{after.number + 1:010d}.{tag}.{uuid4().hex[:8]}.{self._writer}"
         yield f"{self.root}/{name}"
-        if len(self.commits()) != number:
+        marker = json.dumps({"tag": tag, "folder": name, "state": {**after.state, **state}})
+        if not filesystem.claim(self.spark, self._marker(after.number + 1), marker):
             raise RuntimeError(f"Another writer changed {self.root} in the meantime")
-        filesystem.create_marker(self.spark, f"{self._page_of(number)}/{name}")
-        self._made_here.add(f"{self.root}/{name}")
+
+    def folders_before(self, number: int) -> list[str]:
+        """The data folders of earlier writes that are still there, failed ones included."""
+        names = filesystem.list_names(self.spark, self.root)
+        earlier = (name for name in names if name[:10].isdigit() and int(name[:10]) < number)
+        return [f"{self.root}/{name}" for name in earlier]
 
     def remove_own(self, folders: Iterable[str]) -> None:
-        """Remove those of the folders that this very log made; any others are left alone."""
-        for folder in self._made_here.intersection(folders):
-            filesystem.remove_folder(self.spark, folder)
-            self._made_here.remove(folder)
+        """Remove those of the folders that this very object made; any others are left alone."""
+        for folder in folders:
+            if folder.endswith(self._writer):
+                filesystem.remove_folder(self.spark, folder)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/_commits/{number // MARKERS_PER_PAGE}/{number}"
 
-    def _page_of(self, number: int) -> str:
-        return f"{self.root}/_commits/{number // MARKERS_PER_PAGE}"
+    def _highest_listed(self) -> int:
+        def highest(folder: str, default: int) -> int:
+            names = filesystem.list_names(self.spark, folder)
+            return max((int(name) for name in names if name.isdigit()), default=default)
 
-    def _list_page(self, number: int) -> list[Commit]:
-        names = filesystem.list_names(self.spark, self._page_of(number))
-        return [Commit(name.split(".")[1], f"{self.root}/{name}") for name in names]
+        page = highest(f"{self.root}/_commits", 0)
+        return highest(f"{self.root}/_commits/{page}", page * MARKERS_PER_PAGE - 1)

@@ -2,11 +2,19 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cartcast.operators.predictions import LIST_KEY, as_served, expiry, in_newest_slot, merge_lists
+from cartcast.functions.clock import period_start
+from cartcast.operators.predictions import (
+    LIFETIME_SECONDS,
+    LIST_KEY,
+    as_served,
+    expiry,
+    in_newest_slot,
+    merge_lists,
+)
 from cartcast.schema import BIGINT, DOUBLE, INT, TIMESTAMP, layout
 from cartcast.stores.batch_tables import KeyedTable
 
@@ -47,12 +55,52 @@ class PredictionStore(KeyedTable):
         """Keep only the lists that are their user's newest and expire after ``moment``.
 
         The folders that held the others are removed if they were written through this object.
-        Those of earlier runs are only no longer read; see ``superseded_folders``.
+        Those of earlier runs are only no longer read; see ``superseded_folders``. If a batch is
+        stored at the same time, one of the two writes fails and no list is lost.
         """
-        unexpired = self.read().where(expiry(F.col("written_at")) > F.lit(moment))
-        self.replace(in_newest_slot(unexpired))
+        is_live = expiry(F.col("written_at")) > F.lit(moment)
+        self.rewrite(lambda lists: in_newest_slot(lists.where(is_live)))
         self._log.remove_own(self.superseded_folders())
 
 
 def _merge_newest(parts: DataFrame) -> DataFrame:
     return merge_lists(in_newest_slot(parts))
+
+
+class Stays:
+    """When each user had a live list, remembered beyond the lists themselves.
+
+    Two writes within one clock hour can't have a lapse between them, so it is enough to keep the
+    first and the last write per user and hour, in whatever order they are read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = layout(user_id=BIGINT, hour=TIMESTAMP, first=TIMESTAMP, last=TIMESTAMP)
+        self._table = KeyedTable(spark, path, schema, ["user_id", "hour"], _first_and_last)
+
+    def add(self, batch_id: int, writes: DataFrame) -> None:
+        """Note the ``user_id`` and ``written_at`` of a batch's rows."""
+        moment = F.col("written_at")
+        spans = {"hour": period_start(moment, LIFETIME_SECONDS), "first": moment, "last": moment}
+        self._table.add(batch_id, _first_and_last(writes.withColumns(spans)))
+
+    def report(self, store: PredictionStore) -> DataFrame:
+        """One row per unbroken stay, with its last list unless the store has ``removed`` that."""
+        so_far = Window.partitionBy("user_id").orderBy("hour")
+        after_lapse = F.col("first") >= expiry(F.lag("last").over(so_far))
+        stays = (
+            self._table.read()
+            .withColumn("after_lapse", after_lapse)
+            .withColumn("stay", F.count_if("after_lapse").over(so_far))
+            .groupBy("user_id", "stay")
+            .agg(F.min("first").alias("stored_at"), expiry(F.max("last")).alias("expires_at"))
+        )
+        removed = F.isnull("predictions").alias("removed")
+        return stays.join(store.lists(), ["user_id", "expires_at"], "left").select(
+            "user_id", "stored_at", "expires_at", removed, "predictions"
+        )
+
+
+def _first_and_last(spans: DataFrame) -> DataFrame:
+    extremes = F.min("first").alias("first"), F.max("last").alias("last")
+    return spans.groupBy("user_id", "hour").agg(*extremes)
