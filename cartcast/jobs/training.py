@@ -19,8 +19,18 @@ from cartcast.operators import metrics
 from cartcast.operators.cleaning import model_input, require_complete
 from cartcast.operators.joins import side_by_side
 from cartcast.operators.sampling import balance_classes, holdout_side, random_split, train_side
+from cartcast.operators.scaling import moments
 from cartcast.operators.statistics import label_counts, per_table
-from cartcast.schema import BOOLEAN, DOUBLE, FINAL_DATASET, INT, MODEL_FEATURES, PAIR, layout
+from cartcast.schema import (
+    BOOLEAN,
+    DOUBLE,
+    FINAL_DATASET,
+    INT,
+    MODEL_FEATURES,
+    PAIR,
+    STRING,
+    layout,
+)
 from cartcast.session import map_together, small_table
 from cartcast.sources.scratch import materialize
 from cartcast.sources.warehouse import Warehouse
@@ -33,8 +43,7 @@ BALANCED_DATASET = "balanced_dataset"
 SERVING_NEGATIVE_SHARE = 0.065
 TRIAL_NEGATIVE_SHARE = 0.12
 
-# Deeper trees barely raise the serving model's holdout AUC, and each level costs 200 passes.
-SERVING_MODEL = Boosting(trees=200, depth=3)
+SERVING_MODEL = Boosting(trees=200, depth=5)
 QUICK_MODEL = Boosting(trees=50, depth=5)
 CONTENDERS = {
     "deep": Boosting(trees=100, depth=6, learning_rate=0.3),
@@ -158,6 +167,36 @@ def learning_curve(warehouse: Warehouse, learner: Boosting = SERVING_MODEL) -> D
     )
 
 
+def feature_importance(warehouse: Warehouse, model_path: str) -> DataFrame:
+    """Rank the features by how much the saved model relies on them, in two ways.
+
+    ``split_gain`` is a feature's share of what the trees' splits gained in training.
+    ``mean_score_shift`` is how far the scores of the stored pairs move when the feature is replaced
+    by its mean. One feature far ahead of all others in both may be leaking the label.
+    """
+    model = ReorderModel.load(warehouse.spark, model_path)
+    pairs = model_input(warehouse.read(FINAL_DATASET))
+    blinded = {
+        name: F.when(F.col("feature") == name, mean).otherwise(F.col(name))
+        for name, (mean, _) in moments(pairs, model.features).items()
+    }
+    variants = model.score(pairs).select(
+        *model.features,
+        F.col("reorder_probability").alias("informed"),
+        F.explode(F.lit(model.features)).alias("feature"),
+    )
+    shift = F.abs(F.col("reorder_probability") - F.col("informed"))
+    rescored = model.score(variants.withColumns(blinded))
+    shifts = dict(rescored.groupBy("feature").agg(F.avg(shift)).collect())
+    gains = dict(zip(model.features, model.classifier.featureImportances.toArray(), strict=True))
+    ranked = enumerate(sorted(gains, key=gains.get, reverse=True), start=1)
+    return small_table(
+        warehouse.spark,
+        [(rank, name, gains[name], shifts.get(name)) for rank, name in ranked],
+        layout(importance_rank=INT, feature=STRING, split_gain=DOUBLE, mean_score_shift=DOUBLE),
+    )
+
+
 def _trial_split(pairs: DataFrame, negative_share: float = TRIAL_NEGATIVE_SHARE) -> DataFrame:
     balanced = require_complete(balance_classes(pairs, negative_share))
     return materialize(random_split(balanced, PAIR), "split")

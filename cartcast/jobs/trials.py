@@ -62,9 +62,10 @@ def forest_trial(pairs: DataFrame) -> DataFrame:
 
 def _keep_and_report(scored: DataFrame) -> DataFrame:
     stored = materialize(scored.select(*SCORED_COLUMNS), "scores")
-    for line in metrics.classification_report(holdout_side(stored)).collect():
+    outcomes = metrics.outcome_counts(holdout_side(stored))
+    lines, headline = outcomes.select(metrics.report_lines(), metrics.headline()).first()
+    for line in [*lines, headline]:
         log.info("Test side: %s", line.asDict())
-    log.info("Test side: %s", metrics.evaluation_metrics(holdout_side(stored)).first().asDict())
     return stored
 
 

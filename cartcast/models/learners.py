@@ -16,21 +16,22 @@ from cartcast.sources.scratch import checkpointed
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_SMALL_TASKS = 64
 
 
-def fitting_tasks(rows: DataFrame, row_count: int) -> int:
-    """As many tasks as the rows can keep busy.
+def fitting_tasks(row_count: int) -> int:
+    """The number of parts that the training rows are cut into.
 
     Fitting makes many short passes, so tasks that are too small cost more to start than to run.
+    MLlib samples within each part, so the number must not depend on the cluster's size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, row_count // MIN_ROWS_PER_TASK)
+    busy = min(MAX_SMALL_TASKS, row_count // MIN_ROWS_PER_TASK)
     return max(2, busy, math.ceil(row_count / MAX_ROWS_PER_TASK))
 
 
 def spread_repeatably(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Checkpoint rows in even parts and a fixed order, which makes MLlib's sampling repeatable."""
-    spread = rows.repartition(fitting_tasks(rows, row_count), *keys)
+    spread = rows.repartition(fitting_tasks(row_count), *keys)
     return checkpointed(spread.sortWithinPartitions(*keys))
 
 
@@ -104,4 +105,4 @@ class Logistic:
             regParam=self.penalty * (row_count - 1) / row_count**2,
             tol=self.tolerance,
             maxIter=self.max_iterations,
-        ).fit(examples.coalesce(fitting_tasks(examples, row_count)))
+        ).fit(examples.coalesce(fitting_tasks(row_count)))

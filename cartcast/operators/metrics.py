@@ -85,7 +85,12 @@ def _right(label: int) -> Column:
 
 def evaluation_metrics(scored: DataFrame) -> DataFrame:
     """One row of headline metrics, beside the accuracy of always predicting a reorder."""
-    return outcome_counts(scored).select(
+    return outcome_counts(scored).select(headline().alias("headline")).select("headline.*")
+
+
+def headline() -> Column:
+    """The headline metrics of outcome counts, as a struct."""
+    return F.struct(
         total().alias("pair_count"),
         accuracy().alias("accuracy"),
         precision(0).alias("precision_0"),
@@ -98,6 +103,11 @@ def evaluation_metrics(scored: DataFrame) -> DataFrame:
 
 def classification_report(scored: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support of each class, and their plain and weighted means."""
+    return outcome_counts(scored).select(F.inline(report_lines()))
+
+
+def report_lines() -> Column:
+    """The classification report of outcome counts, as an array of structs."""
 
     def line(name: str, summarize: Callable[[Callable], Column], rows: Column) -> Column:
         return F.struct(
@@ -108,13 +118,12 @@ def classification_report(scored: DataFrame) -> DataFrame:
             rows.alias("support"),
         )
 
-    lines = F.array(
+    return F.array(
         line("0", lambda measure: measure(0), support(0)),
         line("1", lambda measure: measure(1), support(1)),
         line("macro avg", macro_mean, total()),
         line("weighted avg", weighted_mean, total()),
     )
-    return outcome_counts(scored).select(F.inline(lines))
 
 
 def roc_auc(scored: DataFrame, scores: Mapping[str, str]) -> DataFrame:

@@ -2,13 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """Each column's mean and population deviation; both are 0 if it has no values."""
-    found = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    """Each column's mean and population deviation; both are 0 if it has no values.
+
+    A constant column is recognized by its extremes. Its computed deviation can be a rounding error
+    above 0, and dividing by that would blow any other value up.
+    """
+
+    def of(name: str) -> Column:
+        constant = F.when(F.min(name) == F.max(name), F.array(F.min(name), F.lit(0.0)))
+        return constant.otherwise(F.array(F.avg(name), F.stddev_pop(name)))
+
+    found = rows.agg(*map(of, columns)).first()
     return {
         name: (mean or 0.0, deviation or 0.0)
         for name, (mean, deviation) in zip(columns, found, strict=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartcast.jobs import datasets, next_order, training, trials
+from cartcast.jobs import backtest, datasets, next_order, training, trials
 from cartcast.models.learners import Boosting
 from cartcast.models.segments import segment_users
 from cartcast.operators.cleaning import model_input
@@ -56,6 +56,23 @@ def boosting_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.learning_curve(_with_final_dataset(spark, data_dir))
 
 
+def backtest_reorder_model(
+    spark: SparkSession, data_dir: str, learner: Boosting = training.SERVING_MODEL
+) -> DataFrame:
+    """Train on the features as they stood one order earlier, and score the orders that followed."""
+    return backtest.backtest(Shop.in_folder(spark, data_dir), learner)
+
+
+def model_feature_importance(
+    spark: SparkSession, data_dir: str, learner: Boosting = training.SERVING_MODEL
+) -> DataFrame:
+    """Train and save the serving model, and rank the 17 features by how much it relies on them."""
+    warehouse = _with_final_dataset(spark, data_dir)
+    model_path = scratch_path(spark, "model")
+    training.train_serving_model(warehouse, model_path, learner)
+    return training.feature_importance(warehouse, model_path)
+
+
 def train_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a logistic regression on a stratified split and score every pair."""
     return trials.logistic_trial(_history_only_input(spark, data_dir))

@@ -34,9 +34,9 @@ class Shop:
         """The shop whose tables are the ``<table>.parquet`` datasets of a folder."""
         return cls(partial(read_input, spark, data_dir))
 
-    def with_history_lines(self, lines: DataFrame) -> Self:
-        """The same shop with other history lines."""
-        return type(self)(lambda name: lines if name == "order_products_prior" else self.read(name))
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """The same shop with some of its tables exchanged."""
+        return type(self)(lambda name: tables[name] if name in tables else self.read(name))
 
     @property
     def spark(self) -> SparkSession:

@@ -2,10 +2,13 @@
 
 import numpy
 import pytest
+from pyspark.sql import functions as F
 
-from cartcast.jobs import datasets, training
-from cartcast.models.learners import Boosting, Logistic
+from cartcast.functions.draws import uniform_draw
+from cartcast.jobs import backtest, datasets, training, trials
+from cartcast.models.learners import Boosting, Forest, Logistic
 from cartcast.models.reorder_model import ReorderModel
+from cartcast.models.segments import segment_users
 from cartcast.operators.cleaning import model_input
 from cartcast.plans import models
 from cartcast.plans.features_sql import (
@@ -18,7 +21,7 @@ from cartcast.schema import FINAL_DATASET, HABIT_FEATURES, HISTORY_FEATURES, MOD
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import FolderWarehouse
 from tests import shops
-from tests.comparison import assert_binomial, spark_frame, sql_frame
+from tests.comparison import assert_binomial, assert_same_rows, spark_frame, sql_frame
 
 FEW_TREES = Boosting(trees=8, depth=3)
 
@@ -170,6 +173,66 @@ def test_the_learning_curve_falls(warehouse):
     assert list(curve.index[curve.is_best]) == [curve.holdout_loss.idxmin()]
 
 
+@pytest.mark.parametrize("learner", [Boosting(trees=2, depth=2), Forest(trees=3, depth=2)])
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, learner):
+    pairs = spark.range(90_000).select("id", "id").toDF(*PAIR)
+    pairs = pairs.withColumn("x", uniform_draw("x", PAIR))
+    pairs = pairs.withColumn("label", (uniform_draw("label", PAIR) < F.col("x")).cast("int"))
+    settings, scores = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 4):
+            settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            model = ReorderModel.fit(learner, pairs.repartition(cores), ["x"])
+            scores.append(sorted(model.score(pairs.where("user_id < 500")).collect()))
+    finally:
+        settings.remove("spark.default.parallelism")
+    assert_same_rows(*scores)
+
+
+def test_a_constant_feature_changes_neither_odds_nor_segments(spark, history_only):
+    pairs = spark.createDataFrame(history_only.reset_index().assign(favorite_day=7.0)[:3_000])
+    assert dict(trials.odds_ratios(pairs.repartition(7)).collect())["favorite_day"] == 1.0
+
+    users = spark.range(1_000, numPartitions=7).select("id", F.col("id") % 2, F.lit(7.0))
+    segmented = segment_users(users.toDF("user_id", "odd", "day"), ["odd", "day"], segments=2)
+    assert spark_frame(segmented, ["user_id"]).distance.max() < 1e-9
+
+
+def test_importance_finds_a_leaking_feature(spark, warehouse, tmp_path):
+    leaking = FolderWarehouse.scratch(spark)
+    dataset = warehouse.read(FINAL_DATASET).where("user_id % 4 = 0")
+    leaking.replace(FINAL_DATASET, dataset.withColumn("favorite_day", F.col("label")))
+    training.train_serving_model(leaking, str(tmp_path), Boosting(trees=3, depth=1))
+    first, *others = sorted(training.feature_importance(leaking, str(tmp_path)).collect())
+
+    assert first[:3] == (1, "favorite_day", 1.0) and first.mean_score_shift > 0.01
+    assert [(row.split_gain, row.mean_score_shift) for row in others] == [(0, 0)] * 16
+
+
+def test_rewinding_makes_the_order_before_the_last_the_target(spark, four_users_dir):
+    past = backtest.rewind(Shop.in_folder(spark, four_users_dir))
+    orders = sorted(row.order_id for row in past.orders.collect())
+    assert orders == [101, 102, 103, 201, 202, 401, 402]
+    assert sorted(row.order_id for row in past.history_lines.collect()) == [101, 101, 102, 102, 201]
+    assert sorted(row.order_id for row in past.target_lines.collect()) == [103, 103, 202, 202, 402]
+
+
+def test_a_model_of_the_past_ranks_the_present(spark, medium_dir, candidates):
+    result = models.backtest_reorder_model(spark, medium_dir, FEW_TREES)
+    result = spark_frame(result, ["period", *PAIR])
+    present, columns = result.loc["present"], ["label", *MODEL_FEATURES]
+
+    numpy.testing.assert_allclose(present[columns], candidates[candidates.has_target][columns])
+    assert result.loc["past"].reorder_probability.isna().all()
+    baseline = auc(present.label, present.up_order_rate)
+    assert auc(present.label, present.reorder_probability) > baseline
+
+
+def test_a_backtest_without_both_classes_scores_nothing(spark, empty_dir):
+    assert models.backtest_reorder_model(spark, empty_dir).collect() == []
+
+
 def test_training_on_nothing_is_refused(warehouse):
     with pytest.raises(ValueError, match="no rows"):
         ReorderModel.fit(Logistic(), warehouse.read(FINAL_DATASET).limit(0), MODEL_FEATURES)
