@@ -1,7 +1,8 @@
-"""Repeatable samples and splits. Each is a filter on a hashed draw, so no row is shuffled."""
+"""Repeatable samples and splits. Each is a filter on a hashed draw."""
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,19 @@ DRAW_RANGES = 65_536
 
 
 def sample_fraction(rows: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Keep each row with the given probability. Rows that are equal share one draw."""
-    return rows.where(uniform_draw("sample", rows.columns, seed) < fraction)
+    """Keep each row with the given probability. Copies of a row each have their own draw."""
+    draw = uniform_draw("sample", [*rows.columns, "_copy"], seed)
+    return _tell_copies_apart(rows).where(draw < fraction).drop("_copy")
+
+
+def _tell_copies_apart(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``: a row's place in its Parquet file. Other tables need a shuffle for it."""
+    try:
+        stored = rows.metadataColumn("_metadata")
+        return rows.withColumn("_copy", F.struct(stored.file_name, stored.row_index))
+    except AnalysisException:
+        copies = Window.partitionBy(*rows.columns).orderBy(*rows.columns)
+        return rows.withColumn("_copy", F.row_number().over(copies))
 
 
 def sample_count(rows: DataFrame, keys: Sequence[str], count: int, seed: int = SEED) -> DataFrame:

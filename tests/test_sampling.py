@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartcast.operators import sampling as operators
+from cartcast.operators.scaling import standardize
 from cartcast.plans import features, sampling
 from cartcast.plans.features_sql import FINAL_DATASET_SQL, HISTORY_ONLY_DATASET_SQL, MODEL_INPUT_SQL
 from cartcast.schema import HISTORY_FEATURES, PAIR
+from cartcast.sources.scratch import materialize
 from cartcast.sources.shop import Shop
-from tests.comparison import assert_binomial, assert_rows, spark_frame, sql_frame
+from tests.comparison import assert_binomial, assert_rows, physical_plan, spark_frame, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,14 @@ def test_line_sample(spark, medium_dir):
         assert_binomial(kept[product], count, 0.1)
 
 
+def test_copies_of_a_row_have_their_own_draws(spark):
+    copies = spark.range(20_000).select(F.lit(1).alias("order_id"))
+    stored = materialize(copies, "copies")
+    for rows in (copies, stored):
+        assert_binomial(operators.sample_fraction(rows, 0.1).count(), 20_000, 0.1)
+    assert "Exchange" not in physical_plan(operators.sample_fraction(stored, 0.1))
+
+
 def test_row_sample(spark, medium_dir, history_only):
     sample = spark_frame(sampling.sample_dataset_rows(spark, medium_dir), PAIR)
 
@@ -116,6 +126,13 @@ def test_standardizing_uses_the_training_side_only(spark, medium_dir, history_on
     numpy.testing.assert_allclose(scaled[HISTORY_FEATURES], expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("partitions", [5, 7, 11])
+def test_a_constant_column_is_only_centred(spark, partitions):
+    train = spark.range(1_000, numPartitions=partitions).select(F.lit(7.0).alias("day"))
+    test = spark.range(1).select(F.lit(8.0).alias("day"))
+    assert standardize(test, ["day"], fitted_on=train).first().day == 1.0
+
+
 def test_sampled_build_uses_one_sample_for_all_features(spark, medium_dir):
     sampled = spark_frame(features.build_sampled_dataset(spark, medium_dir), PAIR)
     full = sql_frame(FINAL_DATASET_SQL, medium_dir, PAIR)
