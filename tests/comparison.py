@@ -1,8 +1,6 @@
 """Running DuckDB SQL over a data folder, and comparing results regardless of row order."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -70,9 +68,7 @@ def assert_binomial(successes: int, trials: int, chance: float) -> None:
 
 def physical_plan(result: DataFrame) -> str:
     """The plan as text; after an action on the DataFrame, as adaptive execution ran it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain()
-    return printed.getvalue()
+    return result._jdf.queryExecution().simpleString()
 
 
 def _layout(table: pyarrow.Table) -> str:
