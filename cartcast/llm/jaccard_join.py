@@ -51,7 +51,7 @@ class JaccardJoin:
             raise ValueError("threshold must be above 0 and at most 1, shingle_words at least 1")
 
     def members(self) -> DataFrame:
-        """Each ``doc_id`` with its ``n_shingles`` and ``set_id``, the least id with an equal set."""
+        """Each ``doc_id`` with ``n_shingles`` and ``set_id``, the least id with an equal set."""
         copied = self._sets.where(F.col("copies") > 1).select("digest", "id")
         return self._profiles.join(copied, "digest", "left").select(
             "doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("set_id")

@@ -1,10 +1,11 @@
 """Dropping boilerplate lines by their templates, found with a log-template tree.
 
 As in Drain (He et al., 2017), a line goes down a tree of fixed depth, first by its number of tokens
-and then by its leading tokens, with tokens that look like values masked. Drain then merges the lines
-of a leaf one by one. Here a leaf's lines vote instead: a token that few of them have in its place is
-a variable field. That takes only sums, so the result doesn't depend on the order of the lines, and a
-leaf of any size is spread over the cluster. Templates that recur across documents are dropped.
+and then by its leading tokens, with tokens that look like values masked. Drain then merges the
+lines of a leaf one by one. Here a leaf's lines vote instead: a token that few of them have in its
+place is a variable field. That takes only sums, so the result doesn't depend on the order of the
+lines, and a leaf of any size is spread over the cluster. Templates that recur across documents are
+dropped.
 """
 
 from collections.abc import Iterator
@@ -180,7 +181,7 @@ def _generalize(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     is_valid = (constants("ballot.token") - constants("general") <= allowed) & (
         constants("general") >= rules.min_constants
     )
-    template = F.array_join(F.when(is_valid, F.col("general")).otherwise(F.col("ballot.token")), " ")
+    template = F.when(is_valid, F.col("general")).otherwise(F.col("ballot.token"))
     median = F.sort_array("ballot.votes")[(F.size("ballot") / 2).cast("int")]
     general = let(
         median,
@@ -193,7 +194,7 @@ def _generalize(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         .groupBy("leaf", "shape")
         .agg(F.sort_array(F.collect_list(ballot)).alias("ballot"))
         .withColumn("general", general)
-        .select("leaf", "shape", template.alias("template"))
+        .select("leaf", "shape", F.array_join(template, " ").alias("template"))
         .withColumn("pattern", F.xxhash64("template")),
         "templates",
     )
@@ -217,7 +218,8 @@ def _strands(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> Iterato
         numbers = feeds_before[firsts] - np.searchsorted(feeds, texts.bounds)[rows]
         bounds, places = bounds_of(sizes), ranges(np.zeros_like(sizes), sizes)
         placed = mix(hashes + (places + 1).view(np.uint64) * GOLDEN)
-        leaves = group_sums(placed * (places < rules.leading_tokens), bounds) + sizes.view(np.uint64)
+        leaves = group_sums(placed * (places < rules.leading_tokens), bounds)
+        leaves += sizes.view(np.uint64)
 
         counts = 1 + np.minimum(rules.max_fields, sizes * rules.max_field_share).astype(np.int64)
         token_line, strand_line = owners(bounds), owners(bounds_of(counts))

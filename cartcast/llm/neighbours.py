@@ -129,7 +129,7 @@ class VectorIndex:
         return self._best(first.drop("rank").unionByName(rest))
 
     def recall(self, queries: DataFrame) -> float:
-        """The share of true neighbours that are found, by a search of all lists without the test."""
+        """The share of true neighbours that are found, against a search that skips nothing."""
         certain = replace(self.search, significance=math.inf)
         exact = replace(self, probes=len(self.centroids), search=certain).nearest(queries)
         found = self.nearest(queries).select("query_id", "vec_id", F.lit(1).alias("hit"))
@@ -182,7 +182,8 @@ def _scan_blocks(
     for batch in batches:
         for pack, block, content in zip(*batch.columns, strict=True):
             ids, query_ids = (side.values.field("id").to_numpy() for side in (block, pack))
-            vectors, queries = (_matrix(s.values.field("vector"), dimensions) for s in (block, pack))
+            vectors = _matrix(block.values.field("vector"), dimensions)
+            queries = _matrix(pack.values.field("vector"), dimensions)
             columns = np.frombuffer(content.as_py(), np.float32).reshape(dimensions, -1)
             bounds = 2 - 2 * pack.values.field("bound").fill_null(-math.inf).to_numpy()
             found = []

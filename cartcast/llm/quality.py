@@ -107,7 +107,8 @@ def thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
     def quartiles(name: str, *keys: str, least: int) -> DataFrame:
         found = sketches.quantiles(sketches.merge(by_source, keys), keys, {"q1": 0.25, "q3": 0.75})
-        return found.select(*keys, F.when(F.col("count") >= least, F.struct("q1", "q3")).alias(name))
+        if_enough = F.when(F.col("count") >= least, F.struct("q1", "q3"))
+        return found.select(*keys, if_enough.alias(name))
 
     def setting(name: str) -> Column:
         entries = (F.lit(x) for s in rules.signals for x in (s.name, getattr(s, name)))

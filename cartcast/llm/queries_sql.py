@@ -18,7 +18,8 @@ WITH texts AS (
     FROM numbered n ASOF LEFT JOIN repeated r ON n.doc_id = r.doc_id AND n.place >= r.place
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
-       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
 FROM texts LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -51,7 +51,7 @@ SHARED = "doc_id long, shingle long, count long, is_hot boolean"
 
 
 class HotShingles(NamedTuple):
-    """Shingles that are too common to meet in one task, sorted, with lower bounds of their counts."""
+    """Shingles too common to meet in one task, sorted, with lower bounds of their counts."""
 
     shingles: np.ndarray
     counts: np.ndarray

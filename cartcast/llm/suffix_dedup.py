@@ -197,7 +197,7 @@ def equal_suffixes(
 
 
 def _sort_slices(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of whole buckets. Equal slices take part once, as a group from the start."""
+    """Sort the suffixes of whole buckets. Equal slices take part once, as a ready-made group."""
     for chunk in whole_groups(chunks(batches, "data"), "anchor"):
         encoded = chunk["data"].dictionary_encode()
         which = encoded.indices.to_numpy()

@@ -93,7 +93,8 @@ def test_large_group_with_hot_shingles_takes_few_comparisons(spark, monkeypatch)
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(100, 1)
-    rows = [(5, text), (5, text), (7, edited(text, 1, 1), None, None), (8, None), (9, ""), (None, "x")]
+    rows = [(5, text), (5, text), (7, edited(text, 1, 1), None, None)]
+    rows += [(8, None), (9, ""), (None, "x")]
     docs = with_clashing_columns(documents(spark, rows), "component_id size id digest")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -44,7 +44,7 @@ def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
     footer, copied, long_text = "Thanks for reading", prose(20, 1), prose(60_000, 2)
     long_text = long_text.replace("a ", "a\n")
     unchanged = [*enumerate(ODD_TEXTS), *((n, copied) for n in range(10, 20)), (10, copied)]
-    unchanged += [(20, "an echo of an echo\n" * 9), (30, f"{footer}\nfirst"), (90, f"{footer}\nfirst")]
+    unchanged += [(20, "an echo of an echo\n" * 9), *((n, f"{footer}\nfirst") for n in (30, 90))]
     bodies = {40: long_text, 41: "b", 42: "c", 43: "d"}
     rows = [*unchanged, *((n, f"{body}\n{footer}", None, None) for n, body in bodies.items())]
     docs = documents(spark, [*rows, (44, footer), (None, footer)])

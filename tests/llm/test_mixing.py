@@ -86,7 +86,8 @@ def test_query_spends_its_budget_exactly(spark, medium_dir):
 def test_odd_rows_and_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (20, "long " * 200_000, None, None), (21, "x", "en", None)]
     docs = documents(spark, [*rows, rows[3], (None, "x")])
-    mixed = mix_sources(with_clashing_columns(docs, "epoch leaf size"), Recipe(max_epochs=2, corpus_share=2))
+    twice = Recipe(max_epochs=2, corpus_share=2)
+    mixed = mix_sources(with_clashing_columns(docs, "epoch leaf size"), twice)
     assert Counter((row.doc_id, row.text, row.epoch) for row in mixed.collect()) == Counter(
         (*row[:2], epoch) for row in rows for epoch in range(2)
     )

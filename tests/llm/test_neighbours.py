@@ -46,7 +46,8 @@ def test_clustered_vectors_with_a_hot_one_need_few_lists(spark, monkeypatch):
     vectors += 0.5 * random.normal(size=vectors.shape)
     vectors[::3] = vectors[0]
     table = vector_table(spark, enumerate(vectors.tolist()))
-    index, asked = VectorIndex.build(table, Search(sample_size=1_000)), table.where("vec_id % 25 = 0")
+    index = VectorIndex.build(table, Search(sample_size=1_000))
+    asked = table.where("vec_id % 25 = 0")
     assert index.list_sizes.sum() == 3_000 and index.probes < len(index.centroids) / 3
     assert index.blocks.selectExpr("max(size(members))").first()[0] < 100
 

@@ -38,5 +38,6 @@ def test_empty_table(spark):
 
 
 def test_run_fills_its_sequences(spark, small_dir):
-    filled = sorted(corpus_pipeline.run(spark, small_dir).groupBy("sequence_id").sum("length").collect())
+    pieces = corpus_pipeline.run(spark, small_dir)
+    filled = sorted(pieces.groupBy("sequence_id").sum("length").collect())
     assert len(filled) > 20 and filled[:-1] == [(n, 2048) for n in range(len(filled) - 1)]

@@ -38,7 +38,8 @@ def b64(data):
 
 
 def armored(data, label="PRIVATE KEY"):
-    return "\n".join([f"-----BEGIN {label}-----", *textwrap.wrap(b64(data), 64), f"-----END {label}-----"])
+    lines = textwrap.wrap(b64(data), 64)
+    return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
 def token(header, signature_bytes):
@@ -124,7 +125,8 @@ def test_spark_scan_finds_all_that_the_text_scan_finds(spark):
     assert len(scanned) == len(texts) + 1
     for row in scanned:
         assert row.secrets == find_secrets(row.text or "")
-        assert [s[:3] for s in row.secrets if s.kind in PLAIN_KINDS] == plain_by_hand(row.text or "")
+        plain = [secret[:3] for secret in row.secrets if secret.kind in PLAIN_KINDS]
+        assert plain == plain_by_hand(row.text or "")
     assert scan_secrets(documents(spark, [])).collect() == []
 
 

@@ -54,5 +54,6 @@ def test_written_shards_hold_odd_rows_unchanged_and_in_order(spark, tmp_path):
 
 
 def test_fewer_rows_than_shards(spark, tmp_path):
-    assert_even_and_gapless(shuffle_into_shards(documents(spark, [(1, "a"), (2, "b")]), 5).collect(), 5)
+    two = documents(spark, [(1, "a"), (2, "b")])
+    assert_even_and_gapless(shuffle_into_shards(two, 5).collect(), 5)
     assert write_shards(documents(spark, []), str(tmp_path / "none"), 5).collect() == []

@@ -33,7 +33,8 @@ def cut_by_hand(rows, depth):
 
 def assert_matches_brute_force(spark, rows, depth, bucket_slices):
     docs = with_clashing_columns(documents(spark, rows), "removed kept_bytes id data start")
-    result, expected = remove_repeated_bytes(docs, depth, bucket_slices).collect(), cut_by_hand(rows, depth)
+    result = remove_repeated_bytes(docs, depth, bucket_slices).collect()
+    expected = cut_by_hand(rows, depth)
     assert len(result) == len(rows)
     assert {row.doc_id: (row.removed, bytes(row.kept_bytes)) for row in result} == expected
 
