@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.jobs import feature_tables, ingest, order_events, training
+from cartcast.jobs.absorb import absorb_orders
 from cartcast.jobs.deployment import Deployment
-from cartcast.jobs.pair_refresh import PairFeatureTable
 from cartcast.models.learners import Boosting
 from cartcast.operators.predictions import encode_payloads
 from cartcast.schema import BIGINT, ORDER_LINES, STRING, layout
@@ -20,6 +20,9 @@ from cartcast.session import session_builder, small_table
 from cartcast.sources.shop import Shop
 from cartcast.sources.topics import FolderTopic, open_topic
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
+from cartcast.stores.batch_tables import BatchTable
+from cartcast.stores.document_store import DocumentStore
+from cartcast.streaming.intake import TAILED_EVENT, join_live_topic
 from cartcast.streaming.runner import CATCH_UP, TRIGGER_SECONDS, skip_backlog
 
 SHOWN_ROWS = 100
@@ -35,8 +38,8 @@ def ingest_export(spark: SparkSession, options: Options) -> DataFrame:
 
 def build_features(spark: SparkSession, options: Options) -> None:
     """Build the three feature tables and the labelled dataset from the shop tables."""
-    warehouse = _deployment(spark, options).warehouse
-    feature_tables.build_features(Shop(warehouse.read), warehouse, options.labelled_only)
+    deployment = _deployment(spark, options)
+    deployment.build_features(Shop(deployment.warehouse.read), options.labelled_only)
 
 
 def build_sample(spark: SparkSession, options: Options) -> None:
@@ -47,13 +50,17 @@ def build_sample(spark: SparkSession, options: Options) -> None:
 
 
 def refresh_pairs(spark: SparkSession, options: Options) -> DataFrame:
-    """Merge a Parquet delivery of new order lines into the running pair features."""
-    shop = Shop(_deployment(spark, options).warehouse.read)
+    """Merge a Parquet delivery of new order lines into the pair features to be published next."""
+    deployment = _deployment(spark, options)
     lines = spark.read.schema(ORDER_LINES).parquet(options.lines)
-    table = PairFeatureTable(spark, f"{options.root}/pairs")
-    table.build(shop.orders, shop.history_lines)
-    table.merge_delivery(options.delivery_id, shop.orders, lines)
-    return table.read(options.delivery_id)
+    deployment.refresh_pairs(Shop(deployment.warehouse.read), options.delivery_id, lines)
+    return deployment.running_pairs.read(options.delivery_id)
+
+
+def absorb(spark: SparkSession, options: Options) -> None:
+    """Append a topic's new orders to the stored history, for the next feature build."""
+    messages = open_topic(spark, options.topic).read()
+    absorb_orders(messages, _deployment(spark, options).warehouse, f"{options.root}/absorbed")
 
 
 def train(spark: SparkSession, options: Options) -> None:
@@ -68,16 +75,25 @@ def score_batch(spark: SparkSession, options: Options) -> DataFrame:
     return training.score_candidates(deployment.warehouse, deployment.model_path)
 
 
-def publish(spark: SparkSession, options: Options) -> None:
-    """Publish the feature tables for the scoring stream."""
+def explain_model(spark: SparkSession, options: Options) -> DataFrame:
+    """Rank the features by how much the saved model relies on them."""
     deployment = _deployment(spark, options)
-    feature_tables.publish_features(deployment.warehouse, deployment.feature_store)
+    return training.feature_importance(deployment.warehouse, deployment.model_path)
+
+
+def publish(spark: SparkSession, options: Options) -> None:
+    """Publish the feature tables for the scoring stream, or through a connector."""
+    settings = dict(option.split("=", 1) for option in options.option)
+    outside = DocumentStore(spark, options.format, settings) if options.format else None
+    _deployment(spark, options).publish(outside)
 
 
 def send_orders(spark: SparkSession, options: Options) -> None:
     """Send the users' last orders to a topic as events."""
     shop = Shop(_deployment(spark, options).warehouse.read)
     topic = open_topic(spark, options.topic)
+    if options.live and isinstance(topic, FolderTopic):
+        topic = topic.at_live_rate()
     if options.earliest is None:
         order_events.publish_orders(shop.orders, shop.target_lines, topic)
     else:
@@ -87,12 +103,19 @@ def send_orders(spark: SparkSession, options: Options) -> None:
 def score_stream(spark: SparkSession, options: Options) -> None:
     """Score a topic into the prediction store, resuming where the last run stopped."""
     deployment = _deployment(spark, options)
-    topic = open_topic(spark, options.topic, options.batch_limit)
+    from_newest = options.from_newest or not options.catch_up
+    topic = open_topic(spark, options.topic, options.batch_limit, from_newest)
     if options.from_newest and isinstance(topic, FolderTopic):
         topic = replace(topic, tolerate_loss=True)
         skip_backlog(topic, deployment.predictions.checkpoint)
     every = CATCH_UP if options.catch_up else options.every
-    deployment.start_scoring(topic.stream(), every).awaitTermination()
+    deployment.start_scoring(topic.stream(), every, options.purge_every).awaitTermination()
+
+
+def tail(spark: SparkSession, options: Options) -> None:
+    """Join a running topic at its newest message and record 200 messages every 7 seconds."""
+    table = BatchTable(spark, options.destination, TAILED_EVENT)
+    join_live_topic(open_topic(spark, options.topic), table).awaitTermination()
 
 
 def answer(spark: SparkSession, options: Options) -> DataFrame:
@@ -117,7 +140,7 @@ def purge(spark: SparkSession, options: Options) -> DataFrame:
 def run_all(spark: SparkSession, options: Options) -> None:
     """Build, train, publish, and score a topic until caught up; a stopped run can be repeated."""
     deployment = _deployment(spark, options)
-    messages = open_topic(spark, options.topic, options.batch_limit).stream()
+    messages = open_topic(spark, options.topic, options.batch_limit, from_newest=False).stream()
     deployment.run_all(Shop(deployment.warehouse.read), messages, options.run_id, _learner(options))
 
 
@@ -180,13 +203,22 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("lines")
     add(train, deployed, boosted)
     add(score_batch, deployed, reporting)
-    add(publish, deployed)
+    add(explain_model, deployed, reporting)
+    options = add(publish, deployed)
+    options.add_argument("--format", help="a Spark connector, such as json, for an outside store")
+    options.add_argument(
+        "--option", action="append", default=[], help="its KEY=VALUE; {collection} names the table"
+    )
     options = add(send_orders, deployed, on_topic)
     options.add_argument("--earliest", type=int, help="send only this many events")
+    options.add_argument("--live", action="store_true", help="write files of 200 events, for tail")
     options = add(score_stream, deployed, consuming)
     options.add_argument("--every", type=int, default=TRIGGER_SECONDS, help="seconds per batch")
     options.add_argument("--catch-up", action="store_true", help="stop once the topic is read")
-    options.add_argument("--from-newest", action="store_true", help="skip a folder's backlog")
+    options.add_argument("--from-newest", action="store_true", help="skip the topic's backlog")
+    options.add_argument("--purge-every", type=int, help="drop lapsed lists every so many batches")
+    add(tail, on_topic).add_argument("destination")
+    add(absorb, deployed, on_topic)
     add(answer, deployed, timed, reporting).add_argument("user_ids", type=int, nargs="+")
     add(export_cache, deployed, timed, reporting)
     add(purge, deployed, timed, reporting)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.jobs.feature_tables import build_features, publish_features
+from cartcast.jobs.pair_refresh import PairFeatureTable
 from cartcast.jobs.training import SERVING_MODEL, train_serving_model
 from cartcast.models.learners import Boosting
 from cartcast.models.reorder_model import ReorderModel
@@ -18,6 +19,7 @@ from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import Warehouse
 from cartcast.stores.batch_tables import BatchTable
 from cartcast.stores.commits import CommitLog
+from cartcast.stores.document_store import DocumentStore
 from cartcast.stores.feature_store import FeatureStore
 from cartcast.stores.prediction_store import PredictionStore
 from cartcast.streaming.intake import open_quarantine
@@ -26,6 +28,8 @@ from cartcast.streaming.scoring import model_scorer, start_scoring
 
 log = logging.getLogger(__name__)
 
+BUILT, REFRESHED = "built", "refreshed"
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -57,13 +61,43 @@ class Deployment:
         """The messages that scoring had to skip, kept with the store whose batch ids they share."""
         return open_quarantine(self.warehouse.spark, f"{self.root}/predictions/quarantine")
 
+    @property
+    def running_pairs(self) -> PairFeatureTable:
+        """The pair features that deliveries are merged into between full builds."""
+        return PairFeatureTable(self.warehouse.spark, f"{self.root}/pairs")
+
+    @property
+    def _pair_updates(self) -> CommitLog:
+        return CommitLog(self.warehouse.spark, f"{self.root}/pair-updates")
+
+    def build_features(self, shop: Shop, labelled_users_only: bool = False) -> None:
+        """Build the feature tables and the labelled dataset in the warehouse."""
+        with self._pair_updates.commit(BUILT):
+            build_features(shop, self.warehouse, labelled_users_only)
+
+    def refresh_pairs(self, shop: Shop, delivery_id: int, lines: DataFrame) -> None:
+        """Merge a delivery of new order lines into the running pair features."""
+        with self._pair_updates.commit(REFRESHED):
+            self.running_pairs.build(shop.orders, shop.history_lines)
+            self.running_pairs.merge_delivery(delivery_id, shop.orders, lines)
+
+    def publish(self, destination: DocumentStore | None = None) -> None:
+        """Publish the features, with the running pair features if those were updated last."""
+        is_refreshed = self._pair_updates.head().tag == REFRESHED
+        pairs = self.running_pairs.features() if is_refreshed else None
+        publish_features(self.warehouse, destination or self.feature_store, pairs)
+
     def start_scoring(
-        self, messages: DataFrame, every: int | None = TRIGGER_SECONDS
+        self,
+        messages: DataFrame,
+        every: int | None = TRIGGER_SECONDS,
+        purge_every: int | None = None,
     ) -> StreamingQuery:
         """Score a stream with the newest model and features; restart it to pick up newer ones."""
         model = ReorderModel.load(self.warehouse.spark, self.model_path)
         scorer = model_scorer(self.feature_store.current(), model)
-        return start_scoring(messages, scorer, self.predictions, self.quarantine, every)
+        store = self.predictions
+        return start_scoring(messages, scorer, store, self.quarantine, every, purge_every)
 
     def answer(self, users: DataFrame, moment: datetime) -> DataFrame:
         """Each user's list if it is live at ``moment``, else an explicit miss."""
@@ -75,9 +109,9 @@ class Deployment:
         Started again with the same ``run_id``, it skips the stages that had finished.
         """
         stages: dict[str, Callable[[], object]] = {
-            "features": lambda: build_features(shop, self.warehouse),
+            "features": lambda: self.build_features(shop),
             "training": lambda: train_serving_model(self.warehouse, self.model_path, learner),
-            "publication": lambda: publish_features(self.warehouse, self.feature_store),
+            "publication": self.publish,
         }
         finished = CommitLog(self.warehouse.spark, f"{self.root}/runs")
         for name, stage in stages.items():

@@ -23,6 +23,7 @@ from cartcast.operators.statistics import (
 from cartcast.schema import DERIVED_TABLES, FEATURE_TABLE_KEYS, FINAL_DATASET
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import FolderWarehouse, Warehouse
+from cartcast.stores.document_store import DocumentStore
 from cartcast.stores.feature_store import FeatureStore
 
 log = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ def build_sampled_features(
 ) -> dict[str, int]:
     """The same build from one repeatable sample of the history lines, for quick trials."""
     sample = sample_fraction(shop.history_lines, fraction)
-    counts = build_features(shop.with_history_lines(sample), warehouse)
+    counts = build_features(shop.with_tables(order_products_prior=sample), warehouse)
     audit = duplicate_keys(warehouse.read("user_features"), ["user_id"]).first()
     log.info("Repeated user keys: %d", audit.repeated_keys)
     return counts
@@ -70,9 +71,15 @@ def build_history_only(shop: Shop, warehouse: Warehouse) -> DataFrame:
     return stored
 
 
-def publish_features(warehouse: Warehouse, store: FeatureStore) -> dict[str, int]:
-    """Make the stored feature tables the version that new streams use; return the entry counts."""
-    counts = store.publish(warehouse.read_all(FEATURE_TABLE_KEYS))
+def publish_features(
+    warehouse: Warehouse, store: FeatureStore | DocumentStore, pairs: DataFrame | None = None
+) -> dict[str, int]:
+    """Make the stored feature tables what a store serves; return the entry counts.
+
+    ``pairs`` are newer pair features to publish in place of the stored ones.
+    """
+    tables = warehouse.read_all(FEATURE_TABLE_KEYS)
+    counts = store.publish(tables if pairs is None else {**tables, "up_features": pairs})
     log.info("Entries published: %s", counts)
     return counts
 

@@ -69,6 +69,10 @@ class PairFeatureTable:
         )
         self._table.add(delivery_id, _with_features(merged, orders).where(has_changed))
 
+    def features(self) -> DataFrame:
+        """Every pair's six features."""
+        return self._table.read().select(*PAIR, *PAIR_FEATURES)
+
     def read(self, delivery_id: int) -> DataFrame:
         """Every pair's six features, and the ``merge_action`` of the newest delivery on it."""
         action = (

@@ -1,14 +1,16 @@
-"""Order events: making them, sending them and decoding them."""
+"""Order events: making them, sending them, decoding them and storing them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import order_events
+from cartcast.jobs.absorb import absorb_orders
 from cartcast.operators.events import decode_events, lateness, with_event_clock
 from cartcast.operators.ranking import first_rows
 from cartcast.schema import ORDER_EVENT
 from cartcast.sources.scratch import scratch_path
 from cartcast.sources.shop import Shop, read_input
 from cartcast.sources.topics import JsonLinesFolder
+from cartcast.sources.warehouse import FolderWarehouse
 
 
 def order_event_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +49,20 @@ def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many messages a consumer would lose by waiting only so long for late ones."""
     return lateness(read_input(spark, data_dir, "order_messages"))
+
+
+def absorb_streamed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the streamed orders to a copy of the order history, and read their lines back."""
+    shop = Shop.in_folder(spark, data_dir)
+    warehouse = FolderWarehouse.scratch(spark)
+    names = "basket_orders", "order_products_prior", "order_products_train"
+    warehouse.replace_all({name: shop.read(name) for name in names})
+    messages = read_input(spark, data_dir, "order_messages")
+    absorb_orders(messages, warehouse, scratch_path(spark, "journal"))
+
+    grown = Shop(warehouse.read)
+    appended = grown.orders.join(shop.orders, "order_id", "left_anti")
+    order = "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day"
+    return appended.join(grown.history_lines, "order_id").select(
+        "order_id", "product_id", *order, "add_to_cart_order", "reordered"
+    )

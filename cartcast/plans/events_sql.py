@@ -58,3 +58,25 @@ FROM (VALUES (1), (7), (60), (600), (3600), (14400)) w (wait_seconds)
 LEFT JOIN order_messages ON true
 GROUP BY wait_seconds
 """
+
+ABSORBED_LINES_SQL = f"""
+WITH lines AS (FROM order_products_prior UNION ALL FROM order_products_train),
+firsts AS (
+    FROM order_messages JOIN ({DECODED_MESSAGES_SQL}) USING (message_id) WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at, message_id) = 1
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY arrived_at, message_id)
+              + (SELECT coalesce(max(order_number), 0) FROM basket_orders WHERE user_id = f.user_id)
+              AS number
+    FROM firsts f
+    WHERE user_id IS NOT NULL AND list_count(products) > 0
+      AND order_id NOT IN (SELECT order_id FROM basket_orders UNION SELECT order_id FROM lines)
+)
+SELECT order_id, product_id, user_id, 'prior' AS eval_set, number::INT AS order_number, order_dow,
+       order_hour_of_day, list_position(products, product_id)::INT AS add_to_cart_order,
+       (number > min(number) OVER (PARTITION BY user_id, product_id) OR EXISTS (
+           FROM lines JOIN basket_orders o USING (order_id)
+           WHERE o.user_id = n.user_id AND lines.product_id = n.product_id
+       ))::INT AS reordered
+FROM (SELECT *, unnest(list_distinct(products)) AS product_id FROM numbered) n
+"""

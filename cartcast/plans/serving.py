@@ -11,11 +11,11 @@ from cartcast.models.learners import Boosting
 from cartcast.operators import predictions
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.events import basket_items, decode_events
-from cartcast.plans.streams import message_archive, rule_scorer
+from cartcast.plans.streams import message_archive, message_stream, rule_scorer
 from cartcast.sources.scratch import materialize, scratch_path
 from cartcast.sources.shop import Shop, read_input
 from cartcast.sources.warehouse import FolderWarehouse
-from cartcast.stores.prediction_store import PredictionStore
+from cartcast.stores.prediction_store import PredictionStore, Stays
 from cartcast.streaming.replay import replay_with_restart
 from cartcast.streaming.runner import CATCH_UP
 from cartcast.streaming.scoring import start_scoring
@@ -29,8 +29,8 @@ def stream_prediction_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one prediction list per user, each newer list replacing the older one."""
     store = PredictionStore(spark, scratch_path(spark, "predictions"))
-    job = partial(start_scoring, scorer=rule_scorer(spark, data_dir), store=store, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    job = partial(start_scoring, scorer=rule_scorer(spark, data_dir), store=store)
+    replay_with_restart(message_archive(spark, data_dir), job)
     return store.lists()
 
 
@@ -43,6 +43,16 @@ def expire_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.lists().select("user_id", "expires_at", seconds_left, "predictions")
 
 
+def stream_expiring_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score into a store that drops lapsed lists as it runs; report when each user had a list."""
+    store = PredictionStore(spark, scratch_path(spark, "predictions"))
+    stays = Stays(spark, scratch_path(spark, "stays"))
+    scorer = rule_scorer(spark, data_dir)
+    job = partial(start_scoring, scorer=scorer, store=store, purge_every=1, stays=stays)
+    replay_with_restart(message_archive(spark, data_dir), job)
+    return stays.report(store)
+
+
 def prediction_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each user's newest list as key and JSON value for a cache, and decode the export."""
     store = _scored_store(spark, data_dir, keep_replaced=False)
@@ -64,13 +74,12 @@ def request_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_order_stream(
-    spark: SparkSession, data_dir: str, learner: Boosting = SERVING_MODEL
+    spark: SparkSession, data_dir: str, learner: Boosting = SERVING_MODEL, **limits: int
 ) -> DataFrame:
     """Score the order stream with the saved model; list the entries of each user's newest list."""
     deployment = _new_deployment(spark)
     deployment.prepare(Shop.in_folder(spark, data_dir), learner=learner)
-    job = partial(deployment.start_scoring, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    replay_with_restart(message_archive(spark, data_dir, **limits), deployment.start_scoring)
 
     entries = F.posexplode("predictions").alias("list_position", "entry")
     return (
@@ -85,7 +94,7 @@ def reorder_end_to_end(
 ) -> DataFrame:
     """Run every stage, from the order tables to an answer for each user who asked."""
     deployment = _new_deployment(spark)
-    messages = message_archive(spark, data_dir).stream()
+    messages = message_stream(spark, data_dir)
     deployment.run_all(Shop.in_folder(spark, data_dir), messages, learner=learner)
 
     requests = read_input(spark, data_dir, "prediction_requests")
@@ -104,7 +113,7 @@ def _all_lists(spark: SparkSession, data_dir: str) -> PredictionStore:
 
 def _scored_store(spark: SparkSession, data_dir: str, keep_replaced: bool) -> PredictionStore:
     store = PredictionStore(spark, scratch_path(spark, "predictions"), keep_replaced)
-    messages = message_archive(spark, data_dir).stream()
+    messages = message_stream(spark, data_dir)
     start_scoring(messages, rule_scorer(spark, data_dir), store, every=CATCH_UP).awaitTermination()
     return store
 

@@ -22,6 +22,22 @@ SELECT user_id, expires_at,
 FROM ({NEWEST_LISTS_SQL}) QUALIFY seconds_left > 0
 """
 
+STAYS_SQL = f"""
+WITH lists AS (
+    SELECT *, max(written_at) OVER () AS clock,
+           written_at >= lag(written_at) OVER (PARTITION BY user_id ORDER BY written_at)
+                         + INTERVAL 3600 SECOND AS after_lapse
+    FROM ({PREDICTION_LISTS_SQL})
+), stays AS (
+    SELECT *, count(*) FILTER (after_lapse) OVER (PARTITION BY user_id ORDER BY written_at) AS stay
+    FROM lists
+)
+SELECT user_id, min(written_at) AS stored_at, max(written_at) + INTERVAL 3600 SECOND AS expires_at,
+       expires_at <= clock AS removed,
+       CASE WHEN NOT removed THEN arg_max(stays.predictions, written_at) END AS predictions
+FROM stays GROUP BY user_id, stay, clock
+"""
+
 ANSWERED_REQUESTS_SQL = f"""
 SELECT r.*, coalesce(requested_at < written_at + INTERVAL 3600 SECOND, false) AS found,
        CASE WHEN found THEN l.predictions END AS predictions,

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.jobs import datasets, feature_tables
+from cartcast.operators.joins import stack
 from cartcast.operators.statistics import per_table
-from cartcast.schema import PAIR, SHOP_TABLES
+from cartcast.schema import FEATURE_TABLE_KEYS, MODEL_FEATURES, PAIR, SHOP_TABLES
 from cartcast.session import run_together
 from cartcast.sources.scratch import scratch_path
 from cartcast.sources.shop import Shop
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
+from cartcast.stores.document_store import COLLECTION, DocumentStore
 from cartcast.stores.feature_store import FeatureStore
 
 
@@ -32,6 +34,23 @@ def _keys_and_values(entries: DataFrame) -> DataFrame:
     return entries.withColumn("feature_values", as_array).drop(*values)
 
 
+def publish_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the three feature tables as JSON documents, and decode what was stored."""
+    warehouse = FolderWarehouse.scratch(spark)
+    warehouse.replace_all(datasets.feature_tables(Shop.in_folder(spark, data_dir)))
+    root = scratch_path(spark, "documents")
+    destination = DocumentStore(spark, "json", {"path": f"{root}/{COLLECTION}"})
+    feature_tables.publish_features(warehouse, destination)
+
+    def decoded(name: str) -> DataFrame:
+        fields = F.from_json("value", warehouse.read(name).schema).alias("fields")
+        stored = spark.read.text(f"{root}/{name}").select(F.col("value").alias("document"), fields)
+        return stored.select(F.lit(name).alias("collection_name"), "document", "fields.*")
+
+    documents = stack(map(decoded, FEATURE_TABLE_KEYS))
+    return documents.select("collection_name", *PAIR, "document", *MODEL_FEATURES)
+
+
 def migrate_feature_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored feature datasets to another root and report the copies' control totals."""
     source = FolderWarehouse.scratch(spark)

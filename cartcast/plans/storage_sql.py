@@ -37,6 +37,17 @@ SELECT 'up_features', user_id, product_id, [{", ".join(PAIR_FEATURES)}]::DOUBLE[
 FROM up_features WHERE product_id IS NOT NULL
 """
 
+DOCUMENT_FIELDS_SQL = f"""
+{_STORED}
+SELECT collection_name, user_id, product_id, {", ".join(MODEL_FEATURES)} FROM (
+    SELECT 'user_features' AS collection_name, * FROM user_features
+    UNION ALL BY NAME
+    SELECT 'product_features' AS collection_name, * FROM product_features WHERE product_id NOT NULL
+    UNION ALL BY NAME
+    SELECT 'up_features' AS collection_name, * FROM up_features WHERE product_id NOT NULL
+)
+"""
+
 MIGRATED_TOTALS_SQL = _STORED + " UNION ALL ".join(
     f"""
     SELECT '{dataset}' AS dataset_name, '{column}' AS column_name, count(*) AS row_count,

@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.jobs import datasets
 from cartcast.operators import features
+from cartcast.operators.statistics import row_counts
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import materialize, scratch_path
 from cartcast.sources.shop import Shop, input_path
 from cartcast.sources.topics import MessageLog
 from cartcast.stores.batch_tables import BatchTable
-from cartcast.stores.feature_store import Collection, FeatureStore, FeatureVersion
+from cartcast.stores.feature_store import Collection, FeatureStore, FeatureVersion, buckets_for
 from cartcast.streaming import intake, monitors, scoring
-from cartcast.streaming.replay import replay_as_latecomer, replay_with_restart
+from cartcast.streaming.replay import replay_with_restart
 from cartcast.streaming.runner import CATCH_UP
 
 
-def message_archive(spark: SparkSession, data_dir: str) -> MessageLog:
-    """The data folder's ``order_messages`` as a topic."""
-    return MessageLog(spark, input_path(data_dir, "order_messages")).for_backfill()
+def message_archive(spark: SparkSession, data_dir: str, **limits: int) -> MessageLog:
+    """The data folder's ``order_messages`` as a topic; ``limits`` replace its default intake."""
+    return MessageLog(spark, input_path(data_dir, "order_messages"), **limits)
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same messages as a stream of limited batches."""
+    return message_archive(spark, data_dir).in_bounded_files().stream()
 
 
 def rule_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
@@ -28,41 +34,31 @@ def rule_scorer(spark: SparkSession, data_dir: str) -> scoring.Scorer:
     totals = datasets.product_totals(shop.history_lines, shop.orders)
     pairs = features.pair_features(shop.orders, totals)
     needed = pairs.select(*PAIR, "up_times_bought", "orders_since_last_buy")
-    return scoring.baseline_scorer(Collection.write(needed, scratch_path(spark, "pairs"), PAIR))
+    path, buckets = scratch_path(spark, "pairs"), buckets_for(shop.history_lines.count())
+    return scoring.baseline_scorer(Collection.write(needed, path, PAIR, buckets))
 
 
-def stream_basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_basket_items(spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
     """Turn the stream of order messages into one row per ordered product."""
     items = BatchTable(spark, scratch_path(spark, "items"), intake.ITEM)
-    job = partial(intake.start_item_log, table=items, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    job = partial(intake.start_item_log, table=items)
+    replay_with_restart(message_archive(spark, data_dir, **limits), job)
     return items.read()
 
 
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the messages that can't be scored in full, instead of losing their batch."""
     quarantine = intake.open_quarantine(spark, scratch_path(spark, "quarantine"))
-    messages = message_archive(spark, data_dir).stream()
+    messages = message_stream(spark, data_dir)
     intake.start_quarantine(messages, quarantine, CATCH_UP).awaitTermination()
     return quarantine.read()
 
 
-def stream_live_tail(spark: SparkSession, data_dir: str, seconds_left: int = 600) -> DataFrame:
-    """Join the topic ten minutes before its end and follow it, 200 messages to a batch.
-
-    A live tail waits 7 seconds between batches; over an archive there is nothing to wait for.
-    """
-    tail = BatchTable(spark, scratch_path(spark, "tail"), intake.TAILED_EVENT)
-    job = partial(intake.start_tail, table=tail, every=CATCH_UP)
-    replay_as_latecomer(message_archive(spark, data_dir).read(), seconds_left, job, tail.checkpoint)
-    return tail.read()
-
-
 def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the order stream to one event per order, although producers send some again."""
     orders = intake.open_distinct_orders(spark, scratch_path(spark, "orders"))
-    job = partial(intake.start_distinct_orders, orders=orders, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    job = partial(intake.start_distinct_orders, orders=orders)
+    replay_with_restart(message_archive(spark, data_dir), job)
     return orders.read()
 
 
@@ -71,15 +67,14 @@ def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.in_folder(spark, data_dir)
     totals = monitors.ProductTotals(spark, scratch_path(spark, "totals"))
     totals.start_from(shop.orders, shop.history_lines)
-    job = partial(totals.follow, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    replay_with_restart(message_archive(spark, data_dir), totals.follow)
     return totals.read()
 
 
 def stream_approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users who order in each hour of the stream."""
     active_users = monitors.ActiveUsers(spark, scratch_path(spark, "active-users"))
-    active_users.follow(message_archive(spark, data_dir).stream(), CATCH_UP).awaitTermination()
+    active_users.follow(message_stream(spark, data_dir), CATCH_UP).awaitTermination()
     return active_users.read()
 
 
@@ -93,10 +88,11 @@ def stream_cold_start_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         "product_features": pairs.select("product_id").distinct(),
         "up_features": pairs,
     }
-    known = FeatureVersion.write(known_keys, scratch_path(spark, "keys"))
+    buckets = {name: buckets_for(size) for name, size in row_counts(known_keys).items()}
+    known = FeatureVersion.write(known_keys, scratch_path(spark, "keys"), buckets)
 
     cold_starts = monitors.ColdStarts(spark, scratch_path(spark, "cold-starts"))
-    messages = message_archive(spark, data_dir).stream()
+    messages = message_stream(spark, data_dir)
     cold_starts.follow(messages, known, CATCH_UP).awaitTermination()
     return cold_starts.read()
 
@@ -108,7 +104,7 @@ def stream_enrich_features(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish(datasets.feature_tables(shop))
 
     enriched = BatchTable(spark, scratch_path(spark, "items"), scoring.ENRICHED_ITEM)
-    messages = message_archive(spark, data_dir).stream()
+    messages = message_stream(spark, data_dir)
     intake.start_item_log(messages, enriched, store.current().enrich, CATCH_UP).awaitTermination()
     return enriched.read()
 
@@ -117,6 +113,6 @@ def stream_scores_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every streamed item exactly once although the job is stopped and started again."""
     scores = BatchTable(spark, scratch_path(spark, "scores"), scoring.SCORED_ITEM)
     scorer = rule_scorer(spark, data_dir)
-    job = partial(intake.start_item_log, table=scores, extend=scorer, every=CATCH_UP)
-    replay_with_restart(message_archive(spark, data_dir).read(), job)
+    job = partial(intake.start_item_log, table=scores, extend=scorer)
+    replay_with_restart(message_archive(spark, data_dir), job)
     return scores.read()

@@ -4,7 +4,6 @@ Whatever carries them, messages are read as ``message_id``, ``sent_at``, ``arriv
 ``payload``, so the streaming jobs don't depend on the transport.
 """
 
-import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
 from typing import Self
@@ -14,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartcast.schema import MESSAGES
-from cartcast.sources import filesystem
+from cartcast.sources.scratch import scratch_path
 
-# The default intake of one batch, from a folder and from a broker.
-FILES_PER_BATCH = 1_000
+# The default intake of one batch: a million messages from a folder, 200 from a live topic.
+FILES_PER_BATCH = 100
+MESSAGES_PER_FILE = 10_000
 MESSAGES_PER_BATCH = 200
 
-BACKFILL_BATCHES = 4
+LINE_NUMBER_BITS = 20
 KAFKA_OFFSET_BITS = 48
 
 
@@ -44,24 +44,22 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic whose messages lie in the files of one folder.
 
-    A batch takes at most ``files_per_batch`` files, and ``send`` writes at most
-    ``messages_per_file`` into each (0 for no limit). With ``tolerate_loss`` a stream carries on
-    past files that retention removed before they were read; otherwise it stops.
+    A batch takes at most ``files_per_batch`` files, oldest first, and ``send`` writes at most
+    ``messages_per_file`` into each. With ``tolerate_loss`` a stream carries on past files that
+    retention removed before they were read; otherwise it stops.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int = FILES_PER_BATCH
-    messages_per_file: int = 0
+    messages_per_file: int = MESSAGES_PER_FILE
     tolerate_loss: bool = False
 
-    def for_backfill(self) -> Self:
-        """The same topic, with a limit that works off what it now holds in a few batches.
-
-        A large batch has to go through all published features, so many of them would be slow.
-        """
-        share = math.ceil(filesystem.count_files(self.spark, self.path) / BACKFILL_BATCHES)
-        return replace(self, files_per_batch=max(share, self.spark.sparkContext.defaultParallelism))
+    def at_live_rate(self) -> Self:
+        """The topic with a broker's settings: 200 messages a batch, and gaps are no error."""
+        return replace(
+            self, files_per_batch=1, messages_per_file=MESSAGES_PER_BATCH, tolerate_loss=True
+        )
 
     def _appender(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.mode("append").option("maxRecordsPerFile", self.messages_per_file)
@@ -86,30 +84,49 @@ class MessageLog(FolderTopic):
         parent, separator, name = self.path.rstrip("/").rpartition("/")
         return self._stream_reader().schema(MESSAGES).parquet(f"{parent}{separator}{{{name}}}")
 
+    def in_bounded_files(self, least_files: int = 1) -> Self:
+        """The archive itself if its files keep to the limit, and otherwise a copy whose files do.
+
+        A stream can't split a file over batches, so one large file would defeat the intake limit.
+        """
+        messages = self.read()
+        if messages.where(F.col("_metadata.row_index") >= self.messages_per_file).isEmpty():
+            if len(messages.inputFiles()) >= least_files:
+                return self
+            messages = messages.repartition(least_files)
+        copy = replace(self, path=scratch_path(self.spark, "topic"))
+        copy.send(messages)
+        return copy
+
 
 class JsonLinesFolder(FolderTopic):
-    """UTF-8 text files with one payload per line.
+    """UTF-8 text files with one payload per line, each small enough to be read at once.
 
-    A message arrives when its file is written, and its id is a hash of file name and payload.
+    A message arrives when its file is written. Ids count up from a hash of the file's name.
     """
 
     def send(self, messages: DataFrame) -> None:
         self._appender(messages.select("payload")).text(self.path)
 
     def read(self) -> DataFrame:
-        return _from_text_lines(self.spark.read.text(self.path))
+        return _from_text_files(self.spark.read.text(self.path, wholetext=True))
 
     def stream(self) -> DataFrame:
-        return _from_text_lines(self._stream_reader().text(self.path))
+        return _from_text_files(self._stream_reader().text(self.path, wholetext=True))
 
 
-def _from_text_lines(lines: DataFrame) -> DataFrame:
-    written_at = F.col("_metadata.file_modification_time")
+def _from_text_files(files: DataFrame) -> DataFrame:
+    file_number = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), LINE_NUMBER_BITS + 2)
+    lines = files.select(
+        F.shiftleft(file_number, LINE_NUMBER_BITS).alias("first_id"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")),
+    )
     return lines.select(
-        F.xxhash64("_metadata.file_name", "value").alias("message_id"),
-        written_at.alias("sent_at"),
-        written_at.alias("arrived_at"),
-        F.col("value").alias("payload"),
+        (F.col("first_id") + F.col("pos")).alias("message_id"),
+        "sent_at",
+        F.col("sent_at").alias("arrived_at"),
+        F.col("col").alias("payload"),
     )
 
 
@@ -117,13 +134,15 @@ def _from_text_lines(lines: DataFrame) -> DataFrame:
 class KafkaTopic(Topic):
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
-    A new stream joins at the newest message and carries on past messages the broker dropped.
+    A new stream joins at the newest message or, without ``from_newest``, at the oldest one. It
+    carries on past messages that the broker dropped.
     """
 
     spark: SparkSession
     servers: str
     name: str
     messages_per_batch: int = MESSAGES_PER_BATCH
+    from_newest: bool = True
 
     def send(self, messages: DataFrame) -> None:
         writer = messages.select(F.col("payload").alias("value")).write.format("kafka")
@@ -141,7 +160,7 @@ class KafkaTopic(Topic):
         """The connector options of a stream."""
         return {
             **self._subscription(),
-            "startingOffsets": "latest",
+            "startingOffsets": "latest" if self.from_newest else "earliest",
             "maxOffsetsPerTrigger": str(self.messages_per_batch),
             "failOnDataLoss": "false",
         }
@@ -161,13 +180,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def open_topic(spark: SparkSession, address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, batch_limit: int | None = None, from_newest: bool = True
+) -> Topic:
     """The topic at ``kafka://SERVERS/TOPIC``, ``archive:FOLDER`` or a folder of JSON lines.
 
-    ``batch_limit`` counts messages on Kafka and files otherwise.
+    ``batch_limit`` counts messages on Kafka and files otherwise. ``from_newest`` concerns Kafka.
     """
     if address.startswith("kafka://"):
         servers, name = address.removeprefix("kafka://").split("/")
-        return KafkaTopic(spark, servers, name, batch_limit or MESSAGES_PER_BATCH)
+        return KafkaTopic(spark, servers, name, batch_limit or MESSAGES_PER_BATCH, from_newest)
     kind = MessageLog if address.startswith("archive:") else JsonLinesFolder
     return kind(spark, address.removeprefix("archive:"), batch_limit or FILES_PER_BATCH)

@@ -1,4 +1,4 @@
-"""Named tables that are replaced whole, kept in a catalog namespace or in Parquet folders."""
+"""Named tables, kept in a catalog namespace or in Parquet folders."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
@@ -34,6 +34,10 @@ class Warehouse(ABC):
     def replace(self, name: str, rows: DataFrame) -> None:
         """Create a table, or replace its schema and all of its rows."""
 
+    @abstractmethod
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows with the table's columns to it."""
+
     def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several stored tables, by name."""
         return {name: self.read(name) for name in names}
@@ -65,6 +69,9 @@ class FolderWarehouse(Warehouse):
     def replace(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.root}/{name}", mode="overwrite")
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.root}/{name}", mode="append")
+
 
 class CatalogWarehouse(Warehouse):
     """The tables of one namespace, given as ``name`` or ``catalog.name``."""
@@ -97,6 +104,9 @@ class CatalogWarehouse(Warehouse):
         else:
             rows.writeTo(table).createOrReplace()
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.select(*self.read(name).columns).write.insertInto(f"{self.namespace}.{name}")
+
     def register(self, name: str, path: str, schema: StructType) -> None:
         """List existing Parquet data as a table without copying it."""
         location = filesystem.qualified(self.spark, path)

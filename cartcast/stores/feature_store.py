@@ -41,12 +41,8 @@ class Collection:
         return cls(stored, keys, buckets, filesystem.total_bytes(spark, path))
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, keys: Sequence[str], buckets: int = 1) -> Self:
-        """Store rows under a new path and open the result.
-
-        A single bucket needs no shuffle. It suits small tables, and backfills that would touch
-        every bucket anyway.
-        """
+    def write(cls, rows: DataFrame, path: str, keys: Sequence[str], buckets: int) -> Self:
+        """Store rows under a new path and open the result. A single bucket needs no shuffle."""
         folder = f"{path}/{buckets}-buckets"
         if buckets == 1:
             rows.sortWithinPartitions(*keys).write.parquet(f"{folder}/{BUCKET}=0")
@@ -61,20 +57,29 @@ class Collection:
         return self.stored.drop(BUCKET)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The entries whose key occurs in ``wanted``, which is read more than once.
+        """Exactly the entries whose key occurs in ``wanted``, which is read more than once."""
+        keys = self._distinct_keys(wanted)
+        return self._if_few(keys) or attach(self.entries, keys, self.keys, "left_semi")
+
+    def covering(self, wanted: DataFrame) -> DataFrame:
+        """The cheapest set of entries to join ``wanted`` to.
 
-        The keys are counted first. If they are few enough to broadcast, the collection is
-        filtered where it lies; only beyond that is it shuffled.
+        That is all of them if they are few, or if the keys are too many to broadcast: the join has
+        to shuffle the entries then anyway, and it can split a hot key.
         """
-        keys = drop_null_keys(wanted.select(*self.keys), self.keys)
+        if self.size_bytes < READ_WHOLE_BELOW_BYTES:
+            return self.entries
+        return self._if_few(self._distinct_keys(wanted)) or self.entries
+
+    def _distinct_keys(self, wanted: DataFrame) -> DataFrame:
+        return drop_null_keys(wanted.select(*self.keys), self.keys).distinct()
+
+    def _if_few(self, keys: DataFrame) -> DataFrame | None:
+        """The keys' entries, filtered where they lie, if the keys are few enough to broadcast."""
         if keys.count() > MAX_KEYS_TO_BROADCAST:
-            return self.entries.join(keys, list(self.keys), "left_semi")
+            return None
         return self._entries_near(keys).join(F.broadcast(keys), list(self.keys), "left_semi")
 
-    def covering(self, wanted: DataFrame) -> DataFrame:
-        """The cheapest set of entries to join ``wanted`` to: its own, or all if they are few."""
-        return self.entries if self.size_bytes < READ_WHOLE_BELOW_BYTES else self.lookup(wanted)
-
     def _entries_near(self, keys: DataFrame) -> DataFrame:
         """For some thousand keys, a scan of only the buckets and row groups that can hold them."""
         first_key = self.keys[0]
@@ -87,6 +92,11 @@ class Collection:
         return in_buckets.where(_is_among(first_key, ids))
 
 
+def buckets_for(row_count: int, rows_per_bucket: int | None = None) -> int:
+    """The number of buckets for a collection of at most so many rows."""
+    return min(1 + row_count // (rows_per_bucket or ROWS_PER_BUCKET), MAX_BUCKETS)
+
+
 def _is_among(column: str, ids: set[int]) -> Column:
     """Like ``isin``, but without one call into the JVM for every id."""
     return F.expr(f"{column} IN ({', '.join(f'{id_:d}' for id_ in ids)})") if ids else F.lit(False)
@@ -104,13 +114,13 @@ class FeatureVersion:
 
     @classmethod
     def write(
-        cls, tables: Mapping[str, DataFrame], folder: str, buckets: Mapping[str, int] | None = None
+        cls, tables: Mapping[str, DataFrame], folder: str, buckets: Mapping[str, int]
     ) -> Self:
         """Store the three feature tables under a new folder."""
 
         def write_one(name: str) -> Collection:
-            keys, count = FEATURE_TABLE_KEYS[name], buckets[name] if buckets else 1
-            return Collection.write(tables[name], f"{folder}/{name}", keys, count)
+            keys = FEATURE_TABLE_KEYS[name]
+            return Collection.write(tables[name], f"{folder}/{name}", keys, buckets[name])
 
         spark = tables["user_features"].sparkSession
         return cls(map_together(spark, write_one, {name: name for name in FEATURE_TABLE_KEYS}))
@@ -141,11 +151,9 @@ class FeatureStore:
 
         Fails, leaving the previous version current, if a key occurs twice.
         """
-        entries = {
-            name: drop_null_keys(tables[name], keys) for name, keys in FEATURE_TABLE_KEYS.items()
-        }
-        sizes = _count_unique_entries(entries)
-        buckets = {name: min(1 + sizes[name] // rows_per_bucket, MAX_BUCKETS) for name in sizes}
+        entries = keyed_entries(tables)
+        sizes = count_unique_entries(entries)
+        buckets = {name: buckets_for(size, rows_per_bucket) for name, size in sizes.items()}
         with self._log.commit("features") as folder:
             FeatureVersion.write(entries, folder, buckets)
         return sizes
@@ -161,7 +169,13 @@ class FeatureStore:
         )
 
 
-def _count_unique_entries(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def keyed_entries(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the three feature tables that have a whole key."""
+    return {name: drop_null_keys(tables[name], keys) for name, keys in FEATURE_TABLE_KEYS.items()}
+
+
+def count_unique_entries(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The size of each feature table; fails if one has a key twice."""
     keys = {name: rows.select(*FEATURE_TABLE_KEYS[name]) for name, rows in tables.items()}
     audits = per_table(keys, lambda rows: duplicate_keys(rows, rows.columns)).collect()
     for audit in audits:

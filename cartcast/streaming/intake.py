@@ -10,8 +10,9 @@ from pyspark.sql.types import ArrayType
 from cartcast.operators.cleaning import drop_null_keys
 from cartcast.operators.events import basket_items, decode_events, rejected_messages
 from cartcast.schema import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, layout
+from cartcast.sources.topics import FolderTopic, Topic
 from cartcast.stores.batch_tables import BatchTable, KeyedTable
-from cartcast.streaming.runner import TRIGGER_SECONDS, cached, start_stream
+from cartcast.streaming.runner import TRIGGER_SECONDS, cached, skip_backlog, start_stream
 
 ITEM = layout(
     message_id=BIGINT,
@@ -73,6 +74,20 @@ def start_tail(
     return start_stream(decode_events(messages), append, table.checkpoint, every)
 
 
+def join_live_topic(
+    topic: Topic, table: BatchTable, every: int | None = TRIGGER_SECONDS
+) -> StreamingQuery:
+    """Tail a running topic from its newest message on, carrying on past dropped ones.
+
+    A batch takes 200 messages from a broker. From a folder it takes the oldest new file, so the
+    producer has to write at the live rate too.
+    """
+    if isinstance(topic, FolderTopic):
+        topic = topic.at_live_rate()
+        skip_backlog(topic, table.checkpoint)
+    return start_tail(topic.stream(), table, every)
+
+
 def open_quarantine(spark: SparkSession, path: str) -> BatchTable:
     """The table of messages that could not be scored in full."""
     return BatchTable(spark, path, REJECTED_MESSAGE)

@@ -1,50 +1,29 @@
-"""Running a streaming job over archived messages, the way it would have met them live."""
+"""Running a streaming job over archived messages, with a stop and a restart on the way."""
 
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartcast.functions.clock import MICROS_PER_SECOND
-from cartcast.sources.scratch import scratch_path
-from cartcast.sources.topics import MESSAGES_PER_BATCH, MessageLog
-from cartcast.streaming.runner import skip_backlog
+from cartcast.sources.topics import MessageLog
+from cartcast.streaming.runner import CATCH_UP
 
-# Starts a job on a stream of messages; the job must stop by itself once it has caught up.
-Job = Callable[[DataFrame], StreamingQuery]
+# Starts a job on a stream of messages, with the seconds between its batches as ``every``.
+Job = Callable[..., StreamingQuery]
 
+# The first batch runs at once, so with this interval a job runs exactly one.
+A_CENTURY = 100 * 365 * 86_400
+POLL_SECONDS = 0.05
 
-def replay_with_restart(messages: DataFrame, job: Job) -> None:
-    """Give a job all messages, stopping it after the earlier half and starting it again.
 
-    The later half arrives while it is down, so it has to pick them up from its checkpoint.
-    """
-    spark = messages.sparkSession
-    topic = MessageLog(spark, scratch_path(spark, "topic"))
-    arrival = F.unix_micros("arrived_at")
-    (midpoint,) = messages.agg(F.avg(arrival)).first()
-    before_stop = arrival <= F.lit(midpoint)
-    for delivery in (before_stop, ~before_stop):
-        topic.send(messages.where(delivery))
-        job(topic.for_backfill().stream()).awaitTermination()
-
-
-def replay_as_latecomer(messages: DataFrame, seconds_left: int, job: Job, checkpoint: str) -> None:
-    """Let a job join the topic ``seconds_left`` before its last message arrives.
-
-    The job starts at what is then the newest message, takes the later ones in limited batches,
-    and carries on if some have been dropped in the meantime.
-    """
-    spark = messages.sparkSession
-    topic = MessageLog(spark, scratch_path(spark, "topic"), tolerate_loss=True)
-    arrival = F.unix_micros("arrived_at")
-    (joining,) = messages.agg(F.max(arrival) - seconds_left * MICROS_PER_SECOND).first()
-    is_backlog = arrival <= F.lit(joining)
-
-    topic.send(messages.where(is_backlog))
-    skip_backlog(topic, checkpoint)
-    limited = replace(topic, files_per_batch=1, messages_per_file=MESSAGES_PER_BATCH)
-    limited.send(messages.where(~is_backlog).orderBy("arrived_at", "message_id"))
-    job(limited.stream()).awaitTermination()
+def replay_with_restart(archive: MessageLog, job: Job) -> None:
+    """Stop a job after a first batch of one file, then let it catch up from its checkpoint."""
+    topic = archive.in_bounded_files(least_files=2)
+    first_run = job(replace(topic, files_per_batch=1).stream(), every=A_CENTURY)
+    try:
+        while not first_run.awaitTermination(POLL_SECONDS):
+            if first_run.lastProgress or first_run.status["message"].startswith("Waiting"):
+                break
+    finally:
+        first_run.stop()
+    job(topic.stream(), every=CATCH_UP).awaitTermination()

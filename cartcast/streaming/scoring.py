@@ -12,11 +12,11 @@ from cartcast.functions.scores import baseline_score
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators.events import basket_items, decode_events, rejected_messages
 from cartcast.operators.joins import attach
-from cartcast.operators.predictions import gather_lists, in_newest_slot, with_slot
+from cartcast.operators.predictions import expiry, gather_lists, in_newest_slot, with_slot
 from cartcast.schema import BIGINT, DOUBLE, INT, MODEL_FEATURES, PAIR, layout
 from cartcast.stores.batch_tables import BatchTable
 from cartcast.stores.feature_store import Collection, FeatureVersion
-from cartcast.stores.prediction_store import PredictionStore
+from cartcast.stores.prediction_store import PredictionStore, Stays
 from cartcast.streaming.runner import TRIGGER_SECONDS, cached, start_stream
 
 log = logging.getLogger(__name__)
@@ -50,19 +50,31 @@ def start_scoring(
     store: PredictionStore,
     quarantine: BatchTable | None = None,
     every: int | None = TRIGGER_SECONDS,
+    purge_every: int | None = None,
+    stays: Stays | None = None,
 ) -> StreamingQuery:
     """Score the products of incoming orders and upsert them into the store as lists.
 
     Messages and entries that can't be scored are skipped. With a quarantine they are also kept
     there and counted in the log.
+
+    With ``purge_every`` the stream expires its own lists, by the clock of its newest one. It stores
+    none that have lapsed already, and after every so many batches it removes the lapsed and
+    replaced ones and frees their space. ``stays`` keeps a record of when each user had a list.
     """
 
     def upsert(events: DataFrame, batch_id: int) -> None:
         items = with_slot(basket_items(events))
+        if stays:
+            stays.add(batch_id, items)
+        if purge_every:
+            items = items.where(expiry(F.col("written_at")) > F.lit(store.last_write()))
         if not store.keep_replaced:
             items = in_newest_slot(items)  # what this very batch replaces need not be scored
         with cached(items):
             store.add(batch_id, gather_lists(scorer(items)))
+        if purge_every and (batch_id + 1) % purge_every == 0:
+            store.purge(store.last_write())
 
     def sort_out_and_upsert(events: DataFrame, batch_id: int) -> None:
         with cached(events):

@@ -7,6 +7,7 @@ import pytest
 
 from cartcast import cli
 from cartcast.jobs import deployment as stages
+from cartcast.jobs.absorb import absorb_orders
 from cartcast.jobs.deployment import Deployment
 from cartcast.jobs.training import BALANCED_DATASET
 from cartcast.models.learners import Boosting
@@ -15,10 +16,13 @@ from cartcast.plans import serving
 from cartcast.plans.serving_sql import NEWEST_LISTS_SQL, SURVIVING_LISTS_SQL
 from cartcast.plans.streams import message_archive
 from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
-from cartcast.schema import DERIVED_TABLES, SHOP_TABLES
+from cartcast.schema import BIGINT, DERIVED_TABLES, SHOP_TABLES, layout
+from cartcast.session import small_table
 from cartcast.sources.shop import Shop
+from cartcast.sources.topics import KafkaTopic
 from cartcast.sources.warehouse import FolderWarehouse
 from cartcast.stores.commits import CommitLog
+from cartcast.stores.feature_store import FeatureStore
 from cartcast.stores.prediction_store import PredictionStore
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.shops import FOUR_USERS
@@ -98,12 +102,66 @@ def test_commands_lead_from_csv_files_to_answers(spark, four_users_dir, tmp_path
     assert listed == {*SHOP_TABLES, *DERIVED_TABLES, BALANCED_DATASET}
     delivery = f"{four_users_dir}/order_products_train.parquet"
     assert result_of("refresh-pairs", 1, delivery).where("merge_action = 'inserted'").count() == 2
+    item = small_table(spark, [(1, 10)], layout(user_id=BIGINT, product_id=BIGINT))
+    published = FeatureStore(spark, str(tmp_path / "root" / "features"))
+    assert published.current().enrich(item).first().up_times_bought == 3
+    run("publish")
+    assert published.current().enrich(item).first().up_times_bought == 4
+    run("absorb", f"archive:{four_users_dir}/order_messages.parquet")
+    assert spark.table("grocer.basket_orders").count() == len(FOUR_USERS["basket_orders"]) + 5
     cached = result_of("export-cache", "--at", (written + timedelta(minutes=10)).isoformat())
     assert_rows(cached.drop("payload"), [("prediction:3", 3_000), ("prediction:4", 3_000)])
     assert result_of("purge", "--at", "2999-01-01").count() == 1
     assert store.lists().count() == 0
 
 
+@pytest.mark.parametrize(
+    ("command", "offsets"),
+    [
+        ("score-stream", "latest"),
+        ("score-stream --catch-up", "earliest"),
+        ("score-stream --catch-up --from-newest", "latest"),
+        ("run-all --run-id 1", "earliest"),
+    ],
+)
+def test_a_kafka_catch_up_starts_at_the_oldest(spark, tmp_path, monkeypatch, command, offsets):
+    def report(topic):
+        raise SystemExit(topic.stream_options()["startingOffsets"])
+
+    monkeypatch.setattr(KafkaTopic, "stream", report)
+    with pytest.raises(SystemExit, match=offsets):
+        cli.main([*command.split(), "--root", str(tmp_path), "kafka://broker.invalid:9092/orders"])
+
+
+def test_absorbing_survives_a_stop_between_tables(spark, four_users_dir, tmp_path, monkeypatch):
+    shop, warehouse = Shop.in_folder(spark, four_users_dir), FolderWarehouse.scratch(spark)
+    warehouse.replace_all({name: shop.read(name) for name in SHOP_TABLES})
+    messages, append = message_archive(spark, four_users_dir).read(), warehouse.append
+
+    def append_and_stop(name, rows):
+        append(name, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "append", append_and_stop)
+        absorb_orders(messages, warehouse, str(tmp_path))
+    assert absorb_orders(messages, warehouse, str(tmp_path)) == messages.count()
+
+    grown = Shop(warehouse.read)
+    added = grown.orders.join(grown.history_lines.exceptAll(shop.history_lines), "order_id")
+    assert_rows(
+        added.select("user_id", "order_number", "product_id", "add_to_cart_order", "reordered"),
+        [
+            (1, 5, 10, 1, 1),
+            (1, 5, 13, 2, 1),
+            (1, 6, 10, 1, 1),
+            (1, 7, 11, 2, 1),
+            (2, 4, 12, 1, 1),
+            (99, 1, 10, 1, 0),
+        ],
+    )
+
+
 def test_answering_from_an_unknown_root_is_an_error(spark, tmp_path):
     with pytest.raises(SystemExit, match="No stream has been scored"):
         cli.main(["answer", "--root", str(tmp_path), "1"])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartcast.plans import (
     audits,
@@ -24,6 +25,7 @@ from cartcast.plans import (
     streams,
     streams_sql,
 )
+from cartcast.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, physical_plan
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
@@ -84,6 +86,7 @@ QUERIES = [
     (events.replay_order_events, events_sql.REPLAYED_EVENTS_SQL),
     (events.decode_order_messages, events_sql.DECODED_MESSAGES_SQL),
     (events.message_lateness, events_sql.MESSAGE_LATENESS_SQL),
+    (events.absorb_streamed_orders, events_sql.ABSORBED_LINES_SQL),
     (streams.stream_basket_items, streams_sql.BASKET_ITEMS_SQL),
     (streams.stream_rejected_messages, streams_sql.REJECTED_MESSAGES_SQL),
     (streams.stream_distinct_orders, streams_sql.DISTINCT_ORDERS_SQL),
@@ -94,6 +97,7 @@ QUERIES = [
     (serving.stream_prediction_lists, serving_sql.PREDICTION_LISTS_SQL),
     (serving.stream_upsert_predictions, serving_sql.NEWEST_LISTS_SQL),
     (serving.expire_predictions, serving_sql.SURVIVING_LISTS_SQL),
+    (serving.stream_expiring_store, serving_sql.STAYS_SQL),
     (serving.serve_prediction_requests, serving_sql.ANSWERED_REQUESTS_SQL),
     (serving.request_hit_rates, serving_sql.REQUEST_HIT_RATES_SQL),
 ]
@@ -119,11 +123,29 @@ def cases(queries):
     return [pytest.param(query, sql, id=query.__name__) for query, sql in queries]
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all that gets written; a query that returns stored data is only a scan."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        open_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def test_the_plan_check_sees_what_is_stored(spark, written_plans):
+    materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert UNSCALABLE_STEPS.search("".join(written_plans))
+
+
 @pytest.mark.parametrize(("query", "sql"), cases(QUERIES))
-def test_query_matches_sql_with_a_scalable_plan(spark, odd_dir, query, sql):
+def test_query_matches_sql_with_a_scalable_plan(spark, odd_dir, written_plans, query, sql):
     result = query(spark, odd_dir)
     assert_matches_sql(result, sql, odd_dir)
-    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+    assert not UNSCALABLE_STEPS.search("".join([*written_plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from cartcast.operators.features import order_counts
 from cartcast.operators.history import order_history
 from cartcast.operators.joins import attach
 from cartcast.operators.predictions import answer_requests, in_newest_slot
+from cartcast.stores import feature_store
 from tests.comparison import physical_plan
 
 ROWS = 60_000
@@ -40,6 +41,18 @@ def test_a_hot_user_is_split_against_a_freshly_aggregated_lookup(spark):
     assert split_joins(attach(orders, order_counts(orders), ["user_id"]), ROWS) == 1
 
 
+def test_a_hot_user_is_split_in_the_feature_lookup_of_a_large_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_store, "MAX_KEYS_TO_BROADCAST", 1_000)
+    monkeypatch.setattr(feature_store, "READ_WHOLE_BELOW_BYTES", 0)
+    users = spark.range(ROWS).select("id", "id").toDF("user_id", "total_orders")
+    stored = feature_store.Collection.write(users, str(tmp_path / "users"), ["user_id"], buckets=4)
+    items = spark.range(ROWS).select(F.xxhash64("id"), hot_key()).toDF("message_id", "user_id")
+    enriched = attach(items, stored.covering(items), stored.keys)
+
+    assert split_joins(enriched, ROWS) == 1
+    assert "LeftSemi" not in physical_plan(enriched)
+
+
 def test_a_huge_order_is_split_in_the_history(spark):
     orders = spark.range(ROWS).toDF("order_id")
     lines = spark.range(ROWS).select(hot_key().alias("order_id"), F.xxhash64("id").alias("item"))

@@ -1,7 +1,10 @@
 """Scratch space, warehouses, batch tables and the feature store."""
 
+import json
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -9,16 +12,19 @@ from pyspark.sql import functions as F
 
 from cartcast.jobs.feature_tables import migrate_features
 from cartcast.operators.joins import MAX_KEYS_TO_BROADCAST
+from cartcast.plans.storage import publish_feature_documents
+from cartcast.plans.storage_sql import DOCUMENT_FIELDS_SQL
 from cartcast.plans.streams import stream_enrich_features
 from cartcast.plans.streams_sql import ENRICHED_ITEMS_SQL
 from cartcast.schema import BIGINT, DERIVED_TABLES, FEATURE_TABLE_KEYS, PAIR, layout
-from cartcast.session import small_table
+from cartcast.session import run_together, small_table
 from cartcast.sources import filesystem
 from cartcast.sources.scratch import materialize, shared_folder
 from cartcast.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from cartcast.stores import feature_store
 from cartcast.stores.batch_tables import BatchTable, KeyedTable, add_up
 from cartcast.stores.commits import MARKERS_PER_PAGE, CommitLog
+from cartcast.stores.document_store import DocumentStore
 from cartcast.stores.feature_store import MAX_KEYS_IN_FILTER, Collection, FeatureStore
 from tests.comparison import assert_matches_sql, assert_rows, physical_plan
 
@@ -95,6 +101,51 @@ def test_a_write_that_was_overtaken_fails(spark, tmp_path):
     assert [commit.tag for commit in slow.commits()] == ["quick"]
 
 
+def test_a_snapshot_that_slips_in_before_the_marker_loses_no_batch(
+    spark, counts, tmp_path, monkeypatch
+):
+    open_table = partial(KeyedTable, spark, str(tmp_path), COUNTS, ["key"], add_up(["key"]))
+    stream, upkeep = open_table(), open_table()
+    stream.add(0, counts((1, 1)))
+    claim = filesystem.claim
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        upkeep.rewrite(lambda rows: rows)
+        return claim(*arguments)
+
+    monkeypatch.setattr(filesystem, "claim", overtaken)
+    with pytest.raises(RuntimeError, match="Another writer"):
+        stream.add(1, counts((2, 1)))
+    assert not stream.has(1)
+
+    def interrupted(rows):
+        stream.add(1, counts((2, 1)))
+        return rows
+
+    with pytest.raises(RuntimeError, match="Another writer"):
+        upkeep.rewrite(interrupted)
+    assert_rows(upkeep.read(), [(1, 1), (2, 1)])
+
+
+def test_exactly_one_of_many_simultaneous_claims_wins(spark, tmp_path):
+    for attempt in range(10):
+        path = str(tmp_path / str(attempt))
+        won = run_together(spark, *(partial(filesystem.claim, spark, path, x) for x in "012345"))
+        assert sum(won) == 1 and filesystem.read_claim(spark, path) == str(won.index(True))
+
+
+def test_a_batch_reads_only_the_newest_marker(spark, counts, tmp_path, monkeypatch):
+    for batch_id in [0, 1, 5, 3, 2]:
+        BatchTable(spark, str(tmp_path), COUNTS).add(batch_id, counts())
+    read = Mock(wraps=filesystem.read_claim)
+    monkeypatch.setattr(filesystem, "read_claim", read)
+    reopened = BatchTable(spark, str(tmp_path), COUNTS)
+
+    assert [batch_id for batch_id in range(7) if reopened.has(batch_id)] == [0, 1, 2, 3, 5]
+    assert read.call_count == 1
+
+
 def test_a_batch_is_stored_once_and_only_if_its_write_succeeds(spark, counts, tmp_path):
     table = BatchTable(spark, str(tmp_path), COUNTS)
     failing = F.when(F.col("id") == 99, F.raise_error("disk full")).otherwise(F.col("id"))
@@ -158,7 +209,7 @@ def test_a_publication_replaces_the_last_one_unless_a_key_repeats(spark, tmp_pat
         (0, False, False),
         (2, True, True),
         (MAX_KEYS_IN_FILTER + 1, False, True),
-        (MAX_KEYS_TO_BROADCAST // 3 + 1, False, False),
+        (MAX_KEYS_TO_BROADCAST // 2 + 1, False, False),
     ],
 )
 def test_lookup_finds_exactly_the_wanted_keys(
@@ -182,3 +233,24 @@ def test_enrichment_is_the_same_when_collections_are_too_large_to_read_whole(
 ):
     monkeypatch.setattr(feature_store, "READ_WHOLE_BELOW_BYTES", 0)
     assert_matches_sql(stream_enrich_features(spark, odd_dir), ENRICHED_ITEMS_SQL, odd_dir)
+
+
+def test_documents_hold_exactly_their_tables_fields(spark, odd_dir):
+    documents = publish_feature_documents(spark, odd_dir)
+    assert_matches_sql(documents.drop("document"), DOCUMENT_FIELDS_SQL, odd_dir)
+    for row in documents.drop("collection_name").toArrow().to_pylist():
+        stored = json.loads(row.pop("document"))
+        expected = {name: repr(value) for name, value in row.items() if value is not None}
+        assert {name: repr(value) for name, value in stored.items()} == expected
+
+
+def test_any_connector_replaces_its_collections_unless_a_key_repeats(spark, tmp_path):
+    store = DocumentStore(spark, "orc", {"path": f"{tmp_path}/{{collection}}"})
+    store.publish(feature_tables(spark, [1, 2, 3]))
+    assert store.publish(feature_tables(spark, [4, None])) == dict.fromkeys(FEATURE_TABLE_KEYS, 1)
+    with pytest.raises(ValueError, match="repeated keys"):
+        store.publish(feature_tables(spark, [5, 5]))
+
+    assert_rows(spark.read.orc(str(tmp_path / "up_features")), [(4, 4)])
+    with pytest.raises(ValueError, match="replace one another"):
+        DocumentStore(spark, "orc", {"path": str(tmp_path)})

@@ -2,24 +2,27 @@
 
 import json
 import logging
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cartcast.models.learners import Boosting
 from cartcast.operators.predictions import lookup_predictions
 from cartcast.plans import serving, streams
 from cartcast.plans.serving_sql import NEWEST_LISTS_SQL
 from cartcast.schema import BIGINT, INT, MESSAGES, STRING, TIMESTAMP, layout
 from cartcast.session import small_table
 from cartcast.sources.topics import MessageLog, from_kafka_records, open_topic
+from cartcast.stores import feature_store
 from cartcast.stores.batch_tables import BatchTable
-from cartcast.stores.prediction_store import PredictionStore
+from cartcast.stores.prediction_store import PredictionStore, Stays
 from cartcast.streaming import intake, monitors, scoring
 from cartcast.streaming.runner import CATCH_UP, skip_backlog
-from tests.comparison import assert_matches_sql, assert_rows, run_sql
-from tests.shops import FOUR_USERS, at
+from tests.comparison import assert_rows, physical_plan, run_sql
+from tests.shops import FOUR_USERS, at, message, write_shop
 
 MESSAGE = {message[0]: message for message in FOUR_USERS["order_messages"]}
 SCORES = [
@@ -196,15 +199,95 @@ def test_a_tail_carries_on_past_dropped_messages(spark, tmp_path):
     assert_rows(tail.read().select("message_id"), [(2,)])
 
 
-def test_the_tail_takes_every_later_message_in_limited_batches(spark, medium_dir):
-    tail = streams.stream_live_tail(spark, medium_dir, seconds_left=3_600)
-    later = """
-        SELECT message_id FROM order_messages
-        QUALIFY arrived_at > max(arrived_at) OVER () - INTERVAL 3600 SECOND
-    """
-    assert_matches_sql(tail.select("message_id"), later, medium_dir)
-    sizes = [size for _, size in tail.groupBy("batch_id").count().collect()]
-    assert len(sizes) > 1 and max(sizes) <= 200
+def orders_of_one_product(count):
+    return [message(n, n, f'{{"user_id": {n}, "products": [10]}}') for n in range(count)]
+
+
+def test_the_live_tail_takes_200_messages_every_7_seconds_in_order(spark, tmp_path):
+    topic = MessageLog(spark, str(tmp_path / "topic")).at_live_rate()
+    tail = BatchTable(spark, str(tmp_path / "tail"), intake.TAILED_EVENT)
+    deliver(topic, 9)
+    running = intake.join_live_topic(topic, tail)
+    try:
+        topic.send(small_table(spark, orders_of_one_product(450), MESSAGES).coalesce(1))
+        while not tail.has(3):
+            assert not running.awaitTermination(0.2)
+    finally:
+        running.stop()
+
+    batches = tail.read().select("message_id", "batch_id")
+    assert_rows(batches, [(n, 1 + n // 200) for n in range(450)])
+    planned = [file.stat().st_mtime for file in (tmp_path / "tail").glob("checkpoint/offsets/[13]")]
+    assert max(planned) - min(planned) > 6
+
+
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_basket_items, partial(serving.score_order_stream, learner=Boosting(1, 1))],
+    ids=["items", "scores"],
+)
+def test_batches_keep_their_limit_as_the_archive_grows(spark, tmp_path_factory, monkeypatch, query):
+    sizes, add = [], BatchTable.add
+
+    def measure(table, batch_id, rows):
+        sizes.append(rows.count())
+        add(table, batch_id, rows)
+
+    monkeypatch.setattr(BatchTable, "add", measure)
+    for count in (13, 130):
+        tables = {**FOUR_USERS, "order_messages": orders_of_one_product(count)}
+        data_dir = write_shop(tmp_path_factory.mktemp("archive"), tables)
+        result = query(spark, data_dir, files_per_batch=6, messages_per_file=10)
+        assert_rows(result.select("user_id", "product_id"), [(n, 10) for n in range(count)])
+        assert max(sizes) < count
+    assert max(sizes) == 60
+
+
+def test_lines_of_a_folder_keep_their_order_and_their_repeats(spark, scorer, store, tmp_path):
+    baskets = [(1, [10, 11]), (1, [10, 11]), *((2, [product]) for product in range(2, 7))]
+    payloads = [[json.dumps({"user_id": user, "products": basket})] for user, basket in baskets]
+    topic = open_topic(spark, str(tmp_path / "lines"))
+    topic.send(small_table(spark, payloads, layout(payload=STRING)).coalesce(1))
+    catch_up(partial(scoring.start_scoring, scorer=scorer, store=store), topic)
+
+    assert_rows(listed_products(store), [(1, [10, 11, 10, 11]), (2, [2, 3, 4, 5, 6])])
+
+
+def test_a_stream_expires_lists_and_frees_their_space(spark, topic, scorer, store, tmp_path):
+    stays = Stays(spark, str(tmp_path / "stays"))
+    job = partial(scoring.start_scoring, scorer=scorer, store=store, purge_every=1, stays=stays)
+    deliver(topic, 1, 3, 9)
+    an_hour_later = message(11, 3_605, '{"user_id": 2, "products": [10]}')
+    topic.send(small_table(spark, [an_hour_later], MESSAGES).coalesce(1))
+    deliver(topic, 4)
+    catch_up(job, topic)
+
+    assert_rows(listed_products(store), [(1, [11]), (2, [10])])
+    assert len(list((tmp_path / "predictions").glob("0*"))) == 1
+    opening = int(at(0).timestamp())
+    seconds = [F.unix_seconds(name) - opening for name in ("stored_at", "expires_at")]
+    assert_rows(
+        stays.report(store).select("user_id", *seconds, "removed"),
+        [(1, 7, 5_406, False), (2, 7, 3_607, True), (2, 3_612, 7_212, False), (99, 7, 3_607, True)],
+    )
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_scores_with_restart, streams.stream_cold_start_rates]
+)
+def test_a_small_batch_opens_only_its_buckets(spark, four_users_dir, monkeypatch, query):
+    plans, add = [], BatchTable.add
+
+    def explain(table, batch_id, rows):
+        plans.append(physical_plan(rows))
+        add(table, batch_id, rows)
+
+    monkeypatch.setattr(BatchTable, "add", explain)
+    monkeypatch.setattr(feature_store, "ROWS_PER_BUCKET", 1)
+    monkeypatch.setattr(feature_store, "READ_WHOLE_BELOW_BYTES", 0)
+    query(spark, four_users_dir)
+    chosen_buckets = r"PartitionFilters: \[[^]]*bucket#\d+ (?:IN \(|= )([\d,]+)"
+    assert set(re.findall(chosen_buckets, "".join(plans))) - {"0"}
 
 
 def test_cache_entries_lose_nothing(spark, odd_dir):
