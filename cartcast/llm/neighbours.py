@@ -89,9 +89,7 @@ class VectorIndex:
 
         nearest = _nearest_lists(centroids, np.ones(len(centroids)), probes=1, least_rows=1)
         assigned = stored(rows.withColumn("list", nearest[0]), "assigned_vectors")
-        sizes = np.zeros(len(centroids), np.int64)
-        for number, size in assigned.groupBy("list").count().collect():
-            sizes[number] = size
+        sizes = _rows_per_list(assigned, len(centroids))
 
         @F.arrow_udf("binary")
         def rotated_columns(blocks: pa.Array) -> pa.Array:
@@ -116,16 +114,14 @@ class VectorIndex:
         dimensions, wanted = len(self.rotation), self.search.neighbours
         probed = _nearest_lists(self.centroids, self.list_sizes, self.probes, wanted + 1)
         queries = stored(_distinct(queries, dimensions).withColumn("lists", probed), "queries")
-        packs = max(1, math.ceil(queries.count() * dimensions / BLOCK_COMPONENTS))
 
         unbounded = {"list": F.col("lists")[0], "bound": F.lit(None).cast("double")}
-        first = self._best(self._scan(queries.withColumns(unbounded), packs))
-        first = stored(first, "first_neighbours")
+        first = stored(self._best(self._scan(queries.withColumns(unbounded))), "first_neighbours")
         bounds = first.where(F.col("rank") == wanted).select(
             F.col("query_id").alias("id"), F.col("score").alias("bound")
         )
         others = F.explode(F.slice("lists", 2, len(self.centroids)))
-        rest = self._scan(queries.join(bounds, "id", "left").withColumn("list", others), packs)
+        rest = self._scan(queries.join(bounds, "id", "left").withColumn("list", others))
         return self._best(first.drop("rank").unionByName(rest))
 
     def recall(self, queries: DataFrame) -> float:
@@ -137,10 +133,11 @@ class VectorIndex:
         true, hit = hits.agg(F.count("*"), F.count("hit")).first()
         return hit / true if true else 1.0
 
-    def _scan(self, probes: DataFrame, packs: int) -> DataFrame:
+    def _scan(self, probes: DataFrame) -> DataFrame:
+        packs = _parts(_rows_per_list(probes, len(self.centroids)), len(self.rotation))
         parts = _parts(self.list_sizes, len(self.rotation))
         return (
-            probes.groupBy("list", F.pmod(F.xxhash64("id"), F.lit(packs)).alias("pack"))
+            probes.groupBy("list", F.pmod(F.xxhash64("id"), packs).alias("pack"))
             .agg(F.collect_list(F.struct("id", "vector", "bound")).alias("queries"))
             .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
             .join(self.blocks, ["list", "part"])
@@ -215,6 +212,11 @@ def _distinct(vectors: DataFrame, dimensions: int) -> DataFrame:
     return fitting.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _rows_per_list(rows: DataFrame, list_count: int) -> np.ndarray:
+    counts = dict(rows.groupBy("list").count().collect())
+    return np.array([counts.get(number, 0) for number in range(list_count)])
+
+
 def _parts(list_sizes: np.ndarray, dimensions: int) -> Column:
     """The number of blocks that a row's ``list`` is spread over."""
     parts = np.maximum(1, -(-list_sizes * dimensions // BLOCK_COMPONENTS))
