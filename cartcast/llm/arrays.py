@@ -232,6 +232,13 @@ def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Arr
     return pa.array([data[start:end].tobytes() for start, end in spans], pa.binary())
 
 
+def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of groups of consecutive values as an array of binaries, without a copy."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Groups of consecutive values as an array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import SEED
-from cartcast.llm.arrays import chunks, flat_texts, mix, ranges
+from cartcast.llm.arrays import binaries, bounds_of, chunks, flat_texts, mix, ranges
 from cartcast.llm.corpus import id_and_text
 from cartcast.llm.steps import stored
 from cartcast.llm.tokens import BatchTokenizer, default_tokenizer_file
 from cartcast.operators.ranking import running_total
 
 # Larger chunks share more of their words, but take more memory.
-TOKENIZED_BYTES = 8 << 20
+TOKENIZED_BYTES = 32 << 20
 KEY_BITS = 62
 
 ENCODED = "doc_id long, curve_key long, doc_tokens long, ids binary"
@@ -123,18 +123,17 @@ def _encode(
         return np.sqrt(shares) @ projection
 
     for chunk in chunks(batches, "text", TOKENIZED_BYTES):
-        ids, bounds = tokenizer.encode(chunk["text"])
-        ids = np.insert(ids.astype(id_type), bounds[1:], packing.end_id)
-        bounds = bounds + np.arange(len(bounds))
-        points = np.array([point(own) for own in np.split(ids, bounds[1:-1])])
+        encoded = tokenizer.encode(chunk["text"])
+        documents = [np.append(ids, packing.end_id).astype(id_type) for ids in encoded]
+        points, sizes = np.array(list(map(point, documents))), list(map(len, documents))
         # The coordinates are about standard normal, and this is close to their distribution.
         cells = (1 + np.tanh(0.85 * points)) / 2 * ((1 << bits) - 1)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "curve_key": hilbert_keys(cells, bits),
-                "doc_tokens": np.diff(bounds),
-                "ids": _binaries(ids, bounds),
+                "doc_tokens": sizes,
+                "ids": binaries(np.concatenate(documents), bounds_of(sizes)),
             }
         )
 
@@ -169,15 +168,10 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
                 "doc_id": chunk["doc_id"].take(row),
                 "start": first - begins[row],
                 "length": lengths,
-                "ids": _binaries(ids, np.append(0, np.cumsum(lengths))),
+                "ids": binaries(ids, bounds_of(lengths)),
                 "doc_tokens": sizes[row],
                 "sequence_id": sequence,
                 "offset": first % length,
                 "curve_key": chunk["curve_key"].take(row),
             }
         )
-
-
-def _binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())

@@ -2,13 +2,14 @@
 
 import json
 import os
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cartcast.llm.arrays import Texts, bounds_of, flat_texts, lists
+from cartcast.llm.arrays import Texts, binaries, bounds_of, chunks, flat_texts, lists
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -30,6 +31,7 @@ class BatchTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -50,20 +52,25 @@ class BatchTokenizer:
         for token in added:
             self.token_bytes[token["id"]] = len(token["content"].encode())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the bounds of each text in them."""
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text."""
         if not self.by_word:
-            encoded = [np.array(self._ids(text.as_py()), np.uint32) for text in texts]
-            return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
+            yield from (np.array(self._ids(text.as_py()), np.uint32) for text in texts)
+            return
+        pieces = chunks([pa.record_batch({"text": texts})], "text")
+        words, counts = zip(*(self._split(piece["text"]) for piece in pieces), strict=True)
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        ids_by_word, numbers = self._encode_words(flat_texts(words.dictionary)), words.indices
+        for start, end in pairwise(bounds_of(np.concatenate(counts)).tolist()):
+            yield ids_by_word.take(numbers[start:end]).values.to_numpy()
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of texts, each with its leading space, and their number in each text."""
         flat = flat_texts(texts)
         is_cut = self._word_starts(flat.data)
         is_cut[flat.bounds] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(flat.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = self._encode_words(flat_texts(words.dictionary)).take(words.indices)
-        bounds = encoded.offsets.to_numpy()[np.searchsorted(cuts, flat.bounds)]
-        return encoded.values.to_numpy(), bounds
+        return binaries(flat.data, cuts), np.diff(np.searchsorted(cuts, flat.bounds))
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The spaces that are sure to begin a token, whatever comes before them."""
@@ -77,9 +84,9 @@ class BatchTokenizer:
         opens_call = ~self._word_starts(words.data)[starts] | (np.diff(words.bounds) < 2)
         opens_call[::WORDS_PER_CALL] = True
         cuts = np.append(starts[opens_call], words.bounds[-1]).tolist()
-        strings = (words.data[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:]))
+        strings = (words.data[a:b].tobytes().decode() for a, b in pairwise(cuts))
         ids = np.fromiter(chain.from_iterable(map(self._ids, strings)), np.uint32)
         return lists(np.searchsorted(bounds_of(self.token_bytes[ids]), words.bounds), ids)
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

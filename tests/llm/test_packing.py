@@ -33,9 +33,9 @@ def batch_tokenizer(request):
 @settings(deadline=None, database=None, derandomize=True, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
 def test_batches_get_the_ids_of_single_texts(batch_tokenizer, texts):
-    ids, bounds = batch_tokenizer.encode(pa.array(texts))
+    together = batch_tokenizer.encode(pa.array(texts))
     single = [batch_tokenizer.tokenizer.encode(text, add_special_tokens=False) for text in texts]
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [e.ids for e in single]
+    assert [ids.tolist() for ids in together] == [encoding.ids for encoding in single]
 
 
 @pytest.mark.parametrize(("dimensions", "bits"), [(1, 4), (2, 5), (3, 3), (6, 2)])
