@@ -62,6 +62,7 @@ def pack_documents(
     encode = partial(_encode, definition=definition, packing=packing)
     encoded = stored(
         id_and_text(docs)
+        .withColumn("text", F.make_valid_utf8("text"))
         .mapInArrow(encode, ENCODED)
         .withColumn("row", F.monotonically_increasing_id()),
         "token_ids",
