@@ -32,7 +32,7 @@ from cartcast.llm.arrays import (
     struct_lists,
 )
 from cartcast.llm.corpus import id_and_text, identified, let, text_digest, words
-from cartcast.llm.steps import stored
+from cartcast.llm.steps import never_broadcast, stored
 
 WILDCARD = "<*>"
 
@@ -73,7 +73,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
         .groupBy("digest")
         .agg(F.sort_array(F.collect_set(F.struct("line", "template"))).alias("lines"))
     )
-    dropped = stored(dropped, "dropped_lines")
+    dropped = never_broadcast(stored(dropped, "dropped_lines"))
     wrapped = identified(docs).select(F.struct("*").alias("doc"), text_digest().alias("digest"))
 
     def without_dropped(lines: Column) -> Column:
@@ -142,7 +142,7 @@ def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     picked = F.inline(let(F.split("text", "\n"), wanted_lines)).alias("line", "content")
     return stored(
         texts.drop("digest")
-        .join(stored(wanted, "similar_lines"), "doc_id")
+        .join(never_broadcast(stored(wanted, "similar_lines")), "doc_id")
         .select("doc_id", "text", "wanted", text_digest().alias("digest"))
         .select("doc_id", "digest", picked)
         .where(F.isnotnull("content"))
@@ -160,12 +160,9 @@ def _generalize(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     have the line's median token.
     """
     place = ["leaf", "place", "token"]
-    shapes = stored(
-        lines.groupBy("leaf", "shape").agg(
-            F.count_distinct("digest").alias("texts"), F.first("tokens").alias("tokens")
-        ),
-        "line_shapes",
-    )
+    holders = lines.groupBy("leaf", "shape").agg(F.count_distinct("digest").alias("texts"))
+    examples = lines.select("leaf", "shape", "tokens").dropDuplicates(["leaf", "shape"])
+    shapes = stored(examples.join(holders, ["leaf", "shape"]), "line_shapes")
     tokens = shapes.select("leaf", "shape", "texts", F.posexplode("tokens").alias(*place[1:]))
     votes = (
         tokens.groupBy(*place)

@@ -23,6 +23,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(findings: DataFrame) -> DataFrame:
+    """Join a table of per-document findings by shuffle, at every size.
+
+    It grows with the corpus, and its lists take many times more memory than the compressed files by
+    which Spark would judge it. A hash join also spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(SHUFFLE_CLEANUP)
