@@ -32,6 +32,7 @@ from cartcast.llm.arrays import (
     struct_lists,
 )
 from cartcast.llm.corpus import id_and_text, identified, let, text_digest, words
+from cartcast.llm.shingles import min_hashes
 from cartcast.llm.steps import never_broadcast, stored
 
 WILDCARD = "<*>"
@@ -39,6 +40,11 @@ WILDCARD = "<*>"
 # A token with one of these is a number, date, address, path or setting.
 VALUE_MARKS = "0123456789@/="
 
+# Texts are taken for near copies of one text if this share of their min-hashes are the commonest.
+NEAR_COPY_AGREEMENT = 0.6
+MIN_HASHES = 16
+SHINGLE_WORDS = 5
+
 STRANDS = "doc_id long, digest binary, strands array<struct<line: int, strand: long>>"
 
 
@@ -49,8 +55,12 @@ class TemplateRules:
     It occurs in ``min_documents`` different texts and has ``min_constants`` tokens that are no
     wildcards. The tree branches on ``leading_tokens`` tokens. Besides the masked values, at most
     ``max_fields`` tokens of a line, and at most ``max_field_share`` of them, become wildcards; a
-    line that would need more is its own template. With ``keep_first`` the text with the least id
-    keeps its lines, so that nothing vanishes from the corpus altogether.
+    line that would need more is its own template.
+
+    With ``keep_first`` the text with the least id keeps its lines, so that nothing vanishes from
+    the corpus altogether. ``spare_near_copies`` keeps the templates that recur only because their
+    documents are near copies of each other. Use it ahead of near-duplicate removal, which wouldn't
+    recognize the scraps that are otherwise left of such documents.
     """
 
     min_documents: int = 5
@@ -59,6 +69,7 @@ class TemplateRules:
     max_fields: int = 3
     max_field_share: float = 0.25
     keep_first: bool = False
+    spare_near_copies: bool = False
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -96,20 +107,38 @@ def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> D
     matched = stored(
         lines.drop("tokens").join(templates.drop("template"), ["leaf", "shape"]), "matched_lines"
     )
+    holders = matched.groupBy("leaf", "pattern", "digest").agg(F.min("doc_id").alias("doc_id"))
     recurring = (
-        matched.groupBy("leaf", "pattern", "digest")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("leaf", "pattern")
+        holders.groupBy("leaf", "pattern")
         .agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
         .where(F.col("texts") >= rules.min_documents)
         .join(templates.drop("shape").distinct(), ["leaf", "pattern"])
     )
+    if rules.spare_near_copies:
+        spared = _held_by_near_copies(holders, id_and_text(docs))
+        recurring = recurring.join(spared, ["leaf", "pattern"], "left_anti")
     found = matched.join(stored(recurring, "recurring_templates"), ["leaf", "pattern"])
     if rules.keep_first:
         found = found.where(F.col("doc_id") != F.col("first_id"))
     return found.select("digest", "line", "template")
 
 
+def _held_by_near_copies(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """The templates whose documents mostly agree in their min-hashes."""
+    sketches = min_hashes(texts, SHINGLE_WORDS, MIN_HASHES).dropDuplicates(["doc_id"])
+    return (
+        holders.join(never_broadcast(sketches), "doc_id")
+        .select("leaf", "pattern", F.posexplode("least").alias("order", "shingle"))
+        .groupBy("leaf", "pattern", "order", "shingle")
+        .count()
+        .groupBy("leaf", "pattern", "order")
+        .agg((F.max("count") / F.sum("count")).alias("agreement"))
+        .groupBy("leaf", "pattern")
+        .agg(F.avg("agreement").alias("agreement"))
+        .where(F.round("agreement", 6) > NEAR_COPY_AGREEMENT)
+    )
+
+
 def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """The masked ``tokens``, their hash (``shape``) and the ``leaf`` of lines that resemble others.
 
