@@ -21,8 +21,8 @@ from cartcast.llm.steps import stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# The first text keeps a recurring line: a much-copied article would otherwise be lost altogether.
-LINE_RULES = TemplateRules(keep_first=True)
+# The lines of a much-copied article recur too. It stays whole, for the next stage to keep once.
+LINE_RULES = TemplateRules(spare_near_copies=True)
 
 # One epoch at most, because repeating documents would undo the deduplication.
 RECIPE = replace(TRAINING_RECIPE, corpus_share=0.8, max_epochs=1)
