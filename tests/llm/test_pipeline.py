@@ -19,16 +19,18 @@ def stage_results(spark, rows):
 
 def test_every_stage_takes_effect(spark):
     clean = {n: prose(120, n) for n in range(40)}
+    clean[7] = "\n".join(prose(40, seed) for seed in range(100, 104))
     rows = [(n, f"{text}\nPage {n} of 40") for n, text in clean.items()]
+    rows += [(n, f"{prose(1, n)} {clean[7]}") for n in range(52, 60)]
     rows += [rows[3], (50, rows[5][1]), (51, edited(clean[6], 2, 1), None, None)]
     rows += [(60, prose(80, 60).replace(" ", "### ")), (None, clean[0]), *enumerate(ODD_TEXTS, 70)]
     results = stage_results(spark, rows)
     ids = {name: sorted(row.doc_id for row in found) for name, found in results.items()}
 
-    assert ids["quality_rules"] == ids["line_dedup"] == sorted([*clean, 3, 50, 51])
-    assert {row.doc_id for row in results["line_dedup"] if "Page" in row.text} == {0}
+    assert ids["quality_rules"] == ids["line_dedup"] == sorted([*clean, 3, *range(50, 60)])
+    assert not any("Page" in row.text for row in results["line_dedup"])
     assert all(row.n_chars == len(row.text) for row in results["line_dedup"])
-    assert ids["jaccard_join"] == list(clean)
+    assert sorted(row[:2] for row in results["jaccard_join"]) == list(clean.items())
     assert len(set(ids["source_mixing"])) == pytest.approx(32, abs=1)
     assert set(ids["packing"]) == set(ids["source_mixing"])
 
