@@ -57,6 +57,7 @@ def _append_planned(journal: CommitLog, warehouse: Warehouse) -> None:
                 planned, stored_keys = plan.read(name), warehouse.read(name).select(*keys)
                 there = stored_keys.join(planned, keys, "left_semi")
                 warehouse.append(name, planned.join(there, keys, "left_anti"))
+        journal.remove_own([last.folder])
 
 
 def _unknown_orders(messages: DataFrame, shop: Shop) -> DataFrame:
