@@ -132,9 +132,22 @@ def _sort(texts: DataFrame, depth: int, anchor_bytes: int, bucket_slices: int) -
         within = _sort(distinct.select("id", "data", "copied"), depth, depth, bucket_slices)
     else:
         within = _sort_buckets(distinct, depth)
-    per_slice = within.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    by_content = stored(distinct.join(per_slice, "id").select("data", "found"), "crowded_repeats")
-    return found.unionByName(_in_text(crowded.join(by_content, "data")))
+    by_content = distinct.join(_joined_up(within), "id").select("data", "found")
+    return found.unionByName(_in_text(crowded.join(stored(by_content, "crowded_repeats"), "data")))
+
+
+def _joined_up(ranges: DataFrame) -> DataFrame:
+    """Per id, the list of its disjoint ranges, with those that touch joined into one."""
+
+    def outer(edges: str, others: str) -> Column:
+        return F.sort_array(F.array_except(edges, others)).alias(edges)
+
+    return (
+        ranges.groupBy("id")
+        .agg(F.collect_list("start").alias("start"), F.collect_list("end").alias("end"))
+        .select("id", outer("start", "end"), outer("end", "start"))
+        .select("id", F.arrays_zip("start", "end").alias("found"))
+    )
 
 
 def _slices(texts: DataFrame, suffix_runs: DataFrame, depth: int) -> DataFrame:
