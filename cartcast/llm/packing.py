@@ -55,8 +55,8 @@ def pack_documents(
 
     The piece is ``length`` ids from ``start`` of the document's ``doc_tokens``, and lies at
     ``offset`` of sequence ``sequence_id``. A null or empty text is just the end id, and a long one
-    spans several sequences. Equal keys are ordered by id. Repeated rows are each packed, as the
-    epochs of a mixture must be. The tokenizer file is read here and sent to the executors.
+    spans several sequences. Equal keys are ordered by id. Repeated rows are each packed, side by
+    side, so pack a mixture epoch by epoch. The tokenizer file is read here and sent to the tasks.
     """
     definition = Path(tokenizer_file or default_tokenizer_file()).read_text("utf-8")
     encode = partial(_encode, definition=definition, packing=packing)

@@ -7,6 +7,8 @@ cross the network once and nothing is sorted globally.
 """
 
 import math
+from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,18 @@ BUCKETS_PER_BLOCK = 4096
 
 
 def shuffle_into_shards(
-    docs: DataFrame, shards: int, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    shards: int,
+    seed: int = SEED,
+    bucket_bytes: int = BUCKET_BYTES,
+    keys: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Add each row's ``shard``, from 0, and its ``slot`` in the shard, gapless from 0.
 
     The shards' row counts are at most one apart. The order depends on the rows and the arguments,
-    not on the input's partitioning, so a retried task repeats it. Buckets go by id, which spreads
-    any number of equal texts evenly. Null texts and repeated rows get slots like all others.
+    not on the input's partitioning, so a retried task repeats it. Buckets go by ``keys``, which
+    spreads any number of equal texts evenly. Null texts and repeated rows get slots like all
+    others, but rows with equal keys share a bucket: add ``epoch`` to the keys of a mixture.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -40,11 +47,16 @@ def shuffle_into_shards(
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
 
     scattered = docs.select(
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("bucket"),
+        F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(buckets)).cast("int").alias("bucket"),
         F.struct("*").alias("record"),
     )
+
+    def by_content(left: Column, right: Column) -> Column:
+        a, b = (F.struct(*(r[name].alias(name) for name in [*keys, "text"])) for r in (left, right))
+        return F.when(a < b, -1).when(a > b, 1).otherwise(0)
+
     # Spark's shuffle() is Fisher-Yates, seeded by the seed plus the partition: here, the bucket.
-    in_order = F.array_sort(F.collect_list("record"), _by_id_and_text)
+    in_order = F.array_sort(F.collect_list("record"), by_content)
     shuffled = (
         scattered.repartitionById(buckets, "bucket")
         .groupBy("bucket")
@@ -63,23 +75,17 @@ def shuffle_into_shards(
     )
 
 
-def write_shards(
-    docs: DataFrame, path: str, shards: int, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES
-) -> DataFrame:
+def write_shards(docs: DataFrame, path: str, shards: int, **options: Any) -> DataFrame:
     """Write the shuffled corpus to a new folder, one subfolder per shard, and return a scan of it.
 
-    Each bucket is written by the task that shuffled it, in the order of its slots.
+    Each bucket is written by the task that shuffled it, in the order of its slots. ``options`` are
+    those of ``shuffle_into_shards``.
     """
-    sharded = shuffle_into_shards(docs, shards, seed, bucket_bytes)
+    sharded = shuffle_into_shards(docs, shards, **options)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
-def _by_id_and_text(left: Column, right: Column) -> Column:
-    a, b = (F.struct(r.doc_id.alias("id"), r.text.alias("text")) for r in (left, right))
-    return F.when(a < b, -1).when(a > b, 1).otherwise(0)
-
-
 def _bucket_starts(scattered: DataFrame) -> DataFrame:
     """The position of each bucket's ``first`` record in the whole order; reads only the ids."""
     sizes = stored(scattered.groupBy("bucket").count(), "bucket_sizes")

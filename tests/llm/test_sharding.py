@@ -57,3 +57,11 @@ def test_fewer_rows_than_shards(spark, tmp_path):
     two = documents(spark, [(1, "a"), (2, "b")])
     assert_even_and_gapless(shuffle_into_shards(two, 5).collect(), 5)
     assert write_shards(documents(spark, []), str(tmp_path / "none"), 5).collect() == []
+
+
+def test_further_keys_scatter_the_epochs_of_one_document(spark):
+    epochs = spark.range(300).selectExpr("1L AS doc_id", "'text' AS text", "id AS epoch")
+    sharded = shuffle_into_shards(epochs, 4, keys=["doc_id", "epoch"])
+    rows = sharded.selectExpr("*", "spark_partition_id() AS bucket").collect()
+    assert_even_and_gapless(rows, 4)
+    assert max(Counter(row.bucket for row in rows).values()) < 110
