@@ -46,7 +46,7 @@ PROFILES = (
     "doc_id long, n_shingles long, digest struct<high: long, low: long>, "
     "frequent array<struct<shingle: long, count: long>>"
 )
-PACKS = "bucket long, shingles array<long>, doc_ids array<long>"
+PACKS = "bucket int, shingles array<long>, doc_ids array<long>"
 SHARED = "doc_id long, shingle long, count long, is_hot boolean"
 
 
@@ -91,9 +91,10 @@ def shared_shingles(texts: DataFrame, profiles: DataFrame, width: int) -> DataFr
     hot = HotShingles(hottest["shingle"].to_numpy(), hottest["count"].to_numpy())
     (total,) = profiles.agg(F.sum("n_shingles")).first()
     buckets = max(1, math.ceil((total or 0) / BUCKET_SHINGLES))
+    tasks = min(buckets, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         texts.mapInArrow(partial(_pack, width=width, hot=hot, buckets=buckets), PACKS)
-        .repartition("bucket")
+        .repartitionById(tasks, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_count, hot=hot), SHARED)
     )
@@ -184,7 +185,7 @@ def _pack(
         cuts = np.append(starts, len(order))
         yield pa.record_batch(
             {
-                "bucket": bucket[order[starts]].astype(np.int64),
+                "bucket": bucket[order[starts]].astype(np.int32),
                 "shingles": lists(cuts, shingles[order]),
                 "doc_ids": lists(cuts, doc_ids[order]),
             }
@@ -192,9 +193,12 @@ def _pack(
 
 
 def _count(batches: Iterator[pa.RecordBatch], hot: HotShingles) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "bucket"):
-        for start, end in zip(*runs(batch["bucket"].to_numpy()), strict=True):
-            yield _count_bucket(batch.slice(start, end - start), hot)
+    pieces = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in zip(*runs(batch["bucket"].to_numpy()), strict=True)
+    )
+    return (_count_bucket(packs, hot) for packs in whole_groups(pieces, "bucket"))
 
 
 def _count_bucket(packs: pa.RecordBatch, hot: HotShingles) -> pa.RecordBatch:
