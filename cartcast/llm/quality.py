@@ -166,14 +166,10 @@ def _repeat_words(items: Column) -> Column:
 
     Distinct hashes prove that there are none, as in most texts; only the others sort their windows.
     """
-    starts = F.sequence(F.lit(1), F.size(items) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(items, at, REPEAT_WINDOW)))
-    windows = F.transform(
-        starts,
-        lambda at: F.struct(
-            F.concat_ws(" ", F.slice(items, at, REPEAT_WINDOW)).alias("words"), at.alias("start")
-        ),
-    )
+    count = F.size(items) - REPEAT_WINDOW + 1
+    # Within a lambda, slice() would copy all the words for every window.
+    shifted = F.arrays_zip(*(F.slice(items, 1 + shift, count) for shift in range(REPEAT_WINDOW)))
+    windows = F.transform(shifted, lambda own, at: F.struct(own.alias("words"), at.alias("start")))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
@@ -189,6 +185,18 @@ def _repeat_words(items: Column) -> Column:
 
     return (
         F.when(F.size(items) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(items) - REPEAT_WINDOW + 1, 0)
+        .when(F.size(F.array_distinct(_window_hashes(items))) == F.size(items), 0)
         .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
     )
+
+
+def _window_hashes(items: Column, width: int = REPEAT_WINDOW) -> Column:
+    """Per word, a hash of the ``width`` words from it on, made from the hashes of the two halves."""
+    if width == 1:
+        return items
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, 1 + width // 2, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(items, (width + 1) // 2), joined)
