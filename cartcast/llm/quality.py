@@ -165,17 +165,24 @@ def _repeat_words(items: Column) -> Column:
     """The number of words in windows that occur twice in the text.
 
     Distinct hashes prove that there are none, as in most texts; only the others sort their windows.
+    A window and its start are sorted as two lines of one string, which is faster than as a struct.
     """
-    count = F.size(items) - REPEAT_WINDOW + 1
-    # Within a lambda, slice() would copy all the words for every window.
-    shifted = F.arrays_zip(*(F.slice(items, 1 + shift, count) for shift in range(REPEAT_WINDOW)))
-    windows = F.transform(shifted, lambda own, at: F.struct(own.alias("words"), at.alias("start")))
+    starts = F.sequence(F.lit(1), F.size(items) - REPEAT_WINDOW + 1)
+    windows = F.transform(
+        starts,
+        lambda at: F.concat_ws("\n", F.concat_ws(" ", F.slice(items, at, REPEAT_WINDOW)), at),
+    )
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window.words.isin(F.get(ordered, at - 1).words, F.get(ordered, at + 1).words)
+            around = window, F.get(ordered, at - 1), F.get(ordered, at + 1)
+            own, before, after = (F.substring_index(entry, "\n", 1) for entry in around)
+            return (own == before) | (own == after)
+
+        def start_of(window: Column) -> Column:
+            return F.substring_index(window, "\n", -1).cast("int")
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        return F.sort_array(F.transform(F.filter(ordered, has_twin), start_of))
 
     def covered(found: Column) -> Column:
         gains = F.transform(
