@@ -6,11 +6,13 @@ from cartcast.jobs import order_events
 from cartcast.jobs.absorb import absorb_orders
 from cartcast.operators.events import decode_events, lateness, with_event_clock
 from cartcast.operators.ranking import first_rows
+from cartcast.operators.topic_health import consumer_backlog, offset_gaps
 from cartcast.schema import ORDER_EVENT
 from cartcast.sources.scratch import scratch_path
 from cartcast.sources.shop import Shop, read_input
-from cartcast.sources.topics import JsonLinesFolder
+from cartcast.sources.topics import MESSAGES_PER_BATCH, JsonLinesFolder
 from cartcast.sources.warehouse import FolderWarehouse
+from cartcast.streaming.runner import TRIGGER_SECONDS
 
 
 def order_event_clock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +53,17 @@ def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness(read_input(spark, data_dir, "order_messages"))
 
 
+def topic_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of records that the broker dropped, which a live consumer skips in silence."""
+    return offset_gaps(read_input(spark, data_dir, "topic_log"))
+
+
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far a consumer of 200 messages every 7 seconds falls behind, to size its limit."""
+    records = read_input(spark, data_dir, "topic_log")
+    return consumer_backlog(records, MESSAGES_PER_BATCH, TRIGGER_SECONDS)
+
+
 def absorb_streamed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the streamed orders to a copy of the order history, and read their lines back."""
     shop = Shop.in_folder(spark, data_dir)

@@ -59,6 +59,30 @@ LEFT JOIN order_messages ON true
 GROUP BY wait_seconds
 """
 
+TOPIC_GAPS_SQL = """
+SELECT partition_id,
+       lag(log_offset) OVER (PARTITION BY partition_id ORDER BY log_offset, arrived_at) + 1
+           AS first_missing_offset,
+       log_offset - first_missing_offset AS dropped_records, arrived_at AS resumed_at
+FROM topic_log
+QUALIFY dropped_records > 0
+"""
+
+TOPIC_BACKLOG_SQL = """
+WITH slots AS (
+    SELECT floor(epoch_us(arrived_at) / 7000000)::BIGINT AS slot, count(*) AS arrived
+    FROM topic_log GROUP BY ALL
+), totals AS (
+    SELECT *, sum(arrived) OVER (ORDER BY slot) AS total FROM slots
+)
+SELECT to_timestamp(own.slot * 7) AS slot_start, own.arrived,
+       max(own.total - since.total + since.arrived - 200 * (own.slot - since.slot))::BIGINT
+           AS waiting,
+       (waiting - 1) // 200 * 7 AS lag_seconds
+FROM totals own JOIN totals since ON since.slot <= own.slot
+GROUP BY own.slot, own.arrived
+"""
+
 ABSORBED_LINES_SQL = f"""
 WITH lines AS (FROM order_products_prior UNION ALL FROM order_products_train),
 firsts AS (

@@ -41,6 +41,9 @@ AISLES = layout(aisle_id=BIGINT, aisle=STRING)
 DEPARTMENTS = layout(department_id=BIGINT, department=STRING)
 
 MESSAGES = layout(message_id=BIGINT, sent_at=TIMESTAMP, arrived_at=TIMESTAMP, payload=STRING)
+TOPIC_RECORDS = layout(
+    record_id=BIGINT, partition_id=BIGINT, log_offset=BIGINT, arrived_at=TIMESTAMP, payload=STRING
+)
 REQUESTS = layout(request_id=BIGINT, user_id=BIGINT, requested_at=TIMESTAMP)
 EXPORT_LINES = layout(
     line_id=BIGINT, table_name=STRING, file_name=STRING, line_no=BIGINT, line_text=STRING
@@ -67,6 +70,7 @@ SHOP_TABLES = {
 INPUT_TABLES = {
     **SHOP_TABLES,
     "order_messages": MESSAGES,
+    "topic_log": TOPIC_RECORDS,
     "prediction_requests": REQUESTS,
     "export_lines": EXPORT_LINES,
 }

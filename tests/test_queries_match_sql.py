@@ -86,6 +86,8 @@ QUERIES = [
     (events.replay_order_events, events_sql.REPLAYED_EVENTS_SQL),
     (events.decode_order_messages, events_sql.DECODED_MESSAGES_SQL),
     (events.message_lateness, events_sql.MESSAGE_LATENESS_SQL),
+    (events.topic_gaps, events_sql.TOPIC_GAPS_SQL),
+    (events.topic_backlog, events_sql.TOPIC_BACKLOG_SQL),
     (events.absorb_streamed_orders, events_sql.ABSORBED_LINES_SQL),
     (streams.stream_basket_items, streams_sql.BASKET_ITEMS_SQL),
     (streams.stream_rejected_messages, streams_sql.REJECTED_MESSAGES_SQL),
