@@ -15,6 +15,15 @@ CONSTRUCTED = 0x20
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 AUTHENTICATION_TAG_BYTES = 16
 
+# The encoded object ids of the plain and the encrypted key bag of a PKCS #12 store.
+KEY_BAGS = bytes.fromhex("060b2a864886f70d010c0a0101"), bytes.fromhex("060b2a864886f70d010c0a0102")
+
+# OpenPGP (RFC 9580): the tag of a secret key packet, its versions and its public-key algorithms.
+OPENPGP_SECRET_KEY = 5
+OPENPGP_VERSIONS = (4, 5, 6)
+OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
+OPENPGP_LEAST_KEY_BYTES = 70
+
 # The signature sizes, in bytes, of the JSON Web Signature algorithms.
 SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -28,7 +37,8 @@ SIGNATURE_BYTES = {
     **{f"{padding}S{bits}": range(128, 1025, 64) for padding in "RP" for bits in (256, 384, 512)},
 }
 
-_HEX = re.compile(r"(?:[0-9A-Fa-f]{2})++")
+_HEX = re.compile(r"(?:0[xX])?((?:[0-9A-Fa-f]{2})++)")
+_CIPHER_HEADER = re.compile(r"DEK-Info: [A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b")
 
 
 def decode_base64(text: str) -> bytes:
@@ -42,17 +52,30 @@ def decode_base64(text: str) -> bytes:
 
 def decode(text: str) -> bytes:
     """The bytes of a run of hex or base64 digits; empty if it is neither."""
-    return bytes.fromhex(text) if _HEX.fullmatch(text) else decode_base64(text)
+    digits = _HEX.fullmatch(text)
+    return bytes.fromhex(digits[1]) if digits else decode_base64(text)
 
 
 def private_key_format(data: bytes) -> str | None:
     """The encoding of a private key whose nested lengths all add up."""
     try:
-        return _openssh_format(data) if data.startswith(OPENSSH_MAGIC) else _der_format(data)
+        if data.startswith(OPENSSH_MAGIC):
+            return _openssh_format(data)
+        return _der_format(data) or _openpgp_format(data)
     except ValueError:
         return None
 
 
+def encrypted_pem_format(headers: str, data: bytes) -> str | None:
+    """A key that is encrypted as a whole: its headers name a cipher, whose blocks it must fill."""
+    cipher = _CIPHER_HEADER.search(headers)
+    if not cipher or "Proc-Type: 4,ENCRYPTED" not in headers:
+        return None
+    block_bytes = len(cipher[1]) // 2  # the initialization vector is one block
+    blocks, left_over = divmod(len(data), block_bytes)
+    return "pem_encrypted" if blocks > 2 and not left_over else None
+
+
 def signed_token_format(token: str) -> str | None:
     """The algorithm of a ``header.payload.signature`` token whose signature fits its header."""
     header, payload, signature = map(decode_base64, token.split("."))
@@ -100,6 +123,9 @@ def _der_format(data: bytes) -> str | None:
         # A digest has this shape too, but its algorithm has no list of parameters.
         parameters = [tag for tag, _ in _der_values(fields[0][1])]
         return "pkcs8_encrypted" if parameters == [OBJECT_ID, SEQUENCE] else None
+    if tags[:2] == [INTEGER, SEQUENCE] and fields[0][1] == b"\3" and openers[1] == OBJECT_ID:
+        # A store without a key bag holds only certificates.
+        return "pkcs12" if any(bag in data for bag in KEY_BAGS) else None
     if tags[:1] != [INTEGER] or bytes(fields[0][1]) not in (b"\0", b"\1"):
         return None
     if tags[1:3] == [SEQUENCE, OCTET_STRING] and openers[1] == OBJECT_ID:
@@ -111,24 +137,61 @@ def _der_format(data: bytes) -> str | None:
     return "dsa" if tags == [INTEGER] * 6 else None
 
 
-def _openssh_format(data: bytes) -> str | None:
-    at = len(OPENSSH_MAGIC)
+class _Fields:
+    """Reads a binary key from left to right, and raises ValueError beyond its end."""
+
+    def __init__(self, data: bytes) -> None:
+        self.rest = memoryview(data)
 
-    def take(size: int) -> bytes:
-        nonlocal at
-        at += size
-        if at > len(data):
+    def take(self, size: int) -> bytes:
+        if size > len(self.rest):
             raise ValueError("a field is longer than the key")
-        return data[at - size : at]
+        field, self.rest = self.rest[:size], self.rest[size:]
+        return bytes(field)
 
-    def field() -> bytes:
-        return take(int.from_bytes(take(4)))
+    def number(self, size: int) -> int:
+        return int.from_bytes(self.take(size))
 
-    cipher, _derivation, _derivation_options = field(), field(), field()
-    public_keys = [field() for _ in range(int.from_bytes(take(4)))]
-    private = field()
+    def string(self) -> bytes:
+        return self.take(self.number(4))
+
+
+def _openssh_format(data: bytes) -> str | None:
+    fields = _Fields(data.removeprefix(OPENSSH_MAGIC))
+    cipher, _derivation, _derivation_options = fields.string(), fields.string(), fields.string()
+    public_keys = [fields.string() for _ in range(fields.number(4))]
+    private = fields.string()
     if cipher == b"none":  # the private part then opens with the same check number twice
-        is_whole = at == len(data) and private[:4] == private[4:8]
+        is_whole = not fields.rest and private[:4] == private[4:8]
     else:
-        is_whole = len(data) - at in (0, AUTHENTICATION_TAG_BYTES)
+        is_whole = len(fields.rest) in (0, AUTHENTICATION_TAG_BYTES)
     return "openssh" if is_whole and public_keys and private and len(private) % 8 == 0 else None
+
+
+def _openpgp_format(data: bytes) -> str | None:
+    """A secret key packet, followed by whole packets of its identities, signatures and subkeys."""
+    fields = _Fields(data)
+    tag, key = _openpgp_packet(fields)
+    if tag != OPENPGP_SECRET_KEY or len(key) < OPENPGP_LEAST_KEY_BYTES:
+        return None
+    while fields.rest:
+        _openpgp_packet(fields)
+    version, algorithm = key[0], key[5]
+    return "openpgp" if version in OPENPGP_VERSIONS and algorithm in OPENPGP_ALGORITHMS else None
+
+
+def _openpgp_packet(fields: _Fields) -> tuple[int, bytes]:
+    """The tag and body of the next packet, with a header of the legacy or the current form."""
+    header = fields.number(1)
+    if header < 0x80:
+        raise ValueError("a packet doesn't start with a header")
+    if header < 0xC0:
+        return header >> 2 & 0x0F, fields.take(fields.number(1 << (header & 3)))
+    length = fields.number(1)
+    if length == 255:
+        length = fields.number(4)
+    elif length >= 224:
+        raise ValueError("the packets of a key can't be sent in parts")
+    elif length >= 192:
+        length = 192 + 256 * (length - 192) + fields.number(1)
+    return header & 0x3F, fields.take(length)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cartcast.llm import queries
-from cartcast.llm.key_formats import OPENSSH_MAGIC, private_key_format
+from cartcast.llm.key_formats import KEY_BAGS, OPENSSH_MAGIC, private_key_format
 from cartcast.llm.secret_scan import PLAIN_KINDS, Secret, find_secrets, scan_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 
@@ -37,8 +37,8 @@ def b64(data):
     return base64.b64encode(data).decode()
 
 
-def armored(data, label="PRIVATE KEY"):
-    lines = textwrap.wrap(b64(data), 64)
+def armored(data, label="PRIVATE KEY", before=(), after=()):
+    lines = [*before, *textwrap.wrap(b64(data), 64), *after]
     return "\n".join([f"-----BEGIN {label}-----", *lines, f"-----END {label}-----"])
 
 
@@ -47,6 +47,15 @@ def token(header, signature_bytes):
     return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts)
 
 
+def key_store(bag):
+    return der(0x30, der(2, b"\3"), der(0x30, der(6, noise(9)), der(0xA0, der(4, bag, noise(90)))))
+
+
+def pgp_key(size):
+    return b"\4" + noise(4) + b"\1" + noise(size - 6)
+
+
+PGP_IDENTITY = b"\xb4\6nobody"
 ALGORITHM = der(0x30, der(6, noise(9)), der(5))
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(60 + n)) for n in range(8)))
 KEYS = {
@@ -55,6 +64,8 @@ KEYS = {
     "pkcs8_encrypted": der(0x30, der(0x30, der(6, noise(9)), ALGORITHM), der(4, noise(160))),
     "sec1_ec": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "dsa": der(0x30, der(2, b"\0"), *(der(2, noise(40 + n)) for n in range(5))),
+    "pkcs12": key_store(KEY_BAGS[1]),
+    "openpgp": b"\x95\1\x2c" + pgp_key(300) + PGP_IDENTITY,
     "openssh": OPENSSH_MAGIC
     + ssh_fields(b"none", b"none", b"")
     + (1).to_bytes(4)
@@ -85,6 +96,48 @@ def test_keys_are_confirmed_in_every_wrapping(name):
         assert found == [Secret("private_key", 3, 3 + len(written), name)]
 
 
+@pytest.mark.parametrize(
+    ("header", "size"),
+    [(b"\x94\x64", 100), (b"\xc5\x64", 100), (b"\xc5\xc5\xfb", 1723), (b"\xc5\xff\0\0\1\0", 256)],
+)
+def test_openpgp_keys_need_whole_packets_and_a_secret_one(header, size):
+    def block(data):
+        return armored(data, "PGP PRIVATE KEY BLOCK", ["Comment: made up (v1.0)", ""], ["=AbC1"])
+
+    key = header + pgp_key(size) + PGP_IDENTITY
+    for text in (block(key), block(key).replace("\n", "\\n")):
+        assert confirmed(text) == [Secret("private_key", 0, len(text), "openpgp")]
+    assert confirmed(block(key[:-1])) == []
+    assert confirmed(block(b"\xc6\x64" + pgp_key(100) + PGP_IDENTITY)) == []
+
+
+def test_keys_encrypted_as_a_whole_must_fill_their_cipher_blocks():
+    headers = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{noise(16).hex().upper()}", ""]
+    text = armored(noise(160), "RSA PRIVATE KEY", headers)
+    assert confirmed(text) == [Secret("private_key", 0, len(text), "pem_encrypted")]
+    assert confirmed(armored(noise(168), "RSA PRIVATE KEY", headers)) == []
+    assert confirmed(armored(noise(160), "RSA PRIVATE KEY", headers[1:])) == []
+
+
+def test_a_store_of_certificates_is_no_secret():
+    assert confirmed(b64(key_store(der(6, noise(11))))) == []
+
+
+@pytest.mark.parametrize("prefix", ["Bearer%20", "session_", "line\\n"])
+def test_a_token_is_found_behind_a_glued_prefix(prefix):
+    text = prefix + SIGNED
+    assert confirmed(text) == [Secret("signed_token", len(prefix), len(text), "HS256")]
+
+
+def test_a_key_is_found_in_a_hex_literal():
+    text = f"0x{RSA.hex()}"
+    assert confirmed(text) == [Secret("private_key", 0, len(text), "pkcs1_rsa")]
+
+
+def test_a_long_text_of_unclosed_blocks_holds_nothing():
+    assert find_secrets("Comment: -----BEGIN KEY-----\n" * 100_000) == []
+
+
 def test_lookalikes_are_not_reported():
     inner_too_long = bytearray(KEYS["pkcs8"])
     inner_too_long[10] += 9
