@@ -10,15 +10,16 @@ A query's nearest list is scanned first, to give the other lists a bound to test
 queries meet in blocks of bounded size, so neither has to fit on one machine.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import SEED, uniform_draw
@@ -105,6 +106,32 @@ class VectorIndex:
         probes = _probes_needed(sample, centroids, search)
         return cls(stored(blocks, "vector_blocks"), centroids, rotation, sizes, probes, search)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The index that ``save`` wrote. Its vectors stay in their files until a search."""
+        model = spark.read.parquet(f"{path}/model").first()
+        return cls(
+            spark.read.parquet(f"{path}/blocks"),
+            np.array(model.centroids, np.float32),
+            np.array(model.rotation, np.float32),
+            np.array(model.list_sizes),
+            model.probes,
+            Search(**json.loads(model.search)),
+        )
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The model goes last, so half an index never loads."""
+        self.blocks.write.parquet(f"{path}/blocks")
+        model = {
+            "centroids": self.centroids.tolist(),
+            "rotation": self.rotation.tolist(),
+            "list_sizes": self.list_sizes.tolist(),
+            "probes": self.probes,
+            "search": json.dumps(asdict(self.search)),
+        }
+        one_row = self.blocks.sparkSession.createDataFrame(pa.Table.from_pylist([model]))
+        one_row.write.parquet(f"{path}/model")
+
     def nearest(self, queries: DataFrame) -> DataFrame:
         """Each query's nearest rows but its own: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
