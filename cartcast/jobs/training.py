@@ -18,9 +18,15 @@ from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators import metrics
 from cartcast.operators.cleaning import model_input, require_complete
 from cartcast.operators.joins import side_by_side
-from cartcast.operators.sampling import balance_classes, holdout_side, random_split, train_side
+from cartcast.operators.sampling import (
+    balance_classes,
+    holdout_side,
+    is_held_out,
+    random_split,
+    train_side,
+)
 from cartcast.operators.scaling import moments
-from cartcast.operators.statistics import label_counts, per_table
+from cartcast.operators.statistics import per_table
 from cartcast.schema import (
     BOOLEAN,
     DOUBLE,
@@ -60,12 +66,20 @@ class TrainingRun:
     holdout: DataFrame
 
 
-def store_balanced(pairs: DataFrame, warehouse: Warehouse, negative_share: float) -> DataFrame:
-    """Replace the balanced dataset, log its label counts and return it as stored."""
+def store_balanced(
+    pairs: DataFrame, warehouse: Warehouse, negative_share: float
+) -> tuple[DataFrame, int]:
+    """Replace the balanced dataset and log its label counts.
+
+    Returns it as stored, and the number of rows that a random split of it leaves for training.
+    """
     warehouse.replace(BALANCED_DATASET, require_complete(balance_classes(pairs, negative_share)))
     balanced = warehouse.read(BALANCED_DATASET)
-    log.info("Label counts of %s: %s", BALANCED_DATASET, label_counts(balanced))
-    return balanced
+    # Not an Observation of the write: after one, Spark 4.1 can't serialize fitted logistic models.
+    per_label = (F.count_if(F.col("label") == label) for label in (0, 1))
+    *labels, train_rows = balanced.agg(*per_label, F.count_if(~is_held_out(PAIR))).first()
+    log.info("Label counts of %s: %s", BALANCED_DATASET, dict(enumerate(labels)))
+    return balanced, train_rows
 
 
 def train_serving_model(
@@ -73,8 +87,8 @@ def train_serving_model(
 ) -> TrainingRun:
     """Train, evaluate and save the model that the scoring stream loads."""
     pairs = model_input(warehouse.read(FINAL_DATASET))
-    split = random_split(store_balanced(pairs, warehouse, SERVING_NEGATIVE_SHARE), PAIR)
-    run = _fit_and_score(learner, split)
+    balanced, train_rows = store_balanced(pairs, warehouse, SERVING_NEGATIVE_SHARE)
+    run = _fit_and_score(learner, random_split(balanced, PAIR), train_rows)
     report = metrics.outcome_counts(run.holdout).select(
         metrics.f1(1).alias("f1"),
         metrics.macro_mean(metrics.recall).alias("prediction_auc"),
@@ -202,6 +216,8 @@ def _trial_split(pairs: DataFrame, negative_share: float = TRIAL_NEGATIVE_SHARE)
     return materialize(random_split(balanced, PAIR), "split")
 
 
-def _fit_and_score(learner: Boosting, split: DataFrame) -> TrainingRun:
-    model = ReorderModel.fit(learner, train_side(split), MODEL_FEATURES)
+def _fit_and_score(
+    learner: Boosting, split: DataFrame, train_rows: int | None = None
+) -> TrainingRun:
+    model = ReorderModel.fit(learner, train_side(split), MODEL_FEATURES, train_rows)
     return TrainingRun(model, split, materialize(model.score(holdout_side(split)), "holdout"))

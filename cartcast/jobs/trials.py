@@ -20,6 +20,7 @@ from cartcast.operators.sampling import (
     holdout_side,
     random_split,
     sample_count,
+    sized_exact_split,
     train_side,
 )
 from cartcast.operators.scaling import moments
@@ -44,15 +45,17 @@ FEATURE_SETS = {
 }
 
 
-def fit_and_score(learner: Learner, split: DataFrame, features: Sequence[str]) -> DataFrame:
+def fit_and_score(
+    learner: Learner, split: DataFrame, features: Sequence[str], train_rows: int | None = None
+) -> DataFrame:
     """Fit on the training side of a split, and score all of its rows."""
-    return ReorderModel.fit(learner, train_side(split), features).score(split)
+    return ReorderModel.fit(learner, train_side(split), features, train_rows).score(split)
 
 
 def logistic_trial(pairs: DataFrame) -> DataFrame:
     """Score all pairs by a logistic regression from a stratified split; log the test results."""
-    split = exact_split(pairs, PAIR, by_label=True)
-    return _keep_and_report(fit_and_score(Logistic(), split, HISTORY_FEATURES))
+    split, train_rows = sized_exact_split(pairs, PAIR, by_label=True)
+    return _keep_and_report(fit_and_score(Logistic(), split, HISTORY_FEATURES, train_rows))
 
 
 def forest_trial(pairs: DataFrame) -> DataFrame:

@@ -27,10 +27,20 @@ class ReorderModel:
     stages: PipelineModel
 
     @classmethod
-    def fit(cls, learner: Learner, train: DataFrame, features: Sequence[str]) -> Self:
-        """Fit on labelled pairs whose features are complete, and log how long it took."""
+    def fit(
+        cls,
+        learner: Learner,
+        train: DataFrame,
+        features: Sequence[str],
+        row_count: int | None = None,
+    ) -> Self:
+        """Fit on labelled pairs whose features are complete, and log how long it took.
+
+        A caller that knows their ``row_count`` saves a pass over them.
+        """
         started = time.monotonic()
-        row_count = train.count()
+        if row_count is None:
+            row_count = train.count()
         if row_count == 0:
             raise ValueError("There are no rows to train on")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -58,7 +58,12 @@ def random_split(
     rows: DataFrame, keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``side``: 'test' with the given probability, else 'train'. Equal keys stay together."""
-    return _with_side(rows, uniform_draw("split", keys, seed) < test_share)
+    return _with_side(rows, is_held_out(keys, test_share, seed))
+
+
+def is_held_out(keys: Sequence[str], test_share: float = TEST_SHARE, seed: int = SEED) -> Column:
+    """True for the rows that ``random_split`` puts on the test side."""
+    return uniform_draw("split", keys, seed) < test_share
 
 
 def exact_split(
@@ -73,20 +78,36 @@ def exact_split(
     The test rows are those with the lowest draws, so it is enough to find the last of them.
     ``keys`` must be unique. The rows are read three times, so pass a stored table.
     """
+    split, _ = sized_exact_split(rows, keys, by_label, test_share, seed)
+    return split
+
+
+def sized_exact_split(
+    rows: DataFrame,
+    keys: Sequence[str],
+    by_label: bool,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> tuple[DataFrame, int | None]:
+    """An ``exact_split`` and its number of training rows, which the split learns on its way.
+
+    The number is None if a stratum is missing or too small to have a test row.
+    """
     stratum = F.col("label").eqNullSafe(1) & F.lit(by_label)
     ticket = F.struct(uniform_draw("split", keys, seed).alias("draw"), *keys)
     tickets = rows.select(stratum.alias("stratum"), ticket.alias("ticket"))
     ticket_type = tickets.schema["ticket"].dataType
 
-    is_test = F.lit(False)
-    for value, last in _last_test_tickets(tickets, test_share):
+    is_test, strata = F.lit(False), _last_test_tickets(tickets, test_share)
+    for value, last, _ in strata:
         last_ticket = F.struct(*map(F.lit, last)).cast(ticket_type)
         is_test |= (stratum == value) & (ticket <= last_ticket)
-    return _with_side(rows, is_test)
+    saw_all = len(strata) == (2 if by_label else 1)
+    return _with_side(rows, is_test), sum(row.train_rows for row in strata) if saw_all else None
 
 
 def _last_test_tickets(tickets: DataFrame, test_share: float) -> list[Row]:
-    """Per stratum, the highest ticket that is still within its quota.
+    """Per stratum, the highest ticket that is still within its quota, and the rows beyond it.
 
     A histogram of the draws shows in which narrow range the quota runs out; only the tickets of
     that range are sorted.
@@ -98,14 +119,14 @@ def _last_test_tickets(tickets: DataFrame, test_share: float) -> list[Row]:
     last_ranges = (
         ranged.groupBy("stratum", "range")
         .count()
-        .withColumn("places", quota - before)
+        .withColumns({"places": quota - before, "train_rows": F.sum("count").over(stratum) - quota})
         .where(F.col("places").between(1, F.col("count")))
     )
     return (
         ranged.join(F.broadcast(last_ranges), ["stratum", "range"])  # two rows at most
         .withColumn("place", F.row_number().over(stratum.orderBy("ticket")))
         .where(F.col("place") == F.col("places"))
-        .select("stratum", "ticket")
+        .select("stratum", "ticket", "train_rows")
         .collect()
     )
 

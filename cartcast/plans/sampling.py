@@ -30,7 +30,8 @@ def sample_dataset_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a dataset of all positive pairs and a small share of the negative ones."""
     pairs = model_input(datasets.final_dataset(Shop.in_folder(spark, data_dir)))
-    return store_balanced(pairs, FolderWarehouse.scratch(spark), SERVING_NEGATIVE_SHARE)
+    balanced, _ = store_balanced(pairs, FolderWarehouse.scratch(spark), SERVING_NEGATIVE_SHARE)
+    return balanced
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
