@@ -32,7 +32,7 @@ from cartcast.llm.arrays import (
     struct_lists,
 )
 from cartcast.llm.corpus import id_and_text, identified, let, text_digest, words
-from cartcast.llm.shingles import min_hashes
+from cartcast.llm.jaccard_join import JaccardJoin
 from cartcast.llm.steps import never_broadcast, stored
 
 WILDCARD = "<*>"
@@ -40,11 +40,6 @@ WILDCARD = "<*>"
 # A token with one of these is a number, date, address, path or setting.
 VALUE_MARKS = "0123456789@/="
 
-# Texts are taken for near copies of one text if this share of their min-hashes are the commonest.
-NEAR_COPY_AGREEMENT = 0.6
-MIN_HASHES = 16
-SHINGLE_WORDS = 5
-
 STRANDS = "doc_id long, digest binary, strands array<struct<line: int, strand: long>>"
 
 
@@ -58,9 +53,10 @@ class TemplateRules:
     line that would need more is its own template.
 
     With ``keep_first`` the text with the least id keeps its lines, so that nothing vanishes from
-    the corpus altogether. ``spare_near_copies`` keeps the templates that recur only because their
-    documents are near copies of each other. Use it ahead of near-duplicate removal, which wouldn't
-    recognize the scraps that are otherwise left of such documents.
+    the corpus altogether. With ``spare_near_copies`` each group of near copies that ``JaccardJoin``
+    finds counts as one text, so a line has to recur across groups, and then goes from all of their
+    members. Use it ahead of near-duplicate removal, which wouldn't recognize the scraps that are
+    otherwise left of such documents.
     """
 
     min_documents: int = 5
@@ -103,40 +99,32 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules())
 def template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The ``digest`` of the text, the ``line`` number and the ``template`` of each line to drop."""
     lines = _parse_similar_lines(id_and_text(docs), rules)
-    templates = _generalize(lines, rules)
+    holder = "digest"
+    if rules.spare_near_copies:
+        lines, holder = _with_near_copy_groups(lines, docs), "component_id"
+    templates = _generalize(lines, holder, rules)
     matched = stored(
         lines.drop("tokens").join(templates.drop("template"), ["leaf", "shape"]), "matched_lines"
     )
-    holders = matched.groupBy("leaf", "pattern", "digest").agg(F.min("doc_id").alias("doc_id"))
+    holders = matched.groupBy("leaf", "pattern", holder).agg(F.min("doc_id").alias("doc_id"))
     recurring = (
         holders.groupBy("leaf", "pattern")
         .agg(F.count("*").alias("texts"), F.min("doc_id").alias("first_id"))
         .where(F.col("texts") >= rules.min_documents)
         .join(templates.drop("shape").distinct(), ["leaf", "pattern"])
     )
-    if rules.spare_near_copies:
-        spared = _held_by_near_copies(holders, id_and_text(docs))
-        recurring = recurring.join(spared, ["leaf", "pattern"], "left_anti")
     found = matched.join(stored(recurring, "recurring_templates"), ["leaf", "pattern"])
     if rules.keep_first:
         found = found.where(F.col("doc_id") != F.col("first_id"))
     return found.select("digest", "line", "template")
 
 
-def _held_by_near_copies(holders: DataFrame, texts: DataFrame) -> DataFrame:
-    """The templates whose documents mostly agree in their min-hashes."""
-    sketches = min_hashes(texts, SHINGLE_WORDS, MIN_HASHES).dropDuplicates(["doc_id"])
-    return (
-        holders.join(never_broadcast(sketches), "doc_id")
-        .select("leaf", "pattern", F.posexplode("least").alias("order", "shingle"))
-        .groupBy("leaf", "pattern", "order", "shingle")
-        .count()
-        .groupBy("leaf", "pattern", "order")
-        .agg((F.max("count") / F.sum("count")).alias("agreement"))
-        .groupBy("leaf", "pattern")
-        .agg(F.avg("agreement").alias("agreement"))
-        .where(F.round("agreement", 6) > NEAR_COPY_AGREEMENT)
-    )
+def _with_near_copy_groups(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """The lines with the ``component_id`` that their document shares with its near copies."""
+    members = JaccardJoin(docs).components()
+    groups = members.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    groups = never_broadcast(stored(groups, "near_copy_groups"))
+    return stored(lines.join(groups, "doc_id"), "grouped_lines")
 
 
 def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -182,14 +170,14 @@ def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _generalize(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+def _generalize(lines: DataFrame, holder: str, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each leaf and shape, and its hash (``pattern``).
 
     A token stays if enough texts have it in that place of the leaf, and more than half as many as
-    have the line's median token.
+    have the line's median token. Texts that agree in the column ``holder`` count as one.
     """
     place = ["leaf", "place", "token"]
-    holders = lines.groupBy("leaf", "shape").agg(F.count_distinct("digest").alias("texts"))
+    holders = lines.groupBy("leaf", "shape").agg(F.count_distinct(holder).alias("texts"))
     examples = lines.select("leaf", "shape", "tokens").dropDuplicates(["leaf", "shape"])
     shapes = stored(examples.join(holders, ["leaf", "shape"]), "line_shapes")
     tokens = shapes.select("leaf", "shape", "texts", F.posexplode("tokens").alias(*place[1:]))

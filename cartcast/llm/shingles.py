@@ -100,25 +100,6 @@ def shared_shingles(texts: DataFrame, profiles: DataFrame, width: int) -> DataFr
     )
 
 
-def min_hashes(texts: DataFrame, width: int, count: int) -> DataFrame:
-    """Per text with words, its ``least`` shingle in each of ``count`` random orders.
-
-    Two texts agree in about that share of the orders which their sets have in common.
-    """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salts = mix(np.arange(count, dtype=np.uint64))
-        for chunk in chunks(batches, "text"):
-            shingles, bounds = shingle_sets(chunk, width)
-            rows = np.flatnonzero(np.diff(bounds))
-            orders = (mix(shingles.view(np.uint64) + salt) for salt in salts)
-            least = np.column_stack([np.minimum.reduceat(order, bounds[rows]) for order in orders])
-            per_row = lists(count * np.arange(len(rows) + 1), least.ravel().view(np.int64))
-            yield pa.record_batch({"doc_id": chunk["doc_id"].take(rows), "least": per_row})
-
-    return texts.mapInArrow(sketch, "doc_id long, least array<long>")
-
-
 def shingle_sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of a batch's texts laid end to end, and the bounds of each text's."""
     parts = [_sets_of(chunk["text"], width) for chunk in chunks([batch], "text")]

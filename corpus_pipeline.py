@@ -21,7 +21,7 @@ from cartcast.llm.steps import stored
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# The lines of a much-copied article recur too. It stays whole, for the next stage to keep once.
+# A much-copied article counts as one text. Its own lines stay, for the next stage to keep once.
 LINE_RULES = TemplateRules(spare_near_copies=True)
 
 # One epoch at most, because repeating documents would undo the deduplication.

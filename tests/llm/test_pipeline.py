@@ -35,6 +35,28 @@ def test_every_stage_takes_effect(spark):
     assert set(ids["packing"]) == set(ids["source_mixing"])
 
 
+def without_boilerplate(spark, texts):
+    docs = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long"))
+    return dict(row[:2] for row in corpus_pipeline.drop_boilerplate(spark, docs, "").collect())
+
+
+def test_a_large_group_of_near_copies_does_not_shield_a_footer(spark):
+    def footer(author):
+        return f"Thanks for reading\nPosted by {prose(1, author)} in the general forum"
+
+    copies = {n: f"{prose(200, 0)}\n{prose(3, 100 + n)}" for n in range(60)}
+    unrelated = {n: prose(80, n) for n in range(60, 72)}
+    texts = {n: f"{body}\n{footer(0)}" for n, body in copies.items()}
+    texts |= {n: f"{body}\n{footer(n)}" for n, body in unrelated.items()}
+    assert without_boilerplate(spark, texts) == copies | unrelated
+
+
+def test_texts_too_different_for_near_copies_lose_what_they_share(spark):
+    own = {n: prose(40, n) for n in range(8)}
+    texts = {n: f"{prose(160, 100)}\n{rest}" for n, rest in own.items()}
+    assert without_boilerplate(spark, texts) == own
+
+
 def test_empty_table(spark):
     assert not any(stage_results(spark, []).values())
 
