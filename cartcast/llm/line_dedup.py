@@ -47,10 +47,11 @@ STRANDS = "doc_id long, digest binary, strands array<struct<line: int, strand: l
 class TemplateRules:
     """What counts as a recurring template.
 
-    It occurs in ``min_documents`` different texts and has ``min_constants`` tokens that are no
-    wildcards. The tree branches on ``leading_tokens`` tokens. Besides the masked values, at most
-    ``max_fields`` tokens of a line, and at most ``max_field_share`` of them, become wildcards; a
-    line that would need more is its own template.
+    It occurs in ``min_documents`` different texts. A template with wildcards needs
+    ``min_constants`` other tokens; a line with fewer is left unmasked, and so recurs only verbatim,
+    white space aside. The tree branches on ``leading_tokens`` tokens. Besides the masked values, at
+    most ``max_fields`` tokens of a line, and at most ``max_field_share`` of them, become wildcards;
+    a line that would need more is its own template.
 
     With ``keep_first`` the text with the least id keeps its lines, so that nothing vanishes from
     the corpus altogether. With ``spare_near_copies`` each group of near copies that ``JaccardJoin``
@@ -133,6 +134,9 @@ def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     A line's tokens are dealt in turn into one strand more than it may have fields, so one strand
     has no field and is the same in all lines of the template. Prose has no such strand, however
     large the corpus and crowded its leaf, and is dismissed for a few hashes per line.
+
+    A line with too few constants to be generalized keeps its values, and has one strand and a leaf
+    to itself.
     """
     texts = texts.withColumn("digest", text_digest())
     strands = stored(
@@ -152,10 +156,13 @@ def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     def wanted_lines(lines: Column) -> Column:
         return F.transform("wanted", lambda number: F.struct(number, F.get(lines, number)))
 
-    def masked(token: Column) -> Column:
-        return F.when(token.rlike(f"[{VALUE_MARKS}]"), WILDCARD).otherwise(token)
+    def constant(token: Column) -> Column:
+        return F.when(~token.rlike(f"[{VALUE_MARKS}]"), token)
 
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
+    is_verbatim = F.size(F.array_compact("constants")) < rules.min_constants
+    masked = F.transform("constants", lambda token: F.coalesce(token, F.lit(WILDCARD)))
+    depth = F.when(is_verbatim, F.size("tokens")).otherwise(rules.leading_tokens)
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth), is_verbatim)
     picked = F.inline(let(F.split("text", "\n"), wanted_lines)).alias("line", "content")
     return stored(
         texts.drop("digest")
@@ -163,9 +170,11 @@ def _parse_similar_lines(texts: DataFrame, rules: TemplateRules) -> DataFrame:
         .select("doc_id", "text", "wanted", text_digest().alias("digest"))
         .select("doc_id", "digest", picked)
         .where(F.isnotnull("content"))
-        .withColumn("tokens", F.transform(words(F.col("content")), masked))
+        .withColumn("tokens", words(F.col("content")))
+        .withColumn("constants", F.transform("tokens", constant))
+        .withColumn("tokens", F.when(is_verbatim, F.col("tokens")).otherwise(masked))
         .withColumns({"leaf": leaf, "shape": F.xxhash64("tokens")})
-        .drop("content"),
+        .drop("content", "constants"),
         "parsed_lines",
     )
 
@@ -222,8 +231,6 @@ def _strands(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> Iterato
         tokens = find_words(texts)
         is_value = np.zeros(len(tokens.starts), bool)
         is_value[np.searchsorted(tokens.ends, np.flatnonzero(is_mark[texts.data]), "right")] = True
-        hashes = span_hashes(texts.data, tokens.starts, tokens.ends)
-        hashes[is_value] = 0
 
         feeds, rows = np.flatnonzero(texts.data == ord("\n")), owners(tokens.bounds)
         feeds_before = np.searchsorted(feeds, tokens.starts)
@@ -231,20 +238,23 @@ def _strands(batches: Iterator[pa.RecordBatch], rules: TemplateRules) -> Iterato
         sizes, rows = ends - firsts, rows[firsts]
         numbers = feeds_before[firsts] - np.searchsorted(feeds, texts.bounds)[rows]
         bounds, places = bounds_of(sizes), ranges(np.zeros_like(sizes), sizes)
+        token_line = owners(bounds)
+        is_verbatim = group_sums((~is_value).astype(np.int64), bounds) < rules.min_constants
+        hashes = span_hashes(texts.data, tokens.starts, tokens.ends)
+        hashes[is_value & ~is_verbatim[token_line]] = 0
         placed = mix(hashes + (places + 1).view(np.uint64) * GOLDEN)
         leaves = group_sums(placed * (places < rules.leading_tokens), bounds)
         leaves += sizes.view(np.uint64)
 
         counts = 1 + np.minimum(rules.max_fields, sizes * rules.max_field_share).astype(np.int64)
-        token_line, strand_line = owners(bounds), owners(bounds_of(counts))
+        counts[is_verbatim] = 1
+        strand_line = owners(bounds_of(counts))
         strands = mix(leaves)[strand_line]
         np.add.at(strands, bounds_of(counts)[token_line] + places % counts[token_line], placed)
-        telling = group_sums((~is_value).astype(np.int64), bounds) >= rules.min_constants
-        strands, lines = strands[telling[strand_line]], strand_line[telling[strand_line]]
         found = struct_lists(
-            rows[lines],
+            rows[strand_line],
             len(chunk),
-            line=numbers[lines].astype(np.int32),
+            line=numbers[strand_line].astype(np.int32),
             strand=strands.view(np.int64),
         )
         yield chunk.select(["doc_id", "digest"]).append_column("strands", found)

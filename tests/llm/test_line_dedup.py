@@ -2,14 +2,7 @@ from collections import Counter
 
 from cartcast.llm import queries
 from cartcast.llm.line_dedup import TemplateRules, drop_template_lines
-from tests.llm.corpora import (
-    ODD_TEXTS,
-    documents,
-    prose,
-    stored_texts,
-    with_clashing_columns,
-    words_of,
-)
+from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 
 
 def test_templates_generalize_fields_and_spare_everything_else(spark):
@@ -35,9 +28,24 @@ def test_templates_generalize_fields_and_spare_everything_else(spark):
             (0, "Posted by <*> in the forum on <*>"),
             (3, "All rights reserved."),
             (5, "You may also like this <*> <*> from our shop"),
+            (7, "Yes."),
             (8, "Page <*> of <*>"),
         ]
-        assert row.text == "\n".join(page(row.doc_id)[at] for at in (1, 2, 4, 6, 7))
+        assert row.text == "\n".join(page(row.doc_id)[at] for at in (1, 2, 4, 6))
+
+
+def test_lines_with_few_constants_go_when_they_recur_verbatim(spark):
+    # The notices and addresses are made up for the test.
+    repeated = ["Advertisement", "Copyright 2024", "https://example.com/a", "版权所有", "1 2 3 4 5"]
+
+    def own(n):
+        rare = "Sponsored" if n < 4 else "Other"
+        return [f"Copyright {n}", f"https://example.com/{n}", f"1 2 3 4 {10 + n}", " ", rare]
+
+    texts = [(n, "\n".join(repeated + own(n))) for n in range(5)]
+    rows = drop_template_lines(documents(spark, texts)).collect()
+    assert {row.doc_id: row.text.split("\n") for row in rows} == {n: own(n) for n in range(5)}
+    assert all(row.dropped_lines == list(enumerate(repeated)) for row in rows)
 
 
 def test_copies_count_once_and_the_first_text_can_keep_its_lines(spark):
@@ -66,7 +74,7 @@ def test_query_drops_all_recurring_lines_and_hardly_any_others(spark, medium_dir
     assert len(rows) == len(texts)
     for row in rows:
         lines = texts[row.doc_id].split("\n")
-        recurring = {n for n, line in enumerate(lines) if holders[line] >= 5 and words_of(line)[1:]}
+        recurring = {n for n, line in enumerate(lines) if holders[line] >= 5}
         assert recurring <= set(row.removed_lines)
         assert row.text == "\n".join(x for n, x in enumerate(lines) if n not in row.removed_lines)
         rare += row.n_removed - len(recurring)
