@@ -42,7 +42,7 @@ def test_cleaning_commands_write_the_texts_that_are_left(run, command, expected)
 
 
 def test_secrets_are_listed_and_an_output_is_never_replaced(run):
-    found = {"doc_id": 3, "kind": "assign", "start": 9, "end": 17, "format": None}
+    found = {"doc_id": 3, "kind": "assign", "start": 0, "end": 17, "format": None}
     assert run("secrets") == [found]
     with pytest.raises(SystemExit):
         run("secrets")

@@ -80,7 +80,9 @@ def confirmed(text):
 
 def plain_by_hand(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [(m.start(2), 0, m.end(2)) for m in re.finditer(assign, text, re.I | re.A)]
+    found = [
+        (m.start(), 0, m.end()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text)]
     return [(PLAIN_KINDS[k], a, b) for a, k, b in sorted(found) if b - a >= (6, 20, 24)[k]]
@@ -183,6 +185,21 @@ def test_spark_scan_finds_all_that_the_text_scan_finds(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, tmp_path):
+    expected = {
+        "😀 PassWord' = 'abcdef' secret=short": (1, 0, 0, "assign:2:21"),
+        f"token={'0f' * 12}": (1, 0, 1, "assign:0:30,hex:6:30"),
+        f"my_api_key: AKIA{'X' * 16}": (1, 1, 0, "assign:3:32,access:12:32"),
+        f"{'0' * 23}apikey=123456": (1, 0, 1, "hex:0:24,assign:23:36"),
+        "password=12345": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(enumerate(expected))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    for row, (*counts, spans) in zip(rows, expected.values(), strict=True):
+        assert row[1:] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_query_matches_brute_force(spark, medium_dir):
     texts, rows = stored_texts(medium_dir), queries.secret_findings(spark, medium_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
