@@ -1,4 +1,4 @@
-"""The kinds of classifier in use: their settings, and how each is fitted with MLlib."""
+"""The kinds of classifier in use: their settings, and how each is fitted."""
 
 import math
 from collections.abc import Sequence
@@ -7,10 +7,10 @@ from typing import Protocol
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from cartcast.functions.draws import SEED
+from cartcast.models.forest import grow_forest
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import checkpointed
 
@@ -66,9 +66,8 @@ class Boosting:
 class Forest:
     """A random forest whose leaves hold the share of class 1.
 
-    On a 0/1 label, regression trees choose the same splits as Gini trees. They are used because
-    MLlib's classifier merges leaves that vote for the same class, and with rare positives that
-    is nearly all of them, which leaves little to rank by.
+    MLlib's forests cache one sample count per row and tree, several times the size of the rows
+    themselves. This one keeps a byte per feature on disk and passes over that once per level.
     """
 
     trees: int = 100
@@ -77,13 +76,9 @@ class Forest:
     seed: int = SEED
 
     def fit(self, examples: DataFrame, row_count: int) -> Model:
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-        ).fit(spread_repeatably(examples, PAIR, row_count))
+        return grow_forest(
+            examples, row_count, self.trees, self.depth, self.min_leaf_rows, self.seed
+        )
 
 
 @dataclass(frozen=True)

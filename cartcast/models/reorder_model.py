@@ -66,7 +66,7 @@ class ReorderModel:
 
     @property
     def classifier(self) -> Model:
-        """The fitted MLlib model."""
+        """The fitted model, which takes the assembled features."""
         return self.stages.stages[-1]
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
