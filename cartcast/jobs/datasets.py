@@ -15,10 +15,11 @@ from cartcast.operators.history import (
     orders_in_set,
     purchase_totals,
 )
-from cartcast.operators.labels import with_label
+from cartcast.operators.labels import candidate_pairs, with_label
 from cartcast.operators.profiles import Profiles, user_profile
 from cartcast.operators.ranking import exact_medians
 from cartcast.operators.statistics import nulls_found
+from cartcast.operators.user_buckets import UserBuckets
 from cartcast.schema import HISTORY_FEATURES, PAIR, PRODUCT_PROFILE
 from cartcast.session import run_together
 from cartcast.sources.scratch import materialize
@@ -27,19 +28,33 @@ from cartcast.sources.shop import Shop
 log = logging.getLogger(__name__)
 
 
-def history_totals(shop: Shop) -> DataFrame:
+def history_totals(shop: Shop, buckets: UserBuckets | None = None) -> DataFrame:
     """Purchase totals over all orders; a user's empty orders count under a null product."""
-    return purchase_totals(order_history(shop.orders, shop.history_lines))
+    buckets = buckets or UserBuckets.measure(shop.orders, shop.history_lines)
+    history = order_history(shop.orders, shop.history_lines, buckets.even_parts)
+    return buckets.reduce(history, purchase_totals)
 
 
-def product_totals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def history_pairs(shop: Shop) -> DataFrame:
+    """The users and products that ``history_totals`` has a row for."""
+    buckets = UserBuckets.measure(shop.orders, shop.history_lines)
+    history = order_history(shop.orders, shop.history_lines, buckets.even_parts)
+    return buckets.reduce(history, candidate_pairs)
+
+
+def product_totals(
+    lines: DataFrame, orders: DataFrame, buckets: UserBuckets | None = None
+) -> DataFrame:
     """Purchase totals of the lines that have a product and one of the given orders."""
-    return purchase_totals(lines_with_order(drop_null_keys(lines, ["product_id"]), orders))
+    buckets = buckets or UserBuckets.measure(orders, lines)
+    purchases = lines_with_order(drop_null_keys(lines, ["product_id"]), orders, buckets.even_parts)
+    return buckets.reduce(purchases, purchase_totals)
 
 
 def feature_tables(shop: Shop) -> dict[str, DataFrame]:
     """The user, product and pair tables by name, from a single aggregation of the history."""
-    totals = materialize(history_totals(shop), "totals")
+    buckets = UserBuckets.measure(shop.orders, shop.history_lines)
+    totals = buckets.store(history_totals(shop, buckets), "totals")
     return {
         "user_features": features.user_features(shop.orders, totals, shop.products),
         "product_features": features.product_features(totals),
@@ -49,8 +64,9 @@ def feature_tables(shop: Shop) -> dict[str, DataFrame]:
 
 def final_dataset(shop: Shop) -> DataFrame:
     """Every user and product of the history with its label and 17 features, nulls not filled."""
-    labelled = with_label(history_totals(shop), shop.target_lines, shop.orders)
-    totals = materialize(labelled, "totals")
+    buckets = UserBuckets.measure(shop.orders, shop.history_lines)
+    labelled = with_label(history_totals(shop, buckets), shop.target_lines, shop.orders)
+    totals = buckets.store(labelled, "totals")
     users, products = run_together(
         shop.spark,
         lambda: materialize(features.user_features(shop.orders, totals, shop.products), "users"),
@@ -70,18 +86,19 @@ def baseline_scores(shop: Shop) -> DataFrame:
     )
 
 
-def history_only_totals(shop: Shop) -> DataFrame:
+def history_only_totals(shop: Shop, buckets: UserBuckets | None = None) -> DataFrame:
     """Purchase totals of the 'prior' orders alone, labelled from the 'train' orders alone."""
-    totals = product_totals(shop.history_lines, orders_in_set(shop.orders, "prior"))
+    totals = product_totals(shop.history_lines, orders_in_set(shop.orders, "prior"), buckets)
     return with_label(totals, shop.target_lines, orders_in_set(shop.orders, "train"))
 
 
 def history_only_profiles(shop: Shop) -> Profiles:
     """The statistics of pairs, users and products over the 'prior' orders."""
     profile = user_profile(orders_in_set(shop.orders, "prior"), shop.history_lines)
+    buckets = UserBuckets.measure(shop.orders, shop.history_lines)
     totals, users = run_together(
         shop.spark,
-        lambda: materialize(history_only_totals(shop), "totals"),
+        lambda: buckets.store(history_only_totals(shop, buckets), "totals"),
         lambda: materialize(profile, "users"),
     )
     return Profiles(features.with_pair_stats(totals), users, features.product_profile(totals))

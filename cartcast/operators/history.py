@@ -13,21 +13,37 @@ def orders_in_set(orders: DataFrame, eval_set: str) -> DataFrame:
     return orders.where(F.col("eval_set") == eval_set)
 
 
-def lines_with_order(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each line with its order's columns. Lines of unknown orders are dropped."""
+def lines_with_order(
+    lines: DataFrame, orders: DataFrame, even_parts: int | None = None
+) -> DataFrame:
+    """Each line with its order's columns. Lines of unknown orders are dropped.
+
+    A caller that knows no order to be huge may give the number of ``even_parts`` to join in, each
+    small enough for a task's memory. The lines are then not sorted.
+    """
+    if even_parts:
+        return _join_in_parts(orders, lines, even_parts, "inner")
     return orders.join(lines, "order_id")
 
 
-def order_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def order_history(orders: DataFrame, lines: DataFrame, even_parts: int | None = None) -> DataFrame:
     """Every order with each of its lines; an order without lines has one row of null line fields.
 
     This is a left join. It is written as two parts because Spark can split a huge order over
-    tasks in an inner join, but not on the optional side of an outer join.
+    tasks in an inner join, but not on the optional side of an outer join. With ``even_parts``,
+    as in ``lines_with_order``, there is no such order.
     """
+    if even_parts:
+        return _join_in_parts(orders, lines, even_parts, "left")
     empty_orders = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
     return stack([lines_with_order(lines, orders), empty_orders])
 
 
+def _join_in_parts(orders: DataFrame, lines: DataFrame, parts: int, how: str) -> DataFrame:
+    hashed = orders.repartition(parts, "order_id").hint("shuffle_hash")
+    return hashed.join(lines.repartition(parts, "order_id"), "order_id", how)
+
+
 def with_shelf(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add each product's aisle and department, both null for a null or unknown product."""
     shelves = products.select("product_id", "aisle_id", "department_id")

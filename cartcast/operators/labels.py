@@ -20,9 +20,17 @@ def target_pairs(target_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def with_label(pairs: DataFrame, target_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``label`` to distinct pairs: 1 if a target line of the user has the product, else 0."""
-    bought = target_pairs(target_lines, orders).withColumn("label", F.lit(1))
-    return pairs.join(bought, PAIR, "left").fillna({"label": 0})
+    """Add ``label`` to distinct pairs: 1 if a target line of the user has the product, else 0.
+
+    The join is by user, like those for the user's features, so the pairs move at most once for
+    all of them. A user's basket holds each product once, however many lines repeat it.
+    """
+    basket = F.collect_list("product_id").alias("_basket")
+    baskets = target_pairs(target_lines, orders).groupBy("user_id").agg(basket)
+    is_bought = F.array_contains("_basket", F.col("product_id"))
+    return attach(pairs, baskets, ["user_id"]).select(
+        *PAIR, *pairs.drop(*PAIR).columns, F.when(is_bought, 1).otherwise(0).alias("label")
+    )
 
 
 def with_target_flag(rows: DataFrame, target_lines: DataFrame, orders: DataFrame) -> DataFrame:

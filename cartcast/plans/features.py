@@ -44,8 +44,7 @@ def user_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each product that a user bought before by whether it is in their last basket."""
     shop = Shop.in_folder(spark, data_dir)
-    pairs = labels.candidate_pairs(history.order_history(shop.orders, shop.history_lines))
-    labelled = labels.with_label(pairs, shop.target_lines, shop.orders)
+    labelled = labels.with_label(datasets.history_pairs(shop), shop.target_lines, shop.orders)
     flagged = labels.with_target_flag(labelled, shop.target_lines, shop.orders)
     return flagged.select("user_id", "product_id", "label", "has_target")
 

@@ -1,10 +1,11 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.sources.filesystem import make_temporary_folder
+from cartcast.sources.filesystem import make_temporary_folder, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -43,6 +44,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but joins and groupings of the result by ``key`` don't shuffle it.
+
+    Spark takes a table's buckets from the catalog, so the table is listed until it is opened.
+    """
+    spark, table = rows.sparkSession, f"spark_catalog.default.cartcast_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, format="parquet", path=qualified(spark, scratch_path(spark, purpose)))
+    try:
+        return spark.table(table).toDF(*rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeps the partitioning and the order within partitions."""
     shared_folder(rows.sparkSession)
