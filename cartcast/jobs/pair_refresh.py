@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cartcast.jobs.datasets import product_totals
 from cartcast.operators.features import order_counts, with_pair_stats, with_recency
 from cartcast.operators.joins import stack
+from cartcast.operators.key_filter import KeyFilter
+from cartcast.operators.user_buckets import bucket_count
 from cartcast.schema import BIGINT, DOUBLE, INT, PAIR, PAIR_FEATURES, layout
 from cartcast.sources.scratch import materialize
 from cartcast.stores.batch_tables import KeyedTable, keep_highest
@@ -56,8 +58,12 @@ class PairFeatureTable:
         if self._table.has(delivery_id):
             return
         delivered = materialize(_delivered_totals(delivery_id, orders, lines), "delivery")
-        of_buyers = self._table.read().join(delivered, "user_id", "left_semi")
-        merged = stack([of_buyers, delivered]).groupBy(*PAIR).agg(
+        buyers = materialize(delivered.select("user_id").distinct(), "buyers")
+        buyer_ids = buyers.select(F.col("user_id").cast(BIGINT))
+        stored = KeyFilter.of(buyer_ids, buyers.count()).possible(self._table.read())
+        both = stack([stored, delivered])
+        buckets = bucket_count(orders.sparkSession, both.count())
+        merged = both.repartition(buckets, "user_id").groupBy(*PAIR).agg(
             *(F.sum(name).alias(name) for name in SUMS),
             F.max("last_order").alias("last_order"),
             F.min("first_delivery").alias("first_delivery"),
@@ -67,7 +73,8 @@ class PairFeatureTable:
         has_changed = (F.col("last_delivery") == delivery_id) | (
             F.col("total_orders") != F.col("orders_before")
         )
-        self._table.add(delivery_id, _with_features(merged, orders).where(has_changed))
+        of_buyers = merged.join(buyers, "user_id", "left_semi")
+        self._table.add(delivery_id, _with_features(of_buyers, orders).where(has_changed))
 
     def features(self) -> DataFrame:
         """Every pair's six features."""

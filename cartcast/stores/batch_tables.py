@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartcast.operators.key_filter import split_by_keys
 from cartcast.session import small_table
 from cartcast.sources import filesystem
 from cartcast.stores.commits import NOTHING, Commit, CommitLog
 
 COMPACT_AFTER_BATCHES = 64
+FILTER_FROM_BYTES = 2**20
 CHANGED_SHARE_FOR_SNAPSHOT = 0.25
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -123,7 +125,10 @@ class KeyedTable(BatchTable):
         self._write_snapshot(change(self._as_of(head)), head)
 
     def read(self) -> DataFrame:
-        """One row per key. Snapshot rows that no later batch touches bypass the merge."""
+        """One row per key. Snapshot rows that no later batch touches bypass the merge.
+
+        Those of a large snapshot are told apart where they lie, so few of them are shuffled.
+        """
         return self._as_of(self._log.head())
 
     def superseded_folders(self) -> list[str]:
@@ -145,9 +150,13 @@ class KeyedTable(BatchTable):
         if not snapshot:
             return self._merge(changed).select(*self.schema.names)
         settled, changed_keys = self._scan(snapshot), changed.select(*self.keys)
-        touched = settled.join(changed_keys, self.keys, "left_semi").unionByName(changed)
-        untouched = settled.join(changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(self._merge(touched)).select(*self.schema.names)
+        if self._bytes(snapshot) >= max(FILTER_FROM_BYTES, self._bytes(changes)):
+            touched, untouched = split_by_keys(settled, changed_keys)
+        else:
+            touched = settled.join(changed_keys, self.keys, "left_semi")
+            untouched = settled.join(changed_keys, self.keys, "left_anti")
+        merged = self._merge(touched.unionByName(changed))
+        return untouched.unionByName(merged).select(*self.schema.names)
 
     def _parts(self, head: Commit) -> tuple[list[Commit], list[Commit]]:
         """The newest snapshot, if there is one, and the changes since."""
