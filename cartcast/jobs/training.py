@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.arithmetic import ratio_or_zero
+from cartcast.models.importance import mean_score_shifts
 from cartcast.models.learners import Boosting
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators import metrics
@@ -190,18 +191,8 @@ def feature_importance(warehouse: Warehouse, model_path: str) -> DataFrame:
     """
     model = ReorderModel.load(warehouse.spark, model_path)
     pairs = model_input(warehouse.read(FINAL_DATASET))
-    blinded = {
-        name: F.when(F.col("feature") == name, mean).otherwise(F.col(name))
-        for name, (mean, _) in moments(pairs, model.features).items()
-    }
-    variants = model.score(pairs).select(
-        *model.features,
-        F.col("reorder_probability").alias("informed"),
-        F.explode(F.lit(model.features)).alias("feature"),
-    )
-    shift = F.abs(F.col("reorder_probability") - F.col("informed"))
-    rescored = model.score(variants.withColumns(blinded))
-    shifts = dict(rescored.groupBy("feature").agg(F.avg(shift)).collect())
+    means = {name: mean for name, (mean, _) in moments(pairs, model.features).items()}
+    shifts = mean_score_shifts(model, pairs, means)
     gains = dict(zip(model.features, model.classifier.featureImportances.toArray(), strict=True))
     ranked = enumerate(sorted(gains, key=gains.get, reverse=True), start=1)
     return small_table(

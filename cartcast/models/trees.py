@@ -9,7 +9,7 @@ import pyarrow
 Tree = float | list
 
 LEAVES_PER_WORD = 32
-ROWS_AT_ONCE = 128
+ROWS_AT_ONCE = 256
 
 
 def as_matrix(vectors: pyarrow.ListArray, width: int) -> numpy.ndarray:
@@ -25,11 +25,13 @@ class TreeSum:
     """
 
     def __init__(self, trees: Sequence[Tree], width: int):
-        words = []
+        words, self._large_trees = [], []
         for tree in trees:
             leaves = list(_leaves(tree, [-numpy.inf] * width, [numpy.inf] * width))
             starts = range(0, len(leaves), LEAVES_PER_WORD)
             words += [leaves[start : start + LEAVES_PER_WORD] for start in starts]
+            if len(starts) > 1:
+                self._large_trees.append(slice(len(words) - len(starts), len(words)))
 
         # The last place of a word is the value 0, for rows whose leaf lies in another word.
         self._values = numpy.zeros((len(words), LEAVES_PER_WORD + 1))
@@ -57,26 +59,30 @@ class TreeSum:
     ) -> tuple[numpy.ndarray, numpy.ndarray]:
         """Each row's sum, and per feature and row how it changes with that feature's stand-in.
 
-        A tree is looked at again only where the stand-in rules out the row's own leaf.
+        A row moves to a leaf that the stand-in allows and that only its own value had ruled out.
         """
-        ((_, instead),) = self._in_parts(numpy.array([stand_ins]))
+        ((_, instead),) = self._in_parts(numpy.tile(stand_ins, (ROWS_AT_ONCE, 1)))
         totals, changes = numpy.empty(len(rows)), numpy.empty(rows.shape[::-1])
         row_of, word_of = numpy.indices((ROWS_AT_ONCE, len(self._values))).reshape(2, -1)
         for part, allowed in self._in_parts(rows):
-            by_earlier = numpy.full_like(allowed[0], 2**LEAVES_PER_WORD - 1)
-            by_later = [by_earlier.copy()]
-            for own in allowed[::-1]:
-                by_later.append(by_later[-1] & own)
-            leaves = by_later.pop()
-            values = self._leaf_values(leaves)
+            by_all = numpy.full_like(allowed[0], 2**LEAVES_PER_WORD - 1)
+            by_all_but_one = by_all.copy()
+            for own in allowed:
+                by_all_but_one &= own
+                by_all_but_one |= by_all
+                by_all &= own
+            values = self._leaf_values(by_all)
             totals[part] = values.sum(axis=1)
+            for words in self._large_trees:
+                values[:, words] = values[:, words].sum(axis=1, keepdims=True)
             for feature, (own, other) in enumerate(zip(allowed, instead, strict=True)):
-                moved = numpy.flatnonzero((leaves & other) == 0)
-                words = word_of.take(moved)
-                reached = by_earlier.take(moved) & by_later.pop().take(moved) & other.take(words)
-                change = self._leaf_values(reached, words) - values.take(moved)
-                changes[feature, part] = numpy.bincount(row_of.take(moved), change, len(leaves))
-                by_earlier &= own
+                reached = numpy.invert(own, out=own)
+                reached &= by_all_but_one
+                reached &= other[: len(own)]
+                moved = numpy.flatnonzero(reached != 0)
+                change = self._leaf_values(reached.take(moved), word_of.take(moved))
+                change -= values.take(moved)
+                changes[feature, part] = numpy.bincount(row_of.take(moved), change, len(own))
         return totals, changes
 
     def _in_parts(self, rows: numpy.ndarray) -> Iterator[tuple[slice, numpy.ndarray]]:
