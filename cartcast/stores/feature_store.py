@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.operators.audits import duplicate_keys
 from cartcast.operators.cleaning import drop_null_keys, fill_defaults
 from cartcast.operators.joins import MAX_KEYS_TO_BROADCAST, attach
+from cartcast.operators.key_filter import KeyFilter
 from cartcast.operators.statistics import per_table
 from cartcast.schema import FEATURE_DEFAULTS, FEATURE_TABLE_KEYS
 from cartcast.session import map_together
@@ -59,24 +60,31 @@ class Collection:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """Exactly the entries whose key occurs in ``wanted``, which is read more than once."""
         keys = self._distinct_keys(wanted)
-        return self._if_few(keys) or attach(self.entries, keys, self.keys, "left_semi")
+        few = self._if_few(keys, keys.count())
+        return few or attach(self.entries, keys, self.keys, "left_semi")
 
     def covering(self, wanted: DataFrame) -> DataFrame:
         """The cheapest set of entries to join ``wanted`` to.
 
-        That is all of them if they are few, or if the keys are too many to broadcast: the join has
-        to shuffle the entries then anyway, and it can split a hot key.
+        That is all of them if they are few. If the keys are too many to broadcast, a filter of
+        their hashes stands in, so what the join shuffles follows the batch and not the collection.
         """
         if self.size_bytes < READ_WHOLE_BELOW_BYTES:
             return self.entries
-        return self._if_few(self._distinct_keys(wanted)) or self.entries
+        keys = self._distinct_keys(wanted)
+        key_count = keys.count()
+        return self._if_few(keys, key_count) or self._possible_entries(keys, key_count)
+
+    def _possible_entries(self, keys: DataFrame, key_count: int) -> DataFrame:
+        as_stored = (F.col(key).try_cast(self.stored.schema[key].dataType) for key in self.keys)
+        return KeyFilter.of(keys.select(*as_stored), key_count).possible(self.entries)
 
     def _distinct_keys(self, wanted: DataFrame) -> DataFrame:
         return drop_null_keys(wanted.select(*self.keys), self.keys).distinct()
 
-    def _if_few(self, keys: DataFrame) -> DataFrame | None:
+    def _if_few(self, keys: DataFrame, key_count: int) -> DataFrame | None:
         """The keys' entries, filtered where they lie, if the keys are few enough to broadcast."""
-        if keys.count() > MAX_KEYS_TO_BROADCAST:
+        if key_count > MAX_KEYS_TO_BROADCAST:
             return None
         return self._entries_near(keys).join(F.broadcast(keys), list(self.keys), "left_semi")
 

@@ -88,3 +88,16 @@ def test_older_slots_are_dropped_before_the_shuffle(spark):
     items = spark.range(ROWS).select(hot_key().alias("user_id"), F.col("id").alias("written_at"))
     before_shuffle = physical_plan(in_newest_slot(items)).split("Exchange")[-1]
     assert "WindowGroupLimit" in before_shuffle
+
+
+def test_a_large_batch_moves_its_own_entries_and_few_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feature_store, "MAX_KEYS_TO_BROADCAST", 1_000)
+    monkeypatch.setattr(feature_store, "READ_WHOLE_BELOW_BYTES", 0)
+    keys = ["user_id", "product_id"]
+    pairs = spark.range(ROWS).selectExpr("id DIV 30", "id % 30").toDF(*keys)
+    stored = feature_store.Collection.write(pairs, str(tmp_path / "pairs"), keys, buckets=4)
+    items = spark.range(ROWS // 30).selectExpr("int(id)", "7").toDF(*keys)
+    covering = stored.covering(items).collect()
+
+    assert set(items.collect()) <= set(covering)
+    assert len(set(covering)) == len(covering) < ROWS // 20
