@@ -39,8 +39,9 @@ def publish_feature_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = FolderWarehouse.scratch(spark)
     warehouse.replace_all(datasets.feature_tables(Shop.in_folder(spark, data_dir)))
     root = scratch_path(spark, "documents")
-    destination = DocumentStore(spark, "json", {"path": f"{root}/{COLLECTION}"})
-    feature_tables.publish_features(warehouse, destination)
+    # Every document repeats its field names, which make up most of its text.
+    options = {"path": f"{root}/{COLLECTION}", "compression": "gzip"}
+    feature_tables.publish_features(warehouse, DocumentStore(spark, "json", options))
 
     def decoded(name: str) -> DataFrame:
         fields = F.from_json("value", warehouse.read(name).schema).alias("fields")

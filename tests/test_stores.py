@@ -244,6 +244,12 @@ def test_documents_hold_exactly_their_tables_fields(spark, odd_dir):
         assert {name: repr(value) for name, value in stored.items()} == expected
 
 
+def test_stored_documents_take_a_fraction_of_their_text(spark, small_dir):
+    documents = publish_feature_documents(spark, small_dir)
+    stored = sum(filesystem.total_bytes(spark, file) for file in documents.inputFiles())
+    assert stored < documents.agg(F.sum(F.length("document"))).first()[0] / 5
+
+
 def test_any_connector_replaces_its_collections_unless_a_key_repeats(spark, tmp_path):
     store = DocumentStore(spark, "orc", {"path": f"{tmp_path}/{{collection}}"})
     store.publish(feature_tables(spark, [1, 2, 3]))
