@@ -9,8 +9,7 @@ from cartcast.jobs import datasets
 from cartcast.operators import features
 from cartcast.operators.audits import duplicate_keys, reconcile_counts
 from cartcast.operators.cleaning import drop_null_keys
-from cartcast.operators.history import order_history
-from cartcast.operators.labels import candidate_pairs, with_label, with_target_flag
+from cartcast.operators.labels import with_label, with_target_flag
 from cartcast.operators.sampling import sample_fraction
 from cartcast.operators.statistics import (
     column_types,
@@ -114,7 +113,7 @@ def reconcile_features(shop: Shop, warehouse: Warehouse) -> DataFrame:
         {
             "user_features": shop.orders.select("user_id").distinct(),
             "product_features": shop.products,
-            "up_features": candidate_pairs(order_history(shop.orders, shop.history_lines)),
+            "up_features": datasets.history_pairs(shop),
             "history_lines": shop.history_lines,
         }
     )
