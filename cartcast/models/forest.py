@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import uniform_draw
-from cartcast.models.trees import Tree, TreeSum, as_matrix
+from cartcast.models.trees import ROOT, Tree, TreeSum, as_matrix
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import materialize
 
 BINS = 32
 ROWS_FOR_THRESHOLDS = 10_000
 ROWS_PER_BLOCK = 2**17
-ROOT = 1  # the children of node n are 2n and 2n + 1
 
 # How often a bootstrap sample takes a row, by a 16-bit draw: the Poisson distribution of mean 1.
 TIMES_TAKEN = numpy.searchsorted(

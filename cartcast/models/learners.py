@@ -10,7 +10,9 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
 from cartcast.functions.draws import SEED
+from cartcast.models.boosting import boost
 from cartcast.models.forest import grow_forest
+from cartcast.models.mllib_trees import mllib_thresholds
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import checkpointed
 
@@ -18,6 +20,9 @@ MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 2_000_000
 MAX_SMALL_TASKS = 64
 
+# A pass over blocks costs less per row than one of MLlib's, but more to start.
+MIN_ROWS_FOR_BLOCKS = 200_000
+
 
 def fitting_tasks(row_count: int) -> int:
     """The number of parts that the training rows are cut into.
@@ -31,20 +36,30 @@ def fitting_tasks(row_count: int) -> int:
 
 def spread_repeatably(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Checkpoint rows in even parts and a fixed order, which makes MLlib's sampling repeatable."""
-    spread = rows.repartition(fitting_tasks(row_count), *keys)
-    return checkpointed(spread.sortWithinPartitions(*keys))
+    return checkpointed(_in_fixed_order(rows, keys, row_count))
+
+
+def _in_fixed_order(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    return rows.repartition(fitting_tasks(row_count), *keys).sortWithinPartitions(*keys)
 
 
 class Learner(Protocol):
     """Settings from which a model can be fitted."""
 
     def fit(self, examples: DataFrame, row_count: int) -> Model:
-        """Fit on ``row_count`` pairs that have a ``label`` and a ``features`` vector."""
+        """Fit on ``row_count`` pairs that have a ``label``.
+
+        Their features come both as the vector ``features`` and as the cheaper array ``values``.
+        """
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. Fitting takes one pass over the data per tree and level."""
+    """Gradient-boosted trees. Fitting takes one pass over the data per tree and level.
+
+    Many rows are packed into blocks first. That gives the trees that MLlib gives, except that of
+    equally good splits the first is taken, where MLlib's rounding decides.
+    """
 
     trees: int
     depth: int
@@ -53,13 +68,18 @@ class Boosting:
     seed: int = SEED
 
     def fit(self, examples: DataFrame, row_count: int) -> Model:
+        if row_count >= MIN_ROWS_FOR_BLOCKS:
+            ordered = _in_fixed_order(examples, PAIR, row_count)
+            thresholds = mllib_thresholds(ordered, row_count, self.seed)
+            settings = self.trees, self.depth, self.learning_rate, self.min_leaf_rows
+            return boost(examples, row_count, thresholds, *settings)
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
-        ).fit(spread_repeatably(examples, PAIR, row_count))
+        ).fit(spread_repeatably(examples.drop("values"), PAIR, row_count))
 
 
 @dataclass(frozen=True)

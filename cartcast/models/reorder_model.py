@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.scores import predicted_label
@@ -44,7 +44,8 @@ class ReorderModel:
         if row_count == 0:
             raise ValueError("There are no rows to train on")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        examples = assembler.transform(train).select(*PAIR, "label", "features")
+        values = _as_array(features).alias("values")
+        examples = assembler.transform(train).select(*PAIR, "label", "features", values)
         classifier = learner.fit(examples, row_count)
         log.info("Fitted %s on %d rows in %.1f s", learner, row_count, time.monotonic() - started)
         return cls(PipelineModel([assembler, classifier]))
@@ -83,3 +84,7 @@ class ReorderModel:
         return scored.select(*rows.columns, probability.alias("reorder_probability")).withColumn(
             "prediction", predicted_label(F.col("reorder_probability"))
         )
+
+
+def _as_array(features: Sequence[str]) -> Column:
+    return F.array(*(F.col(name).cast("double") for name in features))

@@ -8,13 +8,17 @@ import pyarrow
 # A tree is a leaf's value or [feature, threshold, left, right]; up to the threshold rows go left.
 Tree = float | list
 
+ROOT = 1  # while a tree grows, the children of node n are 2n and 2n + 1
 LEAVES_PER_WORD = 32
 ROWS_AT_ONCE = 256
 
 
 def as_matrix(vectors: pyarrow.ListArray, width: int) -> numpy.ndarray:
-    """Arrays of one length as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(-1, width)
+    """Complete arrays of one length as the rows of a matrix."""
+    matrix = vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    if numpy.isnan(matrix).any():
+        raise ValueError("A null or NaN is left in the model input")
+    return matrix
 
 
 class TreeSum:
