@@ -4,13 +4,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy
 import pyarrow
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.models.mllib_trees import weighted_trees
 from cartcast.models.reorder_model import ReorderModel
-from cartcast.models.trees import Tree, TreeSum
-from cartcast.sources.scratch import scratch_path
+from cartcast.models.trees import TreeSum
 
 
 def mean_score_shifts(
@@ -21,7 +20,7 @@ def mean_score_shifts(
     One pass serves all features. Without pairs the result is empty.
     """
     features = model.features
-    trees = TreeSum(_weighted_trees(pairs.sparkSession, model.classifier), len(features))
+    trees = TreeSum(weighted_trees(pairs.sparkSession, model.classifier), len(features))
     replacements = [stand_ins[name] for name in features]
 
     def add_up(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
@@ -35,22 +34,3 @@ def mean_score_shifts(
 
     sums = pairs.select(*features).mapInArrow(add_up, "feature string, shift double, pairs long")
     return dict(sums.groupBy("feature").agg(F.sum("shift") / F.sum("pairs")).collect())
-
-
-def _weighted_trees(spark: SparkSession, classifier: GBTClassificationModel) -> list[Tree]:
-    """The trees whose sum is the model's margin, from the table of nodes that MLlib saves."""
-    path = scratch_path(spark, "trees")
-    classifier.save(path)
-    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
-    nodes = {(tree, node.id): node for tree, node in stored}
-    weights = classifier.treeWeights
-
-    def below(tree: int, node_id: int) -> Tree:
-        node = nodes[tree, node_id]
-        if node.leftChild < 0:
-            return node.prediction * weights[tree]
-        (threshold,) = node.split.leftCategoriesOrThreshold
-        children = below(tree, node.leftChild), below(tree, node.rightChild)
-        return [node.split.featureIndex, threshold, *children]
-
-    return [below(tree, 0) for tree in range(len(weights))]

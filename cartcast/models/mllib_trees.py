@@ -2,14 +2,17 @@
 
 import json
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
 import numpy
+import pyarrow
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartcast.models.trees import Tree, TreeSum, as_matrix
 from cartcast.sources.scratch import scratch_path
 
 BINS = 32
@@ -116,3 +119,36 @@ def _node_rows(nodes: Mapping[int, Node]) -> list[tuple]:
         sums = [float(rows), rows * value, numpy.nan]
         found.append((number, value, numpy.nan, sums, rows, gain, *children, split))
     return found
+
+
+def weighted_trees(spark: SparkSession, classifier: GBTClassificationModel) -> list[Tree]:
+    """The trees whose sum is the model's margin, from the table of nodes that MLlib saves."""
+    path = scratch_path(spark, "trees")
+    classifier.save(path)
+    stored = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
+    nodes = {(tree, node.id): node for tree, node in stored}
+    weights = classifier.treeWeights
+
+    def below(tree: int, node_id: int) -> Tree:
+        node = nodes[tree, node_id]
+        if node.leftChild < 0:
+            return node.prediction * weights[tree]
+        (threshold,) = node.split.leftCategoriesOrThreshold
+        children = below(tree, node.leftChild), below(tree, node.rightChild)
+        return [node.split.featureIndex, threshold, *children]
+
+    return [below(tree, 0) for tree in range(len(weights))]
+
+
+def boosted_probability(
+    spark: SparkSession, classifier: GBTClassificationModel
+) -> Callable[[Column], Column]:
+    """The model's class 1 probability of an array of features, found for a batch at a time."""
+    width = classifier.numFeatures
+    trees = TreeSum(weighted_trees(spark, classifier), width)
+
+    @F.arrow_udf("double")
+    def probability(values: pyarrow.Array) -> pyarrow.Array:
+        return pyarrow.array(1 / (1 + numpy.exp(-2 * trees.totals(as_matrix(values, width)))))
+
+    return probability

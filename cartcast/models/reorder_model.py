@@ -2,11 +2,13 @@
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.ml import Model, PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import predicted_label
 from cartcast.models.learners import Learner
+from cartcast.models.mllib_trees import boosted_probability
 from cartcast.schema import PAIR
 from cartcast.stores.commits import CommitLog
 
@@ -76,8 +79,9 @@ class ReorderModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``reorder_probability`` and a 0/1 ``prediction`` to a table or a stream."""
-        scored = self.stages.transform(rows)
-        if "probability" in scored.columns:
+        if isinstance(self.classifier, GBTClassificationModel):
+            scored, probability = rows, self._boosted_probability(_as_array(self.features))
+        elif "probability" in (scored := self.stages.transform(rows)).columns:
             probability = vector_to_array(F.col("probability"))[1]
         else:
             probability = F.col("prediction")  # a forest predicts the share of class 1 itself
@@ -85,6 +89,10 @@ class ReorderModel:
             "prediction", predicted_label(F.col("reorder_probability"))
         )
 
+    @cached_property
+    def _boosted_probability(self) -> Callable[[Column], Column]:
+        return boosted_probability(SparkSession.active(), self.classifier)
+
 
 def _as_array(features: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("double") for name in features))

@@ -3,7 +3,8 @@
 import numpy
 import pytest
 from pyspark.errors import PythonException
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import uniform_draw
@@ -74,3 +75,16 @@ def test_unfit_rows_are_refused(spark, monkeypatch, column, value, complaint):
     pairs = made_up_pairs(spark, 100).withColumn(column, spoilt)
     with pytest.raises(PythonException, match=complaint):
         ReorderModel.fit(Boosting(trees=1, depth=1), pairs, FEATURES)
+
+
+def test_batches_get_the_scores_that_mllib_gives_row_by_row(spark, monkeypatch):
+    pairs = made_up_pairs(spark, 6_000)
+    model = ReorderModel.fit(Boosting(trees=3, depth=6), pairs.where("user_id < 4000"), FEATURES)
+    by_row = model.stages.transform(pairs).withColumn("chance", vector_to_array("probability")[1])
+    expected = spark_frame(by_row.select(*PAIR, "chance", "prediction"), PAIR)
+    monkeypatch.setattr(GBTClassificationModel, "transform", lambda *_: pytest.fail("row by row"))
+    found = spark_frame(model.score(pairs), PAIR)
+
+    numpy.testing.assert_allclose(found.reorder_probability, expected.chance, rtol=1e-12)
+    assert (found.prediction == expected.prediction).all()
+    assert model.score(pairs.where("user_id < 0")).collect() == []
