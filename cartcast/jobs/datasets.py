@@ -62,9 +62,9 @@ def feature_tables(shop: Shop) -> dict[str, DataFrame]:
     }
 
 
-def final_dataset(shop: Shop) -> DataFrame:
+def final_dataset(shop: Shop, buckets: UserBuckets | None = None) -> DataFrame:
     """Every user and product of the history with its label and 17 features, nulls not filled."""
-    buckets = UserBuckets.measure(shop.orders, shop.history_lines)
+    buckets = buckets or UserBuckets.measure(shop.orders, shop.history_lines)
     labelled = with_label(history_totals(shop, buckets), shop.target_lines, shop.orders)
     totals = buckets.store(labelled, "totals")
     users, products = run_together(

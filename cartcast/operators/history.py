@@ -39,9 +39,25 @@ def order_history(orders: DataFrame, lines: DataFrame, even_parts: int | None =
     return stack([lines_with_order(lines, orders), empty_orders])
 
 
+def lines_of_other_orders(
+    lines: DataFrame, orders: DataFrame, even_parts: int | None = None
+) -> DataFrame:
+    """The lines of none of the orders. With ``even_parts`` they lie ready for a join in those."""
+    if even_parts:
+        lines = _in_parts(lines, even_parts)
+        orders = _in_parts(orders, even_parts).hint("shuffle_hash")
+    return lines.join(orders, "order_id", "left_anti")
+
+
 def _join_in_parts(orders: DataFrame, lines: DataFrame, parts: int, how: str) -> DataFrame:
-    hashed = orders.repartition(parts, "order_id").hint("shuffle_hash")
-    return hashed.join(lines.repartition(parts, "order_id"), "order_id", how)
+    hashed = _in_parts(orders, parts).hint("shuffle_hash")
+    return hashed.join(_in_parts(lines, parts), "order_id", how)
+
+
+def _in_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows dealt out by order, into no fewer parts than Spark would insist on for a join."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(parts, least), "order_id")
 
 
 def with_shelf(rows: DataFrame, products: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from cartcast.sources.scratch import materialize_in_buckets
 
 ROWS_PER_BUCKET = 1_000_000
 MIN_ROWS_PER_BUCKET = 50_000
+ORDER_RANGE_BITS = 6
 
 
 def bucket_count(spark: SparkSession, row_count: int) -> int:
@@ -34,13 +35,19 @@ class UserBuckets:
 
     @classmethod
     def measure(cls, orders: DataFrame, lines: DataFrame) -> Self:
-        """The buckets for some orders and their lines, from one pass over a key column of each."""
-        spark = orders.sparkSession
+        """The buckets for some orders and their lines, from a key column of each.
+
+        No order has more lines than the range of ids it lies in, and ranges are cheaper to count.
+        Orders are counted singly only where that bound doesn't settle the matter.
+        """
+        spark, id_range = orders.sparkSession, F.shiftright("order_id", ORDER_RANGE_BITS)
         (order_count, most_orders), (line_count, most_lines) = run_together(
             spark,
             lambda: _rows_and_largest_group(orders, "user_id"),
-            lambda: _rows_and_largest_group(lines, "order_id"),
+            lambda: _rows_and_largest_group(lines.select(id_range.alias("ids")), "ids"),
         )
+        if most_orders <= ROWS_PER_BUCKET < most_orders * most_lines:
+            _, most_lines = _rows_and_largest_group(lines, "order_id")
         is_even = most_orders * max(most_lines, 1) <= ROWS_PER_BUCKET
         return cls(bucket_count(spark, order_count + line_count), is_even)
 

@@ -1,10 +1,11 @@
 """Pairs stay with their user once they are added up, and a busy user's lines are combined first."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from cartcast.jobs import datasets
+from cartcast.jobs import backtest, datasets
 from cartcast.operators import user_buckets
 from cartcast.operators.labels import with_label
 from cartcast.operators.user_buckets import UserBuckets
@@ -46,3 +47,33 @@ def test_a_busy_users_lines_are_combined_before_they_meet(shop, odd_dir, monkeyp
         ["user_id", "product_id"],
     ]
     assert_matches_sql(datasets.final_dataset(shop), FINAL_DATASET_SQL, odd_dir)
+
+
+@pytest.mark.parametrize(
+    ("order_id", "is_even", "is_counted_singly"),
+    [("id", True, False), ("id % 40", True, True), ("id % 2", False, True)],
+)
+def test_orders_are_counted_singly_only_where_their_ranges_are_crowded(
+    spark, monkeypatch, order_id, is_even, is_counted_singly
+):
+    keys, count = [], user_buckets._rows_and_largest_group
+
+    def noting_keys(rows, key):
+        keys.append(key)
+        return count(rows, key)
+
+    monkeypatch.setattr(user_buckets, "_rows_and_largest_group", noting_keys)
+    monkeypatch.setattr(user_buckets, "ROWS_PER_BUCKET", 1_000)
+    orders = spark.range(2_000).selectExpr("id AS order_id", "id DIV 10 AS user_id")
+    lines = spark.range(2_000).selectExpr(f"{order_id} AS order_id")
+    assert UserBuckets.measure(orders, lines) == UserBuckets(4, is_even)
+    assert ("order_id" in keys) == is_counted_singly
+
+
+@pytest.mark.parametrize("parts", [3, 11])
+def test_rewound_lines_are_shuffled_by_order_once_and_not_sorted(shop, parts):
+    totals = datasets.history_totals(backtest.rewind(shop, parts), UserBuckets(parts, True))
+    assert shuffle_keys(totals) == [["user_id"], ["order_id"], ["order_id"], ["order_id"]]
+    assert "Sort" not in physical_plan(totals)
+    expected = datasets.history_totals(backtest.rewind(shop), UserBuckets(parts, False))
+    assert Counter(totals.collect()) == Counter(expected.collect())
