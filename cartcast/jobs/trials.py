@@ -76,13 +76,13 @@ def compare_trials(pairs: DataFrame) -> DataFrame:
     """One row of holdout results each for a logistic regression and a forest, on one split."""
     split = random_split(pairs, PAIR)
     learners = {"logistic": Logistic(), "forest": Forest()}
+    sizes = row_counts({"dataset_rows": split, "train_rows": train_side(split)})
 
     def scored_holdout(learner: Learner) -> DataFrame:
-        holdout = holdout_side(fit_and_score(learner, split, HISTORY_FEATURES))
+        holdout = holdout_side(fit_and_score(learner, split, HISTORY_FEATURES, sizes["train_rows"]))
         return materialize(holdout.select(*SCORED_COLUMNS, "up_times_bought"), "holdout")
 
     holdouts = map_together(pairs.sparkSession, scored_holdout, learners)
-    sizes = row_counts({"dataset_rows": split, "train_rows": train_side(split)})
     against_purchases = partial(metrics.against_baseline, baseline="up_times_bought")
     return per_table(holdouts, against_purchases, "model").select(
         "model",

@@ -15,17 +15,20 @@ from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import uniform_draw
-from cartcast.models.trees import ROOT, Tree, TreeSum, as_matrix
+from cartcast.models.trees import ROOT, Tree, TreeSum, as_matrix, leaf_places
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import materialize
 
 BINS = 32
 ROWS_FOR_THRESHOLDS = 10_000
+ROWS_PER_RECORD = 128
 ROWS_PER_BLOCK = 2**17
+MIN_ROWS_FOR_GRID = 4_000
+MAX_NODES_TO_SEARCH = 4
 
 # How often a bootstrap sample takes a row, by a 16-bit draw: the Poisson distribution of mean 1.
 TIMES_TAKEN = numpy.searchsorted(
@@ -33,6 +36,9 @@ TIMES_TAKEN = numpy.searchsorted(
     numpy.arange(2**16) + 0.5,
 ).astype(numpy.uint8)
 
+# The draws above which a row is taken once more.
+TAKEN_ABOVE = numpy.repeat(numpy.arange(2**16 - 1), numpy.diff(TIMES_TAKEN)).tolist()
+
 CHOICE = "tree long, node long, feature long, last_bin long, shares array<double>"
 
 
@@ -42,7 +48,8 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     trees = Param(Params._dummy(), "trees", "the trees as nested lists")
     width = Param(Params._dummy(), "width", "the number of features")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def probability(self, values: Column) -> Column:
+        """The mean share of class 1 for an array of features."""
         trees, width = self.getOrDefault(self.trees), self.getOrDefault(self.width)
         forest, tree_count = TreeSum(trees, width), len(trees)
 
@@ -50,7 +57,10 @@ class ForestModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         def share(vectors: pyarrow.Array) -> pyarrow.Array:
             return pyarrow.array(forest.totals(as_matrix(vectors, width)) / tree_count)
 
-        return dataset.withColumn("prediction", share(vector_to_array(F.col("features"))))
+        return share(values)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("prediction", self.probability(vector_to_array("features")))
 
 
 @dataclass
@@ -64,18 +74,14 @@ class Sapling:
 
     def label_counts(self, cells: numpy.ndarray, draws: numpy.ndarray) -> numpy.ndarray:
         """The sampled rows of a block by open node, tried feature, and bin and label."""
-        times = TIMES_TAKEN.take(draws * self.multiplier >> 16)
-        rows_in = {ROOT: numpy.flatnonzero(times > 0)}
-        for node, (feature, last_bin) in sorted(self.splits.items()):
-            rows = rows_in.pop(node)
-            is_left = cells[feature].take(rows) <= 2 * last_bin + 1
-            rows_in[2 * node] = rows.compress(is_left)
-            rows_in[2 * node + 1] = rows.compress(~is_left)
-        counts = []
-        for node, tried in self.open_nodes.items():
-            rows = rows_in[node]
+        own_draws = (draws * self.multiplier >> 16).astype(numpy.uint16)
+        times = sum((own_draws > draw).view(numpy.uint8) for draw in TAKEN_ABOVE)
+        splits = {node: (feature, 2 * last + 1) for node, (feature, last) in self.splits.items()}
+        places = leaf_places(splits, self.open_nodes, dict(enumerate(cells)), len(draws))
+        groups, counts = _rows_by_place(places * (times > 0), len(self.open_nodes)), []
+        for rows, tried in zip(groups, self.open_nodes.values(), strict=True):
             weights = times.take(rows).astype(float)
-            counts += [numpy.bincount(cells[each].take(rows), weights, 2 * BINS) for each in tried]
+            counts += _cell_counts([cells[each].take(rows) for each in tried], weights)
         return numpy.concatenate(counts, dtype=float)
 
     def grown(self, thresholds: list[numpy.ndarray], node: int = ROOT) -> Tree:
@@ -87,15 +93,34 @@ class Sapling:
         return [feature, float(thresholds[feature][last_bin]), *children]
 
 
+def _rows_by_place(places: numpy.ndarray, count: int) -> list[numpy.ndarray]:
+    """The rows at each place from 1 on. For many places, one sort beats a search for each."""
+    if count <= MAX_NODES_TO_SEARCH:
+        return [numpy.flatnonzero(places == place + 1) for place in range(count)]
+    order = places.argsort(kind="stable")
+    starts = places.searchsorted(numpy.arange(count, dtype=places.dtype), "right", order)
+    return numpy.split(order, starts)[1:]
+
+
+def _cell_counts(columns: list[numpy.ndarray], weights: numpy.ndarray) -> list[numpy.ndarray]:
+    """Per column, the weight in each cell. Many rows are counted for two columns at once."""
+    counts, size = [], 2 * BINS
+    while len(weights) >= MIN_ROWS_FOR_GRID and len(columns) > 1:
+        first, second, *columns = columns
+        both = (first * numpy.uint16(size) + second).astype(numpy.intp)
+        grid = numpy.bincount(both, weights, size**2).reshape(size, size)
+        counts += [grid.sum(axis=1), grid.sum(axis=0)]
+    return counts + [numpy.bincount(column, weights, size) for column in columns]
+
+
 def grow_forest(
     examples: DataFrame, row_count: int, trees: int, depth: int, min_leaf_rows: int, seed: int
 ) -> ForestModel:
     """Fit Gini trees whose nodes each try the square root of the number of features."""
-    rows = examples.withColumn("features", vector_to_array(F.col("features")))
-    thresholds = _thresholds(rows, row_count, seed)
+    thresholds = _thresholds(examples, row_count, seed)
     draw = F.shiftright(F.xxhash64(F.lit("bootstrap"), F.lit(seed), *PAIR), 32).cast("int")
-    drawn = rows.select("features", "label", draw.alias("draw"))
-    binned = drawn.mapInArrow(partial(_into_cells, thresholds), "cells binary, draw int")
+    drawn = examples.select("values", "label", draw.alias("draw"))
+    binned = drawn.mapInArrow(partial(_into_cells, thresholds), "cells binary, draws binary")
     binned = materialize(binned, "binned")
 
     random, width = numpy.random.default_rng(seed), len(thresholds)
@@ -138,7 +163,7 @@ def _thresholds(rows: DataFrame, row_count: int, seed: int) -> list[numpy.ndarra
     """Per feature, where to cut it into bins that hold similar shares of a bounded sample."""
     sample = rows.where(uniform_draw("bins", PAIR, seed) < ROWS_FOR_THRESHOLDS / row_count)
     thresholds = []
-    for column in numpy.array([row.features for row in sample.select("features").collect()]).T:
+    for column in numpy.array([row[0] for row in sample.select("values").collect()], float).T:
         values, copies = numpy.unique(column, return_counts=True)
         up_to, ends = copies.cumsum(), list(range(len(values) - 1))
         if len(values) > BINS:
@@ -154,22 +179,29 @@ def _thresholds(rows: DataFrame, row_count: int, seed: int) -> list[numpy.ndarra
 def _into_cells(
     thresholds: list[numpy.ndarray], batches: Iterator[pyarrow.RecordBatch]
 ) -> Iterator[pyarrow.RecordBatch]:
-    """Shrink each feature to one byte: twice its bin, plus the row's label."""
-    width = len(thresholds)
-    for batch in batches:
-        columns = as_matrix(batch["features"], width).T
+    """Shrink each feature to one byte: twice its bin, plus the row's label.
+
+    A record holds many rows, because reading records costs more than reading their bytes.
+    """
+    for batch in filter(len, batches):
+        columns = as_matrix(batch["values"], len(thresholds)).T
         bins = numpy.column_stack(list(map(numpy.searchsorted, thresholds, columns)))
         cells = (2 * bins + batch["label"].to_numpy()[:, None]).astype(numpy.uint8)
-        buffers = [None, pyarrow.py_buffer(cells.tobytes())]
-        packed = pyarrow.Array.from_buffers(pyarrow.binary(width), len(cells), buffers)
-        yield pyarrow.record_batch({"cells": packed.cast(pyarrow.binary()), "draw": batch["draw"]})
+        yield pyarrow.record_batch(
+            {"cells": _in_records(cells), "draws": _in_records(batch["draw"].to_numpy())}
+        )
+
+
+def _in_records(rows: numpy.ndarray) -> list[bytes]:
+    starts = range(0, len(rows), ROWS_PER_RECORD)
+    return [rows[start : start + ROWS_PER_RECORD].tobytes() for start in starts]
 
 
 def _blocks(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
     held = []
     for batch in filter(len, batches):
         held.append(batch)
-        if sum(map(len, held)) >= ROWS_PER_BLOCK:
+        if sum(map(len, held)) * ROWS_PER_RECORD >= ROWS_PER_BLOCK:
             yield pyarrow.concat_batches(held)
             held = []
     if held:
@@ -182,10 +214,9 @@ def _count(
     """One row of label counts per tree, whatever the size of the partition."""
     totals = {}
     for block in _blocks(batches):
-        width = len(block["cells"][0].as_py())
-        packed = numpy.frombuffer(block["cells"].buffers()[-1], numpy.uint8, len(block) * width)
-        cells = packed.reshape(-1, width).T.copy()
-        draws = block["draw"].to_numpy().view(numpy.uint32)
+        draws = numpy.frombuffer(b"".join(block["draws"].to_pylist()), numpy.uint32)
+        packed = numpy.frombuffer(b"".join(block["cells"].to_pylist()), numpy.uint8)
+        cells = packed.reshape(len(draws), -1).T.copy()
         for tree, sapling in saplings.items():
             totals[tree] = totals.get(tree, 0) + sapling.label_counts(cells, draws)
     if totals:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from cartcast.functions.draws import SEED
 from cartcast.models.boosting import boost
 from cartcast.models.forest import grow_forest
+from cartcast.models.logistic import fit_by_newton
 from cartcast.models.mllib_trees import mllib_thresholds
 from cartcast.schema import PAIR
 from cartcast.sources.scratch import checkpointed
@@ -23,6 +24,9 @@ MAX_SMALL_TASKS = 64
 # A pass over blocks costs less per row than one of MLlib's, but more to start.
 MIN_ROWS_FOR_BLOCKS = 200_000
 
+# Fewer rows than this are cheap for MLlib to cache and to pass over many times.
+MIN_ROWS_FOR_NEWTON = 1_000_000
+
 
 def fitting_tasks(row_count: int) -> int:
     """The number of parts that the training rows are cut into.
@@ -108,6 +112,9 @@ class Logistic:
     It minimizes the summed loss plus ``penalty`` times half the squared standardized weights.
     MLlib standardizes as part of the fit, but by the sample deviation, and it averages the loss.
     Scaling the penalty makes up for both, and the model then takes the features as they are.
+
+    MLlib caches the rows for its many passes. On many rows Newton's method finds the same minimum
+    in a few, without a cache.
     """
 
     penalty: float = 1.0
@@ -115,6 +122,10 @@ class Logistic:
     max_iterations: int = 500
 
     def fit(self, examples: DataFrame, row_count: int) -> Model:
+        if row_count >= MIN_ROWS_FOR_NEWTON:
+            settings = self.penalty, self.tolerance, self.max_iterations
+            if model := fit_by_newton(examples, row_count, *settings):
+                return model
         return LogisticRegression(
             family="binomial",
             regParam=self.penalty * (row_count - 1) / row_count**2,

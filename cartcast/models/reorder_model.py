@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartcast.functions.scores import predicted_label
+from cartcast.models.forest import ForestModel
 from cartcast.models.learners import Learner
+from cartcast.models.logistic import LogisticModel
 from cartcast.models.mllib_trees import boosted_probability
 from cartcast.schema import PAIR
 from cartcast.stores.commits import CommitLog
@@ -81,10 +83,10 @@ class ReorderModel:
         """Add ``reorder_probability`` and a 0/1 ``prediction`` to a table or a stream."""
         if isinstance(self.classifier, GBTClassificationModel):
             scored, probability = rows, self._boosted_probability(_as_array(self.features))
-        elif "probability" in (scored := self.stages.transform(rows)).columns:
-            probability = vector_to_array(F.col("probability"))[1]
+        elif isinstance(self.classifier, ForestModel | LogisticModel):
+            scored, probability = rows, self.classifier.probability(_as_array(self.features))
         else:
-            probability = F.col("prediction")  # a forest predicts the share of class 1 itself
+            scored, probability = self.stages.transform(rows), vector_to_array("probability")[1]
         return scored.select(*rows.columns, probability.alias("reorder_probability")).withColumn(
             "prediction", predicted_label(F.col("reorder_probability"))
         )

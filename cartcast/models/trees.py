@@ -1,6 +1,6 @@
 """Applying many decision trees to a batch of rows at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy
 import pyarrow
@@ -8,6 +8,9 @@ import pyarrow
 # A tree is a leaf's value or [feature, threshold, left, right]; up to the threshold rows go left.
 Tree = float | list
 
+# Per inner node, its feature and the last bin that goes left.
+Splits = Mapping[int, tuple[int, int]]
+
 ROOT = 1  # while a tree grows, the children of node n are 2n and 2n + 1
 LEAVES_PER_WORD = 32
 ROWS_AT_ONCE = 256
@@ -21,6 +24,24 @@ def as_matrix(vectors: pyarrow.ListArray, width: int) -> numpy.ndarray:
     return matrix
 
 
+def leaf_places(
+    splits: Splits, leaves: Iterable[int], bins: Mapping[int, numpy.ndarray], row_count: int
+) -> numpy.ndarray:
+    """Per row, the place of its leaf among the given ones, from 1; 0 if it lies in another."""
+    numbers = {leaf: number for number, leaf in enumerate(leaves, start=1)}
+    places = numpy.zeros(row_count, numpy.min_scalar_type(len(numbers)))
+    waiting = [(ROOT, numpy.ones(row_count, bool))]
+    while waiting:
+        node, members = waiting.pop()
+        if node in splits:
+            feature, last_bin = splits[node]
+            left = members & (bins[feature] <= last_bin)
+            waiting += [(2 * node + 1, members ^ left), (2 * node, left)]
+        elif node in numbers:
+            places += members.view(numpy.uint8) * places.dtype.type(numbers[node])
+    return places
+
+
 class TreeSum:
     """The sum of some trees' values.
 

@@ -50,3 +50,22 @@ def test_a_forest_learns_a_rule_without_a_sorted_copy_of_its_rows(spark, tmp_pat
     assert len(model.classifier.getOrDefault("trees")) == 5
     outcomes = model.score(pairs).select("label", "reorder_probability").distinct()
     assert sorted(outcomes.collect()) == [(0, 0.0), (1, 1.0)]
+
+
+@pytest.mark.parametrize("depth", [0, 2, 5])
+def test_labels_are_counted_as_by_following_each_row(depth):
+    random = numpy.random.default_rng(depth)
+    cells = random.integers(2 * forest.BINS, size=(5, 20_000), dtype=numpy.uint8)
+    draws = random.integers(2**32, size=20_000, dtype=numpy.uint32)
+    splits = {node: (node % 5, int(random.integers(forest.BINS))) for node in range(1, 2**depth)}
+    open_nodes = {node: [node % 5, 3, 1] for node in range(2**depth, 2 * 2**depth) if node % 7}
+
+    expected = {node: numpy.zeros((3, 2 * forest.BINS)) for node in open_nodes}
+    for row, times in zip(cells.T.tolist(), forest.TIMES_TAKEN[draws * 77 >> 16], strict=True):
+        node = 1
+        while node in splits:
+            node = 2 * node + (row[splits[node][0]] // 2 > splits[node][1])
+        for place, feature in enumerate(open_nodes.get(node, [])):
+            expected[node][place, row[feature]] += times
+    found = forest.Sapling(numpy.uint32(77), open_nodes, splits).label_counts(cells, draws)
+    numpy.testing.assert_array_equal(found, numpy.ravel(list(expected.values())))
