@@ -5,6 +5,7 @@ MLlib model. Each level of a tree takes one Spark job, which adds up residuals b
 bin. Only the smaller child of a split is counted, since its sibling has the rest of the parent's.
 """
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -17,19 +18,21 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row
 
 from cartcast.models.mllib_trees import Node, as_mllib_model
-from cartcast.models.trees import ROOT, as_matrix
+from cartcast.models.trees import ROOT, Splits, as_matrix, leaf_places
 from cartcast.sources.scratch import shared_folder
 
 ROWS_PER_BLOCK = 2**16
 ROWS_PER_TASK = 4_000_000
 MAX_SUMS_TO_FETCH = 128
 TREES_PER_CHECKPOINT = 25
+MAX_OBJECTS_TO_SEARCH = 20_000
 
-# The bins by feature and row, each row's label as -1 or 1, and the sum of the trees so far.
-Block = tuple[numpy.ndarray, numpy.ndarray, numpy.ndarray]
+# Two features share a word: the first one's bin times this, plus the second one's.
+WORD_BASE = 64
 
-# Per inner node, its feature and the last bin that goes left.
-Splits = Mapping[int, tuple[int, int]]
+# The words by couple of features and row, and each row's sum of the trees so far. The label takes
+# the second place of the last word.
+Block = tuple[numpy.ndarray, numpy.ndarray]
 
 
 def boost(
@@ -81,28 +84,29 @@ def _binned(examples: DataFrame, row_count: int, thresholds: Sequence[numpy.ndar
     cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * ROWS_PER_TASK))
     tasks = min(cores * waves, math.ceil(row_count / ROWS_PER_BLOCK))
+    width, word_count = len(thresholds), len(thresholds) // 2 + 1
 
     def shrink(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
         for batch in filter(len, batches):
-            columns = as_matrix(batch["values"], len(thresholds)).T
-            signs = 2 * batch["label"].to_numpy() - 1
-            if (numpy.abs(signs) != 1).any():
+            columns, labels = as_matrix(batch["values"], width).T, batch["label"].to_numpy()
+            if ((labels != 0) & (labels != 1)).any():
                 raise ValueError("A label is neither 0 nor 1")
-            table = numpy.array([*map(numpy.searchsorted, thresholds, columns), signs], numpy.int8)
-            yield pyarrow.record_batch({"table": [table.tobytes()]})
+            bins = numpy.zeros((2 * word_count, len(batch)), numpy.uint16)
+            bins[:width], bins[-1] = list(map(numpy.searchsorted, thresholds, columns)), labels
+            yield pyarrow.record_batch({"table": [(bins[::2] * WORD_BASE + bins[1::2]).tobytes()]})
 
     tables = examples.select("values", "label").mapInArrow(shrink, "table binary")
-    return tables.repartition(tasks).rdd.mapPartitions(partial(_into_blocks, len(thresholds)))
+    return tables.repartition(tasks).rdd.mapPartitions(partial(_into_blocks, word_count))
 
 
-def _into_blocks(width: int, tables: Iterable[Row]) -> Iterator[Block]:
+def _into_blocks(word_count: int, tables: Iterable[Row]) -> Iterator[Block]:
     def joined(parts: list[numpy.ndarray]) -> Block:
-        table = numpy.hstack(parts)
-        return table[:-1], table[-1], numpy.zeros(table.shape[1])
+        words = numpy.hstack(parts)
+        return words, numpy.zeros(words.shape[1])
 
     held = []
     for (table,) in tables:
-        held.append(numpy.frombuffer(table, numpy.int8).reshape(width + 1, -1))
+        held.append(numpy.frombuffer(table, numpy.uint16).reshape(word_count, -1))
         if sum(part.shape[1] for part in held) >= ROWS_PER_BLOCK:
             yield joined(held)
             held = []
@@ -119,12 +123,14 @@ def _grow(
     min_leaf_rows: int,
 ) -> tuple[Splits, dict[int, Node]]:
     """One regression tree: on the labels if it is the first, else on the slope of the log loss."""
-    splits, stages = {}, 1 if blocks.getNumPartitions() <= MAX_SUMS_TO_FETCH else 2
-    bin_count = max(map(len, thresholds)) + 1
+    splits, shape = {}, (len(thresholds), max(map(len, thresholds)) + 1)
+    is_few, stacked = blocks.getNumPartitions() <= MAX_SUMS_TO_FETCH, partial(numpy.stack, axis=1)
 
     def count(wanted: list[int]) -> dict[int, numpy.ndarray]:
-        parts = blocks.map(partial(_histograms, dict(splits), wanted, bin_count, unit, is_first))
-        return dict(zip(wanted, parts.treeReduce(add, stages), strict=True))
+        task = partial(_histograms, dict(splits), wanted, shape, unit, is_first)
+        parts = blocks.mapPartitions(task)
+        total = sum(map(stacked, parts.collect())) if is_few else parts.map(stacked).treeReduce(add)
+        return dict(zip(wanted, total, strict=True))
 
     level = count([ROOT])
     nodes = {ROOT: _leaf(level[ROOT][:, 0])}
@@ -160,40 +166,54 @@ def _best_split(histogram: numpy.ndarray, min_leaf_rows: int) -> tuple[float, in
     return float(gains.max()), *divmod(int(gains.argmax()), gains.shape[1])
 
 
-def _members(splits: Splits, bins: numpy.ndarray) -> dict[int, numpy.ndarray]:
-    """Per leaf, which rows of a block lie in it."""
-    members = {ROOT: numpy.ones(bins.shape[1], bool)}
-    for node, (feature, last_bin) in sorted(splits.items()):
-        members[2 * node] = members[node] & (bins[feature] <= last_bin)
-        members[2 * node + 1] = members.pop(node) ^ members[2 * node]
-    return members
+def _bins(words: numpy.ndarray, feature: int) -> numpy.ndarray:
+    word = words[feature // 2]
+    return (word & WORD_BASE - 1 if feature % 2 else word // WORD_BASE).astype(numpy.uint8)
+
+
+def _places(splits: Splits, leaves: Iterable[int], words: numpy.ndarray) -> numpy.ndarray:
+    bins = {feature: _bins(words, feature) for feature in dict(splits.values())}
+    return leaf_places(splits, leaves, bins, words.shape[1])
 
 
 def _histograms(
-    splits: Splits, nodes: Sequence[int], bin_count: int, unit: float, is_first: bool, block: Block
-) -> numpy.ndarray:
-    """Per node, the row counts and the sums of residuals of one block, by feature and bin."""
-    members, width = _members(splits, block[0]), len(block[0])
-    found = numpy.empty((len(nodes), 2, width, bin_count))
-    for node, histogram in zip(nodes, found, strict=True):
-        rows = numpy.flatnonzero(members[node])
-        bins, signs, margins = (part.take(rows, axis=-1) for part in block) if splits else block
+    splits: Splits,
+    nodes: Sequence[int],
+    shape: tuple[int, int],
+    unit: float,
+    is_first: bool,
+    blocks: Iterable[Block],
+) -> Iterator[tuple[numpy.ndarray, numpy.ndarray]]:
+    """The row counts and the sums of residuals of all a task's blocks, by node, feature and bin."""
+    # A worker searches for garbage after each task. Loaded modules need not be searched each time.
+    if len(gc.get_objects()) > MAX_OBJECTS_TO_SEARCH:
+        gc.collect()
+        gc.freeze()
+
+    # A word's features are counted at once, in a grid whose rows and columns are then added up.
+    # The real part of a cell holds its rows, and the imaginary part their residuals in units.
+    width, bin_count = shape
+    grids = numpy.zeros((math.ceil(width / 2), len(nodes), bin_count, WORD_BASE), complex)
+    cells_per_node = numpy.min_scalar_type(grids[0].size).type(bin_count * WORD_BASE)
+    for words, margins in blocks:
+        if splits:
+            places = _places(splits, nodes, words)
+            rows = numpy.flatnonzero(places != 0)
+            words = words.take(rows, axis=1) + (places.take(rows) - 1) * cells_per_node
+            margins = margins.take(rows)
+        signs = 2.0 * _bins(words, -1) - 1
         residuals = signs if is_first else 2 * (signs - numpy.tanh(margins))
-        residuals = numpy.rint(residuals / unit) * unit
-        # Two features are counted at once, in a grid whose rows and columns are then added up.
-        for first in range(0, width, 2):
-            second = min(first + 1, width - 1)
-            cells = (bins[first] * numpy.int16(bin_count) + bins[second]).astype(numpy.intp)
-            for sums, amounts in zip(histogram, (None, residuals), strict=True):
-                grid = numpy.bincount(cells, amounts, bin_count**2).reshape(bin_count, bin_count)
-                sums[first], sums[second] = grid.sum(axis=1), grid.sum(axis=0)
-    return found
+        amounts = numpy.empty(len(residuals), complex)
+        amounts.real, amounts.imag = 1, numpy.rint(residuals * (1 / unit))
+        for grid, cells in zip(grids, words[: len(grids)], strict=True):
+            numpy.add.at(grid.ravel(), cells.astype(numpy.intp), amounts)
+
+    couples = numpy.stack([grids.sum(axis=3), grids.sum(axis=2)[..., :bin_count]], axis=1)
+    found = couples.reshape(-1, len(nodes), bin_count)[:width].swapaxes(0, 1)
+    yield found.real.astype(numpy.uint32), found.imag * unit
 
 
 def _advance(splits: Splits, steps: Mapping[int, float], block: Block) -> Block:
     """The block with the step of each row's leaf added to its margin."""
-    bins, signs, margins = block
-    members = _members(splits, bins)
-    numbers = numpy.arange(len(steps), dtype=numpy.min_scalar_type(len(steps)))
-    leaves = sum(members[leaf] * number for leaf, number in zip(steps, numbers, strict=True))
-    return bins, signs, margins + numpy.take(list(steps.values()), leaves)
+    words, margins = block
+    return words, margins + numpy.take([0.0, *steps.values()], _places(splits, steps, words))

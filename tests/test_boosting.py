@@ -88,3 +88,25 @@ def test_batches_get_the_scores_that_mllib_gives_row_by_row(spark, monkeypatch):
     numpy.testing.assert_allclose(found.reorder_probability, expected.chance, rtol=1e-12)
     assert (found.prediction == expected.prediction).all()
     assert model.score(pairs.where("user_id < 0")).collect() == []
+
+
+@pytest.mark.parametrize(("width", "depth"), [(1, 0), (4, 2), (5, 7)])
+def test_a_task_adds_up_all_its_blocks_in_one_exact_histogram(width, depth):
+    random, unit = numpy.random.default_rng(width), 2.0**-30
+    bins = numpy.zeros((width // 2 * 2 + 2, 3_000), numpy.uint16)
+    bins[:width], bins[-1] = random.integers(33, size=(width, 3_000)), random.random(3_000) < 0.4
+    words, margins = bins[::2] * boosting.WORD_BASE + bins[1::2], random.normal(size=3_000)
+    splits = {node: (node % width, int(random.integers(32))) for node in range(1, 2**depth)}
+    nodes = list(range(2**depth, 2 * 2**depth, 2))
+
+    expected = numpy.zeros((2, len(nodes), width, 33))
+    residuals = numpy.rint(2 * (2.0 * bins[-1] - 1 - numpy.tanh(margins)) / unit) * unit
+    for row, residual in zip(bins.T.tolist(), residuals, strict=True):
+        node = 1
+        while node in splits:
+            node = 2 * node + (row[splits[node][0]] > splits[node][1])
+        if node in nodes:
+            expected[:, nodes.index(node), range(width), row[:width]] += [[1], [residual]]
+    blocks = zip(numpy.hsplit(words, 3), numpy.split(margins, 3), strict=True)
+    (found,) = boosting._histograms(splits, nodes, (width, 33), unit, False, blocks)
+    numpy.testing.assert_array_equal(found, expected)
