@@ -14,6 +14,7 @@ Splits = Mapping[int, tuple[int, int]]
 ROOT = 1  # while a tree grows, the children of node n are 2n and 2n + 1
 LEAVES_PER_WORD = 32
 ROWS_AT_ONCE = 256
+MIN_ROWS_PER_RUN = 8
 
 
 def as_matrix(vectors: pyarrow.ListArray, width: int) -> numpy.ndarray:
@@ -75,8 +76,8 @@ class TreeSum:
     def totals(self, rows: numpy.ndarray) -> numpy.ndarray:
         """The sum for each row."""
         totals = numpy.empty(len(rows))
-        for part, allowed in self._in_parts(rows):
-            totals[part] = self._leaf_values(numpy.bitwise_and.reduce(allowed)).sum(axis=1)
+        for part, values in self._word_values(rows):
+            totals[part] = values.sum(axis=1)
         return totals
 
     def totals_and_changes(
@@ -110,6 +111,36 @@ class TreeSum:
                 changes[feature, part] = numpy.bincount(row_of.take(moved), change, len(own))
         return totals, changes
 
+    def _word_values(self, rows: numpy.ndarray) -> Iterator[tuple[slice, numpy.ndarray]]:
+        """The leaves' values by row and word, for as many rows as fit the CPU's cache."""
+        (shared, runs), *lookups = self._lookups(rows.T.copy())
+        for start in range(0, len(rows), ROWS_AT_ONCE):
+            part = slice(start, start + ROWS_AT_ONCE)
+            reached = shared.take(runs[part], axis=0)
+            for table, bins in lookups:
+                reached &= table.take(bins[part], axis=0)
+            yield part, self._leaf_values(reached)
+
+    def _lookups(self, columns: numpy.ndarray) -> list[tuple[numpy.ndarray, numpy.ndarray]]:
+        """Tables of allowed leaves, each with every row's place in it.
+
+        Features that seldom change from row to row, such as a user's among that user's pairs,
+        share the first table, which has one entry per run of rows.
+        """
+        changes = numpy.ones(columns.shape, bool)
+        changes[:, 1:] = columns[:, 1:] != columns[:, :-1]
+        is_steady = changes.sum(axis=1) * MIN_ROWS_PER_RUN <= columns.shape[1]
+        starts = changes[is_steady].any(axis=0)
+        starts[:1] = True
+        shared = numpy.full((starts.sum(), len(self._values)), 2**LEAVES_PER_WORD - 1, numpy.uint32)
+        lookups = [(shared, starts.cumsum() - 1)]
+        for feature, (table, cuts) in enumerate(zip(self._allowed, self._cuts, strict=True)):
+            if is_steady[feature]:
+                shared &= table.take(cuts.searchsorted(columns[feature, starts]), axis=0)
+            else:
+                lookups.append((table, cuts.searchsorted(columns[feature])))
+        return lookups
+
     def _in_parts(self, rows: numpy.ndarray) -> Iterator[tuple[slice, numpy.ndarray]]:
         """The allowed leaves by feature, row and word, for as many rows as fit the CPU's cache."""
         bins = [cuts.searchsorted(column) for cuts, column in zip(self._cuts, rows.T, strict=True)]

@@ -69,3 +69,18 @@ def test_labels_are_counted_as_by_following_each_row(depth):
             expected[node][place, row[feature]] += times
     found = forest.Sapling(numpy.uint32(77), open_nodes, splits).label_counts(cells, draws)
     numpy.testing.assert_array_equal(found, numpy.ravel(list(expected.values())))
+
+
+def test_features_that_stay_the_same_for_many_rows_are_looked_up_once_per_run():
+    random = numpy.random.default_rng(2)
+    trees = [random_tree(random, depth, 4) for depth in (0, 3, 5, 8)]
+    rows, tree_sum = random.integers(-1, 10, (600, 4)).astype(float), TreeSum(trees, 4)
+    rows[:, 0], rows[:, 2] = rows[:20, 0].repeat(30), rows[:30, 2].repeat(20)
+
+    (shared, _), *by_row = tree_sum._lookups(rows.T)
+    assert len(shared) <= 40 and len(by_row) == 2
+    expected = [sum(walk(tree, row) for tree in trees) for row in rows]
+    numpy.testing.assert_allclose(tree_sum.totals(rows), expected, atol=1e-12)
+    shuffled = random.permutation(len(rows))
+    assert (tree_sum.totals(rows[shuffled]) == tree_sum.totals(rows)[shuffled]).all()
+    assert tree_sum.totals(rows[:0]).size == 0
