@@ -144,14 +144,16 @@ def compare_boosted(
 ) -> DataFrame:
     """Fit the contenders side by side on one split, save ``keep`` and return a row on each."""
     split = _trial_split(model_input(warehouse.read(FINAL_DATASET)))
-    runs = map_together(warehouse.spark, partial(_fit_and_score, split=split), contenders)
+    train_rows = train_side(split).count()
+    fit = partial(_fit_and_score, split=split, train_rows=train_rows)
+    runs = map_together(warehouse.spark, fit, contenders)
     runs[keep].model.save(warehouse.spark, model_path)
 
     holdouts = {name: run.holdout for name, run in runs.items()}
     against_order_rate = partial(metrics.against_baseline, baseline="up_order_rate")
     return per_table(holdouts, against_order_rate, "model").select(
         "model",
-        F.lit(train_side(split).count()).cast("bigint").alias("train_rows"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         *metrics.OUTCOMES,
         metrics.f1(1).alias("f1"),
         metrics.macro_mean(metrics.recall).alias("prediction_auc"),

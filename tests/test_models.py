@@ -164,6 +164,19 @@ def test_the_comparison_saves_the_chosen_contender(spark, warehouse, tmp_path):
     assert ReorderModel.load(spark, str(tmp_path)).classifier.getNumTrees == 5
 
 
+def test_contenders_share_one_count_of_their_rows(warehouse, tmp_path, monkeypatch):
+    given, fit = [], ReorderModel.fit
+
+    def noting_counts(learner, train, features, row_count):
+        given.append((row_count, train.count()))
+        return fit(learner, train, features, row_count)
+
+    monkeypatch.setattr(ReorderModel, "fit", noting_counts)
+    contenders = {"deep": Boosting(trees=1, depth=2), "compact": Boosting(trees=1, depth=1)}
+    report = training.compare_boosted(warehouse, str(tmp_path), contenders).collect()
+    assert given == [(row.train_rows, row.train_rows) for row in report]
+
+
 def test_the_learning_curve_falls(warehouse):
     curve = spark_frame(training.learning_curve(warehouse, FEW_TREES), ["trees"])
 
