@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.arithmetic import ratio_or_zero
 from cartcast.models.importance import mean_score_shifts
 from cartcast.models.learners import Boosting
+from cartcast.models.losses import log_losses_by_tree
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.operators import metrics
 from cartcast.operators.cleaning import model_input, require_complete
@@ -170,12 +171,7 @@ def learning_curve(warehouse: Warehouse, learner: Boosting = SERVING_MODEL) -> D
     pairs = model_input(warehouse.read(FINAL_DATASET))
     split = _trial_split(pairs, SERVING_NEGATIVE_SHARE)
     model = ReorderModel.fit(learner, train_side(split), MODEL_FEATURES)
-
-    def log_losses(side: DataFrame) -> list[float]:
-        deviances = model.classifier.evaluateEachIteration(model.with_vectors(side))
-        return [deviance / 2 for deviance in deviances]
-
-    train, holdout = log_losses(train_side(split)), log_losses(holdout_side(split))
+    train, holdout = log_losses_by_tree(model, train_side(split), holdout_side(split))
     best = holdout.index(min(holdout))
     return small_table(
         warehouse.spark,

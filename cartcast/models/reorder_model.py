@@ -49,7 +49,7 @@ class ReorderModel:
         if row_count == 0:
             raise ValueError("There are no rows to train on")
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        values = _as_array(features).alias("values")
+        values = as_array(features).alias("values")
         examples = assembler.transform(train).select(*PAIR, "label", "features", values)
         classifier = learner.fit(examples, row_count)
         log.info("Fitted %s on %d rows in %.1f s", learner, row_count, time.monotonic() - started)
@@ -82,9 +82,9 @@ class ReorderModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``reorder_probability`` and a 0/1 ``prediction`` to a table or a stream."""
         if isinstance(self.classifier, GBTClassificationModel):
-            scored, probability = rows, self._boosted_probability(_as_array(self.features))
+            scored, probability = rows, self._boosted_probability(as_array(self.features))
         elif isinstance(self.classifier, ForestModel | LogisticModel):
-            scored, probability = rows, self.classifier.probability(_as_array(self.features))
+            scored, probability = rows, self.classifier.probability(as_array(self.features))
         else:
             scored, probability = self.stages.transform(rows), vector_to_array("probability")[1]
         return scored.select(*rows.columns, probability.alias("reorder_probability")).withColumn(
@@ -96,5 +96,6 @@ class ReorderModel:
         return boosted_probability(SparkSession.active(), self.classifier)
 
 
-def _as_array(features: Sequence[str]) -> Column:
+def as_array(features: Sequence[str]) -> Column:
+    """The features as one array of doubles."""
     return F.array(*(F.col(name).cast("double") for name in features))

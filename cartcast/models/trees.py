@@ -51,11 +51,12 @@ class TreeSum:
     """
 
     def __init__(self, trees: Sequence[Tree], width: int):
-        words, self._large_trees = [], []
+        words, self._large_trees, self._last_words = [], [], []
         for tree in trees:
             leaves = list(_leaves(tree, [-numpy.inf] * width, [numpy.inf] * width))
             starts = range(0, len(leaves), LEAVES_PER_WORD)
             words += [leaves[start : start + LEAVES_PER_WORD] for start in starts]
+            self._last_words.append(len(words) - 1)
             if len(starts) > 1:
                 self._large_trees.append(slice(len(words) - len(starts), len(words)))
 
@@ -80,6 +81,12 @@ class TreeSum:
             totals[part] = values.sum(axis=1)
         return totals
 
+    def running_totals(self, rows: numpy.ndarray) -> Iterator[tuple[slice, numpy.ndarray]]:
+        """For some of the rows at a time, each one's sum after every tree."""
+        for part, values in self._word_values(rows):
+            sums = values.cumsum(axis=1)
+            yield part, sums.take(self._last_words, axis=1) if self._large_trees else sums
+
     def totals_and_changes(
         self, rows: numpy.ndarray, stand_ins: Sequence[float]
     ) -> tuple[numpy.ndarray, numpy.ndarray]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.draws import uniform_draw
 from cartcast.models import boosting, learners
 from cartcast.models.learners import Boosting
+from cartcast.models.losses import log_losses_by_tree
 from cartcast.models.reorder_model import ReorderModel
 from cartcast.schema import PAIR
 from tests.comparison import spark_frame
@@ -110,3 +111,15 @@ def test_a_task_adds_up_all_its_blocks_in_one_exact_histogram(width, depth):
     blocks = zip(numpy.hsplit(words, 3), numpy.split(margins, 3), strict=True)
     (found,) = boosting._histograms(splits, nodes, (width, 33), unit, False, blocks)
     numpy.testing.assert_array_equal(found, expected)
+
+
+def test_batches_get_the_losses_that_mllib_gives_row_by_row(spark, monkeypatch):
+    pairs = made_up_pairs(spark, 6_000)
+    sides = pairs.where("user_id < 4000"), pairs.where("user_id >= 4000")
+    model = ReorderModel.fit(Boosting(trees=3, depth=6), sides[0], FEATURES)
+    deviances = [model.classifier.evaluateEachIteration(model.with_vectors(side)) for side in sides]
+    monkeypatch.delattr(GBTClassificationModel, "evaluateEachIteration")
+    *found, of_nothing = log_losses_by_tree(model, *sides, pairs.where("user_id < 0"))
+
+    numpy.testing.assert_allclose(found, numpy.divide(deviances, 2), rtol=1e-12)
+    numpy.testing.assert_array_equal(of_nothing, [numpy.nan] * 3)
