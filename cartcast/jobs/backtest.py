@@ -13,6 +13,7 @@ from cartcast.operators import metrics
 from cartcast.operators.cleaning import model_input
 from cartcast.operators.history import lines_of_other_orders
 from cartcast.operators.joins import attach, stack
+from cartcast.operators.key_filter import having_keys
 from cartcast.operators.labels import with_target_flag
 from cartcast.operators.sampling import balance_classes
 from cartcast.operators.statistics import label_counts
@@ -30,13 +31,14 @@ def rewind(shop: Shop, even_parts: int | None = None) -> Shop:
 
     Given the ``even_parts`` in which the history will be joined, its lines are moved only once.
     """
-    earlier = materialize(_with_is_last(shop.orders).where("NOT is_last"), "earlier-orders")
-    orders = materialize(_with_is_last(earlier), "rewound-orders")
-    targets = materialize(orders.where("is_last").select("order_id"), "target-orders")
+    earlier = _with_is_last(shop.orders).where("NOT is_last").select(*shop.orders.columns)
+    orders = materialize(earlier, "rewound-orders")
+    last_orders = _with_is_last(orders).where("is_last").select("order_id")
+    targets = materialize(last_orders, "target-orders")
     return shop.with_tables(
-        basket_orders=orders.select(*shop.orders.columns),
+        basket_orders=orders,
         order_products_prior=lines_of_other_orders(shop.history_lines, targets, even_parts),
-        order_products_train=shop.history_lines.join(targets, "order_id", "left_semi"),
+        order_products_train=having_keys(shop.history_lines, targets),
     )
 
 
@@ -53,7 +55,8 @@ def backtest(shop: Shop, learner: Boosting = SERVING_MODEL) -> DataFrame:
         lambda: model_input(final_dataset(rewind(shop, buckets.even_parts), buckets)),
         lambda: model_input(final_dataset(shop, buckets)),
     )
-    present = with_target_flag(pairs, shop.target_lines, shop.orders).where("has_target")
+    flagged = with_target_flag(pairs, shop.target_lines, shop.orders, in_buckets=True)
+    present = flagged.where("has_target")
     train = materialize(balance_classes(past, SERVING_NEGATIVE_SHARE), "balanced-past")
     class_sizes = label_counts(train).values()
     if all(class_sizes):

@@ -72,7 +72,9 @@ def final_dataset(shop: Shop, buckets: UserBuckets | None = None) -> DataFrame:
         lambda: materialize(features.user_features(shop.orders, totals, shop.products), "users"),
         lambda: materialize(features.product_features(totals), "products"),
     )
-    return features.assemble_dataset(features.with_pair_stats(totals), users, products)
+    # A bucket bounds a task's share of the users, and hashing them saves sorting all pairs.
+    pairs = features.with_pair_stats(totals)
+    return features.assemble_dataset(pairs, users.hint("shuffle_hash"), products)
 
 
 def baseline_scores(shop: Shop) -> DataFrame:

@@ -49,6 +49,12 @@ class KeyFilter:
         return rows.join(F.broadcast(self.words), is_set, how)
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that join to a stored table of keys; few of the others are shuffled."""
+    found, _ = split_by_keys(rows, keys)
+    return found
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that join to a stored table of keys, and the rest, of which few are shuffled."""
     key_filter = KeyFilter.of(keys, keys.count())

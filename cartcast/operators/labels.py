@@ -33,11 +33,16 @@ def with_label(pairs: DataFrame, target_lines: DataFrame, orders: DataFrame) ->
     )
 
 
-def with_target_flag(rows: DataFrame, target_lines: DataFrame, orders: DataFrame) -> DataFrame:
+def with_target_flag(
+    rows: DataFrame, target_lines: DataFrame, orders: DataFrame, in_buckets: bool = False
+) -> DataFrame:
     """Add ``has_target``: whether the user's last basket is known.
 
-    Where it isn't, a label of 0 says nothing about the product.
+    Where it isn't, a label of 0 says nothing about the product. Rows that lie ``in_buckets`` by
+    user, which bound a task's share of the users, are not sorted for the join.
     """
     known = lines_with_order(target_lines, orders).select("user_id").distinct()
+    if in_buckets:
+        known = known.hint("shuffle_hash")
     flagged = attach(rows, known.withColumn("has_target", F.lit(True)), ["user_id"])
     return flagged.fillna({"has_target": False})

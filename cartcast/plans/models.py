@@ -127,4 +127,5 @@ def _history_only_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def _flagged_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.in_folder(spark, data_dir)
     pairs = model_input(datasets.final_dataset(shop))
-    return materialize(with_target_flag(pairs, shop.target_lines, shop.orders), "model-input")
+    flagged = with_target_flag(pairs, shop.target_lines, shop.orders, in_buckets=True)
+    return materialize(flagged, "model-input")

@@ -7,7 +7,7 @@ import pytest
 
 from cartcast.jobs import backtest, datasets
 from cartcast.operators import user_buckets
-from cartcast.operators.labels import with_label
+from cartcast.operators.labels import with_label, with_target_flag
 from cartcast.operators.user_buckets import UserBuckets
 from cartcast.plans.features_sql import FINAL_DATASET_SQL
 from cartcast.sources.shop import Shop
@@ -77,3 +77,19 @@ def test_rewound_lines_are_shuffled_by_order_once_and_not_sorted(shop, parts):
     assert "Sort" not in physical_plan(totals)
     expected = datasets.history_totals(backtest.rewind(shop), UserBuckets(parts, False))
     assert Counter(totals.collect()) == Counter(expected.collect())
+
+
+def test_stored_pairs_are_not_sorted_for_their_joins(shop):
+    dataset = datasets.final_dataset(shop)
+    flagged = with_target_flag(dataset, shop.target_lines, shop.orders, in_buckets=True)
+    assert re.findall(r"(\w+Join) \[user_id", physical_plan(flagged)) == ["ShuffledHashJoin"] * 2
+    expected = with_target_flag(dataset, shop.target_lines, shop.orders)
+    assert Counter(flagged.collect()) == Counter(expected.collect())
+
+
+def test_rewound_target_lines_are_picked_before_they_are_shuffled(shop):
+    past = backtest.rewind(shop)
+    above_scan = physical_plan(past.target_lines).split("FileScan")[0]
+    assert "BroadcastHashJoin" in above_scan.split("Exchange")[-1]
+    expected = shop.history_lines.exceptAll(past.history_lines)
+    assert Counter(past.target_lines.collect()) == Counter(expected.collect())
