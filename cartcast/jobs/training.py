@@ -146,11 +146,14 @@ def compare_boosted(
     """Fit the contenders side by side on one split, save ``keep`` and return a row on each."""
     split = _trial_split(model_input(warehouse.read(FINAL_DATASET)))
     train_rows = train_side(split).count()
-    fit = partial(_fit_and_score, split=split, train_rows=train_rows)
-    runs = map_together(warehouse.spark, fit, contenders)
-    runs[keep].model.save(warehouse.spark, model_path)
+    models = ReorderModel.fit_all(contenders, train_side(split), MODEL_FEATURES, train_rows)
+    models[keep].save(warehouse.spark, model_path)
 
-    holdouts = {name: run.holdout for name, run in runs.items()}
+    def scored_holdout(model: ReorderModel) -> DataFrame:
+        measured = "label", "prediction", "reorder_probability", "up_order_rate"
+        return materialize(model.score(holdout_side(split)).select(*measured), "holdout")
+
+    holdouts = map_together(warehouse.spark, scored_holdout, models)
     against_order_rate = partial(metrics.against_baseline, baseline="up_order_rate")
     return per_table(holdouts, against_order_rate, "model").select(
         "model",

@@ -3,26 +3,32 @@
 Bins, loss, splits and leaves follow the rules of MLlib's ``GBTClassifier``, and the result is an
 MLlib model. Each level of a tree takes one Spark job, which adds up residuals by node, feature and
 bin. Only the smaller child of a split is counted, since its sibling has the rest of the parent's.
+Several models of the same rows share the blocks and the jobs.
 """
 
 import gc
 import math
+import time
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import islice
 from operator import add
+from typing import NamedTuple
 
 import numpy
 import pyarrow
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cartcast.models.mllib_trees import Node, as_mllib_model
 from cartcast.models.trees import ROOT, Splits, as_matrix, leaf_places
+from cartcast.session import run_together
 from cartcast.sources.scratch import shared_folder
 
 ROWS_PER_BLOCK = 2**16
 ROWS_PER_TASK = 4_000_000
+BLOCKS_AT_ONCE = 8
 MAX_SUMS_TO_FETCH = 128
 TREES_PER_CHECKPOINT = 25
 MAX_OBJECTS_TO_SEARCH = 20_000
@@ -30,48 +36,86 @@ MAX_OBJECTS_TO_SEARCH = 20_000
 # Two features share a word: the first one's bin times this, plus the second one's.
 WORD_BASE = 64
 
-# The words by couple of features and row, and each row's sum of the trees so far. The label takes
-# the second place of the last word.
+# The words by couple of features and row, and the sum of the trees so far by model and row. The
+# label takes the second place of the last word.
 Block = tuple[numpy.ndarray, numpy.ndarray]
 
+# Per model, the splits of its growing tree and the nodes to count next.
+Wanted = Mapping[int, tuple[Splits, Sequence[int]]]
+
+
+class Settings(NamedTuple):
+    """What may differ between models that are fitted on the same blocks."""
+
+    trees: int
+    depth: int
+    learning_rate: float
+    min_leaf_rows: int
+
+    def weight(self, number: int) -> float:
+        """The weight of a tree, counted from 1."""
+        return 1.0 if number == 1 else self.learning_rate
+
 
 def boost(
     examples: DataFrame,
     row_count: int,
     thresholds: Sequence[numpy.ndarray],
-    trees: int,
-    depth: int,
-    learning_rate: float,
-    min_leaf_rows: int,
-) -> GBTClassificationModel:
-    """Fit on all rows' ``values`` and ``label``; the model doesn't depend on their partitioning."""
-    shared_folder(examples.sparkSession)
+    models: Sequence[Settings],
+) -> list[tuple[GBTClassificationModel, float]]:
+    """Fit models on all rows' ``values`` and ``label``.
+
+    A model depends neither on the rows' partitioning nor on the other models. Each comes with the
+    seconds for which it waited while passes were made for the others alone.
+    """
+    spark = examples.sparkSession
+    shared_folder(spark)
     # Residuals lie within 4 of 0. As multiples of this unit they add up without rounding.
     unit = 2.0 ** (row_count.bit_length() - 51)
-    weights, grown = [1.0] + [learning_rate] * (trees - 1), []
-    kept = [_keep(_binned(examples, row_count, thresholds))]
+    shape = len(thresholds), max(map(len, thresholds)) + 1
+    most_trees = max(settings.trees for settings in models)
+    grown, waited = [[] for _ in models], numpy.zeros(len(models))
+    kept = [_keep(_binned(examples, row_count, thresholds, len(models)))]
     try:
-        for number, weight in enumerate(weights, start=1):
-            if number % TREES_PER_CHECKPOINT == 0 and number < trees:
+        for number in range(1, most_trees + 1):
+            if number % TREES_PER_CHECKPOINT == 0 and number < most_trees:
                 kept[-1].checkpoint()
-            splits, nodes = _grow(kept[-1], unit, number == 1, thresholds, depth, min_leaf_rows)
-            grown.append(nodes)
+            trees = {
+                model: _GrowingTree(thresholds, settings)
+                for model, settings in enumerate(models)
+                if number <= settings.trees
+            }
+            while growing := {model: tree for model, tree in trees.items() if tree.wanted}:
+                started = time.monotonic()
+                _add_levels(growing, kept[-1], shape, unit, number == 1)
+                is_waiting = [model not in growing for model in range(len(models))]
+                waited[is_waiting] += time.monotonic() - started
+            for model, tree in trees.items():
+                grown[model].append(tree.nodes)
             if len(kept) > 1:
                 kept.pop(0).unpersist()
-            steps = {node: weight * nodes[node].value for node in nodes.keys() - splits.keys()}
-            kept.append(_keep(kept[-1].map(partial(_advance, splits, steps))))
+            steps = {model: (tree.splits, tree.steps(number)) for model, tree in trees.items()}
+            kept.append(_keep(kept[-1].map(partial(_advance, steps))))
     finally:
         for blocks in kept:
             blocks.unpersist()
+    finish = partial(_finished, spark, len(thresholds))
+    endings = (partial(finish, *fit) for fit in zip(models, grown, strict=True))
+    return list(zip(run_together(spark, *endings), waited.tolist(), strict=True))
+
+
+def _finished(
+    spark: SparkSession, width: int, settings: Settings, trees: Sequence[Mapping[int, Node]]
+) -> GBTClassificationModel:
     return as_mllib_model(
-        examples.sparkSession,
-        grown,
-        weights,
-        len(thresholds),
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=float(learning_rate),
-        minInstancesPerNode=min_leaf_rows,
+        spark,
+        trees,
+        [settings.weight(number) for number in range(1, settings.trees + 1)],
+        width,
+        maxIter=settings.trees,
+        maxDepth=settings.depth,
+        stepSize=float(settings.learning_rate),
+        minInstancesPerNode=settings.min_leaf_rows,
     )
 
 
@@ -79,7 +123,9 @@ def _keep(blocks: RDD) -> RDD:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _binned(examples: DataFrame, row_count: int, thresholds: Sequence[numpy.ndarray]) -> RDD:
+def _binned(
+    examples: DataFrame, row_count: int, thresholds: Sequence[numpy.ndarray], model_count: int
+) -> RDD:
     """The rows as blocks, in whole waves of tasks over the cores."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
     waves = math.ceil(row_count / (cores * ROWS_PER_TASK))
@@ -96,13 +142,14 @@ def _binned(examples: DataFrame, row_count: int, thresholds: Sequence[numpy.ndar
             yield pyarrow.record_batch({"table": [(bins[::2] * WORD_BASE + bins[1::2]).tobytes()]})
 
     tables = examples.select("values", "label").mapInArrow(shrink, "table binary")
-    return tables.repartition(tasks).rdd.mapPartitions(partial(_into_blocks, word_count))
+    into_blocks = partial(_into_blocks, word_count, model_count)
+    return tables.repartition(tasks).rdd.mapPartitions(into_blocks)
 
 
-def _into_blocks(word_count: int, tables: Iterable[Row]) -> Iterator[Block]:
+def _into_blocks(word_count: int, model_count: int, tables: Iterable[Row]) -> Iterator[Block]:
     def joined(parts: list[numpy.ndarray]) -> Block:
         words = numpy.hstack(parts)
-        return words, numpy.zeros(words.shape[1])
+        return words, numpy.zeros((model_count, words.shape[1]))
 
     held = []
     for (table,) in tables:
@@ -114,41 +161,57 @@ def _into_blocks(word_count: int, tables: Iterable[Row]) -> Iterator[Block]:
         yield joined(held)
 
 
-def _grow(
+class _GrowingTree:
+    """A regression tree that grows by a level when it gets the histograms of ``wanted`` nodes."""
+
+    def __init__(self, thresholds: Sequence[numpy.ndarray], settings: Settings):
+        self.splits, self.nodes, self.wanted = {}, {}, [ROOT]
+        self._thresholds, self._settings, self._parents = thresholds, settings, {}
+
+    def add_level(self, histograms: Iterable[numpy.ndarray]) -> None:
+        """Split the wanted nodes and their siblings wherever that gains something."""
+        level = dict(zip(self.wanted, histograms, strict=True))
+        if self.splits:
+            level |= {node ^ 1: self._parents[node // 2] - level[node] for node in self.wanted}
+        else:
+            self.nodes[ROOT] = _leaf(level[ROOT][:, 0])
+        self._parents, self.wanted = level, []
+        if self._settings.depth:
+            for node, histogram in level.items():
+                self._split(node, histogram)
+
+    def steps(self, number: int) -> dict[int, float]:
+        """What each leaf adds to its rows' margins if this is its model's tree of that number."""
+        weight, leaves = self._settings.weight(number), self.nodes.keys() - self.splits.keys()
+        return {leaf: weight * self.nodes[leaf].value for leaf in leaves}
+
+    def _split(self, node: int, histogram: numpy.ndarray) -> None:
+        gain, feature, last_bin = _best_split(histogram, self._settings.min_leaf_rows)
+        if gain > 0:
+            nodes, threshold = self.nodes, self._thresholds[feature][last_bin]
+            self.splits[node] = feature, last_bin
+            nodes[node] = nodes[node]._replace(feature=feature, threshold=threshold, gain=gain)
+            nodes[2 * node] = _leaf(histogram[:, feature, : last_bin + 1])
+            nodes[2 * node + 1] = _leaf(histogram[:, feature, last_bin + 1 :])
+            if node.bit_length() < self._settings.depth:
+                self.wanted.append(min(2 * node, 2 * node + 1, key=lambda child: nodes[child].rows))
+
+
+def _add_levels(
+    trees: Mapping[int, _GrowingTree],
     blocks: RDD,
+    shape: tuple[int, int],
     unit: float,
     is_first: bool,
-    thresholds: Sequence[numpy.ndarray],
-    depth: int,
-    min_leaf_rows: int,
-) -> tuple[Splits, dict[int, Node]]:
-    """One regression tree: on the labels if it is the first, else on the slope of the log loss."""
-    splits, shape = {}, (len(thresholds), max(map(len, thresholds)) + 1)
+) -> None:
+    """One job for all trees: on the labels if they are the first, else on the log loss's slope."""
+    wanted = {model: (dict(tree.splits), tree.wanted) for model, tree in trees.items()}
+    parts = blocks.mapPartitions(partial(_all_histograms, wanted, shape, unit, is_first))
     is_few, stacked = blocks.getNumPartitions() <= MAX_SUMS_TO_FETCH, partial(numpy.stack, axis=1)
-
-    def count(wanted: list[int]) -> dict[int, numpy.ndarray]:
-        task = partial(_histograms, dict(splits), wanted, shape, unit, is_first)
-        parts = blocks.mapPartitions(task)
-        total = sum(map(stacked, parts.collect())) if is_few else parts.map(stacked).treeReduce(add)
-        return dict(zip(wanted, total, strict=True))
-
-    level = count([ROOT])
-    nodes = {ROOT: _leaf(level[ROOT][:, 0])}
-    for levels_left in reversed(range(depth)):
-        smaller = []
-        for node, histogram in level.items():
-            gain, feature, last_bin = _best_split(histogram, min_leaf_rows)
-            if gain > 0:
-                splits[node], threshold = (feature, last_bin), thresholds[feature][last_bin]
-                nodes[node] = nodes[node]._replace(feature=feature, threshold=threshold, gain=gain)
-                nodes[2 * node] = _leaf(histogram[:, feature, : last_bin + 1])
-                nodes[2 * node + 1] = _leaf(histogram[:, feature, last_bin + 1 :])
-                smaller.append(min(2 * node, 2 * node + 1, key=lambda child: nodes[child].rows))
-        if not (smaller and levels_left):
-            break
-        counted = count(smaller)
-        level = counted | {node ^ 1: level[node // 2] - counted[node] for node in smaller}
-    return splits, nodes
+    total = sum(map(stacked, parts.collect())) if is_few else parts.map(stacked).treeReduce(add)
+    histograms = iter(total)
+    for tree in trees.values():
+        tree.add_level(islice(histograms, len(tree.wanted)))
 
 
 def _leaf(bins: numpy.ndarray) -> Node:
@@ -176,6 +239,26 @@ def _places(splits: Splits, leaves: Iterable[int], words: numpy.ndarray) -> nump
     return leaf_places(splits, leaves, bins, words.shape[1])
 
 
+def _all_histograms(
+    wanted: Wanted, shape: tuple[int, int], unit: float, is_first: bool, blocks: Iterable[Block]
+) -> Iterator[tuple[numpy.ndarray, numpy.ndarray]]:
+    """A task's histograms of all wanted nodes, model by model, from one reading of its blocks."""
+
+    def count(model: int, group: Iterable[Block]) -> tuple[numpy.ndarray, numpy.ndarray]:
+        own = ((words, margins[model]) for words, margins in group)
+        return next(_histograms(*wanted[model], shape, unit, is_first, own))
+
+    rest = iter(blocks)
+    groups = iter(lambda: list(islice(rest, BLOCKS_AT_ONCE)), []) if len(wanted) > 1 else [rest]
+    sums = numpy.zeros((sum(len(nodes) for _, nodes in wanted.values()), *shape))
+    counts = sums.astype(numpy.uint32)
+    for group in groups:
+        new_counts, new_sums = zip(*(count(model, group) for model in wanted), strict=True)
+        counts += numpy.concatenate(new_counts)
+        sums += numpy.concatenate(new_sums)
+    yield counts, sums
+
+
 def _histograms(
     splits: Splits,
     nodes: Sequence[int],
@@ -184,7 +267,7 @@ def _histograms(
     is_first: bool,
     blocks: Iterable[Block],
 ) -> Iterator[tuple[numpy.ndarray, numpy.ndarray]]:
-    """The row counts and the sums of residuals of all a task's blocks, by node, feature and bin."""
+    """Row counts and sums of residuals by node, feature and bin, given one model's margins."""
     # A worker searches for garbage after each task. Loaded modules need not be searched each time.
     if len(gc.get_objects()) > MAX_OBJECTS_TO_SEARCH:
         gc.collect()
@@ -202,7 +285,7 @@ def _histograms(
             words = words.take(rows, axis=1) + (places.take(rows) - 1) * cells_per_node
             margins = margins.take(rows)
         signs = 2.0 * _bins(words, -1) - 1
-        residuals = signs if is_first else 2 * (signs - numpy.tanh(margins))
+        residuals = signs if is_first else 4 * signs / (1 + numpy.exp(2 * signs * margins))
         amounts = numpy.empty(len(residuals), complex)
         amounts.real, amounts.imag = 1, numpy.rint(residuals * (1 / unit))
         for grid, cells in zip(grids, words[: len(grids)], strict=True):
@@ -213,7 +296,9 @@ def _histograms(
     yield found.real.astype(numpy.uint32), found.imag * unit
 
 
-def _advance(splits: Splits, steps: Mapping[int, float], block: Block) -> Block:
-    """The block with the step of each row's leaf added to its margin."""
-    words, margins = block
-    return words, margins + numpy.take([0.0, *steps.values()], _places(splits, steps, words))
+def _advance(trees: Mapping[int, tuple[Splits, Mapping[int, float]]], block: Block) -> Block:
+    """The block with the step of each row's leaf in a model's new tree added to that margin."""
+    words, margins = block[0], block[1].copy()
+    for model, (splits, steps) in trees.items():
+        margins[model] += numpy.take([0.0, *steps.values()], _places(splits, steps, words))
+    return words, margins

@@ -1,7 +1,7 @@
 """The kinds of classifier in use: their settings, and how each is fitted."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import DataFrame
 
 from cartcast.functions.draws import SEED
-from cartcast.models.boosting import boost
+from cartcast.models.boosting import Settings, boost
 from cartcast.models.forest import grow_forest
 from cartcast.models.logistic import fit_by_newton
 from cartcast.models.mllib_trees import mllib_thresholds
@@ -73,10 +73,8 @@ class Boosting:
 
     def fit(self, examples: DataFrame, row_count: int) -> Model:
         if row_count >= MIN_ROWS_FOR_BLOCKS:
-            ordered = _in_fixed_order(examples, PAIR, row_count)
-            thresholds = mllib_thresholds(ordered, row_count, self.seed)
-            settings = self.trees, self.depth, self.learning_rate, self.min_leaf_rows
-            return boost(examples, row_count, thresholds, *settings)
+            ((model, _),) = boost_on_blocks([self], examples, row_count)
+            return model
         return GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -86,6 +84,24 @@ class Boosting:
         ).fit(spread_repeatably(examples.drop("values"), PAIR, row_count))
 
 
+def can_share_blocks(learners: Collection[Boosting], row_count: int) -> bool:
+    """Whether each of the learners would pack so many rows into the same blocks."""
+    return row_count >= MIN_ROWS_FOR_BLOCKS and len({learner.seed for learner in learners}) == 1
+
+
+def boost_on_blocks(
+    learners: Collection[Boosting], examples: DataFrame, row_count: int
+) -> list[tuple[Model, float]]:
+    """Fit learners of one seed together; each model comes with the seconds that it only waited."""
+    (seed,) = {learner.seed for learner in learners}
+    thresholds = mllib_thresholds(_in_fixed_order(examples, PAIR, row_count), row_count, seed)
+    models = [
+        Settings(learner.trees, learner.depth, learner.learning_rate, learner.min_leaf_rows)
+        for learner in learners
+    ]
+    return boost(examples, row_count, thresholds, models)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A random forest whose leaves hold the share of class 1.

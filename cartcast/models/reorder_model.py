@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.scores import predicted_label
 from cartcast.models.forest import ForestModel
-from cartcast.models.learners import Learner
+from cartcast.models.learners import Boosting, Learner, boost_on_blocks, can_share_blocks
 from cartcast.models.logistic import LogisticModel
 from cartcast.models.mllib_trees import boosted_probability
 from cartcast.schema import PAIR
+from cartcast.session import map_together
 from cartcast.stores.commits import CommitLog
 
 log = logging.getLogger(__name__)
@@ -48,13 +49,34 @@ class ReorderModel:
             row_count = train.count()
         if row_count == 0:
             raise ValueError("There are no rows to train on")
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        values = as_array(features).alias("values")
-        examples = assembler.transform(train).select(*PAIR, "label", "features", values)
+        assembler, examples = _as_examples(train, features)
         classifier = learner.fit(examples, row_count)
-        log.info("Fitted %s on %d rows in %.1f s", learner, row_count, time.monotonic() - started)
+        _log_fit(learner, row_count, time.monotonic() - started)
         return cls(PipelineModel([assembler, classifier]))
 
+    @classmethod
+    def fit_all(
+        cls,
+        learners: Mapping[str, Boosting],
+        train: DataFrame,
+        features: Sequence[str],
+        row_count: int,
+    ) -> dict[str, Self]:
+        """The models that ``fit`` gives one by one, by name; on many rows they share their passes.
+
+        A model's logged time then leaves out the passes that it took no part in.
+        """
+        if not can_share_blocks(learners.values(), row_count):
+            given = train, features, row_count
+            return map_together(train.sparkSession, lambda one: cls.fit(one, *given), learners)
+        started = time.monotonic()
+        assembler, examples = _as_examples(train, features)
+        fitted, models = boost_on_blocks(learners.values(), examples, row_count), {}
+        for name, (classifier, waited) in zip(learners, fitted, strict=True):
+            _log_fit(learners[name], row_count, time.monotonic() - started - waited)
+            models[name] = cls(PipelineModel([assembler, classifier]))
+        return models
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """The model that was saved last under a path."""
@@ -99,3 +121,13 @@ class ReorderModel:
 def as_array(features: Sequence[str]) -> Column:
     """The features as one array of doubles."""
     return F.array(*(F.col(name).cast("double") for name in features))
+
+
+def _as_examples(train: DataFrame, features: Sequence[str]) -> tuple[VectorAssembler, DataFrame]:
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    values = as_array(features).alias("values")
+    return assembler, assembler.transform(train).select(*PAIR, "label", "features", values)
+
+
+def _log_fit(learner: Learner, row_count: int, seconds: float) -> None:
+    log.info("Fitted %s on %d rows in %.1f s", learner, row_count, seconds)

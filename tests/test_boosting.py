@@ -1,18 +1,23 @@
 """Boosting on blocks of rows, against MLlib's boosting on the rows themselves."""
 
+import logging
+
 import numpy
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cartcast.functions.draws import uniform_draw
+from cartcast.jobs.training import compare_boosted
 from cartcast.models import boosting, learners
 from cartcast.models.learners import Boosting
 from cartcast.models.losses import log_losses_by_tree
 from cartcast.models.reorder_model import ReorderModel
-from cartcast.schema import PAIR
+from cartcast.schema import FINAL_DATASET, MODEL_FEATURES, PAIR
+from cartcast.sources.warehouse import FolderWarehouse
 from tests.comparison import spark_frame
 
 FEATURES = ["smooth", "steps", "sparse", "signed", "constant"]
@@ -123,3 +128,56 @@ def test_batches_get_the_losses_that_mllib_gives_row_by_row(spark, monkeypatch):
 
     numpy.testing.assert_allclose(found, numpy.divide(deviances, 2), rtol=1e-12)
     numpy.testing.assert_array_equal(of_nothing, [numpy.nan] * 3)
+
+
+@pytest.mark.parametrize("other_seed", [42, 7])
+def test_models_fitted_together_are_those_fitted_alone(spark, monkeypatch, other_seed):
+    use_small_blocks(monkeypatch)
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 12_000)
+    pairs = made_up_pairs(spark, 12_000)
+    contenders = {
+        "deep": Boosting(trees=2, depth=4, learning_rate=0.3),
+        "long": Boosting(trees=4, depth=2, min_leaf_rows=900, seed=other_seed),
+    }
+    together = ReorderModel.fit_all(contenders, pairs, FEATURES, 12_000)
+    for name, learner in contenders.items():
+        alone = ReorderModel.fit(learner, pairs, FEATURES)
+        assert scores(together[name], pairs).equals(scores(alone, pairs))
+
+
+@pytest.mark.parametrize("block_count", [0, 1, 20])
+def test_one_reading_of_the_blocks_gives_every_models_histograms(block_count):
+    random, shared = numpy.random.default_rng(block_count), ((3, 33), 2.0**-30, False)
+    bins = random.integers(33, size=(block_count, 4, 100), dtype=numpy.uint16)
+    bins[:, -1] %= 2
+    words = bins[:, ::2] * boosting.WORD_BASE + bins[:, 1::2]
+    margins = random.normal(size=(block_count, 3, 100))
+    wanted = {0: ({1: (0, 9), 2: (2, 20), 3: (1, 4)}, [5, 6]), 2: ({1: (1, 15)}, [2])}
+
+    singly = [
+        next(boosting._histograms(*tree, *shared, zip(words, margins[:, model], strict=True)))
+        for model, tree in wanted.items()
+    ]
+    (found,) = boosting._all_histograms(wanted, *shared, zip(words, margins, strict=True))
+    numpy.testing.assert_array_equal(found, numpy.concatenate(singly, axis=1))
+
+
+def test_compared_models_share_their_passes(spark, monkeypatch, caplog, tmp_path):
+    passes, collect = [], RDD.collect
+
+    def noting_passes(parts):
+        passes.append(parts)
+        return collect(parts)
+
+    use_small_blocks(monkeypatch)
+    monkeypatch.setattr(RDD, "collect", noting_passes)
+    caplog.set_level(logging.INFO, "cartcast")
+    features = {name: F.col(FEATURES[place % 4]) for place, name in enumerate(MODEL_FEATURES)}
+    warehouse = FolderWarehouse.scratch(spark)
+    warehouse.replace(FINAL_DATASET, made_up_pairs(spark, 6_000).withColumns(features))
+    contenders = {"deep": Boosting(trees=2, depth=3), "compact": Boosting(trees=2, depth=2)}
+    compare_boosted(warehouse, str(tmp_path), contenders)
+
+    assert len(passes) == 2 * 3
+    assert all(f"Fitted {learner}" in caplog.text for learner in contenders.values())
+    assert ReorderModel.load(spark, str(tmp_path)).classifier.getMaxDepth() == 2
